@@ -1,0 +1,47 @@
+"""A stored table that takes upserts without being rewritten whole."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lapledger.sources.store import TableStore
+
+BUCKET = "bucket"
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table with one row per integer key, kept in buckets that are replaced one by one.
+
+    Runs of ``span`` consecutive keys are dealt out to the buckets in turn. A batch of recent
+    keys thus touches few buckets, while the buckets stay equally full as the table grows.
+    ``span`` and ``buckets`` must not change once the table has rows.
+    """
+
+    name: str
+    schema: StructType
+    key: str
+    span: int = 100_000
+    buckets: int = 4096
+
+    def touched_by(self, rows: DataFrame) -> list[str]:
+        """The buckets that hold, or would hold, the keys of these rows."""
+        return [str(row[0]) for row in rows.select(self._bucket()).distinct().collect()]
+
+    def read(self, store: TableStore, buckets: list[str] | None = None) -> DataFrame:
+        """The rows of some buckets, or of all. The table is created empty on first use."""
+        if self.name not in store:
+            store.declare(self.name, self.schema)
+        return store[self.name] if buckets is None else store.read_parts(self.name, buckets)
+
+    def replace(self, store: TableStore, rows: DataFrame) -> None:
+        """Stage these rows as the whole new content of the buckets that they fall in."""
+        bucketed = rows.select(*self.schema.names, self._bucket().alias(BUCKET))
+        store.stage_parts(self.name, bucketed.hint("rebalance", BUCKET), BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod({self.key} div {self.span}, {self.buckets})")
