@@ -31,6 +31,7 @@ def load_source_releases(
     out_dir: str | None = None,
     *,
     first_years: Sequence[int] = (1980, 1990, 2000, 2010, 2020),
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Load the source's archive into ``current_results`` release by release; returns the journal.
 
@@ -43,6 +44,8 @@ def load_source_releases(
     starts = ["true", *(f"published_at >= TIMESTAMP_NTZ'{year}-01-01'" for year in first_years)]
     for number, (begun, ended) in enumerate(zip(starts, [*starts[1:], "false"], strict=True)):
         apply_release(TableStore(spark, out_dir), number, archive.where(f"{begun} AND NOT {ended}"))
+        if number == stop_after:
+            break
     return load_journal(TableStore(spark, out_dir))
 
 
