@@ -31,7 +31,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of input tables, or a published warehouse")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

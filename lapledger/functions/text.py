@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def name_key(name: Column | str) -> Column:
@@ -28,6 +29,12 @@ def like_any(name: Column | str, patterns: Sequence[str]) -> Column:
     return reduce(or_, (key.like(pattern.lower()) for pattern in patterns), F.lit(False))
 
 
+def replace_text(text: str, old: str, new: str) -> Column:
+    """Replace every occurrence of a literal piece of text, in whatever case it is written."""
+    caseless = F.collate(text, "UTF8_LCASE")
+    return F.replace(caseless, F.lit(old), F.lit(new)).cast(StringType())
+
+
 def tidy_spaces(name: Column | str) -> Column:
     """A name with single spaces between its words and none around them."""
     return F.trim(F.regexp_replace(name, " {2,}", " "))

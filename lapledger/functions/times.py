@@ -23,10 +23,14 @@ def is_missing(text: Column | str) -> Column:
 def lap_time_ms(text: Column | str) -> Column:
     """A lap time in milliseconds; null if it is not one. Surrounding spaces are ignored."""
     trimmed = F.trim(text)
-    # From the right: seconds and thousandths as one number, minutes, and perhaps hours.
-    fields = F.reverse(F.split(F.replace(trimmed, F.lit(".")), ":")).try_cast("array<int>")
-    hours = F.coalesce(F.get(fields, 2), F.lit(0))
-    return F.when(trimmed.rlike(LAP_TIME), fields[0] + (fields[1] + hours * 60) * 60_000)
+    # Padded to HH:MM:SS.fff, every field has a fixed place.
+    in_full = F.lpad(trimmed, 12, "00:0")
+    hours, minutes, seconds, thousandths = (
+        F.substring(in_full, start, digits).try_cast("int")
+        for start, digits in ((1, 2), (4, 2), (7, 2), (10, 3))
+    )
+    duration = ((hours * 60 + minutes) * 60 + seconds) * 1000 + thousandths
+    return F.when(trimmed.rlike(LAP_TIME), duration)
 
 
 def decade(year: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 
 def attach(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, summary: DataFrame, keys: Iterable[str], how: str = "left"
 ) -> DataFrame:
     """Join a summary with one row per key onto rows. Null keys equal each other.
 
-    Use this rather than a plain join whenever the summary is an aggregate. A plain join reuses
-    the aggregate's partitioning, and adaptive execution can then no longer split a hot key of
-    ``rows`` over several tasks. The null-safe condition gives each side a shuffle of its own.
+    Use this rather than a plain join next to an aggregate on the same keys, before or after it.
+    A plain join shares its partitioning with the aggregate, and adaptive execution can then no
+    longer split a hot key over several tasks. A null-safe join gets shuffles of its own.
     """
     aliases = {key: f"_summary_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.operators.combine import attach
 from lapledger.operators.ordering import (
     OrderedGroups,
     has_hot_group,
@@ -14,6 +15,7 @@ from lapledger.operators.ordering import (
     row_before,
     sum_before,
 )
+from lapledger.sources.scratch import materialize
 
 
 def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
@@ -50,6 +52,15 @@ def version_history(rows: DataFrame, key: str, issued: str) -> DataFrame:
     )
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that several rows hold.
+
+    There are usually few. Once they are stored Spark can see that, and then parts the rows into
+    repeated and lone ones without shuffling them.
+    """
+    return rows.groupBy(*keys).count().where("count > 1").drop("count")
+
+
 def collapse_duplicates(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Merge the rows that are equal in ``keys`` into the one with the highest id.
 
@@ -61,10 +72,14 @@ def collapse_duplicates(rows: DataFrame, keys: Sequence[str], row_id: str) -> Da
         for name in rows.columns
         if name not in (*keys, row_id)
     )
-    collapsed = rows.groupBy(*keys).agg(
-        F.expr(f"max({row_id}) AS {row_id}"), F.expr("count(*) AS rows_merged"), *filled
+    repeated = materialize(repeated_keys(rows, keys))
+    lone = attach(rows, repeated, keys, "left_anti").selectExpr("*", "1L AS rows_merged")
+    collapsed = (
+        attach(rows, repeated, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.expr(f"max({row_id}) AS {row_id}"), F.expr("count(*) AS rows_merged"), *filled)
     )
-    return collapsed.select(*rows.columns, "rows_merged")
+    return lone.unionByName(collapsed)
 
 
 def conflicting_values(

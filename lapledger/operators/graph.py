@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.combine import attach, union_all
 from lapledger.sources.scratch import materialize
 
-# How many links a breadth-first search follows before it stores what it found.
+# How many joins a search makes before it stores what it found.
 HOPS_PER_PASS = 4
 
 
@@ -22,8 +22,8 @@ def follow_chains(rows: DataFrame, key: str, link: str) -> DataFrame:
     """Follow ``link`` from every row to a row without one, its survivor.
 
     Returns ``key``, ``survivor_id``, ``hops`` and a ``status`` of 'survivor', 'merged',
-    'dangling' (the chain reaches a missing key) or 'loop'. Each pass doubles the distance
-    covered, so a chain of n links takes about log2(n) passes.
+    'dangling' (the chain reaches a missing key) or 'loop'. Each pass multiplies the distance
+    covered, so the passes grow with the logarithm of the longest chain.
     """
     links = rows.where(f"{link} IS NOT NULL").selectExpr(f"{key} AS node", f"{link} AS target")
     targets = rows.selectExpr(f"{key} AS target", f"if({link} IS NULL, 'merged', 'open') AS found")
@@ -51,13 +51,16 @@ def follow_chains(rows: DataFrame, key: str, link: str) -> DataFrame:
 
 
 def _jump(chains: DataFrame) -> DataFrame:
-    onward = chains.toDF("target", "far_target", "far_hops", "far_status")
-    jumped = (
-        chains.where("status = 'open'")
-        .join(onward, "target")
-        .selectExpr("node", "far_target", "hops + far_hops", "far_status")
-    )
-    return chains.where("status != 'open'").union(jumped)
+    """Extend every open chain, several times over, by the chain that starts where it stands."""
+    onward = chains.toDF("via", "far_target", "far_hops", "far_status")
+    for _ in range(HOPS_PER_PASS):
+        chains = chains.join(onward, F.expr("target = via AND status = 'open'"), "left").selectExpr(
+            "node",
+            "nvl(far_target, target) AS target",
+            "hops + nvl(far_hops, 0) AS hops",
+            "if(far_target = node, 'loop', nvl(far_status, status)) AS status",
+        )
+    return chains
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

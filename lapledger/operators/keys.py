@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.text import name_key
 from lapledger.operators.ordering import number_rows
-from lapledger.session import shuffle_partitions
+from lapledger.session import run_together, shuffle_partitions
 
 # The most rows that one input row is expanded to in a single step.
 RUN_LENGTH = 100_000
@@ -24,7 +24,10 @@ def assign_keys(
     rows: DataFrame, key: str, order: Sequence[Column | str], *, after: DataFrame
 ) -> DataFrame:
     """Give new rows consecutive keys that continue after those of an existing table."""
-    return number_rows(rows, order, key, first=highest_key(after, key) + 1)
+    numbered, highest = run_together(
+        rows.sparkSession, lambda: number_rows(rows, order, key), lambda: highest_key(after, key)
+    )
+    return numbered.withColumn(key, F.col(key) + highest)
 
 
 def new_names(

@@ -45,8 +45,8 @@ class Membership:
         if crowds.isEmpty():
             return cls(group, member, rows, rows, None)
         crowds = materialize(crowds)
-        small = rows.join(crowds, list(group), "left_anti")
-        large = materialize(rows.join(crowds, list(group), "left_semi"))
+        small = attach(rows, crowds, group, "left_anti")
+        large = materialize(attach(rows, crowds, group, "left_semi"))
         return cls(group, member, rows, small, large)
 
     def small_pairs(self) -> DataFrame:
@@ -56,7 +56,7 @@ class Membership:
         return paired.where(f"{self.member} != {self._other}")
 
     def neighbours(self, members: DataFrame) -> DataFrame:
-        """All who share a group with one of these members; repeats and they themselves may occur."""
+        """All who share a group with one of these members, perhaps with repeats and themselves."""
         direct = attach(self._links, members, [self.member], "inner")
         direct = direct.selectExpr(f"{self._other} AS {self.member}")
         if self.large is None:

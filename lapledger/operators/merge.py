@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.combine import attach, union_all
+from lapledger.operators.combine import attach
+from lapledger.operators.duplicates import repeated_keys
 from lapledger.operators.evolution import conform
-from lapledger.operators.keys import highest_key
-from lapledger.operators.ordering import number_rows
+from lapledger.operators.keys import assign_keys
 from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 
@@ -43,7 +44,8 @@ def merge(
     Args:
         target: The table as it stands.
         source: Rows under the target's column names. A row with a non-null ``reason`` was found
-            unfit beforehand; it is refused and does not make any other row ambiguous.
+            unfit beforehand; it is refused and does not make any other row ambiguous. The source
+            is read several times, so one that is costly to compute should be stored first.
         on: Columns, or expressions over columns of both sides, that must be equal for a match.
             A null matches nothing. One source row may match many target rows.
         update: The columns that a match takes from the source. Nulls overwrite.
@@ -55,51 +57,34 @@ def merge(
     match = {f"_on_{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(on)}
     if "reason" not in source.columns:
         source = source.selectExpr("*", "string(NULL) AS reason")
-    keyed_target = target.withColumns(match)
-    judged, last_key = run_together(
+    target_rows = target.withColumns(match)
+    offered = source.where("reason IS NULL").withColumns(match)
+
+    # Each side meets only the distinct keys of the other, or its rows with a key of their own. A
+    # key that is frequent on both sides thus costs the sum of its rows and not their product.
+    stored = target_rows.select(*match).dropna().distinct()
+    repeats = repeated_keys(offered, list(match)).dropna()
+    taken = stored if insert_repeats else stored.union(repeats)
+    new_rows = attach(offered, taken, match, "left_anti").drop(*match)
+    repeated, inserted = run_together(
         target.sparkSession,
-        lambda: _judge(source.withColumns(match), keyed_target, list(match), insert_repeats),
-        lambda: highest_key(target, key),
+        partial(materialize, repeats),
+        partial(assign_keys, new_rows, key, key_order, after=target),
     )
+    alone = attach(offered, repeated, match, "left_anti")
+    ambiguous = attach(offered, repeated, match, "left_semi")
+    if insert_repeats:
+        contested = attach(target_rows, repeated, match, "left_semi").select(*match).distinct()
+        ambiguous = attach(ambiguous, contested, match, "left_semi")
 
-    updates = judged.where("reason IS NULL AND _matched").selectExpr(
-        *match, "_matched", *(f"{name} AS _new_{name}" for name in update)
-    )
-    existing = keyed_target.join(updates, list(match), "left").selectExpr(
+    updates = alone.selectExpr(*match, "true AS _matched", *(f"{c} AS _new_{c}" for c in update))
+    existing = target_rows.join(updates, list(match), "left").selectExpr(
         *(f"if(_matched, _new_{c}, {c}) AS {c}" if c in update else c for c in target.columns),
         "if(_matched, 'updated', 'kept') AS action",
     )
-    inserts = judged.where("reason IS NULL AND NOT _matched").drop(*match, "_matched")
-    inserted = conform(number_rows(inserts, key_order, key, first=last_key + 1), target.schema)
+    inserted = conform(inserted, target.schema).selectExpr("*", "'inserted' AS action")
+    ambiguous = ambiguous.drop(*match).withColumn("reason", F.lit("ambiguous"))
     return Merged(
-        rows=existing.unionByName(inserted.selectExpr("*", "'inserted' AS action")),
-        refused=judged.where("reason IS NOT NULL").drop(*match, "_matched"),
-    )
-
-
-def _judge(
-    source: DataFrame, target: DataFrame, match: list[str], insert_repeats: bool
-) -> DataFrame:
-    """Store the source with ``_matched`` and its final ``reason``.
-
-    Both sides are counted per key rather than joined, so a key that is frequent on both sides
-    costs the sum of its rows and not their product.
-    """
-    keys = union_all(
-        [
-            source.where("reason IS NULL").selectExpr(*match, "true AS offered"),
-            target.selectExpr(*match, "false AS offered"),
-        ]
-    )
-    census = (
-        keys.dropna()
-        .groupBy(*match)
-        .agg(F.expr("count_if(offered) AS _offers"), F.expr("bool_or(NOT offered) AS _matched"))
-        .where("_offers > 1 OR (_offers = 1 AND _matched)")
+        rows=existing.unionByName(inserted),
+        refused=source.where("reason IS NOT NULL").unionByName(ambiguous),
     )
-    ambiguous = "_offers > 1 AND _matched" if insert_repeats else "_offers > 1"
-    verdict = {
-        "reason": F.expr(f"nvl(reason, if({ambiguous}, 'ambiguous', NULL))"),
-        "_matched": F.expr("nvl(_matched, false)"),
-    }
-    return materialize(attach(source, census, match).withColumns(verdict).drop("_offers"))

@@ -43,10 +43,12 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows without gaps. If ``order`` has no ties, the numbers are repeatable."""
     sliced = _sorted_slices(rows, order)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    several_slices = len(sliced.inputFiles()) > 1
+    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if several_slices else {}
     offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
-    index = f"array({', '.join(f'{offset}L' for offset in offsets)})[{_SLICE}] + {_SLOT}"
-    return sliced.withColumn(name, F.expr(index) * step + first).drop(_SLICE, _SLOT)
+    before = f"nvl(get(array({', '.join(map(str, offsets))}), {_SLICE}), 0)"
+    number = F.expr(f"({before} + {_SLOT}) * {step} + {first}")
+    return sliced.withColumn(name, number).drop(_SLICE, _SLOT)
 
 
 def has_hot_group(rows: DataFrame, *keys: str) -> bool:
@@ -136,7 +138,7 @@ class OrderedGroups:
     def with_running(self, **columns: Running) -> OrderedGroups:
         """The same groups with one more column for each running value."""
         if self._edge_groups is None:
-            whole = {name: _over(r, r.value, self._keys, self._order) for name, r in columns.items()}
+            whole = {n: _over(r, r.value, self._keys, self._order) for n, r in columns.items()}
             return replace(self, _rows=self._rows.withColumns(whole))
         piece = [_SLICE, *self._keys]
         inside = {name: _over(r, r.value, piece, self._order) for name, r in columns.items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from lapledger.operators.combine import union_all
 from lapledger.sources.literals import literal_rows
 
 # 2 ** 14 registers per sketch give a standard error of under 1%.
@@ -32,23 +34,29 @@ def describe_columns(rows: DataFrame, schema: StructType) -> DataFrame:
 def count_values(rows: DataFrame) -> DataFrame:
     """One row per column with its exact ``null_count`` and ``distinct_count``.
 
-    Values are shuffled as pairs of column number and text, which is far narrower than the copy
-    of the whole row that Spark makes for each ``count(DISTINCT ...)`` of one aggregate.
+    The columns of each type are unpivoted and tallied together. That shuffles single values,
+    where ``count(DISTINCT ...)`` of every column would shuffle as many copies of the whole row.
     """
-    # Adding zero turns -0.0 into 0.0, which is the same value but another text.
-    texts = (f"string({c} + 0)" if kind == "double" else f"string({c})" for c, kind in rows.dtypes)
-    tally = (
-        rows.selectExpr(f"posexplode(array({', '.join(texts)})) AS (place, value)")
-        .groupBy("place", "value")
+    by_type = defaultdict(list)
+    for name, data_type in rows.dtypes:
+        by_type[data_type].append(name)
+    tallies = union_all(
+        rows.unpivot([], names, "column_name", "value")
+        .groupBy("column_name", "value")
         .count()
-        .groupBy("place")
+        .selectExpr("column_name", "value IS NULL AS missing", "count")
+        for names in by_type.values()
+    )
+    # A tally of no nulls for each column makes an empty table list its columns too.
+    nothing = [(name, True, 0) for name in rows.columns]
+    return (
+        tallies.union(literal_rows(rows.sparkSession, nothing, tallies.schema))
+        .groupBy("column_name")
         .agg(
-            F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
+            F.expr("sum(if(missing, count, 0)) AS null_count"),
+            F.expr("count_if(NOT missing) AS distinct_count"),
         )
     )
-    names = literal_rows(rows.sparkSession, enumerate(rows.columns), "place int, column_name string")
-    return names.join(tally, "place", "left").drop("place").fillna(0)
 
 
 def measure_keys(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -16,12 +16,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.combine import attach
+from lapledger.operators.combine import attach, union_all
 from lapledger.operators.membership import Membership
 from lapledger.operators.ordering import OrderedGroups, has_hot_group, sum_after, sum_before
-from lapledger.session import shuffle_partitions
 from lapledger.sources.scratch import materialize
 
+ITERATIONS_PER_PASS = 7
+
 # 1 / x is the integral of t * exp(-x * t) over log t. The trapezoid rule with this step, taken
 # while x * t lies between these bounds, gives it to double precision.
 _LOG_STEP = 0.25
@@ -37,37 +38,58 @@ def rate_members(entries: Membership, place: str, iterations: int) -> DataFrame:
         .groupBy(member, F.col(f"other_{member}").alias("opponent"))
         .agg(F.expr("count(*) AS duels"), F.expr(f"count_if({place} < other_{place}) AS wins"))
     )
-    in_crowds = None if entries.large is None else materialize(_crowd_records(entries, place))
+    if entries.large is None and not has_hot_group(rivalries, member):
+        return _rate_by_windows(rivalries, member, iterations)
+    return _rate_by_joins(rivalries, entries, place, iterations)
 
-    def totals(records: DataFrame) -> DataFrame:
-        return records.groupBy(member).agg(
-            F.expr("sum(duels) AS duels"),
-            F.expr("sum(wins) AS wins"),
-            F.expr("(sum(wins) + 1) / (2 / (max(rating) + 1) + sum(exposure)) AS rating"),
-        )
 
-    ratings = None
-    for _ in range(iterations):
-        records = _rivalry_exposure(rivalries, member, ratings)
-        if in_crowds is not None:
-            crowd = _crowd_exposure(in_crowds, entries, place, ratings)
-            records = records.unionByName(crowd, allowMissingColumns=True)
-        ratings = materialize(totals(records))
-    return ratings
+def _next_rating(wins: str, rating: str, exposure: str) -> str:
+    return f"({wins} + 1) / (2 / ({rating} + 1) + {exposure})"
 
 
-def _at_start(records: DataFrame) -> DataFrame:
-    return records.selectExpr("*", "1D AS rating", "duels / 2 AS exposure")
+def _totals(records: DataFrame, member: str, rating: str) -> DataFrame:
+    return records.groupBy(member).agg(
+        F.expr("sum(duels) AS duels"), F.expr("sum(wins) AS wins"), F.expr(f"{rating} AS rating")
+    )
 
 
-def _rivalry_exposure(rivalries: DataFrame, member: str, ratings: DataFrame | None) -> DataFrame:
-    if ratings is None:
-        return _at_start(rivalries)
-    current = ratings.select(member, "rating")
-    opposed = attach(rivalries, current.toDF("opponent", "opposing"), ["opponent"])
-    return attach(opposed, current, [member]).selectExpr(
-        "*", "duels / (rating + opposing) AS exposure"
-    )
+def _rate_by_windows(rivalries: DataFrame, member: str, iterations: int) -> DataFrame:
+    """The usual route: both ratings travel on each rivalry, and windows update one side at a time.
+
+    Each iteration begins with the side that the last one ended with, so it takes one shuffle.
+    """
+    sides = [("own", member, "wins"), ("opposing", "opponent", "duels - wins")]
+    rated = rivalries.selectExpr("*", "1D AS own", "1D AS opposing")
+    for iteration in range(iterations):
+        if iteration and iteration % ITERATIONS_PER_PASS == 0:
+            rated = materialize(rated)
+        for rating, holder, wins in sides:
+            over = f"OVER (PARTITION BY {holder})"
+            exposure = f"sum(duels / (own + opposing)) {over}"
+            updated = _next_rating(f"sum({wins}) {over}", rating, exposure)
+            rated = rated.selectExpr("*", f"{updated} AS next_{rating}")
+        rated = rated.selectExpr(*rivalries.columns, "next_own AS own", "next_opposing AS opposing")
+        sides.reverse()
+    return _totals(rated, member, "max(own)")
+
+
+def _rate_by_joins(
+    rivalries: DataFrame, entries: Membership, place: str, iterations: int
+) -> DataFrame:
+    """The route for skewed data: joins and partial aggregates, which can share out a hot key."""
+    member = entries.member
+    crowds = [] if entries.large is None else [materialize(_crowd_records(entries, place))]
+    ratings = materialize(_totals(union_all([rivalries, *crowds]), member, "1D"))
+    for _ in range(iterations):
+        current = ratings.select(member, "rating")
+        opposed = attach(rivalries, current.toDF("opponent", "opposing"), ["opponent"])
+        paired = attach(opposed, current, [member]).selectExpr(
+            "*", "duels / (rating + opposing) AS exposure"
+        )
+        exposed = [paired, *(_crowd_exposure(each, entries, place, current) for each in crowds)]
+        updated = _next_rating("sum(wins)", "max(rating)", "sum(exposure)")
+        ratings = materialize(_totals(union_all(exposed), member, updated))
+    return ratings
 
 
 def _crowd_records(entries: Membership, place: str) -> DataFrame:
@@ -85,28 +107,28 @@ def _crowd_records(entries: Membership, place: str) -> DataFrame:
 
 
 def _crowd_exposure(
-    records: DataFrame, entries: Membership, place: str, ratings: DataFrame | None
+    records: DataFrame, entries: Membership, place: str, ratings: DataFrame
 ) -> DataFrame:
     """The exposure of each entry of a large group, in time linear in the size of the group.
 
     As a sum of exponentials, 1 / (r + s) falls apart into a factor of r and a factor of s. The
     factors of all opponents can therefore be added up once per group instead of once per pair.
+    The sum has some two hundred terms.
     """
-    if ratings is None:
-        return _at_start(records)
-    weakest, strongest = ratings.selectExpr("min(rating)", "max(rating)").first()
-    first = math.floor(math.log(_LEAST_PRODUCT / (2 * (strongest or 1))) / _LOG_STEP)
-    last = math.ceil(math.log(_GREATEST_PRODUCT / (2 * (weakest or 1))) / _LOG_STEP)
-    t = f"exp(term * {_LOG_STEP}D)"
-    factors = (
-        attach(records, ratings.select(entries.member, "rating"), [entries.member])
-        .repartition(shuffle_partitions(records.sparkSession), *entries.group, entries.member)
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS term")
-        .selectExpr("*", f"exp(-rating * {t}) AS factor")
+    weakest, strongest = ratings.selectExpr("nvl(min(rating), 1)", "nvl(max(rating), 1)").first()
+    first = math.floor(math.log(_LEAST_PRODUCT / (2 * strongest)) / _LOG_STEP)
+    last = math.ceil(math.log(_GREATEST_PRODUCT / (2 * weakest)) / _LOG_STEP)
+    points = ", ".join(f"{math.exp(step * _LOG_STEP)!r}D" for step in range(first, last + 1))
+
+    rated = attach(records, ratings, [entries.member])
+    spot, term = [*entries.group, place], [*entries.group, "t"]
+    per_place = (
+        rated.selectExpr("*", f"explode(array({points})) AS t")
+        .groupBy(*spot, "t")
+        .agg(F.expr("sum(exp(-rating * t)) AS at_place"))
     )
-    whole, spot = [*entries.group, "term"], [*entries.group, "term", place]
-    per_place = factors.groupBy(*spot).agg(F.expr("sum(factor) AS at_place"))
-    per_group = per_place.groupBy(*whole).agg(F.expr("sum(at_place) AS in_group"))
-    opposed = attach(factors, attach(per_place, per_group, whole), spot)
-    exposure = f"{_LOG_STEP}D * sum({t} * factor * (in_group - at_place)) AS exposure"
-    return opposed.groupBy(*records.columns, "rating").agg(F.expr(exposure))
+    per_group = per_place.groupBy(*term).agg(F.expr("sum(at_place) AS in_group"))
+    opponents = attach(per_place, per_group, term).groupBy(*spot)
+    terms = opponents.agg(F.expr("collect_list(struct(t, in_group - at_place AS rest)) AS terms"))
+    integral = "aggregate(terms, 0D, (total, x) -> total + x.t * exp(-rating * x.t) * x.rest)"
+    return attach(rated, terms, spot).selectExpr("*", f"{_LOG_STEP}D * {integral} AS exposure")

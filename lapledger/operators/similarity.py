@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import trigrams
 from lapledger.operators.pairs import tiled_join
-from lapledger.session import run_together, shuffle_partitions
+from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 
 # The chance that MinHash misses a pair that lies exactly on the similarity threshold.
@@ -30,11 +32,15 @@ def with_typo_keys(rows: DataFrame, name: str) -> DataFrame:
     return cuts.selectExpr(*rows.columns, f"xxhash64({shortened}) AS typo_key")
 
 
+def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
+    """All pairs of names ``a``, ``b`` that differ in at most one added or replaced character."""
+    met = with_typo_keys(left.toDF("a"), "a").join(with_typo_keys(right.toDF("b"), "b"), "typo_key")
+    return met.where("a = b OR levenshtein(a, b, 1) = 1").select("a", "b").distinct()
+
+
 def one_edit_pairs(names: DataFrame) -> DataFrame:
-    """All pairs ``a < b`` of distinct names that differ by one inserted or replaced character."""
-    a, b = (with_typo_keys(names.toDF(side), side) for side in "ab")
-    close = a.join(b, "typo_key").where("a < b AND levenshtein(a, b, 1) = 1")
-    return close.select("a", "b").distinct()
+    """All pairs ``a < b`` of these names that are exactly one edit apart."""
+    return within_one_edit(names, names).where("a < b")
 
 
 def trigram_similarity(a: str, b: str) -> Column:
@@ -49,16 +55,22 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     Candidates come from MinHash bands and are then measured exactly. No pair is wrong and equal
     names are always found; any other pair is missed with a chance of at most ``MISS_CHANCE``.
     """
-    width, bands = band_layout(min(left.count(), right.count()), threshold)
-    banded = run_together(
-        left.sparkSession,
-        lambda: materialize(_band_keys(left.toDF("a"), "a", width, bands)),
-        lambda: materialize(_band_keys(right.toDF("b"), "b", width, bands)),
+    spark = left.sparkSession
+    width, bands = band_layout(min(run_together(spark, left.count, right.count)), threshold)
+    signed = run_together(
+        spark,
+        lambda: materialize(_signatures(left.toDF("a"), "a", width, bands)),
+        lambda: materialize(_signatures(right.toDF("b"), "b", width, bands)),
     )
-    sizes_allow = f"least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}D"
-    candidates = tiled_join(*banded, ["band_key"]).where(sizes_allow).select("a", "b").distinct()
-    measured = candidates.withColumn("similarity", trigram_similarity("a", "b"))
-    return measured.where(F.col("similarity") >= threshold)
+    banded = (side.withColumn("band_key", F.explode("band_key")) for side in signed)
+    # Each bit in which two fingerprints differ needs a trigram that only one name has. This rules
+    # out nearly all chance collisions, and never a true pair, before any text is looked at.
+    most_differences = f"ceil((size_a + size_b) * {(1 - threshold) / (1 + threshold)}D)"
+    candidates = tiled_join(*banded, ["band_key"]).where(
+        f"bit_count(fingerprint_a ^ fingerprint_b) <= {most_differences}"
+    )
+    measured = candidates.select("a", "b", trigram_similarity("a", "b").alias("similarity"))
+    return measured.where(F.col("similarity") >= threshold).distinct()
 
 
 def band_layout(names: int, threshold: float) -> tuple[int, int]:
@@ -67,23 +79,31 @@ def band_layout(names: int, threshold: float) -> tuple[int, int]:
     Bands widen with the logarithm of the number of names, which keeps chance collisions per
     name about level. Their number follows from the miss chance.
     """
-    width = max(4, math.ceil(math.log10(names + 1)) + 1)
+    width = max(3, math.ceil(math.log10(names + 1)))
     if threshold >= 1:
         return width, 1
     return width, math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**width))
 
 
-def _band_keys(names: DataFrame, name: str, width: int, bands: int) -> DataFrame:
-    """One row per name and band. A band's key is made of the name's least trigram hashes."""
-    least = ", ".join(
-        f"array_min(transform(grams, gram -> xxhash64(gram + band * {width} + {i})))"
-        for i in range(width)
-    )
-    # Halving the hashes leaves room to add the number of the hash function without overflow.
-    hashed = F.transform(trigrams(name), lambda gram: F.shiftright(F.xxhash64(gram), 1))
-    return (
-        names.repartition(shuffle_partitions(names.sparkSession), name)
-        .withColumn("grams", hashed)
-        .selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band")
-        .selectExpr(name, f"size(grams) AS size_{name}", f"xxhash64({least}) AS band_key")
+def _signatures(names: DataFrame, name: str, width: int, bands: int) -> DataFrame:
+    """Each name with its number of trigrams, their 64-bit fingerprint and one key per band."""
+    odd_factors = np.random.default_rng(0).integers(-(2**63), 2**63, (bands, width)) | 1
+
+    # Spark interprets functions over arrays element by element, some forty times slower than this.
+    @F.arrow_udf("array<long>")
+    def band_keys(hashes: pa.Array) -> pa.Array:
+        values, sizes = hashes.flatten().to_numpy(), hashes.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        keys = np.zeros((len(hashes), bands), np.int64)
+        for (band, _), factor in np.ndenumerate(odd_factors):
+            keys[:, band] = keys[:, band] * factor + np.minimum.reduceat(values * factor, starts)
+        return pa.ListArray.from_arrays(np.arange(len(hashes) + 1) * bands, keys.ravel())
+
+    hashed = names.withColumn("hashes", F.transform(trigrams(name), lambda gram: F.xxhash64(gram)))
+    flipped_bits = "aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash & 63)))"
+    return hashed.select(
+        name,
+        F.size("hashes").alias(f"size_{name}"),
+        F.expr(flipped_bits).alias(f"fingerprint_{name}"),
+        band_keys("hashes").alias("band_key"),
     )

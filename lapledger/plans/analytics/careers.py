@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.measures import IN_THE_POINTS
+from lapledger.operators.combine import attach
 from lapledger.operators.constraints import Tables
 from lapledger.operators.ordering import OrderedGroups, has_hot_group, row_before, sum_before
 from lapledger.plans.common import dated_races, driver_names
+from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore
 
 
@@ -41,12 +43,13 @@ def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     A driver's place in a race is their best there, so duplicates and second cars count once.
     """
     tables = TableStore(spark, data_dir)
-    results = _dated_results(tables)
+    needed = ("driver_id", "team_id", "race_day", "race_id", "finish_position")
+    results = materialize(_dated_results(tables).select(*needed))
     teams = results.groupBy("driver_id").agg(F.expr("count(DISTINCT team_id) AS team_count"))
     races = results.groupBy("driver_id", "race_day", "race_id").agg(
         F.expr("min(finish_position) AS finish_position")
     )
-    split = has_hot_group(tables["race_results"], "driver_id")
+    split = has_hot_group(results, "driver_id")
     # The races of one scoring streak all have the same number of misses before them.
     in_order = OrderedGroups.of(races, ["driver_id"], ["race_day", "race_id"], split=split)
     marked = in_order.with_running(misses=sum_before(f"if({IN_THE_POINTS}, 0, 1)")).rows
@@ -85,4 +88,4 @@ def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dated_results(tables: Tables) -> DataFrame:
-    return tables["race_results"].join(dated_races(tables), "race_id")
+    return attach(tables["race_results"], dated_races(tables), ["race_id"], "inner")

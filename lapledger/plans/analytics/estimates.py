@@ -40,7 +40,8 @@ def approx_season_participation(
 def combine_participation(sketches: DataFrame) -> DataFrame:
     """Turn yearly sketches into estimates for each year, each decade and all time."""
     periods = sketches.withColumn("decade", decade("calendar_year")).selectExpr(
-        "*", "stack(3, 'year', calendar_year, 'decade', decade, 'all', 0) AS (period_kind, first_year)"
+        "*",
+        "stack(3, 'year', calendar_year, 'decade', decade, 'all', 0) AS (period_kind, first_year)",
     )
     return periods.groupBy("period_kind", "first_year").agg(
         F.expr("sum(starts) AS starts"),

@@ -5,7 +5,8 @@ WITH entries AS (
 ),
 numbered AS (
     SELECT *,
-           row_number() OVER (PARTITION BY driver_id ORDER BY race_day, race_id, team_id) AS overall,
+           row_number() OVER (PARTITION BY driver_id ORDER BY race_day, race_id, team_id)
+               AS overall,
            row_number() OVER (PARTITION BY driver_id, team_id ORDER BY race_day, race_id) AS in_team
     FROM entries
 )

@@ -19,4 +19,5 @@ SELECT t.calendar_year, t.team_id, t.team_name, t.points,
        rank() OVER (PARTITION BY t.calendar_year ORDER BY t.points DESC) AS standing,
        t.top_driver_id, t.points - earlier.points AS points_change
 FROM by_team t
-LEFT JOIN by_team earlier ON earlier.team_id = t.team_id AND earlier.calendar_year = t.calendar_year - 1
+LEFT JOIN by_team earlier
+  ON earlier.team_id = t.team_id AND earlier.calendar_year = t.calendar_year - 1

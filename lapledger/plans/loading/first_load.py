@@ -121,7 +121,8 @@ def _append_sheet_names(store: TableStore, table: str) -> DataFrame:
     typed = store["race_sheets"].selectExpr(f"{column.name} AS {name}")
     fitting = typed.where(F.length(name) <= MAX_TEXT_LENGTH)
     unknown = new_names(fitting, name, known=known, placeholders=column.placeholders)
-    return store.append(table, conform(assign_keys(unknown, key, [name], after=known), known.schema))
+    keyed = assign_keys(unknown, key, [name], after=known)
+    return store.append(table, conform(keyed, known.schema))
 
 
 def _quarantine_long_names(store: TableStore, tables: Sequence[str]) -> None:

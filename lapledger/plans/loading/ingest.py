@@ -14,11 +14,13 @@ from lapledger.operators.profiling import count_values
 from lapledger.plans.common import current_source_results
 from lapledger.rules import SOURCE_DOMAINS
 from lapledger.schemas import SOURCE
-from lapledger.session import run_together
+from lapledger.session import run_together, shuffle_partitions
 from lapledger.sources.csv_files import UNREADABLE, read_csv, write_csv
 from lapledger.sources.literals import literal_rows
 from lapledger.sources.store import TableStore, publishing
 
+SMALLEST_FILE_LINES = 20_000
+
 _REPORT = (
     "table_name string, column_name string, loaded_rows long, rejected_rows long,"
     " null_count long, distinct_count long"
@@ -50,10 +52,18 @@ def ingest_source_files(
 
 def export_source_files(tables: TableStore, folder: str) -> None:
     """Write the source tables in the form in which the source delivers them."""
-    write = partial(write_csv, null_marker=SOURCE_NULL)
-    run_together(
-        tables.spark, *(partial(write, tables[table], f"{folder}/{table}.csv") for table in SOURCE)
-    )
+
+    def export(table: str) -> None:
+        # One task reads each file, so a large table is cut into at least one file per task.
+        fair_share = tables[table].count() // shuffle_partitions(tables.spark)
+        write_csv(
+            tables[table],
+            f"{folder}/{table}.csv",
+            null_marker=SOURCE_NULL,
+            lines_per_file=max(fair_share, SMALLEST_FILE_LINES),
+        )
+
+    run_together(tables.spark, *(partial(export, table) for table in SOURCE))
 
 
 def _import_table(store: TableStore, table: str, download_dir: str) -> list[tuple]:

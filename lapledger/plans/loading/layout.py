@@ -36,7 +36,8 @@ def relax_nullability(spark: SparkSession, data_dir: str, out_dir: str | None =
     table ``relaxed_race_results``.
     """
     with publishing(spark, data_dir, out_dir) as store:
-        gaps = store.stage("required_column_gaps", count_gaps(store["src_results"], FEEDING_COLUMNS))
+        counted = count_gaps(store["src_results"], FEEDING_COLUMNS)
+        gaps = store.stage("required_column_gaps", counted)
         relaxed = allow_nulls(FIRST_LAYOUT["race_results"], _columns_with_gaps(gaps))
         store.declare("relaxed_race_results", relaxed)
         return gaps
@@ -65,7 +66,8 @@ def append_widening(store: TableStore, table: str, rows: DataFrame) -> None:
     The stored files are not rewritten: their rows read null in the added columns.
     """
     schema = store.schema(table)
-    required = {f.name: f.name if f.name in rows.columns else None for f in schema if not f.nullable}
+    present = {name: name for name in rows.columns}
+    required = {field.name: present.get(field.name) for field in schema if not field.nullable}
     if required:
         schema = allow_nulls(schema, _columns_with_gaps(count_gaps(rows, required)))
     schema = add_columns(schema, rows.schema)

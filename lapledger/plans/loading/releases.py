@@ -66,19 +66,17 @@ def apply_release(store: TableStore, number: int, release: DataFrame) -> bool:
     if number < last_number:
         raise IntegrityError(f"Release {number} would undo the later release {last_number}")
 
-    incoming, buckets, rows_read = run_together(
+    incoming, rows_per_bucket = run_together(
         store.spark,
         partial(materialize, latest_versions(release, "result_id", "published_at")),
         partial(CURRENT_RESULTS.touched_by, release),
-        release.count,
     )
-    stored = CURRENT_RESULTS.read(store, buckets)
-    next_state = stored.join(incoming, "result_id", "left_anti").unionByName(incoming)
     (inserted, updated, unchanged), _ = run_together(
         store.spark,
-        _count_changes(incoming, stored).first,
-        partial(CURRENT_RESULTS.replace, store, next_state),
+        _count_changes(incoming, CURRENT_RESULTS.read(store, rows_per_bucket)).first,
+        partial(CURRENT_RESULTS.upsert, store, incoming, rows_per_bucket),
     )
+    rows_read = sum(rows_per_bucket.values())
     entry = [number, rows_read, inserted, updated, unchanged, stored_rows + inserted]
     store.publish(journal=[*journal, entry])
     return True

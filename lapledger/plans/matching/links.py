@@ -1,15 +1,16 @@
-"""Proposing source ids for hand-typed drivers and teams that have none."""
+"""Proposing links for hand-typed rows: source ids for those that have none, and drivers' teams."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.text import full_name
+from lapledger.functions.text import fold_name, full_name, name_key
 from lapledger.operators.combine import attach
 from lapledger.operators.pairs import tiled_join
-from lapledger.operators.similarity import similar_names
+from lapledger.operators.similarity import similar_names, within_one_edit
 from lapledger.plans.common import DRIVER_CROSSWALK, RACE_CROSSWALK, current_source_results
+from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore
 
@@ -58,9 +59,11 @@ def infer_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = (
         current_source_results(tables)
         .dropna(subset="constructor_id")
+        .groupBy(*entry, "constructor_id")
+        .count()
         .join(entries, entry)
         .groupBy("team_id", "constructor_id")
-        .count()
+        .agg(F.expr("sum(count) AS count"))
     )
     outcome = votes.groupBy("team_id").agg(
         F.expr("min_by(constructor_id, struct(-count, constructor_id)) AS proposed_constructor_id"),
@@ -68,3 +71,47 @@ def infer_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sum(count) AS total_votes"),
     )
     return unlinked.join(outcome, "team_id", "left").fillna(0, ["votes", "total_votes"])
+
+
+def infer_track_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair tracks without a circuit id with the circuits whose short name is at most a typo away.
+
+    Case, accents and extra spaces are no ``edits``. Mend these names before merging tracks, or
+    each of their circuits is inserted as a second track.
+    """
+    tables = TableStore(spark, data_dir)
+    unlinked = tables["tracks"].where("temp_circuit_id IS NULL").select("track_id", "track_name")
+    circuits = tables["src_circuits"].select("circuit_id", "circuit_ref").distinct()
+    ours, theirs = run_together(
+        spark,
+        lambda: materialize(unlinked.withColumn("a", fold_name("track_name")).where("a != ''")),
+        lambda: materialize(circuits.withColumn("b", fold_name("circuit_ref")).where("b != ''")),
+    )
+    alike = within_one_edit(ours.select("a").distinct(), theirs.select("b").distinct())
+    return tiled_join(materialize(ours.join(alike, "a")), theirs, ["b"]).selectExpr(
+        "track_id", "track_name", "circuit_id", "circuit_ref", "int(a != b) AS edits"
+    )
+
+
+def infer_driver_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each driver the team that the hand-typed sheets list them with most often.
+
+    Names match as in the merges, and the lowest id wins a tie. ``team_count`` above 1 shows the
+    drivers for whom a single team is not the whole story.
+    """
+    tables = TableStore(spark, data_dir)
+    driver = name_key("driver_full_name").alias("driver")
+    listed = (
+        tables["race_sheets"]
+        .groupBy(driver, name_key("team_assoc").alias("team"))
+        .agg(F.expr("count(DISTINCT sheet_id) AS n"))
+    )
+    teams = tables["teams"].groupBy(name_key("team_name").alias("team"))
+    known = attach(listed, teams.agg(F.expr("min(team_id) AS team_id")), ["team"], "inner")
+    usual = known.groupBy("driver").agg(
+        F.expr("min_by(team_id, struct(-n, team_id)) AS team_id"),
+        F.expr("max(n) AS sheets"),
+        F.expr("count(*) AS team_count"),
+    )
+    drivers = tables["drivers"].select("driver_id", "driver_full_name", driver)
+    return attach(drivers, usual, ["driver"]).drop("driver").fillna(0, ["sheets", "team_count"])

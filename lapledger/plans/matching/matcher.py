@@ -13,7 +13,7 @@ from lapledger.operators.similarity import trigram_similarity, with_typo_keys
 from lapledger.rules import MAX_TEXT_LENGTH
 from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
-from lapledger.sources.store import TableStore, publishing
+from lapledger.sources.store import publishing
 
 # One linked driver in this many is kept out of training, to measure the matcher on.
 HELD_OUT_EVERY = 5
@@ -50,14 +50,15 @@ def learn_driver_links(
         driver_rows = store["drivers"].join(known, "temp_driver_id", "left").selectExpr("*", split)
         drivers, source = run_together(
             spark,
-            lambda: _evidence(driver_rows, F.col("driver_full_name"), "driver_id", "truth", "split"),
+            lambda: _evidence(driver_rows, "driver_full_name", "driver_id", "truth", "split"),
             lambda: _evidence(source_rows, full_name("forename", "surname"), "src_driver_id"),
         )
 
         candidates = materialize(_candidates(drivers, source))
         training = candidates.where("split = 'training'")
         model = fit_chance(training, list(FEATURES), "src_driver_id = truth")
-        scored = with_chance(candidates.where("split != 'training'"), model, list(FEATURES), "chance")
+        open_cases = candidates.where("split != 'training'")
+        scored = with_chance(open_cases, model, list(FEATURES), "chance")
         best = (
             scored.where(F.col("chance") >= min_confidence)
             .groupBy("driver_id")

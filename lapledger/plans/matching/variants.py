@@ -97,7 +97,7 @@ def _identity_links(drivers: DataFrame) -> DataFrame:
     named = drivers.where("folded != ''")
     unsourced = named.where("temp_driver_id IS NULL")
     word_hubs = unsourced.groupBy("words").agg(F.expr("min(driver_id) AS hub"))
-    name_hubs = unsourced.groupBy(F.col("folded").alias("near")).agg(F.expr("min(driver_id) AS hub"))
+    name_hubs = unsourced.groupBy(F.expr("folded AS near")).agg(F.expr("min(driver_id) AS hub"))
     typo_hubs = (
         one_edit_pairs(named.select("folded").distinct())
         .selectExpr("stack(2, a, b, b, a) AS (folded, near)")

@@ -4,6 +4,7 @@ from lapledger.plans.merging.dimensions import merge_drivers, merge_teams, merge
 from lapledger.plans.merging.races import (
     backfill_races_by_date,
     merge_races,
+    merge_seasons,
     resolve_race_collisions,
 )
 from lapledger.plans.merging.results import merge_results
@@ -13,6 +14,7 @@ __all__ = [
     "merge_drivers",
     "merge_races",
     "merge_results",
+    "merge_seasons",
     "merge_teams",
     "merge_tracks",
     "resolve_race_collisions",

@@ -17,7 +17,6 @@ from lapledger.operators.constraints import NotNull, first_broken, require_uniqu
 from lapledger.operators.merge import Merged, merge
 from lapledger.plans.quality.audits import count_driver_names
 from lapledger.rules import SOURCE_DOMAINS, fits_text
-from lapledger.schemas import key_of
 from lapledger.session import run_together
 from lapledger.sources.store import TableStore, publishing
 
@@ -61,7 +60,7 @@ def upsert_tracks(store: TableStore) -> DataFrame:
         key="track_id",
         key_order=["temp_circuit_id"],
     )
-    return stage_merged(store, "tracks", merged, unique=["track_name"])
+    return stage_merged(store, "tracks", merged, unique=[["track_id"], ["track_name"]])
 
 
 def upsert_teams(store: TableStore) -> DataFrame:
@@ -76,7 +75,7 @@ def upsert_teams(store: TableStore) -> DataFrame:
         key="team_id",
         key_order=["constructor_id"],
     )
-    return stage_merged(store, "teams", merged, unique=["team_name"])
+    return stage_merged(store, "teams", merged, unique=[["team_id"], ["team_name"]])
 
 
 def upsert_drivers(store: TableStore) -> DataFrame:
@@ -108,17 +107,14 @@ def upsert_drivers(store: TableStore) -> DataFrame:
 
 
 def stage_merged(
-    store: TableStore, table: str, merged: Merged, unique: Sequence[str] = ()
+    store: TableStore, table: str, merged: Merged, unique: Sequence[Sequence[str]] = ()
 ) -> DataFrame:
-    """Stage a merge's rows and its quarantine, and stop the load if it would repeat a key.
-
-    Besides the surrogate key, the columns of one ``unique`` key can be checked.
-    """
+    """Stage a merge's rows and quarantine, and stop the load if it repeats a ``unique`` key."""
     rows, _ = run_together(
         store.spark,
-        lambda: store.stage(table, merged.rows, store.schema(table)),
-        lambda: store.stage(f"{table}_quarantine", merged.refused),
+        partial(store.stage, table, merged.rows, store.schema(table)),
+        partial(store.stage, f"{table}_quarantine", merged.refused),
     )
-    check = partial(require_unique, rows, is_new="action = 'inserted'")
-    run_together(store.spark, *(partial(check, key) for key in ([key_of(table)], unique) if key))
+    checks = (partial(require_unique, rows, key, is_new="action = 'inserted'") for key in unique)
+    run_together(store.spark, *checks)
     return rows

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.combine import attach, union_all
 from lapledger.operators.constraints import Tables
 from lapledger.operators.evolution import conform
-from lapledger.operators.keys import highest_key
+from lapledger.operators.keys import assign_keys, highest_key
 from lapledger.operators.merge import merge
 from lapledger.operators.mutations import update_where
 from lapledger.operators.ordering import (
@@ -32,6 +32,29 @@ from lapledger.sources.store import TableStore, publishing
 _UNRESOLVED = "CASE WHEN track_id IS NULL THEN 'track' WHEN season_id IS NULL THEN 'season' END"
 
 
+def merge_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add a season for each year that has source races but no season; returns all seasons.
+
+    Until then :func:`merge_races` quarantines those races. ``source_races`` shows how many each
+    season has, so that a mistyped year stands out.
+    """
+    with publishing(spark, data_dir, out_dir) as store:
+        seasons = store["seasons"]
+        years = (
+            store["src_races"]
+            .dropna(subset="race_year")
+            .groupBy(F.col("race_year").alias("calendar_year"))
+            .agg(F.expr("count(DISTINCT src_race_id) AS source_races"))
+        )
+        new_years = years.join(seasons, "calendar_year", "left_anti")
+        added = assign_keys(new_years, "season_id", ["calendar_year"], after=seasons)
+        kept = seasons.join(years, "calendar_year", "left").selectExpr(
+            *seasons.columns, "nvl(source_races, 0) AS source_races", "'kept' AS action"
+        )
+        merged = kept.unionByName(added.selectExpr("*", "'inserted' AS action"))
+        return store.stage("seasons", merged, store.schema("seasons"))
+
+
 def resolve_race_collisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -92,7 +115,7 @@ def upsert_races(store: TableStore) -> DataFrame:
         ),
         lambda: store.stage("tracks", store["tracks"].unionByName(added), store.schema("tracks")),
     )
-    races = stage_merged(store, "races", merged, unique=SEASON_TRACK.columns)
+    races = stage_merged(store, "races", merged, unique=[SEASON_TRACK.columns])
 
     named = races.join(tracks.select("track_id", "track_name"), "track_id", "left")
     with_parents = named.join(store["seasons"], "season_id", "left")

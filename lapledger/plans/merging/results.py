@@ -60,10 +60,12 @@ def upsert_results(store: TableStore, match_on: Sequence[str] = DRIVER_AND_RACE)
         .drop("unmapped", "time_text")
         .withColumnsRenamed(RESULT_COLUMN_NAMES)
     )
+    layout = store.schema("race_results")
     merged = merge(
         store["race_results"],
         materialize(source),
-        on=match_on,
+        # Inside a struct, a missing car number equals another missing one.
+        on=[F.struct(name) if layout[name].nullable else name for name in match_on],
         update=OUTCOME_COLUMNS,
         key="race_results_id",
         key_order=["result_id", "driver_id", "team_id", "race_id"],

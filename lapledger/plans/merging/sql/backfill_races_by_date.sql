@@ -9,4 +9,5 @@ SELECT race_id, race_day,
        CASE WHEN n IS NULL THEN 'kept' WHEN n = 1 THEN 'updated' ELSE 'ambiguous' END AS action
 FROM races LEFT JOIN days ON race_day = race_date
 UNION ALL
-SELECT NULL, NULL, NULL, src_race_id, 'rejected' FROM offered ANTI JOIN races ON race_day = race_date
+SELECT NULL, NULL, NULL, src_race_id, 'rejected'
+FROM offered ANTI JOIN races ON race_day = race_date

@@ -11,12 +11,14 @@ WITH events AS (
 all_tracks AS (
     SELECT track_id, track_name FROM tracks
     UNION ALL
-    SELECT (SELECT max(track_id) FROM tracks) + row_number() OVER (ORDER BY repeat_name), repeat_name
+    SELECT (SELECT max(track_id) FROM tracks) + row_number() OVER (ORDER BY repeat_name),
+           repeat_name
     FROM (SELECT repeat_name FROM events WHERE n > 1 EXCEPT SELECT track_name FROM tracks)
 ),
 moved AS (
     SELECT * REPLACE (
-        if(n = 1, track_id, (SELECT min(t.track_id) FROM all_tracks t WHERE track_name = repeat_name))
+        if(n = 1, track_id,
+           (SELECT min(t.track_id) FROM all_tracks t WHERE track_name = repeat_name))
         AS track_id
     )
     FROM events

@@ -25,7 +25,9 @@ IMAGINED_STARTS = 6
 
 FEATURES = {
     "on_grid": "double(start_position >= 1)",
-    "grid_lead": f"if(start_position >= 1, greatest(1 - start_position / {LAST_TELLING_PLACE}, 0), 0)",
+    "grid_lead": (
+        f"if(start_position >= 1, greatest(1 - start_position / {LAST_TELLING_PLACE}, 0), 0)"
+    ),
     "scoring_share": f"least({len(POINTS_BY_PLACE)} / field_size, 1)",
     "driver_form": "nvl(driver_id_form, 0.5D)",
     "team_form": "nvl(team_id_form, 0.5D)",
@@ -70,12 +72,20 @@ def predict_points_finish(
 
 def _starts(tables: Tables) -> DataFrame:
     """Every dated result with its outcome and with features that are known before the start."""
-    results = (
-        tables["race_results"]
-        .join(dated_races(tables), "race_id")
-        .selectExpr("*", "year(race_day) AS year", f"({IN_THE_POINTS}) IS TRUE AS scored")
+    dated = tables["race_results"].join(dated_races(tables), "race_id")
+    results = materialize(
+        dated.selectExpr(
+            "race_results_id",
+            "race_id",
+            "driver_id",
+            "team_id",
+            "start_position",
+            "race_day",
+            "year(race_day) AS year",
+            f"({IN_THE_POINTS}) IS TRUE AS scored",
+        )
     )
-    fields = tables["race_results"].groupBy("race_id").agg(F.expr("count(*) AS field_size"))
+    fields = results.groupBy("race_id").agg(F.expr("count(*) AS field_size"))
     starts = attach(results, fields, ["race_id"])
     form = f"(count_if(scored) + {IMAGINED_STARTS} / 2) / (count(*) + {IMAGINED_STARTS})"
     for key in ("driver_id", "team_id"):

@@ -42,14 +42,20 @@ def cluster_tracks(
 def _track_features(tables: Tables) -> DataFrame:
     races = tables["races"].join(tables["tracks"], "track_id", "left_semi")
     classified = tables["race_results"].where("classified_finish_position IS NOT NULL")
-    results = classified.join(races.select("race_id", "track_id"), "race_id")
+    results = materialize(
+        classified.join(races, "race_id").selectExpr(
+            "track_id",
+            "fastest_lap_speed",
+            "finish_position IS NULL AS retired",
+            "if(start_position >= 1, abs(bigint(start_position) - finish_position), NULL) AS moved",
+        )
+    )
     laps = results.where(HAS_LAP_SPEED)
     split = has_hot_group(laps, "track_id")
     speeds = exact_median(laps, ["track_id"], "fastest_lap_speed", "median_speed", split=split)
-    moved = "abs(bigint(start_position) - finish_position)"
     rates = results.groupBy("track_id").agg(
-        F.expr("count_if(finish_position IS NULL) / count(*) AS retirement_rate"),
-        F.expr(f"avg({moved}) FILTER (WHERE start_position >= 1) AS avg_shuffle"),
+        F.expr("count_if(retired) / count(*) AS retirement_rate"),
+        F.expr("avg(moved) AS avg_shuffle"),
     )
     return speeds.join(rates.dropna(), "track_id")
 

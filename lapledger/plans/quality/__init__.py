@@ -3,6 +3,7 @@
 from lapledger.plans.quality.audits import (
     audit_crosswalks,
     audit_race_classifications,
+    audit_race_links,
     driver_name_frequency,
     reconcile_results,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "approx_key_screening",
     "audit_crosswalks",
     "audit_race_classifications",
+    "audit_race_links",
     "check_delete_restrict",
     "check_foreign_keys",
     "check_primary_keys",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import name_key
-from lapledger.operators.combine import union_all
+from lapledger.operators.combine import attach, union_all
 from lapledger.operators.reconcile import reconcile
 from lapledger.plans.common import CROSSWALKS, current_source_results, with_local_keys
 from lapledger.schemas import RESULT_COLUMN_NAMES
@@ -68,6 +68,39 @@ def audit_crosswalks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_race_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each race is linked to the source race that it stands for.
+
+    A wrong link makes a merge load another race's results. The status is the first that applies
+    of 'unlinked', 'unknown' (to the source), 'other_season', 'other_track', 'other_day' and
+    'agrees'. A missing value contradicts nothing, and a track such as 'Arno #2' counts as 'Arno'.
+    """
+    tables = TableStore(spark, data_dir)
+    tracks = tables["tracks"]
+    originals = tracks.groupBy(F.col("track_name").alias("original")).agg(
+        F.expr("min(temp_circuit_id) AS original_circuit_id")
+    )
+    original = F.regexp_substr("track_name", F.lit(r"(?s)\A.*(?= #[0-9]+\z)"))
+    circuits = attach(tracks.withColumn("original", original), originals, ["original"]).selectExpr(
+        "track_id", "if(original IS NULL, temp_circuit_id, original_circuit_id) AS own_circuit_id"
+    )
+    source = tables["src_races"].distinct()
+    status = """
+        CASE WHEN temp_race_id IS NULL THEN 'unlinked'
+             WHEN src_race_id IS NULL THEN 'unknown'
+             WHEN calendar_year != race_year THEN 'other_season'
+             WHEN own_circuit_id != circuit_id THEN 'other_track'
+             WHEN race_day != race_date THEN 'other_day'
+             ELSE 'agrees' END AS status"""
+    return (
+        tables["races"]
+        .join(tables["seasons"], "season_id", "left")
+        .join(circuits, "track_id", "left")
+        .join(source, F.expr("temp_race_id = src_race_id"), "left")
+        .selectExpr("race_id", "temp_race_id", "race_day", "race_date AS source_day", status)
+    )
+
+
 def reconcile_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the source's current results with the stored ones by driver, race and car.
 

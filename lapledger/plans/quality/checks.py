@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapledger.errors import IntegrityError
 from lapledger.functions.times import CLOCK_TIME
-from lapledger.operators.combine import union_all
+from lapledger.operators.combine import attach, union_all
 from lapledger.operators.constraints import (
     ForeignKey,
     Format,
@@ -172,8 +172,7 @@ def check_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableStore(spark, data_dir)
     doomed = tables["drivers"].where("duplicate_of IS NOT NULL")
     blocking = (
-        tables["race_results"]
-        .join(doomed, "driver_id", "left_semi")
+        attach(tables["race_results"], doomed, ["driver_id"], "left_semi")
         .groupBy("driver_id")
         .agg(F.expr("count(*) AS results"), F.expr("count(DISTINCT race_id) AS races"))
     )

@@ -1,5 +1,5 @@
 WITH checked AS (
-    SELECT 'src_circuits' AS table_name, circuit_id AS row_id, circuit_ref, circuit_name, city, country
+    SELECT 'src_circuits' AS table_name, circuit_id AS row_id, * EXCLUDE (circuit_id, alt)
     FROM src_circuits
     UNION ALL BY NAME
     SELECT 'src_drivers' AS table_name, src_driver_id AS row_id, * EXCLUDE (src_driver_id)

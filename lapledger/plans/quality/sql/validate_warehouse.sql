@@ -20,10 +20,13 @@ WITH counted (table_name, rule_type, rule_columns, violations) AS (
         QUALIFY count(*) OVER (PARTITION BY driver_id, team_id, race_id, car_number) > 1
     )
     UNION ALL
-    SELECT 'race_results', 'unique', 'driver_id,start_position,finish_position,race_id,car_number', count(*)
+    SELECT 'race_results', 'unique', 'driver_id,start_position,finish_position,race_id,car_number',
+           count(*)
     FROM (
         SELECT 1 FROM race_results
-        QUALIFY count(*) OVER (PARTITION BY driver_id, start_position, finish_position, race_id, car_number) > 1
+        QUALIFY count(*) OVER (
+            PARTITION BY driver_id, start_position, finish_position, race_id, car_number
+        ) > 1
     )
     UNION ALL
     SELECT 'race_results', 'not_null', 'start_position', count(*)

@@ -1,9 +1,11 @@
 """Repairing keys, values and duplicates in the warehouse."""
 
 from lapledger.plans.repair.duplicates import (
+    duplicate_driver_results,
     duplicate_result_conflicts,
     preview_merged_results,
     repair_duplicate_drivers,
+    repair_duplicate_teams,
     resolve_duplicate_chains,
 )
 from lapledger.plans.repair.keys import (
@@ -17,6 +19,7 @@ from lapledger.plans.repair.keys import (
 from lapledger.plans.repair.values import (
     correct_mistyped_results,
     delete_non_starters,
+    replace_in_driver_names,
     standardize_driver_names,
 )
 
@@ -25,6 +28,7 @@ __all__ = [
     "cascade_track_keys",
     "correct_mistyped_results",
     "delete_non_starters",
+    "duplicate_driver_results",
     "duplicate_result_conflicts",
     "preview_merged_results",
     "rebuild_race_information",
@@ -32,6 +36,8 @@ __all__ = [
     "rekey_teams",
     "remap_result_keys",
     "repair_duplicate_drivers",
+    "repair_duplicate_teams",
+    "replace_in_driver_names",
     "resolve_duplicate_chains",
     "standardize_driver_names",
 ]

@@ -1,4 +1,4 @@
-"""One person under several driver rows, and one result held several times."""
+"""One driver or team under several rows, and one result held several times."""
 
 from __future__ import annotations
 
@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.errors import IntegrityError
+from lapledger.operators.combine import attach
 from lapledger.operators.constraints import require_unique
 from lapledger.operators.duplicates import collapse_duplicates, conflicting_values
 from lapledger.operators.graph import follow_chains
 from lapledger.operators.mutations import remap_key
 from lapledger.rules import TEAM_RACE_CAR
+from lapledger.schemas import key_of
 from lapledger.session import run_together
+from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, publishing
 
 PLACES = ("start_position", "finish_position")
@@ -50,29 +53,75 @@ def consolidate_drivers(store: TableStore) -> DataFrame:
 
     Drivers whose notes loop or lead nowhere stay, and are listed in ``broken_duplicate_notes``.
     """
-    drivers = store["drivers"]
-    chains = follow_chains(drivers, "driver_id", "duplicate_of")
+    chains = follow_chains(store["drivers"], "driver_id", "duplicate_of")
     merged = chains.where("status = 'merged'").select("driver_id", "survivor_id")
-    repointed = remap_key(store["race_results"], "driver_id", merged, keep_unmapped=True)
-    collapsed = collapse_duplicates(repointed, TEAM_RACE_CAR.columns, "race_results_id")
-    remaining = drivers.join(merged, "driver_id", "left_anti")
-
-    results, *_ = run_together(
+    results, _ = run_together(
         store.spark,
-        partial(store.stage, "race_results", collapsed, store.schema("race_results")),
-        partial(store.stage, "drivers", remaining, store.schema("drivers")),
+        partial(consolidate, store, "drivers", merged),
         partial(store.stage, "broken_duplicate_notes", chains.where("survivor_id IS NULL")),
     )
-    all_repointed, _ = run_together(
+    return results
+
+
+def repair_duplicate_teams(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fold the teams that share a constructor id into the newest, then collapse duplicate results.
+
+    A renamed constructor comes back from a merge by name as a second team, after which each of
+    its source results translates twice. Returns the remaining results, with ``rows_merged``.
+    """
+    with publishing(spark, data_dir, out_dir) as store:
+        linked = store["teams"].dropna(subset="constructor_id")
+        newest = linked.groupBy("constructor_id").agg(F.expr("max(team_id) AS survivor_id"))
+        older = attach(linked, newest, ["constructor_id"]).where("team_id != survivor_id")
+        folded = store.stage("folded_teams", older)
+        return consolidate(store, "teams", folded.select("team_id", "survivor_id"))
+
+
+def consolidate(store: TableStore, table: str, survivors: DataFrame) -> DataFrame:
+    """Stage drivers or teams without their duplicates, and the results re-pointed and collapsed.
+
+    ``survivors`` has the key of each duplicate and that of its final survivor.
+    """
+    key = key_of(table)
+    repointed = remap_key(store["race_results"], key, survivors, keep_unmapped=True)
+    collapsed = collapse_duplicates(repointed, TEAM_RACE_CAR.columns, "race_results_id")
+    results = store.stage("race_results", collapsed, store.schema("race_results"))
+
+    remaining = store[table].join(survivors, key, "left_anti")
+    stranded, *_ = run_together(
         store.spark,
-        results.join(merged, "driver_id", "left_semi").isEmpty,
+        results.join(survivors, key, "left_semi").count,
         partial(require_unique, results, TEAM_RACE_CAR.columns),
+        partial(store.stage, table, remaining, store.schema(table)),
     )
-    if not all_repointed:
-        raise IntegrityError("Some results still belong to a deleted driver")
+    if stranded:
+        raise IntegrityError(f"{stranded} results still belong to deleted {table}")
     return results
 
 
+def duplicate_driver_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the results of noted duplicates beside their survivor's, for review before a repair.
+
+    Sorted by survivor, then highest race id first. ``held_times`` above 1 marks the results that
+    the repair would collapse into one.
+    """
+    tables = TableStore(spark, data_dir)
+    chains = follow_chains(tables["drivers"], "driver_id", "duplicate_of")
+    people = chains.where("status = 'merged'").selectExpr(
+        "survivor_id", "explode(array(driver_id, survivor_id)) AS driver_id"
+    )
+    results = materialize(tables["race_results"].join(people.distinct(), "driver_id"))
+    car = ["survivor_id", "race_id", "team_id", "car_number"]
+    held = results.groupBy(*car).agg(F.expr("count(*) AS held_times"))
+    return (
+        attach(results, held, car)
+        .select(*car, "race_results_id", "driver_id", "quali_position", *PLACES, "held_times")
+        .orderBy("survivor_id", F.desc("race_id"), "race_results_id")
+    )
+
+
 def duplicate_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values on which duplicate results disagree, before a repair chooses among them."""
     results = TableStore(spark, data_dir)["race_results"]

@@ -186,7 +186,9 @@ def remap_result_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
             rows = remap_key(rows, key, crosswalk.pairs(store), found=f"has_{key}")
         orphan = " OR ".join(f"NOT has_{key}" for key in keys)
         unlinked = " OR ".join(f"{key} IS NULL" for key in keys)
-        status = f"CASE WHEN {orphan} THEN 'orphan' WHEN {unlinked} THEN 'unlinked' ELSE 'remapped' END"
+        status = (
+            f"CASE WHEN {orphan} THEN 'orphan' WHEN {unlinked} THEN 'unlinked' ELSE 'remapped' END"
+        )
         written = store.stage_split(
             "remapped_results",
             rows.selectExpr(*with_old_keys.columns, f"{status} AS status"),

@@ -6,7 +6,8 @@ WITH judged AS (
 rekeyed AS (
     SELECT track_id, track_name,
            if(has_own_circuit, temp_circuit_id,
-              highest + row_number() OVER (PARTITION BY has_own_circuit ORDER BY track_id)) AS new_id
+              highest + row_number() OVER (PARTITION BY has_own_circuit ORDER BY track_id)
+           ) AS new_id
     FROM judged
 )
 SELECT race_id, track_id AS old_track_id, new_id AS track_id, track_name

@@ -2,7 +2,8 @@ WITH corrections AS (
     SELECT lower(rtrim(noted.driver_full_name, ' ')) AS variant,
            min(chosen.driver_full_name) AS spelling
     FROM drivers noted
-    JOIN drivers chosen ON noted.duplicate_of = chosen.driver_id AND noted.driver_id != chosen.driver_id
+    JOIN drivers chosen ON noted.duplicate_of = chosen.driver_id
+    WHERE noted.driver_id != chosen.driver_id
     GROUP BY variant
     HAVING count(DISTINCT chosen.driver_full_name) = 1
 )

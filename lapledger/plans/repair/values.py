@@ -7,11 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.text import name_key
+from lapledger.functions.text import name_key, replace_text
 from lapledger.operators.combine import attach
+from lapledger.operators.constraints import enforce
 from lapledger.operators.mutations import survives_delete, update_from, update_where
+from lapledger.rules import fits_text
 from lapledger.session import run_together
-from lapledger.sources.store import TableStore, open_output, publishing
+from lapledger.sources.store import open_output, publishing
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +115,31 @@ def standardize_driver_names(
             lambda: store.stage("drivers", renamed.drop("variant"), store.schema("drivers")),
             lambda: store.stage("ambiguous_name_corrections", ambiguous),
         )
-    return written.selectExpr(
+    return _name_changes(written)
+
+
+def replace_in_driver_names(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    old: str = "  ",
+    new: str = " ",
+) -> DataFrame:
+    """Replace a piece of text, by default a doubled space, in all driver names, ignoring case.
+
+    Nothing is published if a name would grow too long. Returns every driver's old and new name.
+    """
+    with publishing(spark, data_dir, out_dir) as store:
+        drivers = store["drivers"].selectExpr("*", "driver_full_name AS old_name")
+        renamed = drivers.withColumn("driver_full_name", replace_text("driver_full_name", old, new))
+        names = _name_changes(store.stage("drivers", renamed, store.schema("drivers")))
+        enforce({"drivers": names.where("changed")}, {"drivers": fits_text("driver_full_name")})
+        return names
+
+
+def _name_changes(drivers: DataFrame) -> DataFrame:
+    return drivers.selectExpr(
         "driver_id", "old_name", "driver_full_name", "old_name != driver_full_name AS changed"
     )
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapledger.session import shuffle_partitions
 from lapledger.sources.store import TableStore
 
 BUCKET = "bucket"
@@ -25,23 +28,48 @@ class BucketedTable:
     name: str
     schema: StructType
     key: str
-    span: int = 100_000
+    span: int = 50_000
     buckets: int = 4096
 
-    def touched_by(self, rows: DataFrame) -> list[str]:
-        """The buckets that hold, or would hold, the keys of these rows."""
-        return [str(row[0]) for row in rows.select(self._bucket()).distinct().collect()]
+    def touched_by(self, rows: DataFrame) -> dict[str, int]:
+        """The buckets that these rows fall in, with the number of rows for each."""
+        counts = rows.groupBy(self._bucket()).count()
+        return {str(bucket): count for bucket, count in counts.collect()}
 
-    def read(self, store: TableStore, buckets: list[str] | None = None) -> DataFrame:
+    def read(self, store: TableStore, buckets: Collection[str] | None = None) -> DataFrame:
         """The rows of some buckets, or of all. The table is created empty on first use."""
         if self.name not in store:
             store.declare(self.name, self.schema)
         return store[self.name] if buckets is None else store.read_parts(self.name, buckets)
 
-    def replace(self, store: TableStore, rows: DataFrame) -> None:
-        """Stage these rows as the whole new content of the buckets that they fall in."""
-        bucketed = rows.select(*self.schema.names, self._bucket().alias(BUCKET))
-        store.stage_parts(self.name, bucketed.hint("rebalance", BUCKET), BUCKET)
+    def upsert(
+        self,
+        store: TableStore,
+        rows: DataFrame,
+        buckets: Collection[str],
+        *,
+        version: str | None = None,
+    ) -> None:
+        """Stage the touched ``buckets`` with these rows, of distinct keys, put in.
+
+        A row replaces the stored one wholly; with ``version``, only if that column is greater.
+        """
+        stored = self.read(store, buckets).selectExpr("*", "false AS _incoming")
+        incoming = rows.selectExpr(*self.schema.names, "true AS _incoming")
+        preference = [F.desc(version), "_incoming"] if version else [F.desc("_incoming")]
+        # One shuffle brings a key's two rows together and leaves each task few buckets to write.
+        # If there are more tasks than touched buckets, each bucket is shared among several.
+        shares = math.ceil(shuffle_partitions(store.spark) / max(len(buckets), 1))
+        placement = {BUCKET: self._bucket(), "_share": F.expr(f"pmod(hash({self.key}), {shares})")}
+        rivals = Window.partitionBy(*placement, self.key).orderBy(*preference)
+        ranked = (
+            stored.unionByName(incoming)
+            .withColumns(placement)
+            .repartition(*placement)
+            .withColumn("_rank", F.row_number().over(rivals))
+        )
+        winners = ranked.where("_rank = 1").select(*self.schema.names, BUCKET)
+        store.stage_parts(self.name, winners, BUCKET)
 
     def _bucket(self) -> Column:
         return F.expr(f"pmod({self.key} div {self.span}, {self.buckets})")

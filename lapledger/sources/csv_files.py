@@ -20,10 +20,21 @@ _DIALECT = {
 
 
 def write_csv(
-    rows: DataFrame, folder: str, *, null_marker: str = "", partition_by: str | None = None
+    rows: DataFrame,
+    folder: str,
+    *,
+    null_marker: str = "",
+    partition_by: str | None = None,
+    lines_per_file: int = 0,
 ) -> None:
     """Write rows to a new folder. Empty text is quoted, so it differs from an empty field."""
-    writer = rows.write.options(**_DIALECT, lineSep="\n", nullValue=null_marker, emptyValue='""')
+    writer = rows.write.options(
+        **_DIALECT,
+        lineSep="\n",
+        nullValue=null_marker,
+        emptyValue='""',
+        maxRecordsPerFile=lines_per_file,
+    )
     (writer.partitionBy(partition_by) if partition_by else writer).csv(folder)
 
 

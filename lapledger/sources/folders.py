@@ -20,12 +20,13 @@ class Folder:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self.uri}/{name}"
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
-        entry = self._entry(subfolder)
-        if not self._files.exists(entry):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(entry))
+        entries = self._files.listStatus(self._entry(subfolder)) if self.has(subfolder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))

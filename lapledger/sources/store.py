@@ -9,6 +9,7 @@ manifest, so they see all of a load or none of it. Nothing is overwritten or rem
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
@@ -26,6 +27,8 @@ from lapledger.sources.folders import Folder
 from lapledger.sources.literals import literal_rows
 from lapledger.sources.scratch import new_output_folder
 
+log = logging.getLogger(__name__)
+
 MANIFESTS = "_manifests"
 
 
@@ -39,9 +42,9 @@ class _Table(TypedDict):
 class TableStore:
     """The tables of a folder, as of the moment it was opened.
 
-    ``store[name]`` is the table as staged through this object, else as last published, else as
-    found in ``input_dir``. A folder with neither a manifest nor an input folder holds plain
-    ``<name>.parquet`` tables. Pass ``version`` to read an earlier manifest.
+    ``store[name]`` is the table as staged through this object, else as last published, else the
+    folder's plain ``<name>.parquet``, else the table of ``input_dir``. The input folder of the
+    last load is remembered. Pass ``version`` to read an earlier manifest.
     """
 
     def __init__(
@@ -70,7 +73,7 @@ class TableStore:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self:
             return self._read(self.schema(name), self._parts(name).values())
-        if self.input_dir:
+        if self._is_input(name):
             return self._inputs[name]
         return self._read(INPUT_TABLES[name], [f"{name}.parquet"])
 
@@ -78,7 +81,13 @@ class TableStore:
         """The declared layout. Unlike that of a Parquet scan, it says what is required."""
         if name in self:
             return StructType.fromJson(self._table(name)["schema"])
-        return self._inputs.schema(name) if self.input_dir else INPUT_TABLES[name]
+        return self._inputs.schema(name) if self._is_input(name) else INPUT_TABLES[name]
+
+    def read_or_create(self, name: str, schema: StructType) -> DataFrame:
+        """A table of this folder, which is created empty if it is not there yet."""
+        if name not in self:
+            self.declare(name, schema)
+        return self[name]
 
     def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
         """The rows of some parts of a table that was written with :meth:`stage_parts`."""
@@ -104,17 +113,26 @@ class TableStore:
         return run_together(self.spark, *(partial(self.stage, *item) for item in tables.items()))
 
     def stage_split(
-        self, name: str, rows: DataFrame, schema: StructType, *, keep: Column, others: str
+        self,
+        name: str,
+        rows: DataFrame,
+        schema: StructType,
+        *,
+        keep: Column,
+        others: str,
+        append: bool = False,
     ) -> DataFrame:
         """In one pass, stage the rows that meet ``keep`` as ``name`` and the rest as ``others``.
 
-        Returns all rows as written.
+        With ``append`` both tables keep the rows that they have. Returns all rows as written.
         """
-        routed = rows.withColumn("kept", keep.eqNullSafe(F.lit(True)))
-        parts = self._write_parts(name, routed, "kept")
-        self._set(name, schema, {"0": parts["true"]} if "true" in parts else {})
-        self._set(others, rows.schema, {"0": parts["false"]} if "false" in parts else {})
-        return self._read(rows.schema, parts.values())
+        routed = rows.withColumn("table", F.when(keep, name).otherwise(others))
+        written = self._write_parts(name, routed, "table")
+        for table, layout in ((name, schema), (others, rows.schema)):
+            self._set(table, layout, self._parts(table) if append else {})
+            if table in written:
+                self._add_part(table, written[table])
+        return self._read(rows.schema, written.values())
 
     def stage_parts(self, name: str, rows: DataFrame, part_column: str) -> None:
         """Replace only those parts of a declared table that occur in ``part_column``."""
@@ -123,15 +141,15 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a stored table without rewriting it, and return them as written."""
-        parts = self._table(name)["parts"]
         subfolder = self._write(name, rows)
-        self._set(name, self.schema(name), {**parts, str(len(parts)): subfolder})
+        self._add_part(name, subfolder)
         return self._read(self.schema(name), [subfolder])
 
     def publish(self, **notes: Any) -> None:
         """Show everything staged to readers in one step, together with some small notes."""
         tables, notes = {**self._published, **self._staged}, {**self.notes, **notes}
         self._write_manifest(tables=tables, notes=notes)
+        log.info("Published %s in %s", ", ".join(sorted(self._staged)) or "notes", self.folder.uri)
         self._published, self.notes, self._staged, self._unfinished = tables, notes, {}, None
 
     def save_progress(self, job: str, finished: Sequence[str]) -> None:
@@ -153,6 +171,9 @@ class TableStore:
     def _inputs(self) -> TableStore:
         return TableStore(self.spark, self.input_dir)
 
+    def _is_input(self, name: str) -> bool:
+        return self.input_dir is not None and not self.folder.has(f"{name}.parquet")
+
     def _table(self, name: str) -> _Table:
         return self._staged.get(name) or self._published[name]
 
@@ -162,6 +183,10 @@ class TableStore:
     def _set(self, name: str, schema: StructType, parts: dict[str, str]) -> None:
         self._staged[name] = _Table(schema=schema.jsonValue(), parts=parts)
 
+    def _add_part(self, name: str, subfolder: str) -> None:
+        parts = self._table(name)["parts"]
+        self._set(name, self.schema(name), {**parts, str(len(parts)): subfolder})
+
     def _read(self, schema: StructType, subfolders: Collection[str]) -> DataFrame:
         if not subfolders:
             return literal_rows(self.spark, [], schema.toNullable())

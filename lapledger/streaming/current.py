@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,7 @@ from lapledger.operators.duplicates import latest_versions
 from lapledger.plans.loading.releases import CURRENT_RESULTS
 from lapledger.sources.buckets import BucketedTable
 from lapledger.sources.store import TableStore
-from lapledger.streaming.feed import Feed, publish_each_batch, replay_archive
+from lapledger.streaming.feed import Feed, replay_archive
 
 # What each result currently adds to the standings, which is what a correction must take back.
 COUNTED_RESULTS = BucketedTable(
@@ -51,35 +49,38 @@ def stream_team_standings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the source's deliveries into season points per constructor, honouring corrections."""
-    return _standings(replay_archive(spark, data_dir, out_dir, start_team_standings))
+    store = replay_archive(spark, data_dir, out_dir, start_team_standings)
+    return store.read_or_create("team_standings", STANDINGS)
 
 
 def start_result_upserts(feed: Feed, store: TableStore) -> StreamingQuery:
     """Keep ``current_results`` up to date. Repeats and late old versions change nothing."""
-    handler = publish_each_batch(store, "upserts", partial(_keep_latest, store, CURRENT_RESULTS))
-    return feed.writer(feed.read(store.spark), store, "upserts").foreachBatch(handler).start()
+    return feed.start("upserts", feed.read(store.spark), store, _update_results)
 
 
 def start_team_standings(feed: Feed, store: TableStore) -> StreamingQuery:
     """Keep ``team_standings`` up to date. A correction withdraws what its forerunner gave."""
-    handler = publish_each_batch(store, "standings", partial(_update_standings, store))
-    return feed.writer(feed.read(store.spark), store, "standings").foreachBatch(handler).start()
+    # Spark cannot prune columns for what a batch handler does, so they are chosen here.
+    deliveries = feed.read(store.spark).select(
+        "result_id", "published_at", "src_race_id", "constructor_id", "finish_position"
+    )
+    return feed.start("standings", deliveries, store, _update_standings)
 
 
-def _keep_latest(
-    store: TableStore, table: BucketedTable, batch: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Upsert a batch, and return the rows of the buckets that it touched, before and after."""
-    buckets = table.touched_by(batch)
-    before = table.read(store, buckets)
-    candidates = before.unionByName(batch.select(*before.columns))
-    table.replace(store, latest_versions(candidates, table.key, "published_at"))
-    return before, table.read(store, buckets)
+def _update_results(store: TableStore, batch: DataFrame) -> None:
+    latest = latest_versions(batch, "result_id", "published_at")
+    CURRENT_RESULTS.upsert(store, latest, CURRENT_RESULTS.touched_by(batch), version="published_at")
 
 
 def _update_standings(store: TableStore, batch: DataFrame) -> None:
+    """Take off the standings what the touched buckets gave before, and add what they give now."""
     years = store["src_races"].select("src_race_id", "race_year").distinct()
-    before, after = _keep_latest(store, COUNTED_RESULTS, attach(batch, years, ["src_race_id"]))
+    latest = attach(latest_versions(batch, "result_id", "published_at"), years, ["src_race_id"])
+    buckets = COUNTED_RESULTS.touched_by(batch)
+    before = COUNTED_RESULTS.read(store, buckets)
+    COUNTED_RESULTS.upsert(store, latest, buckets, version="published_at")
+    after = COUNTED_RESULTS.read(store, buckets)
+
     group, measures = STANDINGS.names[:2], STANDINGS.names[2:]
     changes = (
         rows.dropna(subset=group).selectExpr(
@@ -91,14 +92,8 @@ def _update_standings(store: TableStore, batch: DataFrame) -> None:
         for rows, sign in ((before, -1), (after, 1))
     )
     totals = (
-        union_all([_standings(store), *changes])
+        union_all([store.read_or_create("team_standings", STANDINGS), *changes])
         .groupBy(*group)
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
     store.stage("team_standings", totals.where("result_count > 0"))
-
-
-def _standings(store: TableStore) -> DataFrame:
-    if "team_standings" not in store:
-        store.declare("team_standings", STANDINGS)
-    return store["team_standings"]

@@ -8,12 +8,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.schemas import SOURCE
+from lapledger.session import session_settings
 from lapledger.sources.store import TableStore, open_output
 
 
@@ -35,27 +37,33 @@ class Feed:
             recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch
         ).parquet(self.landing_dir)
 
-    def writer(self, rows: DataFrame, store: TableStore, stream: str) -> DataStreamWriter:
-        """A writer that keeps its checkpoint beside the tables that it writes."""
-        checkpoint = store.folder.path(f"_checkpoints/{stream}")
-        return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**self.trigger)
-
-
-def publish_each_batch(
-    store: TableStore, stream: str, stage: Callable[[DataFrame], object]
-) -> Callable[[DataFrame, int], None]:
-    """A batch handler that stages a batch and publishes it together with the batch's number.
-
-    After a crash Spark offers the last batch again; the number tells that it is done already.
-    """
-    note = f"{stream}_batch"
-
-    def handle(batch: DataFrame, number: int) -> None:
-        if number > store.notes.get(note, -1):
-            stage(batch)
+    def start(
+        self,
+        name: str,
+        rows: DataFrame,
+        store: TableStore,
+        stage: Callable[[TableStore, DataFrame], None],
+    ) -> StreamingQuery:
+        """Start a stream that stages each batch of ``rows`` and publishes it exactly once.
+
+        The batch's number is published with it. After a crash Spark offers the last batch again,
+        and the number tells whether it is done already.
+        """
+        note = f"{name}_batch"
+
+        def handle(batch: DataFrame, number: int) -> None:
+            if number <= store.notes.get(note, -1):
+                # A stateful stream saves its state only if the whole batch is read.
+                batch.write.format("noop").mode("append").save()
+                return
+            # Stateful streams run without adaptive execution, which is what splits hot join keys.
+            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                stage(store, batch)
             store.publish(**{note: number})
 
-    return handle
+        checkpoint = store.folder.path(f"_checkpoints/{name}")
+        writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(**self.trigger)
+        return writer.foreachBatch(handle).start()
 
 
 def replay_archive(
@@ -69,20 +77,30 @@ def replay_archive(
     """Backfill a stream from the stored ``src_results``, and return the tables that it left.
 
     The archive is cut into consecutive deliveries, which land one by one. After each, the stream
-    restarts from its checkpoint, catches up and stops, just as it would under a scheduler.
+    restarts from its checkpoint, catches up and stops, just as it would under a scheduler. Run
+    again on the same folder, a replay goes on with the deliveries that have not landed yet.
     """
     store = open_output(spark, data_dir, out_dir)
     folder = store.folder
-    placed = store["src_results"].withColumn("place", F.monotonically_increasing_id())
+    if "undelivered" not in store.notes:
+        subfolder = f"_undelivered/{uuid4().hex}"
+        parcels = _with_delivery(store["src_results"], deliveries)
+        parcels.write.parquet(folder.path(subfolder), partitionBy="delivery")
+        store.publish(undelivered=subfolder)
+
+    feed, undelivered = Feed(folder.make_subfolder("landing")), store.notes["undelivered"]
+    waiting = [name for name in folder.names(undelivered) if name.startswith("delivery=")]
+    for name in waiting:
+        folder.move(f"{undelivered}/{name}", f"landing/{name}")
+        start(feed, TableStore(spark, folder.uri)).awaitTermination()
+    if not waiting:
+        start(feed, store).awaitTermination()
+    return TableStore(spark, folder.uri)
+
+
+def _with_delivery(archive: DataFrame, deliveries: int) -> DataFrame:
+    """Number the rows by which of several equal stretches of the stored order they lie in."""
+    placed = archive.withColumn("place", F.monotonically_increasing_id())
     cuts = placed.approxQuantile("place", [i / deliveries for i in range(1, deliveries)], 0.01)
     delivery = sum(((F.col("place") > cut).cast("int") for cut in cuts), F.lit(0))
-    parcels = placed.withColumn("delivery", delivery).drop("place")
-    parcels.write.partitionBy("delivery").parquet(folder.path("_undelivered"))
-
-    feed = Feed(folder.make_subfolder("landing"))
-    waiting = [name for name in folder.names("_undelivered") if name.startswith("delivery=")]
-    for name in waiting or [None]:
-        if name:
-            folder.move(f"_undelivered/{name}", f"landing/{name}")
-        start(feed, open_output(spark, data_dir, folder.uri)).awaitTermination()
-    return open_output(spark, data_dir, folder.uri)
+    return placed.withColumn("delivery", delivery).drop("place")

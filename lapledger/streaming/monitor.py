@@ -5,52 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from lapledger.sources.scratch import materialize
+from lapledger.operators.combine import attach
 from lapledger.sources.store import TableStore
 from lapledger.streaming.feed import Feed, replay_archive
 
 # A result published more than this many days after its race is delayed.
 TIMELY_DAYS = 2
 
+WEEKLY_FIGURES = (
+    StructType()
+    .add("week_start", "date")
+    .add("deliveries", "long")
+    .add("missing_keys", "long")
+    .add("undated", "long")
+    .add("delayed", "long")
+    .add("max_delay_days", "integer")
+)
+
 
 def stream_feed_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the source's deliveries into weekly counts of volume, missing keys and delays."""
-    return replay_archive(spark, data_dir, out_dir, start_feed_monitor)["feed_by_week"]
+    store = replay_archive(spark, data_dir, out_dir, start_feed_monitor)
+    return store.read_or_create("feed_by_week", WEEKLY_FIGURES)
 
 
 def start_feed_monitor(feed: Feed, store: TableStore) -> StreamingQuery:
-    """Keep ``feed_by_week`` up to date. Every delivery counts, in the week it was published.
-
-    The state is one row per week, so each batch can publish the whole table; a batch that is
-    offered twice just publishes the same figures again.
-    """
-    race_dates = materialize(store["src_races"].select("src_race_id", "race_date").distinct())
-    weekly = _weekly_figures(feed.read(store.spark).join(race_dates, "src_race_id", "left"))
-    if "feed_by_week" not in store:
-        store.declare("feed_by_week", weekly.schema)
-        store.publish()
-
-    def publish(figures: DataFrame, _batch_number: int) -> None:
-        store.stage("feed_by_week", figures)
-        store.publish()
-
-    writer = feed.writer(weekly, store, "monitor").outputMode("complete")
-    return writer.foreachBatch(publish).start()
+    """Keep ``feed_by_week`` up to date. Every delivery counts, in the week it was published."""
+    deliveries = feed.read(store.spark).selectExpr(
+        "src_race_id",
+        "date(published_at) AS day",
+        "src_race_id IS NULL OR src_driver_id IS NULL OR constructor_id IS NULL AS lacks_key",
+    )
+    return feed.start("monitor", deliveries, store, _update_weeks)
 
 
-def _weekly_figures(deliveries: DataFrame) -> DataFrame:
-    timed = deliveries.selectExpr(
-        "trunc(date(published_at), 'week') AS week_start",
-        "datediff(date(published_at), race_date) AS delay",
-        "src_race_id IS NULL OR src_driver_id IS NULL OR constructor_id IS NULL AS lacks_key",
+def _update_weeks(store: TableStore, batch: DataFrame) -> None:
+    race_dates = store["src_races"].select("src_race_id", "race_date").distinct()
+    tally = batch.groupBy(*batch.columns).count()
+    arrived = attach(tally, race_dates, ["src_race_id"]).selectExpr(
+        "trunc(day, 'week') AS week_start",
+        "count AS deliveries",
+        "if(lacks_key, count, 0) AS missing_keys",
+        "if(race_date IS NULL, count, 0) AS undated",
+        f"if(datediff(day, race_date) > {TIMELY_DAYS}, count, 0) AS delayed",
+        "datediff(day, race_date) AS max_delay_days",
     )
-    return timed.groupBy("week_start").agg(
-        F.expr("count(*) AS deliveries"),
-        F.expr("count_if(lacks_key) AS missing_keys"),
-        F.expr("count_if(delay IS NULL) AS undated"),
-        F.expr(f"count_if(delay > {TIMELY_DAYS}) AS delayed"),
-        F.expr("max(delay) AS max_delay_days"),
+    week, *counts, longest_delay = WEEKLY_FIGURES.names
+    weeks = (
+        arrived.unionByName(store.read_or_create("feed_by_week", WEEKLY_FIGURES))
+        .groupBy(week)
+        .agg(*map(F.sum, counts), F.max(longest_delay))
+        .toDF(*WEEKLY_FIGURES.names)
     )
+    store.stage("feed_by_week", weeks)

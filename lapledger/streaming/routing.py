@@ -2,74 +2,70 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lapledger.operators.combine import attach, union_all
 from lapledger.operators.constraints import first_broken
 from lapledger.plans.common import CROSSWALKS
 from lapledger.rules import LOADABLE_RESULT
 from lapledger.schemas import SOURCE
-from lapledger.session import run_together, session_setting
-from lapledger.sources.scratch import materialize
+from lapledger.session import session_settings
 from lapledger.sources.store import TableStore
 from lapledger.streaming.feed import Feed, replay_archive
 
+TO_LOAD, QUARANTINE = "results_to_load", "feed_quarantine"
+
 ROUTED = (
     StructType(list(SOURCE["src_results"]))
     .add("driver_id", "long")
     .add("team_id", "long")
     .add("race_id", "long")
     .add("route", "string")
-    .add("folder", "string")
 )
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_route_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the source's deliveries to a load folder or a quarantine; returns every route."""
-    routed = routed_results(replay_archive(spark, data_dir, out_dir, start_routing))
+    store = replay_archive(spark, data_dir, out_dir, start_routing)
+    routed = union_all(store.read_or_create(table, ROUTED) for table in (TO_LOAD, QUARANTINE))
     return routed.select("result_id", "published_at", "driver_id", "team_id", "race_id", "route")
 
 
 def start_routing(feed: Feed, store: TableStore) -> StreamingQuery:
-    """Write every version of a result once to ``routed/folder=load`` or ``folder=quarantine``.
+    """Append every version of a result once to ``results_to_load`` or ``feed_quarantine``.
 
     Its route is the first that applies of 'unmapped', 'ambiguous', 'unfit' and 'accepted'. A
-    repeat may come at any time, so the state holds every key seen, and lives on disk in RocksDB.
-    The crosswalks are read once per start.
+    repeat may come at any time, so the state holds every key seen. It lives on disk in RocksDB,
+    where the cost of a batch does not grow with the history.
     """
-    spark = store.spark
-    counts = [f"{crosswalk.name}_matches" for crosswalk in CROSSWALKS]
-    lookups = run_together(
-        spark,
-        *(partial(materialize, c.matches(store, n)) for c, n in zip(CROSSWALKS, counts, strict=True)),
-    )
-    deliveries = feed.read(spark).dropDuplicates(["result_id", "published_at"])
-    for crosswalk, lookup in zip(CROSSWALKS, lookups, strict=True):
-        deliveries = deliveries.join(lookup, crosswalk.source_key, "left")
+    first_arrivals = feed.read(store.spark).dropDuplicates(["result_id", "published_at"])
+    with session_settings(store.spark, _STATE_ON_DISK):
+        return feed.start("routing", first_arrivals, store, _route)
+
 
+def _route(store: TableStore, batch: DataFrame) -> None:
+    counts = {crosswalk: f"{crosswalk.name}_matches" for crosswalk in CROSSWALKS}
+    for crosswalk, count in counts.items():
+        batch = attach(batch, crosswalk.matches(store, count), [crosswalk.source_key])
     route = (
-        F.when(F.expr(" OR ".join(f"{count} IS NULL" for count in counts)), "unmapped")
-        .when(F.greatest(*counts) > 1, "ambiguous")
+        F.when(F.expr(" OR ".join(f"{count} IS NULL" for count in counts.values())), "unmapped")
+        .when(F.greatest(*counts.values()) > 1, "ambiguous")
         .when(first_broken(LOADABLE_RESULT).isNotNull(), "unfit")
         .otherwise("accepted")
     )
-    routed = deliveries.withColumn("route", route).selectExpr(
-        *ROUTED.names[:-1], "if(route = 'accepted', 'load', 'quarantine') AS folder"
-    )
-    writer = feed.writer(routed, store, "routing").format("parquet").partitionBy("folder")
-    with session_setting(spark, _STATE_STORE_SETTING, _ROCKSDB):
-        return writer.start(store.folder.path("routed"))
-
-
-def routed_results(store: TableStore) -> DataFrame:
-    """The rows of both folders. Reading from their parent skips the files of failed attempts."""
-    return store.spark.read.schema(ROUTED).parquet(store.folder.path("routed"))
+    routed = batch.withColumn("route", route).select(*ROUTED.names)
+    accepted = F.expr("route = 'accepted'")
+    store.stage_split(TO_LOAD, routed, ROUTED, keep=accepted, others=QUARANTINE, append=True)

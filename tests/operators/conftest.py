@@ -1,10 +1,11 @@
 import pytest
 
-from tests.support import LIKE_A_CLUSTER, configured
+from lapledger.session import session_settings
+from tests.support import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="module", autouse=True)
 def spread_out(spark):
     """Operators are tested with even their tiny inputs spread over several tasks."""
-    with configured(spark, {**LIKE_A_CLUSTER, "spark.sql.shuffle.partitions": "5"}):
+    with session_settings(spark, {**LIKE_A_CLUSTER, "spark.sql.shuffle.partitions": "5"}):
         yield

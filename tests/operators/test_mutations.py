@@ -6,7 +6,8 @@ from pyspark.sql.types import StringType, StructType
 
 from lapledger.operators import evolution, mutations
 from lapledger.operators.combine import attach
-from tests.support import bag, configured, physical_plan
+from lapledger.session import session_settings
+from tests.support import bag, physical_plan
 
 
 def test_an_update_sees_only_old_values(frame):
@@ -51,7 +52,7 @@ def test_attaching_a_summary_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
-    with configured(spark, small_tasks):
+    with session_settings(spark, small_tasks):
         attached, plainly_joined = attach(rows, summary, ["k"]), rows.join(summary, "k", "left")
         assert bag(attached) == bag(plainly_joined)
         assert "skew=true" in physical_plan(attached)

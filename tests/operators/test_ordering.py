@@ -60,7 +60,8 @@ def test_running_values_equal_a_plain_loop(frame, split, pairs):
 
 
 def test_running_values_reach_across_slices_that_a_filter_emptied(spark):
-    groups = OrderedGroups.of(spark.range(500).selectExpr("1 AS g", "id"), ["g"], ["id"], split=True)
+    rows = spark.range(500).selectExpr("1 AS g", "id")
+    groups = OrderedGroups.of(rows, ["g"], ["id"], split=True)
     ends = groups.where("id IN (0, 499)").with_running(following=ordering.row_after("id"))
     assert bag(ends.rows) == bag([(1, 0, (499,)), (1, 499, None)])
 

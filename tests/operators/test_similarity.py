@@ -37,7 +37,9 @@ def test_minhash_finds_pairs_close_to_the_threshold(frame):
     typos = {name: f"{name[:5]}z{name[6:]}" for name in names}
     grams = brute_force.trigram_set
     expected = {
-        (a, b) for a, b in typos.items() if len(grams(a) & grams(b)) / len(grams(a) | grams(b)) >= 0.6
+        (a, b)
+        for a, b in typos.items()
+        if len(grams(a) & grams(b)) / len(grams(a) | grams(b)) >= 0.6
     }
     found = similarity.similar_names(
         frame("name string", zip(typos)), frame("name string", zip(typos.values())), 0.6

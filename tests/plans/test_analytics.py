@@ -10,9 +10,10 @@ import pytest
 
 from lapledger.plans import analytics
 from lapledger.plans.analytics.estimates import combine_participation
+from lapledger.session import session_settings
 from lapledger.sources.store import TableStore
 from tests import brute_force
-from tests.support import LIKE_A_CLUSTER, bag, configured, duck
+from tests.support import LIKE_A_CLUSTER, bag, duck
 
 BY_YEAR = "race_results JOIN races USING (race_id) JOIN seasons USING (season_id)"
 
@@ -21,7 +22,8 @@ def test_separation_is_that_of_a_plain_search(spark, data_dir):
     sql = duck(data_dir).sql
     memberships = sql("SELECT (race_id, team_id)::VARCHAR, driver_id FROM race_results").fetchall()
     mates = brute_force.neighbours_of(brute_force.pairs_within_groups(memberships))
-    current = sql(f"SELECT driver_id FROM {BY_YEAR} QUALIFY calendar_year = max(calendar_year) OVER ()")
+    in_latest_year = "calendar_year = max(calendar_year) OVER ()"
+    current = sql(f"SELECT driver_id FROM {BY_YEAR} QUALIFY {in_latest_year}")
     reached = brute_force.distances([driver for (driver,) in current.fetchall()], mates)
     expected = {(driver, len(mates[driver]), reached.get(driver)) for _, driver in memberships}
     assert bag(analytics.teammate_separation(spark, data_dir)) == bag(expected)
@@ -83,7 +85,7 @@ def test_audit_sample_is_full_fair_and_repeatable(spark, data_dir):
     if drawn:
         middle = mean((races[row.race_id][3] - 0.5) / row.eligible_races for row in drawn)
         assert abs(middle - 0.5) <= 1.5 / math.sqrt(len(drawn))
-    with configured(spark, LIKE_A_CLUSTER):
+    with session_settings(spark, LIKE_A_CLUSTER):
         assert bag(analytics.sample_races_for_audit(spark, data_dir)) == bag(drawn)
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from lapledger.jobs import JOBS, equivalent_sql
 from lapledger.operators import ordering
-from tests.support import LIKE_A_CLUSTER, bag, configured, duck
+from lapledger.session import session_settings
+from tests.support import LIKE_A_CLUSTER, bag, duck
 
 STATED_JOBS = sorted(name for name, job in JOBS.items() if equivalent_sql(job))
 
@@ -29,7 +30,7 @@ def dataset(request, spark, data_dirs):
         return rows.columns, bag(rows)
 
     with (
-        configured(spark, LIKE_A_CLUSTER if spread_out else {}),
+        session_settings(spark, LIKE_A_CLUSTER if spread_out else {}),
         pytest.MonkeyPatch.context() as patch,
         ThreadPoolExecutor(6) as pool,
     ):

@@ -35,7 +35,8 @@ def test_a_new_warehouse(spark, folder_of, out_dir):
     for table, schema in FIRST_LAYOUT.items():
         assert store.schema(table) == schema and store[table].count() == sizes.get(table, 0)
     assert bag(store["positions"]) == bag([(1, 25), (2, 18), (3, 15)])
-    assert bag(store["race_sheets_quarantine"]) == bag([(3, "driver_full_name", "length", "x" * 51)])
+    quarantined = store["race_sheets_quarantine"]
+    assert bag(quarantined) == bag([(3, "driver_full_name", "length", "x" * 51)])
 
     with pytest.raises(IntegrityError, match="manufac_name"):
         add_engine_makers(store, ["Eskar", "AVREL "])

@@ -78,6 +78,19 @@ def test_name_links_are_right_and_nearly_complete(spark, data_dir):
     assert all(similarity < 1 for *_, similarity in missed)
 
 
+def test_track_links_are_those_of_comparing_all_pairs(spark, data_dir):
+    circuits = {c["circuit_id"]: c["circuit_ref"] for c in read_rows(data_dir, "src_circuits")}
+    expected = [
+        (track["track_id"], track["track_name"], circuit_id, circuit_ref, int(ours != theirs))
+        for track in read_rows(data_dir, "tracks")
+        if track["temp_circuit_id"] is None and (ours := brute_force.fold(track["track_name"]))
+        for circuit_id, circuit_ref in circuits.items()
+        if (theirs := brute_force.fold(circuit_ref or ""))
+        and (ours == theirs or brute_force.one_edit_apart(ours, theirs))
+    ]
+    assert bag(matching.infer_track_links(spark, data_dir)) == bag(expected)
+
+
 def test_every_driver_outside_training_gets_one_proposal(spark, data_dir):
     known = {row["src_driver_id"] for row in read_rows(data_dir, "src_drivers")}
     expected = [
@@ -89,7 +102,8 @@ def test_every_driver_outside_training_gets_one_proposal(spark, data_dir):
     assert bag((row.driver_id, row.split) for row in proposals) == bag(expected)
     for row in proposals:
         assert (row.src_driver_id is None) == (row.confidence is None)
-        assert row.src_driver_id is None or (row.src_driver_id in known and 0 <= row.confidence <= 1)
+        if row.src_driver_id is not None:
+            assert row.src_driver_id in known and 0 <= row.confidence <= 1
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

@@ -23,10 +23,12 @@ def test_merging_again_changes_no_stored_value(spark, data_dirs, out_dir, table)
 
 
 def test_refused_drivers_and_shared_names_are_reported(spark, folder_of, out_dir):
-    names = [("Ana", "Ruiz"), ("ANA", "RUIZ "), ("Bo", None), ("Bo", None), (None, " "), ("x" * 50, "")]
+    ambiguous = [(0, "Ana", "Ruiz"), (1, "ANA", "RUIZ ")]
+    namesakes = [(2, "Bo", None), (3, "Bo", None)]
+    unfit = [(4, None, " "), (5, "x" * 50, "")]
     data = folder_of(
         drivers=[{"driver_id": 1, "driver_full_name": "Ana Ruiz"}],
-        src_drivers=records("src_driver_id forename surname", *((i, *n) for i, n in enumerate(names))),
+        src_drivers=records("src_driver_id forename surname", *ambiguous, *namesakes, *unfit),
     )
     merging.merge_drivers(spark, data, out_dir)
     store = TableStore(spark, out_dir)
@@ -45,7 +47,9 @@ def repeat_events(folder_of):
     return folder_of(
         seasons=[{"season_id": 1, "calendar_year": 2020}],
         tracks=records(
-            "track_id track_name temp_circuit_id altitude", (1, "Arno", 9, 150), (2, "Arno #2", 8, 0)
+            "track_id track_name temp_circuit_id altitude",
+            (1, "Arno", 9, 150),
+            (2, "Arno #2", 8, 0),
         ),
         races=records("race_id season_id track_id race_day", (1, 1, 77, date(2020, 8, 2))),
         src_races=records(
@@ -64,7 +68,8 @@ def test_repeat_events_get_tracks_of_their_own(spark, repeat_events, out_dir):
     races = merging.merge_races(spark, repeat_events, out_dir).where("action = 'inserted'")
     store = TableStore(spark, out_dir)
     assert dict(races.select("temp_race_id", "track_name").collect()) == {3: "Arno", 1: "Arno #3"}
-    assert bag(store["tracks"].where("track_id > 2")) == bag([(3, "Arno #3", -1, None, None, None, 150)])
+    added = store["tracks"].where("track_id > 2")
+    assert bag(added) == bag([(3, "Arno #3", -1, None, None, None, 150)])
     assert dict(store["races_quarantine"].select("temp_race_id", "reason").collect()) == {
         2: "ambiguous",
         4: "ambiguous",
@@ -95,7 +100,7 @@ def test_two_cars_load_once_and_match_again_only_by_car(spark, folder_of, out_di
         races=records("race_id season_id track_id temp_race_id", (1, 1, 1, 7)),
         src_results=records(
             "result_id constructor_id car_number grid",
-            *[(1, 7, 2, 1), (2, 7, 4, 1), (3, 8, 5, 1), (4, 7, 256, 1), (5, 7, 6, None)],
+            *[(1, 7, 2, 1), (2, 7, None, 1), (3, 8, 5, 1), (4, 7, 256, 1), (5, 7, 6, None)],
             src_driver_id=7,
             src_race_id=7,
             published_at=datetime(2020, 1, 1),
@@ -103,7 +108,8 @@ def test_two_cars_load_once_and_match_again_only_by_car(spark, folder_of, out_di
     )
 
     def merge(**options):
-        actions = [row.action for row in merging.merge_results(spark, data, out_dir, **options).collect()]
+        merged = merging.merge_results(spark, data, out_dir, **options)
+        actions = [row.action for row in merged.collect()]
         refused = TableStore(spark, out_dir)["race_results_quarantine"]
         return actions, dict(refused.select("result_id", "reason").collect())
 

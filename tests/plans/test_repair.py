@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from lapledger.plans import repair, reports
+from lapledger.errors import IntegrityError
+from lapledger.plans import quality, repair, reports
 from lapledger.sources.store import TableStore
 from tests.support import bag, records
 
@@ -36,7 +37,7 @@ def test_repairing_duplicates_keeps_every_result_and_is_final(spark, data_dirs,
         (repair.remap_result_keys, "remapped_results", "remapped"),
     ],
 )
-def test_each_row_is_in_the_new_table_or_its_quarantine(spark, data_dirs, out_dir, job, table, good):
+def test_each_row_is_loaded_or_quarantined(spark, data_dirs, out_dir, job, table, good):
     judged = job(spark, data_dirs["odd"], out_dir)
     store, is_good = TableStore(spark, out_dir), judged.status == good
     shared = [name for name in judged.columns if name in store[table].columns]
@@ -94,6 +95,23 @@ def test_a_name_with_two_corrections_is_reported_and_left(spark, folder_of, out_
     assert bag(reported) == bag([("anaa", "Ana"), ("anaa", "Anna")])
 
 
+def test_a_replacement_that_makes_a_name_too_long_is_refused(spark, folder_of, out_dir):
+    data = folder_of(drivers=records("driver_id driver_full_name", (1, "Jon HOLME"), (2, "x" * 60)))
+    with pytest.raises(IntegrityError):
+        repair.replace_in_driver_names(spark, data, out_dir, old="Holme", new="m" * 50)
+    names = repair.replace_in_driver_names(spark, data, out_dir, old="Holme", new="Holm")
+    assert bag(names.where("changed")) == bag([(1, "Jon HOLME", "Jon Holm", True)])
+
+
+def test_folding_teams_leaves_no_ambiguous_constructor(spark, data_dirs, out_dir):
+    def ambiguous(folder):
+        audit = quality.audit_crosswalks(spark, folder)
+        return audit.where("crosswalk = 'team' AND problem = 'ambiguous'").count()
+
+    repair.repair_duplicate_teams(spark, data_dirs["odd"], out_dir)
+    assert ambiguous(data_dirs["odd"]) > 0 and ambiguous(out_dir) == 0
+
+
 def test_deleted_and_remaining_results_add_up(spark, data_dirs, out_dir):
     remaining = repair.delete_non_starters(spark, data_dirs["odd"], out_dir)
     store = TableStore(spark, out_dir)

@@ -9,8 +9,9 @@ import pytest
 from lapledger.plans import reports
 from lapledger.plans.reports.listings import DETAIL_COLUMNS
 from lapledger.plans.reports.publishing import current_extract, define_report_views, register_tables
+from lapledger.session import session_settings
 from lapledger.sources.store import TableStore
-from tests.support import LIKE_A_CLUSTER, bag, configured, physical_plan
+from tests.support import LIKE_A_CLUSTER, bag, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -24,13 +25,13 @@ from tests.support import LIKE_A_CLUSTER, bag, configured, physical_plan
     ],
 )
 def test_sorted_reports_are_in_order_across_tasks(spark, data_dirs, report, sort_key):
-    with configured(spark, LIKE_A_CLUSTER):
+    with session_settings(spark, LIKE_A_CLUSTER):
         keys = list(map(sort_key, report(spark, data_dirs["medium"]).collect()))
     assert len(set(keys)) > 1 and keys == sorted(keys)
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dirs):
-    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         points = physical_plan(reports.team_points(spark, data_dirs["small"]))
         roster = physical_plan(reports.race_roster(spark, data_dirs["small"], race_id=10))
     assert "LessThanOrEqual(finish_position,10)" in points

@@ -86,13 +86,15 @@ def test_only_touched_buckets_are_rewritten(spark, frame, out_dir):
     store, rows = TableStore(spark, out_dir), spark.range(-10, 40).selectExpr("id", "0 AS v")
     table = BucketedTable("a", rows.schema, key="id", span=10, buckets=8)
     assert table.read(store).isEmpty()
-    table.replace(store, rows)
+    table.upsert(store, rows, table.touched_by(rows))
     files = set(table.read(store).inputFiles())
 
-    buckets = table.touched_by(frame("id long", [(31,), (35,)]))
-    table.replace(store, table.read(store, buckets).withColumn("v", F.lit(1)))
-    assert bag(table.read(store)) == bag((key, int(key >= 30)) for key in range(-10, 40))
-    assert len(files - set(table.read(store).inputFiles())) == 1
+    changes = frame("id long, v int", [(31, None), (35, 1), (40, 1)])
+    table.upsert(store, changes, table.touched_by(changes))
+    expected = dict(rows.collect()) | dict(changes.collect())
+    assert bag(table.read(store)) == bag(expected.items())
+    replaced = files - set(table.read(store).inputFiles())
+    assert replaced == {file for file in files if "bucket=3" in file} != files
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

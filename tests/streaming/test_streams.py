@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
 
@@ -12,7 +13,7 @@ from lapledger.sources.store import TableStore, open_output
 from lapledger.streaming.current import start_result_upserts, start_team_standings
 from lapledger.streaming.feed import Feed
 from lapledger.streaming.monitor import start_feed_monitor
-from lapledger.streaming.routing import routed_results, start_routing
+from lapledger.streaming.routing import start_routing
 from tests.support import bag, records, write_rows
 
 FIRST, CORRECTED, OTHER = records(
@@ -48,6 +49,25 @@ def deliver(spark, folder_of, tmp_path, out_dir):
     return run
 
 
+@pytest.fixture(params=["before_publishing", "after_publishing"])
+def crashing(request, monkeypatch):
+    """A block in which a stream dies before Spark has recorded its batch as done."""
+    publish = TableStore.publish
+
+    def crash(store, **notes):
+        if request.param == "after_publishing":
+            publish(store, **notes)
+        raise ConnectionError
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(TableStore, "publish", crash)
+            yield
+
+    return block
+
+
 def test_a_late_old_version_changes_nothing(deliver):
     deliver(start_result_upserts, CORRECTED, CORRECTED)
     current = deliver(start_result_upserts, FIRST, OTHER)["current_results"]
@@ -60,34 +80,25 @@ def test_a_correction_moves_points_to_another_team_and_year(deliver):
     assert bag(corrected) == bag([(2021, 6, 1, 0, 18)])
 
 
-@pytest.mark.parametrize("published", [False, True], ids=["before_publish", "after_publish"])
-def test_a_crash_loses_and_doubles_nothing(deliver, monkeypatch, published):
+def test_a_crash_loses_and_doubles_nothing(deliver, crashing):
     deliver(start_team_standings, FIRST)
-    publish = TableStore.publish
-
-    def crash(store, **notes):
-        if published:
-            publish(store, **notes)
-        raise ConnectionError
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(TableStore, "publish", crash)
+    with crashing():
         deliver(start_team_standings, OTHER)
     recovered = deliver(start_team_standings)
     assert bag(recovered["team_standings"]) == bag([(2020, 5, 2, 1, 40)])
     assert recovered.version == 2
 
 
-def test_a_repeat_is_routed_once_however_late_it_comes(deliver):
-    deliver(start_routing, FIRST, FIRST, OTHER)
-    routed = routed_results(deliver(start_routing, FIRST, CORRECTED))
-    assert bag(routed.select("result_id", "laps", "race_id", "route", "folder")) == bag(
-        [
-            (1, 57, 100, "accepted", "load"),
-            (1, None, None, "unmapped", "quarantine"),
-            (2, 300, 100, "unfit", "quarantine"),
-        ]
+def test_a_repeat_is_routed_once_however_late_it_comes(deliver, crashing):
+    with crashing():
+        deliver(start_routing, FIRST, FIRST, OTHER)
+    store = deliver(start_routing, FIRST, CORRECTED)
+    loaded, refused = (
+        bag(store[table].select("result_id", "laps", "race_id", "route"))
+        for table in ("results_to_load", "feed_quarantine")
     )
+    assert loaded == bag([(1, 57, 100, "accepted")])
+    assert refused == bag([(1, None, None, "unmapped"), (2, 300, 100, "unfit")])
 
 
 def test_the_monitor_adds_late_deliveries_to_their_week(deliver):

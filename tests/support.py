@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapledger.schemas import INPUT_TABLES
-from lapledger.session import session_setting
 
 # With these, even tiny inputs are spread over several tasks and joined by shuffling.
 LIKE_A_CLUSTER = {
@@ -64,14 +62,6 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     )
 
 
-@contextmanager
-def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    with ExitStack() as stack:
-        for name, value in values.items():
-            stack.enter_context(session_setting(spark, name, value))
-        yield
-
-
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action on ``rows``, as adaptive execution left it."""
     return rows._jdf.queryExecution().executedPlan().toString()

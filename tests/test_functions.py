@@ -38,6 +38,12 @@ def test_like_any(apply):
     assert apply(text.like_any("v", []), names) == [False] * 4
 
 
+def test_replacing_ignores_case_and_takes_the_text_literally(apply):
+    found = apply(text.replace_text("v", "é.", "$1"), ["É. é. e. éx", None])
+    assert found == ["$1 $1 e. éx", None]
+    assert apply(text.replace_text("v", "x", "y") == "A", ["a", "A"]) == [False, True]
+
+
 def test_folding_and_trigrams_agree_with_python(apply):
     assert apply(text.fold_name("v"), NAMES) == [brute_force.fold(name) for name in NAMES]
     found = apply(text.trigrams(F.lower(F.trim("v"))), NAMES)
@@ -62,4 +68,5 @@ def test_means_are_cut_toward_zero(apply, places, mean):
 
 def test_only_the_first_ten_places_score(frame):
     places = frame("finish_position int", zip([None, -1, 0, 1, 2, 10, 11]))
-    assert [row[0] for row in places.selectExpr(measures.POINTS).collect()] == [0, 0, 0, 25, 18, 1, 0]
+    points = [row[0] for row in places.selectExpr(measures.POINTS).collect()]
+    assert points == [0, 0, 0, 25, 18, 1, 0]
