@@ -23,6 +23,11 @@ def attach(
     return rows.join(summary.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Spark sizes exploded rows as if they had not grown, and might broadcast far too many."""
+    return exploded.hint("merge")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

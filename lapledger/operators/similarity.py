@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import trigrams
+from lapledger.operators.combine import never_broadcast
 from lapledger.operators.pairs import tiled_join
 from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 
 # The chance that MinHash misses a pair that lies exactly on the similarity threshold.
-MISS_CHANCE = 0.01
+MISS_CHANCE = 0.003
 
 
 def with_typo_keys(rows: DataFrame, name: str) -> DataFrame:
@@ -34,7 +35,8 @@ def with_typo_keys(rows: DataFrame, name: str) -> DataFrame:
 
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of names ``a``, ``b`` that differ in at most one added or replaced character."""
-    met = with_typo_keys(left.toDF("a"), "a").join(with_typo_keys(right.toDF("b"), "b"), "typo_key")
+    a, b = with_typo_keys(left.toDF("a"), "a"), with_typo_keys(right.toDF("b"), "b")
+    met = a.join(never_broadcast(b), "typo_key")
     return met.where("a = b OR levenshtein(a, b, 1) = 1").select("a", "b").distinct()
 
 
@@ -62,7 +64,7 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
         lambda: materialize(_signatures(left.toDF("a"), "a", width, bands)),
         lambda: materialize(_signatures(right.toDF("b"), "b", width, bands)),
     )
-    banded = (side.withColumn("band_key", F.explode("band_key")) for side in signed)
+    banded = (never_broadcast(s.withColumn("band_key", F.explode("band_key"))) for s in signed)
     # Each bit in which two fingerprints differ needs a trigram that only one name has. This rules
     # out nearly all chance collisions, and never a true pair, before any text is looked at.
     most_differences = f"ceil((size_a + size_b) * {(1 - threshold) / (1 + threshold)}D)"

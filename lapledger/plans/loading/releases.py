@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from lapledger.session import run_together
 from lapledger.sources.buckets import BucketedTable
 from lapledger.sources.literals import literal_rows
 from lapledger.sources.scratch import materialize, new_output_folder
-from lapledger.sources.store import TableStore, publishing
+from lapledger.sources.store import TableStore, open_output, publishing
 
 CURRENT_RESULTS = BucketedTable("current_results", SOURCE["src_results"], key="result_id")
 
@@ -26,29 +27,31 @@ JOURNAL = (
 
 
 def load_source_releases(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    first_years: Sequence[int] = (1980, 1990, 2000, 2010, 2020),
-    stop_after: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load the source's archive into ``current_results`` release by release; returns the journal.
 
-    Release 0 is what was published before the first of ``first_years``, and each of them begins
-    the next. Every release is a run of its own that starts from the stored journal alone, so the
-    job may stop after any of them, and running it again applies only what is missing.
+    The work is done in two runs, with the releases of the last century in the first. The second
+    is offered all releases and learns from the journal alone which of them to skip.
     """
-    archive = TableStore(spark, data_dir)["src_results"]
+    releases = split_into_releases(TableStore(spark, data_dir)["src_results"])
     out_dir = out_dir or new_output_folder(spark)
-    starts = ["true", *(f"published_at >= TIMESTAMP_NTZ'{year}-01-01'" for year in first_years)]
-    for number, (begun, ended) in enumerate(zip(starts, [*starts[1:], "false"], strict=True)):
-        apply_release(TableStore(spark, out_dir), number, archive.where(f"{begun} AND NOT {ended}"))
-        if number == stop_after:
-            break
+    for offered in (releases[:3], releases):
+        store = open_output(spark, data_dir, out_dir)
+        for number, release in enumerate(offered):
+            apply_release(store, number, release)
     return load_journal(TableStore(spark, out_dir))
 
 
+def split_into_releases(
+    archive: DataFrame, first_years: Sequence[int] = (1980, 1990, 2000, 2010, 2020)
+) -> list[DataFrame]:
+    """The rows published before the first of these years, and then those from each year on."""
+    starts = [f"published_at >= TIMESTAMP_NTZ'{year}-01-01'" for year in first_years]
+    periods = pairwise(["true", *starts, "false"])
+    return [archive.where(f"{begun} AND NOT {ended}") for begun, ended in periods]
+
+
 def load_journal(store: TableStore) -> DataFrame:
     """One row per applied release."""
     return literal_rows(store.spark, store.notes.get("journal", []), JOURNAL)

@@ -84,8 +84,8 @@ def infer_track_links(spark: SparkSession, data_dir: str) -> DataFrame:
     circuits = tables["src_circuits"].select("circuit_id", "circuit_ref").distinct()
     ours, theirs = run_together(
         spark,
-        lambda: materialize(unlinked.withColumn("a", fold_name("track_name")).where("a != ''")),
-        lambda: materialize(circuits.withColumn("b", fold_name("circuit_ref")).where("b != ''")),
+        lambda: materialize(unlinked.withColumn("a", fold_name("track_name"))).where("a != ''"),
+        lambda: materialize(circuits.withColumn("b", fold_name("circuit_ref"))).where("b != ''"),
     )
     alike = within_one_edit(ours.select("a").distinct(), theirs.select("b").distinct())
     return tiled_join(materialize(ours.join(alike, "a")), theirs, ["b"]).selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.text import fold_name, full_name, sorted_words
 from lapledger.functions.times import is_missing
-from lapledger.operators.combine import attach, union_all
+from lapledger.operators.combine import attach, never_broadcast, union_all
 from lapledger.operators.learning import fit_chance, with_chance
 from lapledger.operators.similarity import trigram_similarity, with_typo_keys
 from lapledger.rules import MAX_TEXT_LENGTH
@@ -24,7 +24,7 @@ FEATURES = {
     "same_spelling": "double(name = source_name)",
     "shared_trigrams": "similarity",
     "nearly_whole_name": "double(overlap = 'whole')",
-    "surname_agrees": "double(overlap != 'forename')",
+    "surname_agrees": "double(overlap IN ('whole', 'surname'))",
     "same_number": "double((number = best.number) IS TRUE)",
     "same_nationality": "double((nationality = best.nationality) IS TRUE)",
     "no_clash": "double((number = best.number AND nationality = best.nationality) IS NOT FALSE)",
@@ -33,11 +33,12 @@ FEATURES = {
 
 
 def learn_driver_links(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_confidence: float = 0.02
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_confidence: float = 0.01
 ) -> DataFrame:
     """Propose a source id, with a confidence, for every unlinked and every held-out driver.
 
-    Only names, numbers and nationalities are evidence. Writes ``proposed_driver_links`` and
+    Only names, numbers and nationalities are evidence. A candidate is plausible if the surname
+    agrees or it reaches ``min_confidence``. Writes ``proposed_driver_links`` and
     ``driver_link_accuracy``, which is measured on the held-out drivers; drivers stay unchanged.
     """
     with publishing(spark, data_dir, out_dir) as store:
@@ -60,7 +61,7 @@ def learn_driver_links(
         open_cases = candidates.where("split != 'training'")
         scored = with_chance(open_cases, model, list(FEATURES), "chance")
         best = (
-            scored.where(F.col("chance") >= min_confidence)
+            scored.where((F.col("chance") >= min_confidence) | (F.col("surname_agrees") == 1))
             .groupBy("driver_id")
             .agg(
                 F.expr("min_by(src_driver_id, struct(-chance, src_driver_id)) AS src_driver_id"),
@@ -102,16 +103,26 @@ def _candidates(drivers: DataFrame, source: DataFrame) -> DataFrame:
     )
     lookup = ["source_name", "by_number", "by_nationality"]
     representatives = (
-        source.selectExpr("*", "name AS source_name", ways)
+        source.selectExpr("*", "if(folded = '', '', name) AS source_name", ways)
         .groupBy(*lookup)
         .agg(
             F.expr("min(struct(src_driver_id, number, nationality)) AS best"),
             F.expr("count(DISTINCT src_driver_id) AS namesakes"),
         )
     )
-    asked = drivers.drop("folded").join(_similar_spellings(drivers, source), "name")
+    asked = drivers.join(_similar_spellings(drivers, source), "name")
+    # A source driver without any name can only be found by number and nationality together.
+    for_nameless = drivers.dropna(subset=["number", "nationality"]).selectExpr(
+        "*",
+        "'' AS source_name",
+        "'none' AS overlap",
+        "0D AS similarity",
+        "number AS by_number",
+        "nationality AS by_nationality",
+    )
+    questions = union_all([asked.selectExpr("*", ways), for_nameless])
     found = (
-        attach(asked.selectExpr("*", ways), representatives, lookup, "inner")
+        attach(questions, representatives, lookup, "inner")
         .groupBy(*asked.columns, "best")
         .agg(F.expr("min(namesakes) AS namesakes"))
     )
@@ -125,7 +136,7 @@ def _similar_spellings(drivers: DataFrame, source: DataFrame) -> DataFrame:
     Either the whole names agree but for typos, word order or being cut to the column's length,
     or one name is just the other's 'surname' or 'forename'.
     """
-    ours = _blocking_keys(drivers)
+    ours = never_broadcast(_blocking_keys(drivers))
     theirs = _blocking_keys(source).toDF("source_name", "source_folded", "source_part", "key")
     # Two mere parts do not meet, or everyone would be compared with all who share a forename.
     met = union_all(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from lapledger.operators.constraints import first_broken
 from lapledger.plans.common import CROSSWALKS
 from lapledger.rules import LOADABLE_RESULT
 from lapledger.schemas import SOURCE
-from lapledger.session import session_settings
+from lapledger.session import session_settings, shuffle_partitions
 from lapledger.sources.store import TableStore
 from lapledger.streaming.feed import Feed, replay_archive
 
@@ -26,6 +28,8 @@ ROUTED = (
     .add("route", "string")
 )
 
+KEYS_PER_STATE_PARTITION = 20_000_000
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,20 +43,28 @@ def stream_route_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the source's deliveries to a load folder or a quarantine; returns every route."""
-    store = replay_archive(spark, data_dir, out_dir, start_routing)
+    archived = TableStore(spark, data_dir)["src_results"].count()
+    partitions = max(spark.sparkContext.defaultParallelism, archived // KEYS_PER_STATE_PARTITION)
+    start = partial(start_routing, state_partitions=partitions)
+    store = replay_archive(spark, data_dir, out_dir, start)
     routed = union_all(store.read_or_create(table, ROUTED) for table in (TO_LOAD, QUARANTINE))
     return routed.select("result_id", "published_at", "driver_id", "team_id", "race_id", "route")
 
 
-def start_routing(feed: Feed, store: TableStore) -> StreamingQuery:
+def start_routing(
+    feed: Feed, store: TableStore, state_partitions: int | None = None
+) -> StreamingQuery:
     """Append every version of a result once to ``results_to_load`` or ``feed_quarantine``.
 
     Its route is the first that applies of 'unmapped', 'ambiguous', 'unfit' and 'accepted'. A
     repeat may come at any time, so the state holds every key seen. It lives on disk in RocksDB,
-    where the cost of a batch does not grow with the history.
+    where the cost of a batch does not grow with the history. The first start fixes the number
+    of state partitions for good; by default it is the session's number of shuffle partitions.
     """
     first_arrivals = feed.read(store.spark).dropDuplicates(["result_id", "published_at"])
-    with session_settings(store.spark, _STATE_ON_DISK):
+    partitions = state_partitions or shuffle_partitions(store.spark)
+    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+    with session_settings(store.spark, settings):
         return feed.start("routing", first_arrivals, store, _route)
 
 

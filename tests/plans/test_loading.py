@@ -11,7 +11,7 @@ from lapledger.errors import IntegrityError
 from lapledger.plans import loading
 from lapledger.plans.loading.first_load import add_engine_makers
 from lapledger.plans.loading.layout import append_widening, rewrite_layout
-from lapledger.plans.loading.releases import apply_release, load_journal
+from lapledger.plans.loading.releases import apply_release, load_journal, split_into_releases
 from lapledger.schemas import FIRST_LAYOUT, SOURCE
 from lapledger.sources.store import TableStore
 from tests.support import bag, records
@@ -73,8 +73,8 @@ def test_bad_lines_of_a_download_are_quarantined_with_a_reason(spark, folder_of,
 
 def test_releases_apply_exactly_once_across_a_stop(spark, data_dirs, out_dir):
     data = data_dirs["small"]
-    stopped = loading.load_source_releases(spark, data, out_dir, stop_after=2)
-    assert [row.release_number for row in stopped.collect()] == [0, 1, 2]
+    releases = split_into_releases(TableStore(spark, data)["src_results"])
+    assert all(apply_release(TableStore(spark, out_dir), n, releases[n]) for n in range(4))
 
     resumed = loading.load_source_releases(spark, data, out_dir)
     assert bag(resumed) == bag(loading.load_source_releases(spark, data))

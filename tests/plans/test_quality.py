@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -11,6 +12,16 @@ from lapledger.sources.store import TableStore
 from tests.support import read_rows
 
 
+def test_key_screening_is_close_to_exact_counts(spark, data_dir):
+    results = read_rows(data_dir, "race_results")
+    screened = quality.approx_key_screening(spark, data_dir).collect()
+    assert len({row.key_columns for row in screened}) == len(screened) == 31
+    for key_columns, row_count, estimate in screened:
+        exact = len(set(map(itemgetter(*key_columns.split(",")), results)))
+        assert row_count == len(results)
+        assert estimate == pytest.approx(exact, rel=0.05, abs=2)
+
+
 def test_the_verdict_ignores_suspended_rules(spark, folder_of, out_dir):
     data = folder_of(
         seasons=[{"season_id": 1, "calendar_year": 2020}],
