@@ -96,11 +96,21 @@ class Format(ValueRule):
         return f"{self.column} NOT RLIKE '{escaped}'"
 
 
+class KeyRule(ABC):
+    """A rule that rows break together with other rows, or for lack of them."""
+
+    kind: ClassVar[str]
+
+    @abstractmethod
+    def offending_keys(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        """The values of the rule's columns that break it, each with its ``row_count``."""
+
+
 @dataclass(frozen=True)
-class Unique:
+class Unique(KeyRule):
     """No two rows are equal in these columns. Nulls equal each other."""
 
-    kind: ClassVar[str] = "unique"
+    kind = "unique"
     columns: tuple[str, ...]
 
     def offending_keys(self, rows: DataFrame, tables: Tables) -> DataFrame:
@@ -108,10 +118,10 @@ class Unique:
 
 
 @dataclass(frozen=True)
-class PrimaryKey:
+class PrimaryKey(KeyRule):
     """The column is never null and holds no value twice."""
 
-    kind: ClassVar[str] = "primary_key"
+    kind = "primary_key"
     column: str
 
     @property
@@ -123,10 +133,10 @@ class PrimaryKey:
 
 
 @dataclass(frozen=True)
-class ForeignKey:
+class ForeignKey(KeyRule):
     """Every non-null value occurs in the first column of the parent table."""
 
-    kind: ClassVar[str] = "foreign_key"
+    kind = "foreign_key"
     column: str
     parent: str
 
@@ -149,7 +159,7 @@ class ForeignKey:
         return counted.where(f"orphaned AND {self.column} IS NOT NULL").drop("orphaned")
 
 
-Rule = ValueRule | Unique | PrimaryKey | ForeignKey
+Rule = ValueRule | KeyRule
 
 
 def _rows_per_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.combine import attach
 from lapledger.operators.duplicates import repeated_keys
-from lapledger.operators.evolution import conform
 from lapledger.operators.keys import assign_keys
+from lapledger.operators.mutations import insert_rows
 from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 
@@ -57,34 +57,34 @@ def merge(
     match = {f"_on_{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(on)}
     if "reason" not in source.columns:
         source = source.selectExpr("*", "string(NULL) AS reason")
-    target_rows = target.withColumns(match)
+    stored = target.withColumns(match)
     offered = source.where("reason IS NULL").withColumns(match)
 
-    # Each side meets only the distinct keys of the other, or its rows with a key of their own. A
-    # key that is frequent on both sides thus costs the sum of its rows and not their product.
-    stored = target_rows.select(*match).dropna().distinct()
-    repeats = repeated_keys(offered, list(match)).dropna()
-    taken = stored if insert_repeats else stored.union(repeats)
-    new_rows = attach(offered, taken, match, "left_anti").drop(*match)
-    repeated, inserted = run_together(
+    # Rows are only ever joined to distinct keys. A key that is frequent on both sides thus costs
+    # the sum of its rows and not their product.
+    stored_keys = stored.select(*match).dropna().distinct()
+    repeated = repeated_keys(offered, list(match)).dropna()
+    not_new = stored_keys if insert_repeats else stored_keys.union(repeated)
+    new_rows = attach(offered, not_new, match, "left_anti").drop(*match)
+    repeated, new_rows = run_together(
         target.sparkSession,
-        partial(materialize, repeats),
+        partial(materialize, repeated),
         partial(assign_keys, new_rows, key, key_order, after=target),
     )
-    alone = attach(offered, repeated, match, "left_anti")
-    ambiguous = attach(offered, repeated, match, "left_semi")
-    if insert_repeats:
-        contested = attach(target_rows, repeated, match, "left_semi").select(*match).distinct()
-        ambiguous = attach(ambiguous, contested, match, "left_semi")
 
-    updates = alone.selectExpr(*match, "true AS _matched", *(f"{c} AS _new_{c}" for c in update))
-    existing = target_rows.join(updates, list(match), "left").selectExpr(
+    updates = attach(offered, repeated, match, "left_anti").selectExpr(
+        *match, "true AS _matched", *(f"{name} AS _new_{name}" for name in update)
+    )
+    existing = stored.join(updates, list(match), "left").selectExpr(
         *(f"if(_matched, _new_{c}, {c}) AS {c}" if c in update else c for c in target.columns),
         "if(_matched, 'updated', 'kept') AS action",
     )
-    inserted = conform(inserted, target.schema).selectExpr("*", "'inserted' AS action")
-    ambiguous = ambiguous.drop(*match).withColumn("reason", F.lit("ambiguous"))
+
+    contested = repeated
+    if insert_repeats:
+        contested = attach(stored, repeated, match, "left_semi").select(*match).distinct()
+    ambiguous = attach(offered, contested, match, "left_semi").drop(*match)
     return Merged(
-        rows=existing.unionByName(inserted),
-        refused=source.where("reason IS NOT NULL").unionByName(ambiguous),
+        rows=insert_rows(existing, new_rows.selectExpr("*", "'inserted' AS action")),
+        refused=source.dropna(subset="reason").unionByName(ambiguous.fillna("ambiguous", "reason")),
     )

@@ -1,4 +1,4 @@
-"""Updates and deletes, each of which returns the table's next state."""
+"""Inserts, updates and deletes, each of which returns the table's next state."""
 
 from __future__ import annotations
 
@@ -8,6 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.combine import attach
+from lapledger.operators.evolution import conform
+
+
+def insert_rows(target: DataFrame, rows: DataFrame, *, by_position: bool = False) -> DataFrame:
+    """Add rows, cast to the target's types.
+
+    Columns are matched by name, and those left out are null; or else all of them by position.
+    """
+    named = rows.toDF(*target.columns) if by_position else rows
+    return target.union(conform(named, target.schema))
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

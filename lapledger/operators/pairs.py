@@ -51,3 +51,9 @@ def tiled_join(
 
     joined = dealt(left, "left", "right").join(dealt(right, "right", "left"), tile)
     return joined.drop("_left_band", "_right_band")
+
+
+def join_through(left: DataFrame, links: DataFrame, right: DataFrame) -> DataFrame:
+    """Pair all rows whose keys are linked. The first two columns of ``links`` name those keys."""
+    left_key, right_key, *_ = links.columns
+    return tiled_join(materialize(left.join(links, left_key)), right, [right_key])

@@ -28,9 +28,14 @@ def with_typo_keys(rows: DataFrame, name: str) -> DataFrame:
     Names one edit apart always share a key. A key is shared only by names within two edits, so
     the alphabet bounds how many have it, however large the table.
     """
-    cuts = rows.selectExpr("*", f"explode(sequence(1, length({name}) + 1)) AS _cut")
+    # Cutting any character of a run leaves the same text, so only the last one is cut.
+    ends_run = f"_cut >= length({name}) OR substr({name}, _cut, 1) != substr({name}, _cut + 1, 1)"
     shortened = f"concat(substr({name}, 1, _cut - 1), substr({name}, _cut + 1))"
-    return cuts.selectExpr(*rows.columns, f"xxhash64({shortened}) AS typo_key")
+    return (
+        rows.selectExpr("*", f"explode(sequence(1, length({name}) + 1)) AS _cut")
+        .where(ends_run)
+        .selectExpr(*rows.columns, f"xxhash64({shortened}) AS typo_key")
+    )
 
 
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -40,11 +45,6 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     return met.where("a = b OR levenshtein(a, b, 1) = 1").select("a", "b").distinct()
 
 
-def one_edit_pairs(names: DataFrame) -> DataFrame:
-    """All pairs ``a < b`` of these names that are exactly one edit apart."""
-    return within_one_edit(names, names).where("a < b")
-
-
 def trigram_similarity(a: str, b: str) -> Column:
     """The share of two names' trigrams that both have."""
     of_a, of_b = trigrams(a), trigrams(b)
@@ -91,7 +91,7 @@ def _signatures(names: DataFrame, name: str, width: int, bands: int) -> DataFram
     """Each name with its number of trigrams, their 64-bit fingerprint and one key per band."""
     odd_factors = np.random.default_rng(0).integers(-(2**63), 2**63, (bands, width)) | 1
 
-    # Spark interprets functions over arrays element by element, some forty times slower than this.
+    # Spark interprets functions over arrays element by element, which is far slower than this.
     @F.arrow_udf("array<long>")
     def band_keys(hashes: pa.Array) -> pa.Array:
         values, sizes = hashes.flatten().to_numpy(), hashes.value_lengths().to_numpy()

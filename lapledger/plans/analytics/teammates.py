@@ -9,7 +9,7 @@ from lapledger.operators.graph import distances_from
 from lapledger.operators.membership import Membership
 from lapledger.operators.pairs import tiled_join
 from lapledger.operators.ratings import rate_members
-from lapledger.plans.common import results_by_year
+from lapledger.plans.common import calendar
 from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore
@@ -51,14 +51,16 @@ def teammate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     driver from whom none of them can be reached.
     """
     tables = TableStore(spark, data_dir)
-    entries = tables["race_results"].select(*LINE_UP, "driver_id").distinct()
-    by_year = results_by_year(tables)
+    results, races = tables["race_results"], calendar(tables)
+    entries = results.select(*LINE_UP, "driver_id").distinct()
+    raced = races.join(results.select("race_id").distinct(), "race_id")
     line_ups, (latest_year,) = run_together(
         spark,
         lambda: Membership.of(entries, LINE_UP, "driver_id"),
-        by_year.selectExpr("max(calendar_year)").first,
+        raced.selectExpr("max(calendar_year)").first,
     )
-    current = by_year.where(F.col("calendar_year") == latest_year).select("driver_id")
+    latest_races = races.where(F.col("calendar_year") == latest_year)
+    current = line_ups.rows.join(latest_races, "race_id", "left_semi").select("driver_id")
     distances = distances_from(current, line_ups.neighbours)
     return line_ups.count_neighbours("teammates").join(
         distances.withColumnRenamed("distance", "separation"), "driver_id", "left"

@@ -102,8 +102,7 @@ def append_sheet_drivers(
 ) -> DataFrame:
     """Append the names on the sheets that drivers lacks; returns all drivers, with ``is_new``."""
     with publishing(spark, data_dir, out_dir) as store:
-        if "drivers" not in store:
-            store.stage("drivers", store["drivers"], store.schema("drivers"))
+        store.adopt("drivers")
         existing = store["drivers"]
         appended, _ = run_together(
             spark,

@@ -65,6 +65,7 @@ def append_widening(store: TableStore, table: str, rows: DataFrame) -> None:
 
     The stored files are not rewritten: their rows read null in the added columns.
     """
+    store.adopt(table)
     schema = store.schema(table)
     present = {name: name for name in rows.columns}
     required = {field.name: present.get(field.name) for field in schema if not field.nullable}

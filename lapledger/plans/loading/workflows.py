@@ -109,7 +109,7 @@ def run_refresh(
         spark,
         partial(enforce, store, PRIMARY_KEYS),
         partial(store.stage, "missing_parents", missing_parents(store, FOREIGN_KEYS)),
-        partial(store.stage, "seasons", store["seasons"], store.schema("seasons")),
+        partial(store.adopt, "seasons"),
     )
     store.publish()
     return ran

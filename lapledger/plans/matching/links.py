@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.text import fold_name, full_name, name_key
 from lapledger.operators.combine import attach
-from lapledger.operators.pairs import tiled_join
+from lapledger.operators.pairs import join_through
 from lapledger.operators.similarity import similar_names, within_one_edit
 from lapledger.plans.common import DRIVER_CROSSWALK, RACE_CROSSWALK, current_source_results
 from lapledger.session import run_together
@@ -35,8 +35,7 @@ def approx_name_links(spark: SparkSession, data_dir: str, *, threshold: float =
         .distinct()
     )
     alike = similar_names(unlinked.select("a").distinct(), source.select("b").distinct(), threshold)
-    proposals = materialize(unlinked.join(alike, "a"))
-    return tiled_join(proposals, source, ["b"]).select("driver_id", "src_driver_id", "similarity")
+    return join_through(unlinked, alike, source).select("driver_id", "src_driver_id", "similarity")
 
 
 def infer_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def infer_track_links(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(circuits.withColumn("b", fold_name("circuit_ref"))).where("b != ''"),
     )
     alike = within_one_edit(ours.select("a").distinct(), theirs.select("b").distinct())
-    return tiled_join(materialize(ours.join(alike, "a")), theirs, ["b"]).selectExpr(
+    return join_through(ours, alike, theirs).selectExpr(
         "track_id", "track_name", "circuit_id", "circuit_ref", "int(a != b) AS edits"
     )
 

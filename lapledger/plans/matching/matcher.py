@@ -43,33 +43,15 @@ def learn_driver_links(
     """
     with publishing(spark, data_dir, out_dir) as store:
         source_rows = store["src_drivers"].distinct()
-        known = source_rows.selectExpr("src_driver_id AS temp_driver_id", "src_driver_id AS truth")
-        split = (
-            "CASE WHEN truth IS NULL THEN 'unlinked'"
-            f" WHEN driver_id % {HELD_OUT_EVERY} = 0 THEN 'held_out' ELSE 'training' END AS split"
-        )
-        driver_rows = store["drivers"].join(known, "temp_driver_id", "left").selectExpr("*", split)
+        driver_rows = _with_split(store["drivers"], source_rows)
         drivers, source = run_together(
             spark,
             lambda: _evidence(driver_rows, "driver_full_name", "driver_id", "truth", "split"),
             lambda: _evidence(source_rows, full_name("forename", "surname"), "src_driver_id"),
         )
-
-        candidates = materialize(_candidates(drivers, source))
-        training = candidates.where("split = 'training'")
-        model = fit_chance(training, list(FEATURES), "src_driver_id = truth")
-        open_cases = candidates.where("split != 'training'")
-        scored = with_chance(open_cases, model, list(FEATURES), "chance")
-        best = (
-            scored.where((F.col("chance") >= min_confidence) | (F.col("surname_agrees") == 1))
-            .groupBy("driver_id")
-            .agg(
-                F.expr("min_by(src_driver_id, struct(-chance, src_driver_id)) AS src_driver_id"),
-                F.expr("max(chance) AS confidence"),
-            )
-        )
-        judged = drivers.where("split != 'training'").select("driver_id", "split")
-        proposals = store.stage("proposed_driver_links", judged.join(best, "driver_id", "left"))
+        best = _best_matches(materialize(_candidates(drivers, source)), min_confidence)
+        asked = drivers.where("split != 'training'").select("driver_id", "split")
+        proposals = store.stage("proposed_driver_links", asked.join(best, "driver_id", "left"))
 
         held_out = drivers.where("split = 'held_out'").join(proposals, "driver_id")
         accuracy = "avg(double(src_driver_id <=> truth)) AS accuracy"
@@ -77,7 +59,29 @@ def learn_driver_links(
         return proposals
 
 
-def _evidence(people: DataFrame, name: Column, *kept: str) -> DataFrame:
+def _with_split(drivers: DataFrame, source: DataFrame) -> DataFrame:
+    """Add each driver's ``truth``, the source id if the source knows it, and their ``split``."""
+    known = source.selectExpr("src_driver_id AS temp_driver_id", "src_driver_id AS truth")
+    split = (
+        "CASE WHEN truth IS NULL THEN 'unlinked'"
+        f" WHEN driver_id % {HELD_OUT_EVERY} = 0 THEN 'held_out' ELSE 'training' END AS split"
+    )
+    return drivers.join(known, "temp_driver_id", "left").selectExpr("*", split)
+
+
+def _best_matches(candidates: DataFrame, min_confidence: float) -> DataFrame:
+    """Fit on the training drivers, and choose the best plausible candidate of every other one."""
+    features, training = list(FEATURES), F.col("split") == "training"
+    model = fit_chance(candidates.where(training), features, "src_driver_id = truth")
+    scored = with_chance(candidates.where(~training), model, features, "chance")
+    plausible = scored.where((F.col("chance") >= min_confidence) | (F.col("surname_agrees") == 1))
+    return plausible.groupBy("driver_id").agg(
+        F.expr("min_by(src_driver_id, struct(-chance, src_driver_id)) AS src_driver_id"),
+        F.expr("max(chance) AS confidence"),
+    )
+
+
+def _evidence(people: DataFrame, name: Column | str, *kept: str) -> DataFrame:
     """Store what may be compared of each person. A placeholder is no number or nationality."""
     return materialize(
         people.select(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lapledger.functions.text import fold_name, sorted_words
 from lapledger.operators.combine import attach, union_all
 from lapledger.operators.graph import connected_components
-from lapledger.operators.pairs import tiled_join
-from lapledger.operators.similarity import one_edit_pairs
+from lapledger.operators.pairs import join_through, tiled_join
+from lapledger.operators.similarity import within_one_edit
+from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore
 
@@ -21,32 +22,29 @@ def find_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     row of the answer. For very common names, :func:`cluster_driver_identities` is far shorter.
     """
     named = _with_folded_names(TableStore(spark, data_dir)["drivers"]).where("folded != ''")
-    names = named.select("folded", "words").distinct()
-    typos = one_edit_pairs(names.select("folded"))
-
-    # Drivers meet under their sorted words, and under each pair of names one edit apart. One
-    # edit changes the letters and reordering does not, so no two drivers meet twice.
-    meetings = union_all(
+    a, b = (
+        named.selectExpr(
+            f"driver_id AS driver_id_{side}",
+            f"driver_full_name AS name_{side}",
+            f"folded AS {side}",
+            "words",
+        )
+        for side in "ab"
+    )
+    same_words, misspelt = run_together(
+        spark,
+        lambda: tiled_join(a, b, ["words"]),
+        lambda: join_through(a.drop("words"), _typos(named), b.drop("words")),
+    )
+    # One edit changes a name's letters and reordering does not, so no pair is found twice.
+    pairs = union_all(
         [
-            names.selectExpr("words AS a", "words AS b", "folded AS own", "folded AS other"),
-            typos.selectExpr("a", "b", "a AS own", "b AS other"),
+            same_words.selectExpr("*", "if(a = b, 'same', 'reordered') AS reason"),
+            misspelt.selectExpr("*", "'one_edit' AS reason"),
         ]
-    ).selectExpr("a", "b", "stack(2, true, own, false, other) AS (on_left, folded)")
-    seats = materialize(named.join(meetings, "folded"))
-    left, right = (
-        seats.where(side).selectExpr(
-            "a", "b", f"struct(driver_id, driver_full_name, folded) AS {name}"
-        )
-        for side, name in (("on_left", "one"), ("NOT on_left", "two"))
     )
-    pairs = tiled_join(left, right, ["a", "b"]).where("a != b OR one.driver_id < two.driver_id")
-    reason = "CASE WHEN a != b THEN 'one_edit' WHEN one.folded = two.folded THEN 'same' END"
-    return pairs.selectExpr(
-        "least(one, two).driver_id AS driver_id_a",
-        "greatest(one, two).driver_id AS driver_id_b",
-        "least(one, two).driver_full_name AS name_a",
-        "greatest(one, two).driver_full_name AS name_b",
-        f"nvl({reason}, 'reordered') AS reason",
+    return pairs.where("driver_id_a < driver_id_b").select(
+        "driver_id_a", "driver_id_b", "name_a", "name_b", "reason"
     )
 
 
@@ -82,6 +80,12 @@ def _with_folded_names(drivers: DataFrame) -> DataFrame:
     return materialize(folded.withColumn("words", sorted_words("folded")))
 
 
+def _typos(named: DataFrame) -> DataFrame:
+    """The folded names ``a`` and ``b`` that are one edit apart, both ways around."""
+    names = named.select("folded").distinct()
+    return within_one_edit(names, names).where("a != b")
+
+
 def _identity_links(drivers: DataFrame) -> DataFrame:
     """Pairs of driver ids that connect the same rows as all links would, but linear in number.
 
@@ -98,11 +102,7 @@ def _identity_links(drivers: DataFrame) -> DataFrame:
     unsourced = named.where("temp_driver_id IS NULL")
     word_hubs = unsourced.groupBy("words").agg(F.expr("min(driver_id) AS hub"))
     name_hubs = unsourced.groupBy(F.expr("folded AS near")).agg(F.expr("min(driver_id) AS hub"))
-    typo_hubs = (
-        one_edit_pairs(named.select("folded").distinct())
-        .selectExpr("stack(2, a, b, b, a) AS (folded, near)")
-        .join(name_hubs, "near")
-    )
+    typo_hubs = _typos(named).toDF("folded", "near").join(name_hubs, "near")
     return union_all(
         links.select("driver_id", "hub")
         for links in (

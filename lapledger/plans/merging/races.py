@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.combine import attach, union_all
 from lapledger.operators.constraints import Tables
-from lapledger.operators.evolution import conform
 from lapledger.operators.keys import assign_keys, highest_key
 from lapledger.operators.merge import merge
-from lapledger.operators.mutations import update_where
+from lapledger.operators.mutations import insert_rows, update_where
 from lapledger.operators.ordering import (
     OrderedGroups,
     has_hot_group,
@@ -51,7 +50,7 @@ def merge_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = None
         kept = seasons.join(years, "calendar_year", "left").selectExpr(
             *seasons.columns, "nvl(source_races, 0) AS source_races", "'kept' AS action"
         )
-        merged = kept.unionByName(added.selectExpr("*", "'inserted' AS action"))
+        merged = insert_rows(kept, added.selectExpr("*", "'inserted' AS action"))
         return store.stage("seasons", merged, store.schema("seasons"))
 
 
@@ -89,7 +88,7 @@ def upsert_races(store: TableStore) -> DataFrame:
     keyed = _with_local_keys(store)
     events = materialize(_number_events(keyed, store))
     added = _copy_tracks(_tracks_to_add(events.where("load_track_id IS NULL")), store)
-    added_ids = added.selectExpr("track_name AS load_track_name", "track_id AS added_track_id")
+    added_ids = added.selectExpr("load_track_name", "track_id AS added_track_id")
     placed = events.join(added_ids, "load_track_name", "left").withColumn(
         "track_id", F.coalesce("load_track_id", "added_track_id")
     )
@@ -113,7 +112,7 @@ def upsert_races(store: TableStore) -> DataFrame:
             key="race_id",
             key_order=["temp_race_id", "track_id", "season_id"],
         ),
-        lambda: store.stage("tracks", store["tracks"].unionByName(added), store.schema("tracks")),
+        lambda: store.stage("tracks", insert_rows(store["tracks"], added), store.schema("tracks")),
     )
     races = stage_merged(store, "races", merged, unique=[SEASON_TRACK.columns])
 
@@ -187,7 +186,7 @@ def _copy_tracks(wanted: DataFrame, tables: Tables) -> DataFrame:
         "track_name": F.col("load_track_name"),
         "temp_circuit_id": lowest_circuit - F.col("number"),
     }
-    return conform(copies.withColumns(new_values), tracks.schema)
+    return copies.withColumns(new_values)
 
 
 def backfill_races_by_date(

@@ -94,8 +94,13 @@ class TableStore:
         stored = self._parts(name)
         return self._read(self.schema(name), [stored[part] for part in parts if part in stored])
 
+    def adopt(self, name: str) -> None:
+        """Stage a copy of an input table, unless this folder has a table of its own already."""
+        if name not in self:
+            self.stage(name, self[name], self.schema(name))
+
     def declare(self, name: str, schema: StructType) -> None:
-        """Create an empty table, or widen a stored one. Old rows read null in new columns."""
+        """Create an empty table, or widen one of this folder. Old rows read null in new columns."""
         self._set(name, schema, self._parts(name))
 
     def stage(self, name: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
@@ -140,7 +145,7 @@ class TableStore:
         self._set(name, self.schema(name), {**self._parts(name), **parts})
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a stored table without rewriting it, and return them as written."""
+        """Add rows to a table of this folder without rewriting it, and return them as written."""
         subfolder = self._write(name, rows)
         self._add_part(name, subfolder)
         return self._read(self.schema(name), [subfolder])

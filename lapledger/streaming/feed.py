@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapledger.errors import IntegrityError
 from lapledger.schemas import SOURCE
 from lapledger.session import session_settings
 from lapledger.sources.store import TableStore, open_output
@@ -52,7 +53,10 @@ class Feed:
         note = f"{name}_batch"
 
         def handle(batch: DataFrame, number: int) -> None:
-            if number <= store.notes.get(note, -1):
+            published = store.notes.get(note, -1)
+            if number < published:
+                raise IntegrityError(f"The checkpoint of {name} is behind the published tables")
+            if number == published:
                 # A stateful stream saves its state only if the whole batch is read.
                 batch.write.format("noop").mode("append").save()
                 return

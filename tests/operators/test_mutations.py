@@ -10,6 +10,12 @@ from lapledger.session import session_settings
 from tests.support import bag, physical_plan
 
 
+def test_inserts_match_columns_by_name_or_by_position(frame):
+    target, rows = frame("a long, b string", [(1, "x")]), frame("b int, c int", [(2, 3)])
+    assert bag(mutations.insert_rows(target, rows)) == bag([(1, "x"), (None, "2")])
+    assert bag(mutations.insert_rows(target, rows, by_position=True)) == bag([(1, "x"), (2, "3")])
+
+
 def test_an_update_sees_only_old_values(frame):
     rows = frame("a short, b short", [(1, 2), (5, 6), (None, 7)])
     swapped = mutations.update_where(rows, F.col("a") < 3, {"a": F.col("b"), "b": F.col("a") + 0})

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import product
 
 import pytest
 from hypothesis import example, given
@@ -25,9 +25,11 @@ def test_tiles_yield_each_pair_once_and_share_out_a_crowded_key(spark):
 
 @given(st.sets(st.text("abд🏁 ", min_size=1, max_size=4), min_size=20, max_size=60))
 @example({"a" * 300 + "b", "a" * 301, "a" * 300, "b" + "a" * 300, "ab", "ba", "é", "e"})
-def test_one_edit_pairs_are_those_of_comparing_all_pairs(frame, names):
-    expected = [p for p in combinations(sorted(names), 2) if brute_force.one_edit_apart(*p)]
-    assert bag(similarity.one_edit_pairs(frame("name string", zip(names)))) == bag(expected)
+def test_names_within_one_edit_are_those_of_comparing_all_pairs(frame, names):
+    pairs = product(names, repeat=2)
+    expected = [(a, b) for a, b in pairs if a == b or brute_force.one_edit_apart(a, b)]
+    rows = frame("name string", zip(names))
+    assert bag(similarity.within_one_edit(rows, rows)) == bag(expected)
 
 
 def test_minhash_finds_pairs_close_to_the_threshold(frame):

@@ -102,6 +102,12 @@ def test_only_columns_with_gaps_are_relaxed(spark, folder_of, out_dir):
     assert [f.name for f in schema if f.nullable] == ["quali_position", "finish_position"]
 
 
+def test_widening_an_input_table_keeps_its_rows(spark, frame, folder_of, out_dir):
+    store = TableStore(spark, out_dir, folder_of(seasons=[{"season_id": 1, "calendar_year": 2020}]))
+    append_widening(store, "seasons", frame("season_id long, title string", [(2, "Winter")]))
+    assert bag(store["seasons"]) == bag([(1, 2020, None), (2, None, "Winter")])
+
+
 def test_old_and_new_layouts_are_read_together(spark, frame, out_dir):
     store = TableStore(spark, out_dir)
     old = store.stage("t", frame("id long NOT NULL, quali int NOT NULL, car short", [(1, 3, 200)]))

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from lapledger.sources.store import TableStore, open_output
 from lapledger.streaming.current import start_result_upserts, start_team_standings
 from lapledger.streaming.feed import Feed
-from lapledger.streaming.monitor import start_feed_monitor
+from lapledger.streaming.monitor import start_feed_monitor, stream_feed_monitor
 from lapledger.streaming.routing import start_routing
 from tests.support import bag, records, write_rows
 
@@ -106,3 +106,15 @@ def test_the_monitor_adds_late_deliveries_to_their_week(deliver):
     assert bag(deliver(start_feed_monitor, FIRST)["feed_by_week"]) == bag(
         [(date(2020, 6, 1), 2, 0, 0, 0, 2), (date(2020, 6, 8), 2, 0, 1, 1, 3)]
     )
+
+
+def test_a_replay_runs_in_several_batches_and_only_once(spark, data_dirs, out_dir):
+    first, again = (bag(stream_feed_monitor(spark, data_dirs["small"], out_dir)) for _ in range(2))
+    assert first == again
+    assert TableStore(spark, out_dir).notes["monitor_batch"] == 2
+
+
+def test_a_stream_that_lost_its_checkpoint_stops(spark, deliver, out_dir):
+    TableStore(spark, out_dir).publish(monitor_batch=7)
+    with pytest.raises(StreamingQueryException, match="behind the published tables"):
+        deliver(start_feed_monitor, FIRST)
