@@ -20,6 +20,7 @@ from lapledger.errors import IntegrityError
 from lapledger.operators.combine import attach, union_all
 from lapledger.session import run_together
 from lapledger.sources.literals import literal_rows
+from lapledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -192,7 +193,7 @@ def rows_sharing_key(rows: DataFrame, columns: Sequence[str], row_id: str) -> Da
     groups = rows.groupBy(*columns).agg(
         F.expr("count(*) AS group_size"), F.expr(f"max({row_id}) AS highest_id")
     )
-    repeated = attach(rows, groups.where("group_size > 1"), columns, "inner")
+    repeated = attach(rows, materialize(groups.where("group_size > 1")), columns, "inner")
     return repeated.select(row_id, "group_size", "highest_id")
 
 

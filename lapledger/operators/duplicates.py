@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.combine import attach
 from lapledger.operators.ordering import (
     OrderedGroups,
-    has_hot_group,
+    hot_groups,
     row_after,
     row_before,
     sum_before,
@@ -35,11 +35,13 @@ def version_history(rows: DataFrame, key: str, issued: str) -> DataFrame:
     ``key`` and ``issued`` must be copies.
     """
     values = [name for name in rows.columns if name not in (key, issued)]
-    split = has_hot_group(rows, key)
-    # Copies cannot be told apart by the sort order, so they must go before a group is sliced.
-    issues = OrderedGroups.of(rows.distinct() if split else rows, [key], [issued], split=split)
+    hot = hot_groups(rows, key)
+    if hot is not None:
+        # The sort order cannot part copies, so they must go before a group is sliced.
+        rows = rows.where(~hot).union(rows.where(hot).distinct())
     versions = (
-        issues.with_running(previous=row_before(*values))
+        OrderedGroups.of(rows, [key], [issued], hot=hot)
+        .with_running(previous=row_before(*values))
         .where(~F.col("previous").eqNullSafe(F.struct(*values)))
         .with_running(earlier=sum_before("1"), following=row_after(issued))
     )

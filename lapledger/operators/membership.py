@@ -40,6 +40,7 @@ class Membership:
         *,
         pairwise_members: int = PAIRWISE_MEMBERS,
     ) -> Membership:
+        """Store rows that are distinct in ``group`` and ``member``, and find the large groups."""
         rows = materialize(rows)
         crowds = rows.groupBy(*group).count().where(f"count > {pairwise_members}")
         if crowds.isEmpty():

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.operators.combine import attach
+from lapledger.operators.combine import attach, union_all
 from lapledger.session import shuffle_partitions
 from lapledger.sources.scratch import materialize
 
@@ -51,11 +51,17 @@ def number_rows(
     return sliced.withColumn(name, number).drop(_SLICE, _SLOT)
 
 
-def has_hot_group(rows: DataFrame, *keys: str) -> bool:
-    """Whether some group is large and holds more than one task's fair share of the rows."""
-    sizes = rows.groupBy(*keys).count()
-    largest, total = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
-    return largest > max(SMALL_GROUP_ROWS, total / shuffle_partitions(rows.sparkSession))
+def hot_groups(rows: DataFrame, *keys: str) -> Column | None:
+    """A condition on ``keys`` that picks out the hot groups; None if there are none.
+
+    A group is hot if it is large and has more than one task's fair share of the rows, so there
+    are always fewer of them than tasks.
+    """
+    fair_share = rows.count() // shuffle_partitions(rows.sparkSession)
+    digest = f"xxhash64({', '.join(keys)})"
+    sizes = rows.groupBy(F.expr(digest)).count()
+    hot = sizes.where(f"count > {max(SMALL_GROUP_ROWS, fair_share)}").collect()
+    return F.expr(f"{digest} IN ({', '.join(str(row[0]) for row in hot)})") if hot else None
 
 
 @dataclass(frozen=True)
@@ -105,63 +111,82 @@ def row_after(*columns: str) -> Running:
 class OrderedGroups:
     """Groups of rows in a fixed order, over which running values can be computed."""
 
-    _rows: DataFrame
-    _keys: Sequence[str]
-    _order: Sequence[str]
-    _edge_groups: DataFrame | None
+    _parts: Sequence[_WholeGroups | _SlicedGroups]
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, split: bool
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, hot: Column | None
     ) -> OrderedGroups:
         """Group rows by ``keys`` and sort each group by ``order``, ascending and without ties.
 
-        With ``split``, groups are cut into slices. That costs one more shuffle and a scratch
-        table, so callers ask :func:`has_hot_group` about the cheapest table that can tell.
+        Only the ``hot`` groups are sliced, as that costs another shuffle and a scratch table.
+        Callers get them from :func:`hot_groups`, on the cheapest table that can tell.
         """
-        if not split:
-            return cls(rows, keys, order, None)
-        sliced = _sorted_slices(rows, [*keys, *order])
-        group = F.struct(*keys)
-        ends = F.array_distinct(F.array(F.min_by(group, _SLOT), F.max_by(group, _SLOT)))
-        edges = sliced.groupBy(_SLICE).agg(ends.alias("ends")).select(_SLICE, F.inline("ends"))
-        return cls(sliced, keys, [_SLOT], edges)
+        if hot is None:
+            return cls([_WholeGroups(rows, keys, order)])
+        whole = _WholeGroups(rows.where(~hot), keys, order)
+        return cls([whole, _SlicedGroups.of(rows.where(hot), keys, order)])
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE, _SLOT)
+        """All rows with their running values, in no particular order."""
+        return union_all(part.rows.drop(_SLICE, _SLOT) for part in self._parts)
 
     def where(self, condition: Column | str) -> OrderedGroups:
         """The same groups with only some of their rows."""
-        return replace(self, _rows=self._rows.where(condition))
+        return OrderedGroups([replace(p, rows=p.rows.where(condition)) for p in self._parts])
 
     def with_running(self, **columns: Running) -> OrderedGroups:
         """The same groups with one more column for each running value."""
-        if self._edge_groups is None:
-            whole = {n: _over(r, r.value, self._keys, self._order) for n, r in columns.items()}
-            return replace(self, _rows=self._rows.withColumns(whole))
-        piece = [_SLICE, *self._keys]
-        inside = {name: _over(r, r.value, piece, self._order) for name, r in columns.items()}
-        total = {name: r.combine(F.col(name), F.col(f"_far_{name}")) for name, r in columns.items()}
-        carried = attach(self._rows.withColumns(inside), F.broadcast(self._carry(columns)), piece)
-        return replace(self, _rows=carried.withColumns(total).drop(*(f"_far_{n}" for n in columns)))
-
-    def _carry(self, columns: dict[str, Running]) -> DataFrame:
-        """What each piece of a group takes over from its pieces in other slices.
-
-        Only the first and the last group of a slice can have such pieces, so this and the list
-        of edge groups have at most two rows per slice, which makes them safe to broadcast.
-        """
-        piece = [_SLICE, *self._keys]
-        at_edges = attach(self._rows, F.broadcast(self._edge_groups), piece, "left_semi")
+        return OrderedGroups([replace(p, rows=p.with_running(columns)) for p in self._parts])
+
+
+@dataclass(frozen=True)
+class _WholeGroups:
+    """Groups that each fit in one task, where a plain window will do."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def with_running(self, columns: dict[str, Running]) -> DataFrame:
+        return self.rows.withColumns(
+            {name: _over(r, r.value, self.keys, self.order) for name, r in columns.items()}
+        )
+
+
+@dataclass(frozen=True)
+class _SlicedGroups:
+    """Groups that are cut into *pieces*, one for each slice that they reach into.
+
+    Only the first and the last group of a slice, its ``edges``, can have pieces elsewhere. What
+    is broadcast here has a row per edge, and so at most two rows per slice.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    edges: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _SlicedGroups:
+        sliced, group = _sorted_slices(rows, [*keys, *order]), F.struct(*keys)
+        ends = F.array_distinct(F.array(F.min_by(group, _SLOT), F.max_by(group, _SLOT)))
+        edges = sliced.groupBy(_SLICE).agg(ends.alias("ends")).select(_SLICE, F.inline("ends"))
+        return cls(sliced, keys, edges)
+
+    def with_running(self, columns: dict[str, Running]) -> DataFrame:
+        piece = [_SLICE, *self.keys]
+        near = _WholeGroups(self.rows, piece, [_SLOT]).with_running(columns)
+
+        at_edges = attach(self.rows, F.broadcast(self.edges), piece, "left_semi")
         totals = at_edges.groupBy(*piece).agg(
             *(_piece_total(running).alias(name) for name, running in columns.items())
         )
-        far = (
-            _over(running, F.col(name), self._keys, [_SLICE]).alias(f"_far_{name}")
-            for name, running in columns.items()
-        )
-        return totals.select(*piece, *far)
+        far = {f"_far_{n}": _over(r, F.col(n), self.keys, [_SLICE]) for n, r in columns.items()}
+        carried = totals.withColumns(far).select(*piece, *far)
+
+        combined = {n: r.combine(F.col(n), F.col(f"_far_{n}")) for n, r in columns.items()}
+        return attach(near, F.broadcast(carried), piece).withColumns(combined).drop(*far)
 
 
 def _over(running: Running, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -194,15 +219,19 @@ def rank_by_score(
 
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, *, split: bool
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, *, hot: Column | None
 ) -> DataFrame:
     """One row per group with the median of its non-null values.
 
-    Spark's own ``median`` holds all distinct values of a group in memory; this one sorts them.
+    Spark's ``median`` holds a group's values in memory, so ``hot`` groups are sorted instead.
     """
-    tally = rows.dropna(subset=value).groupBy(*keys, value).count()
-    placed = OrderedGroups.of(tally, keys, [value], split=split).with_running(
-        below=sum_before("count"), above=sum_after("count")
+    rows = rows.dropna(subset=value)
+    if hot is None:
+        return rows.groupBy(*keys).agg(F.median(value).alias(name))
+    tally = rows.where(hot).groupBy(*keys, value).count()
+    placed = _SlicedGroups.of(tally, keys, [value]).with_running(
+        {"below": sum_before("count"), "above": sum_after("count")}
     )
-    middle = placed.rows.where("abs(nvl(below, 0) - nvl(above, 0)) <= count")
-    return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+    middle = placed.where("abs(nvl(below, 0) - nvl(above, 0)) <= count")
+    medians = middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+    return medians.unionByName(exact_median(rows.where(~hot), keys, value, name, hot=None))

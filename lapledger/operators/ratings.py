@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.combine import attach, union_all
 from lapledger.operators.membership import Membership
-from lapledger.operators.ordering import OrderedGroups, has_hot_group, sum_after, sum_before
+from lapledger.operators.ordering import OrderedGroups, hot_groups, sum_after, sum_before
 from lapledger.sources.scratch import materialize
 
 ITERATIONS_PER_PASS = 7
@@ -38,7 +38,7 @@ def rate_members(entries: Membership, place: str, iterations: int) -> DataFrame:
         .groupBy(member, F.col(f"other_{member}").alias("opponent"))
         .agg(F.expr("count(*) AS duels"), F.expr(f"count_if({place} < other_{place}) AS wins"))
     )
-    if entries.large is None and not has_hot_group(rivalries, member):
+    if entries.large is None and hot_groups(rivalries, member) is None:
         return _rate_by_windows(rivalries, member, iterations)
     return _rate_by_joins(rivalries, entries, place, iterations)
 
@@ -96,9 +96,7 @@ def _crowd_records(entries: Membership, place: str) -> DataFrame:
     """The duels and wins of each entry of a large group, from the group's tally of places."""
     spot = [*entries.group, place]
     tally = entries.large.groupBy(*spot).count()
-    ordered = OrderedGroups.of(
-        tally, entries.group, [place], split=has_hot_group(tally, *entries.group)
-    )
+    ordered = OrderedGroups.of(tally, entries.group, [place], hot=hot_groups(tally, *entries.group))
     counted = ordered.with_running(ahead=sum_before("count"), behind=sum_after("count")).rows
     records = counted.selectExpr(
         *spot, "nvl(ahead, 0) + nvl(behind, 0) AS duels", "nvl(behind, 0) AS wins"

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.measures import IN_THE_POINTS
 from lapledger.operators.combine import attach
 from lapledger.operators.constraints import Tables
-from lapledger.operators.ordering import OrderedGroups, has_hot_group, row_before, sum_before
+from lapledger.operators.ordering import (
+    OrderedGroups,
+    exact_median,
+    hot_groups,
+    row_before,
+    sum_before,
+)
 from lapledger.plans.common import dated_races, driver_names
+from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore
 
@@ -22,10 +29,10 @@ def driver_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableStore(spark, data_dir)
     order = ["race_day", "race_id", "team_id"]
     entries = _dated_results(tables).select("driver_id", *order).distinct()
-    split = has_hot_group(tables["race_results"], "driver_id")
+    hot = hot_groups(tables["race_results"], "driver_id")
     changes_team = "int(NOT previous.team_id <=> team_id)"
     numbered = (
-        OrderedGroups.of(entries, ["driver_id"], order, split=split)
+        OrderedGroups.of(entries, ["driver_id"], order, hot=hot)
         .with_running(previous=row_before("team_id"))
         .with_running(earlier_changes=sum_before(changes_team))
         .rows.selectExpr("*", f"int(nvl(earlier_changes, 0) + {changes_team}) AS stint_number")
@@ -43,36 +50,27 @@ def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     A driver's place in a race is their best there, so duplicates and second cars count once.
     """
     tables = TableStore(spark, data_dir)
-    needed = ("driver_id", "team_id", "race_day", "race_id", "finish_position")
-    results = materialize(_dated_results(tables).select(*needed))
+    results = _dated_results(tables)
     teams = results.groupBy("driver_id").agg(F.expr("count(DISTINCT team_id) AS team_count"))
-    races = results.groupBy("driver_id", "race_day", "race_id").agg(
+    places = results.groupBy("driver_id", "race_day", "race_id").agg(
         F.expr("min(finish_position) AS finish_position")
     )
-    split = has_hot_group(results, "driver_id")
-    # The races of one scoring streak all have the same number of misses before them.
-    in_order = OrderedGroups.of(races, ["driver_id"], ["race_day", "race_id"], split=split)
-    marked = in_order.with_running(misses=sum_before(f"if({IN_THE_POINTS}, 0, 1)")).rows
-    streaks = (
-        marked.where(IN_THE_POINTS)
-        .groupBy("driver_id", F.expr("nvl(misses, 0)"))
-        .count()
-        .groupBy("driver_id")
-        .agg(F.expr("max(count) AS longest_points_streak"))
+    races, hot = run_together(
+        spark, lambda: materialize(places), lambda: hot_groups(tables["race_results"], "driver_id")
     )
-    # The median's buffer is a tally of places, so it does not grow with the number of races.
-    careers = in_order.rows.groupBy("driver_id").agg(
+    medians = exact_median(races, ["driver_id"], "finish_position", "median_finish", hot=hot)
+    careers = races.groupBy("driver_id").agg(
         F.expr("count(*) AS race_count"),
         F.expr("min(race_day) AS first_day"),
         F.expr("max(race_day) AS last_day"),
         F.expr("count_if(finish_position = 1) AS wins"),
-        F.expr("median(finish_position) AS median_finish"),
     )
     return (
         driver_names(tables)
         .join(careers, "driver_id", "left")
         .join(teams, "driver_id", "left")
-        .join(streaks, "driver_id", "left")
+        .join(medians, "driver_id", "left")
+        .join(_longest_streaks(races, hot), "driver_id", "left")
         .selectExpr(
             "driver_id",
             "driver_full_name",
@@ -87,5 +85,13 @@ def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _longest_streaks(races: DataFrame, hot: Column | None) -> DataFrame:
+    """The races of one scoring streak all have the same number of misses before them."""
+    in_order = OrderedGroups.of(races, ["driver_id"], ["race_day", "race_id"], hot=hot)
+    marked = in_order.with_running(misses=sum_before(f"if({IN_THE_POINTS}, 0, 1)")).rows
+    streaks = marked.where(IN_THE_POINTS).groupBy("driver_id", F.expr("nvl(misses, 0)")).count()
+    return streaks.groupBy("driver_id").agg(F.expr("max(count) AS longest_points_streak"))
+
+
 def _dated_results(tables: Tables) -> DataFrame:
     return attach(tables["race_results"], dated_races(tables), ["race_id"], "inner")

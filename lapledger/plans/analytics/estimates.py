@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.measures import HAS_LAP_SPEED
 from lapledger.functions.times import decade
 from lapledger.operators.profiling import SKETCH_BITS
-from lapledger.plans.common import located_calendar, results_by_year
+from lapledger.plans.common import race_lookup, results_by_year
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, publishing
 
@@ -53,7 +53,8 @@ def combine_participation(sketches: DataFrame) -> DataFrame:
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate 10th, 50th and 90th percentile of lap speeds per season and host country."""
     tables = TableStore(spark, data_dir)
-    laps = tables["race_results"].where(HAS_LAP_SPEED).join(located_calendar(tables), "race_id")
+    races = race_lookup(tables, "calendar_year", "country_location")
+    laps = tables["race_results"].where(HAS_LAP_SPEED).join(races, "race_id")
     spread = laps.groupBy("calendar_year", "country_location").agg(
         F.expr("count(*) AS lap_count"),
         F.percentile_approx("fastest_lap_speed", [0.1, 0.5, 0.9], QUANTILE_ACCURACY).alias("at"),

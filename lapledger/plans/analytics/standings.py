@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.measures import POINTS
 from lapledger.operators.combine import attach
-from lapledger.operators.ordering import OrderedGroups, has_hot_group, rank_by_score, sum_before
+from lapledger.operators.ordering import OrderedGroups, hot_groups, rank_by_score, sum_before
 from lapledger.plans.common import (
     dated_races,
     driver_names,
-    located_calendar,
+    race_lookup,
     results_by_year,
     team_names,
 )
@@ -90,9 +90,9 @@ def team_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A mistyped day can put a race among those of another season, so each total has its own sort.
     spans = {"season_points": ["team_id", "season_id"], "all_time_points": ["team_id"]}
-    split = has_hot_group(results, "team_id")
+    hot = hot_groups(results, "team_id")
     for total, keys in spans.items():
-        in_order = OrderedGroups.of(rows, keys, ["race_day", "race_id"], split=split)
+        in_order = OrderedGroups.of(rows, keys, ["race_day", "race_id"], hot=hot)
         summed = in_order.with_running(before=sum_before("race_points")).rows
         rows = summed.selectExpr(*rows.columns, f"nvl(before, 0) + race_points AS {total}")
     return rows
@@ -104,7 +104,7 @@ def points_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for those columns, in that order, where a row sums over them.
     """
     tables = TableStore(spark, data_dir)
-    races = located_calendar(tables).select("race_id", "calendar_year", "country_location")
+    races = race_lookup(tables, "calendar_year", "country_location")
     # A driver has one nationality. So once every cell of the other two columns has one row per
     # driver, distinct drivers are a plain count, and rows are copied four times and not eight.
     cells = [["calendar_year", "country_location"], ["calendar_year"], ["country_location"], []]

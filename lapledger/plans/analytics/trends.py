@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.measures import HAS_LAP_SPEED, IN_THE_POINTS
 from lapledger.functions.times import decade
 from lapledger.operators.combine import attach
-from lapledger.operators.ordering import OrderedGroups, has_hot_group, max_before, row_after
+from lapledger.operators.ordering import OrderedGroups, hot_groups, max_before, row_after
 from lapledger.plans.common import dated_races, results_by_year, track_names
 from lapledger.sources.store import TableStore
 
@@ -68,9 +68,9 @@ def track_lap_records(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .join(dated_races(tables).select("race_id", "track_id", "race_day"), "race_id")
     )
-    split = has_hot_group(tables["races"], "track_id")
+    hot = hot_groups(tables["races"], "track_id")
     records = (
-        OrderedGroups.of(best_laps, ["track_id"], ["race_day", "race_id"], split=split)
+        OrderedGroups.of(best_laps, ["track_id"], ["race_day", "race_id"], hot=hot)
         .with_running(previous_speed=max_before("fastest_lap_speed"))
         .where("previous_speed IS NULL OR fastest_lap_speed > previous_speed")
         .with_running(next_record=row_after("race_day"))

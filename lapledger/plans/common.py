@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.constraints import Tables
 from lapledger.operators.duplicates import latest_versions
+from lapledger.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -70,10 +71,19 @@ def located_calendar(tables: Tables) -> DataFrame:
     return calendar(tables).join(tables["tracks"], "track_id")
 
 
+def race_lookup(tables: Tables, *columns: str) -> DataFrame:
+    """``race_id`` and some more columns of the located calendar, stored for a join with results.
+
+    Results then need one join instead of three. Spark overrates the size of a join, so unless
+    this is stored it would shuffle or even broadcast the results rather than the races.
+    """
+    return materialize(located_calendar(tables).select("race_id", *columns))
+
+
 def results_by_year(tables: Tables) -> DataFrame:
     """The results whose race and season exist, with their ``calendar_year``."""
-    years = calendar(tables).select("race_id", "calendar_year")
-    return tables["race_results"].join(years, "race_id")
+    raced = tables["race_results"].join(tables["races"], "race_id")
+    return raced.join(tables["seasons"], "season_id")
 
 
 def dated_races(tables: Tables) -> DataFrame:
@@ -82,12 +92,15 @@ def dated_races(tables: Tables) -> DataFrame:
 
 
 def driver_names(tables: Tables) -> DataFrame:
+    """The key and name of every driver."""
     return tables["drivers"].select("driver_id", "driver_full_name")
 
 
 def team_names(tables: Tables) -> DataFrame:
+    """The key and name of every team."""
     return tables["teams"].select("team_id", "team_name")
 
 
 def track_names(tables: Tables) -> DataFrame:
+    """The key and short name of every track."""
     return tables["tracks"].select("track_id", "track_name")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.times import SOURCE_NULL, is_missing, lap_time_ms
-from lapledger.operators.constraints import NotNull, first_broken
+from lapledger.operators.constraints import first_broken
 from lapledger.operators.profiling import count_values
 from lapledger.plans.common import current_source_results
-from lapledger.rules import SOURCE_DOMAINS
+from lapledger.rules import SOURCE_DOMAINS, required_values
 from lapledger.schemas import SOURCE
 from lapledger.session import run_together, shuffle_partitions
 from lapledger.sources.csv_files import UNREADABLE, read_csv, write_csv
@@ -71,7 +71,7 @@ def _import_table(store: TableStore, table: str, download_dir: str) -> list[tupl
     schema, quarantine = SOURCE[table], f"{table}_quarantine"
     path = f"{download_dir}/{table}.csv"
     lines = read_csv(store.spark, path, schema, null_marker=SOURCE_NULL, keep_unreadable=True)
-    rules = [*(NotNull(f.name) for f in schema if not f.nullable), *SOURCE_DOMAINS[table]]
+    rules = [*required_values(schema), *SOURCE_DOMAINS[table]]
     reason = F.when(F.isnull(UNREADABLE), first_broken(rules)).otherwise("unreadable")
     judged = lines.withColumn("reason", reason)
     store.stage_split(table, judged, schema, keep=F.isnull("reason"), others=quarantine)

@@ -6,18 +6,15 @@ Source rows that do not fit, or whose name is ambiguous, go to a quarantine tabl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import full_name, name_key
-from lapledger.operators.constraints import NotNull, first_broken, require_unique
-from lapledger.operators.merge import Merged, merge
+from lapledger.operators.constraints import NotNull, first_broken
+from lapledger.operators.merge import merge
+from lapledger.plans.merging.staging import stage_merged
 from lapledger.plans.quality.audits import count_driver_names
 from lapledger.rules import SOURCE_DOMAINS, fits_text
-from lapledger.session import run_together
 from lapledger.sources.store import TableStore, publishing
 
 # The columns of a source circuit that a track takes over, and their names there.
@@ -83,7 +80,8 @@ def upsert_drivers(store: TableStore) -> DataFrame:
 
     Different people may share a name, so namesakes who match nobody are all inserted.
     """
-    named = store["src_drivers"].distinct().select(
+    source = store["src_drivers"].distinct()
+    named = source.select(
         F.col("src_driver_id").alias("temp_driver_id"),
         full_name("forename", "surname").alias("driver_full_name"),
         "driver_number",
@@ -104,17 +102,3 @@ def upsert_drivers(store: TableStore) -> DataFrame:
     drivers = stage_merged(store, "drivers", merged)
     store.stage("shared_driver_names", count_driver_names(drivers).where("driver_count > 1"))
     return drivers
-
-
-def stage_merged(
-    store: TableStore, table: str, merged: Merged, unique: Sequence[Sequence[str]] = ()
-) -> DataFrame:
-    """Stage a merge's rows and quarantine, and stop the load if it repeats a ``unique`` key."""
-    rows, _ = run_together(
-        store.spark,
-        partial(store.stage, table, merged.rows, store.schema(table)),
-        partial(store.stage, f"{table}_quarantine", merged.refused),
-    )
-    checks = (partial(require_unique, rows, key, is_new="action = 'inserted'") for key in unique)
-    run_together(store.spark, *checks)
-    return rows

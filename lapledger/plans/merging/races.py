@@ -16,13 +16,13 @@ from lapledger.operators.merge import merge
 from lapledger.operators.mutations import insert_rows, update_where
 from lapledger.operators.ordering import (
     OrderedGroups,
-    has_hot_group,
+    hot_groups,
     number_rows,
     sum_after,
     sum_before,
 )
 from lapledger.plans.common import track_names
-from lapledger.plans.merging.dimensions import stage_merged
+from lapledger.plans.merging.staging import stage_merged
 from lapledger.rules import SEASON_TRACK
 from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
@@ -144,7 +144,7 @@ def _number_events(keyed: DataFrame, tables: Tables) -> DataFrame:
         keyed.where("reason IS NULL").selectExpr("*", "race_date IS NULL AS undated"),
         SEASON_TRACK.columns,
         ["undated", "race_date", "src_race_id"],
-        split=has_hot_group(tables["src_races"], "race_year", "circuit_id"),
+        hot=hot_groups(tables["src_races"], "race_year", "circuit_id"),
     )
     counted = in_order.with_running(earlier=sum_before("1"), later=sum_after("1")).rows
     events = counted.selectExpr(
@@ -202,7 +202,8 @@ def backfill_races_by_date(
         races = store["races"]
         source = store["src_races"].distinct().withColumnRenamed("race_date", "race_day")
         # Many races share a day on both sides, so each side meets a summary of the other.
-        days = source.dropna(subset="race_day").groupBy("race_day").agg(
+        dated = source.dropna(subset="race_day")
+        days = dated.groupBy("race_day").agg(
             F.expr("count(*) AS source_races"),
             F.expr("any_value(src_race_id) AS src_race_id"),
             F.expr("any_value(race_time) AS race_time"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.constraints import first_broken
 from lapledger.operators.merge import merge
 from lapledger.plans.common import current_source_results, with_local_keys
-from lapledger.plans.merging.dimensions import stage_merged
+from lapledger.plans.merging.staging import stage_merged
 from lapledger.plans.quality.checks import repeated_result_keys
 from lapledger.rules import LOADABLE_RESULT
 from lapledger.schemas import RESULT_COLUMN_NAMES

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from lapledger.functions.measures import HAS_LAP_SPEED
 from lapledger.operators.combine import attach
 from lapledger.operators.constraints import Tables
-from lapledger.operators.ordering import exact_median, has_hot_group
+from lapledger.operators.ordering import exact_median, hot_groups
 from lapledger.plans.common import dated_races
+from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import publishing
 
@@ -43,23 +44,11 @@ def forecast_lap_speed(
             (F.datediff("race_day", F.lit(train_before)) / 365.25).alias("years"),
         )
         training = races.where("years < 0")
-        gain = _yearly_gain(training)
-        # A median, so that a race with tenfold speeds does not move its track.
-        level = F.percentile_approx(F.col("log_speed") - gain * F.col("years"), 0.5)
-        usual_level, mean_speed = training.select(level, F.avg("actual_speed")).first()
-        unseen_level = math.log(FALLBACK_SPEED) if usual_level is None else usual_level
-
-        levels = training.groupBy("track_id").agg(level.alias("level"))
-        log_speed = F.coalesce("level", F.lit(unseen_level)) + gain * F.col("years")
-        later = attach(races.where("years >= 0"), levels, ["track_id"])
-        forecasts = later.withColumn("forecast", log_speed).selectExpr(
-            "race_id",
-            "track_id",
-            "actual_speed",
-            "level IS NOT NULL AS seen_track",
-            f"exp(greatest(least(forecast, {_LOG_LIMIT}), -{_LOG_LIMIT})) AS predicted_speed",
+        written, (mean_speed,) = run_together(
+            spark,
+            lambda: store.stage("speed_forecasts", _forecast(training, races.where("years >= 0"))),
+            training.selectExpr("avg(actual_speed)").first,
         )
-        written = store.stage("speed_forecasts", forecasts)
         errors = written.groupBy("seen_track").agg(
             F.expr("count(*) AS races"),
             F.expr("avg(abs(actual_speed - predicted_speed)) AS model_error"),
@@ -72,12 +61,31 @@ def forecast_lap_speed(
 def _race_speeds(tables: Tables) -> DataFrame:
     laps = tables["race_results"].where(HAS_LAP_SPEED)
     medians = exact_median(
-        laps, ["race_id"], "fastest_lap_speed", "actual_speed", split=has_hot_group(laps, "race_id")
+        laps, ["race_id"], "fastest_lap_speed", "actual_speed", hot=hot_groups(laps, "race_id")
     )
     races = dated_races(tables).select("race_id", "track_id", "race_day")
     return materialize(medians.join(races, "race_id"))
 
 
+def _forecast(training: DataFrame, later: DataFrame) -> DataFrame:
+    trend = _yearly_gain(training) * F.col("years")
+    # A median, so that a race with tenfold speeds does not move its track.
+    level = F.percentile_approx(F.col("log_speed") - trend, 0.5)
+    (unseen_level,) = training.select(F.coalesce(level, F.lit(math.log(FALLBACK_SPEED)))).first()
+    levels = training.groupBy("track_id").agg(level.alias("level"))
+    return (
+        attach(later, levels, ["track_id"])
+        .withColumn("forecast", F.coalesce("level", F.lit(unseen_level)) + trend)
+        .selectExpr(
+            "race_id",
+            "track_id",
+            "actual_speed",
+            "level IS NOT NULL AS seen_track",
+            f"exp(greatest(least(forecast, {_LOG_LIMIT}), -{_LOG_LIMIT})) AS predicted_speed",
+        )
+    )
+
+
 def _yearly_gain(races: DataFrame) -> float:
     """The least-squares slope within tracks, which a changing mix of tracks cannot distort."""
     per_track = races.groupBy("track_id").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.measures import HAS_LAP_SPEED
 from lapledger.operators.constraints import Tables
-from lapledger.operators.ordering import exact_median, has_hot_group
+from lapledger.operators.ordering import exact_median, hot_groups
 from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import publishing
@@ -51,8 +51,8 @@ def _track_features(tables: Tables) -> DataFrame:
         )
     )
     laps = results.where(HAS_LAP_SPEED)
-    split = has_hot_group(laps, "track_id")
-    speeds = exact_median(laps, ["track_id"], "fastest_lap_speed", "median_speed", split=split)
+    hot = hot_groups(laps, "track_id")
+    speeds = exact_median(laps, ["track_id"], "fastest_lap_speed", "median_speed", hot=hot)
     rates = results.groupBy("track_id").agg(
         F.expr("count_if(retired) / count(*) AS retirement_rate"),
         F.expr("avg(moved) AS avg_shuffle"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from lapledger.operators.constraints import (
 )
 from lapledger.plans.common import CROSSWALKS
 from lapledger.rules import (
+    DUPLICATE_NOTE,
     FOREIGN_KEYS,
     PRIMARY_KEYS,
     SEASON_TRACK,
@@ -34,6 +36,7 @@ from lapledger.rules import (
     fits_text,
 )
 from lapledger.schemas import SOURCE, key_of
+from lapledger.session import run_together
 from lapledger.sources.store import TableStore, open_output
 
 log = logging.getLogger(__name__)
@@ -57,7 +60,7 @@ RESULT_KEYS = {"team_race_car": TEAM_RACE_CAR, "start_finish_car": START_FINISH_
 
 ALL_FOREIGN_KEYS = {
     **FOREIGN_KEYS,
-    "drivers": [ForeignKey("duplicate_of", "drivers")],
+    "drivers": [DUPLICATE_NOTE],
     "src_races": [ForeignKey("circuit_id", "src_circuits")],
     "src_results": [
         ForeignKey("src_driver_id", "src_drivers"),
@@ -132,12 +135,12 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every result that shares one of the fact table's two unique keys with another."""
     results = TableStore(spark, data_dir)["race_results"]
-    return union_all(
-        rows_sharing_key(results, rule.columns, "race_results_id").selectExpr(
-            f"'{name}' AS rule_name", "*"
-        )
-        for name, rule in RESULT_KEYS.items()
-    )
+
+    def offenders(name: str) -> DataFrame:
+        shared = rows_sharing_key(results, RESULT_KEYS[name].columns, "race_results_id")
+        return shared.selectExpr(f"'{name}' AS rule_name", "*")
+
+    return union_all(run_together(spark, *(partial(offenders, name) for name in RESULT_KEYS)))
 
 
 def repeated_result_keys(results: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from lapledger.plans.common import (
     current_source_results,
     driver_names,
     located_calendar,
+    race_lookup,
     team_names,
 )
 from lapledger.sources.store import TableStore
@@ -63,7 +64,7 @@ def race_schedule_since(spark: SparkSession, data_dir: str, *, first_year: int =
 
 def detailed_results(tables: Tables) -> DataFrame:
     """The results whose driver, team, race, season and track all exist, with their names."""
-    races = located_calendar(tables).select("race_id", "calendar_year", "country_location")
+    races = race_lookup(tables, "calendar_year", "country_location")
     return (
         tables["race_results"]
         .join(races, "race_id")
@@ -99,14 +100,12 @@ def source_race_sheet(
     Covers all races unless one is named. A repeated crosswalk value shows up as several rows.
     """
     tables = TableStore(spark, data_dir)
-    races = located_calendar(tables).selectExpr(
-        "temp_race_id AS src_race_id", "race_id", "season_id", "calendar_year", "track_name"
-    )
+    races = race_lookup(tables, "temp_race_id", "season_id", "calendar_year", "track_name")
     if race_id is not None:
         races = races.where(F.col("race_id") == race_id)
     return (
         current_source_results(tables)
-        .join(races, "src_race_id")
+        .join(races.withColumnRenamed("temp_race_id", "src_race_id"), "src_race_id")
         .join(DRIVER_CROSSWALK.pairs(tables), "src_driver_id")
         .join(TEAM_CROSSWALK.pairs(tables), "constructor_id")
         .select(

@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StringType
+from collections.abc import Iterable
 
-from lapledger.operators.constraints import ForeignKey, Length, NotNull, PrimaryKey, Range, Unique
+from pyspark.sql.types import ShortType, StringType, StructField
+
+from lapledger.operators.constraints import (
+    ForeignKey,
+    Length,
+    NotNull,
+    PrimaryKey,
+    Range,
+    Unique,
+    ValueRule,
+)
 from lapledger.schemas import SOURCE, WAREHOUSE, key_of
 
 # Every text column holds at most this many characters, and every small number this range.
@@ -13,13 +23,25 @@ SMALL_NUMBER_RANGE = (0, 255)
 
 
 def fits_text(*columns: str) -> list[Length]:
+    """The rules that these columns are short enough for the warehouse."""
     return [Length(name, MAX_TEXT_LENGTH) for name in columns]
 
 
 def fits_small_number(*columns: str) -> list[Range]:
+    """The rules that these columns lie in the range of the warehouse's small numbers."""
     return [Range(name, *SMALL_NUMBER_RANGE) for name in columns]
 
 
+def required_values(fields: Iterable[StructField]) -> list[NotNull]:
+    """The rules that the fields declared as required are filled."""
+    return [NotNull(field.name) for field in fields if not field.nullable]
+
+
+def _domains(fields: Iterable[StructField]) -> list[ValueRule]:
+    makers = {StringType(): fits_text, ShortType(): fits_small_number}
+    return [rule for f in fields if f.dataType in makers for rule in makers[f.dataType](f.name)]
+
+
 PRIMARY_KEYS = {table: [PrimaryKey(key_of(table))] for table in WAREHOUSE}
 
 FOREIGN_KEYS = {
@@ -38,15 +60,26 @@ START_FINISH_CAR = Unique(
 )
 SEASON_TRACK = Unique(("season_id", "track_id"))
 
+DUPLICATE_NOTE = ForeignKey("duplicate_of", "drivers")
+
+_OTHER_KEYS = {
+    "seasons": [Unique(("calendar_year",))],
+    "tracks": [Unique(("track_name",))],
+    "teams": [Unique(("team_name",))],
+    "drivers": [DUPLICATE_NOTE],
+    "races": [SEASON_TRACK, *FOREIGN_KEYS["races"]],
+    "race_results": [TEAM_RACE_CAR, START_FINISH_CAR, *FOREIGN_KEYS["race_results"]],
+}
+
+WAREHOUSE_RULES = {
+    table: [*PRIMARY_KEYS[table], *_OTHER_KEYS[table], *required_values(schema), *_domains(schema)]
+    for table, schema in WAREHOUSE.items()
+}
+
 # The ranges and lengths that source values must keep. time_text is free text and is not loaded.
 SOURCE_DOMAINS = {
-    table: fits_text(
-        *(f.name for f in schema if f.dataType == StringType() and f.name != "time_text")
-    )
+    table: _domains(field for field in schema if field.name != "time_text")
     for table, schema in SOURCE.items()
 }
-SOURCE_DOMAINS["src_results"] += fits_small_number(
-    "car_number", "position_order", "laps", "fastest_lap"
-)
 
 LOADABLE_RESULT = [NotNull("grid"), *SOURCE_DOMAINS["src_results"]]

@@ -21,6 +21,7 @@ class Folder:
         return f"{self.uri}/{name}"
 
     def has(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
         return self._files.exists(self._entry(name))
 
     def names(self, subfolder: str) -> list[str]:
@@ -29,6 +30,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()

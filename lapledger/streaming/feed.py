@@ -33,6 +33,7 @@ class Feed:
     files_per_batch: int = 1000
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The arriving deliveries, as a stream with the source's declared schema."""
         reader = spark.readStream.schema(SOURCE["src_results"])
         return reader.options(
             recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch

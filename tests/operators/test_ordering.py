@@ -14,6 +14,7 @@ from tests.support import bag
 GROUPED_VALUES = st.lists(
     st.tuples(st.sampled_from([None, 1, 2, 2, 2, 3]), st.none() | st.integers(-5, 5)), max_size=40
 )
+HOT_GROUPS = [None, "NOT g <=> 3", "true"]
 ONE_HOT_GROUP = [(1, 4), *((2, None if 8 < i < 30 else i % 7) for i in range(40)), (None, 1)]
 
 
@@ -31,13 +32,13 @@ def test_keys_continue_after_the_existing_ones(frame):
         assert bag(keyed) == bag([("a", first), ("b", first + 1)])
 
 
-@pytest.mark.parametrize("split", [False, True])
+@pytest.mark.parametrize("hot", HOT_GROUPS)
 @given(GROUPED_VALUES)
 @example(ONE_HOT_GROUP)
-def test_running_values_equal_a_plain_loop(frame, split, pairs):
+def test_running_values_equal_a_plain_loop(frame, hot, pairs):
     rows = [(group, place, value) for place, (group, value) in enumerate(pairs)]
-    groups = OrderedGroups.of(frame("g int, place int, v int", rows), ["g"], ["place"], split=split)
-    found = groups.with_running(
+    table = frame("g int, place int, v int", rows)
+    found = OrderedGroups.of(table, ["g"], ["place"], hot=hot and F.expr(hot)).with_running(
         before=ordering.sum_before("v"),
         after=ordering.sum_after("v"),
         highest=ordering.max_before("v"),
@@ -61,28 +62,30 @@ def test_running_values_equal_a_plain_loop(frame, split, pairs):
 
 def test_running_values_reach_across_slices_that_a_filter_emptied(spark):
     rows = spark.range(500).selectExpr("1 AS g", "id")
-    groups = OrderedGroups.of(rows, ["g"], ["id"], split=True)
+    groups = OrderedGroups.of(rows, ["g"], ["id"], hot=F.lit(True))
     ends = groups.where("id IN (0, 499)").with_running(following=ordering.row_after("id"))
     assert bag(ends.rows) == bag([(1, 0, (499,)), (1, 499, None)])
 
 
 def test_a_hot_group_is_shared_among_tasks(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS g", "id")
-    assert ordering.has_hot_group(rows, "g")
-    assert not ordering.has_hot_group(rows, "id")
-    assert not ordering.has_hot_group(rows.limit(300), "g")
+    assert ordering.hot_groups(rows, "id") is None
+    assert ordering.hot_groups(rows.limit(300), "g") is None
+    hot = ordering.hot_groups(rows, "g")
+    assert rows.where(hot).count() == 30_000
 
-    groups = OrderedGroups.of(rows.where("g = 0"), ["g"], ["id"], split=True)
+    groups = OrderedGroups.of(rows, ["g"], ["id"], hot=hot).where("g = 0")
     counted = groups.with_running(before=ordering.sum_before("1")).rows
     per_task = counted.groupBy(F.spark_partition_id()).agg(F.count("before")).collect()
     assert len(per_task) > 1 and sum(row[1] for row in per_task) == 29_999
 
 
-@pytest.mark.parametrize("split", [False, True])
+@pytest.mark.parametrize("hot", HOT_GROUPS)
 @given(GROUPED_VALUES)
 @example(ONE_HOT_GROUP)
-def test_exact_median(frame, split, pairs):
-    found = ordering.exact_median(frame("g int, v int", pairs), ["g"], "v", "m", split=split)
+def test_exact_median(frame, hot, pairs):
+    table = frame("g int, v int", pairs)
+    found = ordering.exact_median(table, ["g"], "v", "m", hot=hot and F.expr(hot))
     known = [(group, value) for group, value in pairs if value is not None]
     expected = {group: statistics.median(v for g, v in known if g == group) for group, _ in known}
     assert dict(found.collect()) == expected

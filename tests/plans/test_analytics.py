@@ -43,7 +43,7 @@ def test_participation_is_close_and_comes_from_the_stored_sketches(spark, data_d
         SELECT kind, first_year, count(*), count(DISTINCT driver_id), count(DISTINCT team_id)
         FROM (
             SELECT *, unnest(['year', 'decade', 'all']) AS kind,
-                   unnest([calendar_year, calendar_year // 10 * 10, 0]) AS first_year
+                   unnest([calendar_year, floor(calendar_year / 10)::INT * 10, 0]) AS first_year
             FROM {BY_YEAR}
         ) GROUP BY ALL ORDER BY ALL""")
     found = sorted(analytics.approx_season_participation(spark, data_dir, out_dir).collect())
