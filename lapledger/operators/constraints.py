@@ -20,7 +20,6 @@ from lapledger.errors import IntegrityError
 from lapledger.operators.combine import attach, union_all
 from lapledger.session import run_together
 from lapledger.sources.literals import literal_rows
-from lapledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -193,7 +192,7 @@ def rows_sharing_key(rows: DataFrame, columns: Sequence[str], row_id: str) -> Da
     groups = rows.groupBy(*columns).agg(
         F.expr("count(*) AS group_size"), F.expr(f"max({row_id}) AS highest_id")
     )
-    repeated = attach(rows, materialize(groups.where("group_size > 1")), columns, "inner")
+    repeated = attach(rows, groups.where("group_size > 1"), columns, "inner")
     return repeated.select(row_id, "group_size", "highest_id")
 
 
@@ -232,20 +231,29 @@ def enforce(tables: Tables, rules: Mapping[str, Sequence[Rule]]) -> None:
 def count_violations(
     tables: Tables, rules: Mapping[str, Sequence[Rule]]
 ) -> dict[tuple[str, Rule], int]:
-    """Count offending rows per table and rule. Each rule scans only its own columns."""
-    frames = {table: tables[table] for table in rules}
-    checks = [(table, rule) for table in rules for rule in rules[table]]
-    counts = run_together(
-        next(iter(frames.values())).sparkSession,
-        *(partial(_offending_rows, frames[table], rule, tables) for table, rule in checks),
-    )
-    return dict(zip(checks, counts, strict=True))
-
+    """Count offending rows per table and rule.
 
-def _offending_rows(rows: DataFrame, rule: Rule, tables: Tables) -> int:
-    if isinstance(rule, ValueRule):
-        return rows.where(rule.broken).count()
-    return rule.offending_keys(rows, tables).selectExpr("nvl(sum(row_count), 0)").first()[0]
+    The value rules of a table share one scan, and each key rule reads only its own columns.
+    """
+    frames = {table: tables[table] for table in rules}
+    checks = []
+    for table, rows in frames.items():
+        if value_rules := [rule for rule in rules[table] if isinstance(rule, ValueRule)]:
+            counts = rows.selectExpr(*(f"count_if({rule.broken})" for rule in value_rules))
+            checks.append((table, value_rules, counts))
+        checks += [
+            (table, [rule], rule.offending_keys(rows, tables).selectExpr("nvl(sum(row_count), 0)"))
+            for rule in rules[table]
+            if isinstance(rule, KeyRule)
+        ]
+    spark = next(iter(frames.values())).sparkSession
+    answers = run_together(spark, *(counts.first for _, _, counts in checks))
+    violations = {
+        (table, rule): count
+        for (table, checked, _), answer in zip(checks, answers, strict=True)
+        for rule, count in zip(checked, answer, strict=True)
+    }
+    return {(table, rule): violations[table, rule] for table in rules for rule in rules[table]}
 
 
 def require_unique(rows: DataFrame, columns: Sequence[str], *, is_new: str = "true") -> None:

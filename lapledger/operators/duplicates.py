@@ -28,6 +28,12 @@ def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def one_copy_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of the rows that are equal in ``keys``, thinned out before the shuffle as well."""
+    copies = Window.partitionBy(*keys).orderBy(*keys)
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 def version_history(rows: DataFrame, key: str, issued: str) -> DataFrame:
     """One row per change of a record, with ``version_number``, ``valid_from`` and ``valid_to``.
 
@@ -63,6 +69,11 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where("count > 1").drop("count")
 
 
+def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that are not alone with their ``keys``. Only those columns are shuffled to tell."""
+    return attach(rows, materialize(repeated_keys(rows, keys)), keys, "left_semi")
+
+
 def collapse_duplicates(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Merge the rows that are equal in ``keys`` into the one with the highest id.
 
@@ -93,7 +104,8 @@ def conflicting_values(
         f" int(max_by({name}, {row_id})) AS survivor_value)"
         for name in columns
     )
-    groups = rows.groupBy(*keys).agg(
+    duplicates = rows_with_repeated_key(rows, keys)
+    groups = duplicates.groupBy(*keys).agg(
         F.expr(f"max({row_id}) AS survivor_id"),
         F.expr("count(*) AS group_size"),
         F.expr(f"array({summaries}) AS summaries"),

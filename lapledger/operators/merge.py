@@ -45,7 +45,7 @@ def merge(
         target: The table as it stands.
         source: Rows under the target's column names. A row with a non-null ``reason`` was found
             unfit beforehand; it is refused and does not make any other row ambiguous. The source
-            is read several times, so one that is costly to compute should be stored first.
+            is computed once, so updates, inserts and refusals all see the same rows.
         on: Columns, or expressions over columns of both sides, that must be equal for a match.
             A null matches nothing. One source row may match many target rows.
         update: The columns that a match takes from the source. Nulls overwrite.
@@ -57,6 +57,7 @@ def merge(
     match = {f"_on_{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(on)}
     if "reason" not in source.columns:
         source = source.selectExpr("*", "string(NULL) AS reason")
+    source = materialize(source)
     stored = target.withColumns(match)
     offered = source.where("reason IS NULL").withColumns(match)
 

@@ -57,11 +57,13 @@ def hot_groups(rows: DataFrame, *keys: str) -> Column | None:
     A group is hot if it is large and has more than one task's fair share of the rows, so there
     are always fewer of them than tasks.
     """
-    fair_share = rows.count() // shuffle_partitions(rows.sparkSession)
-    digest = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(digest)).count()
-    hot = sizes.where(f"count > {max(SMALL_GROUP_ROWS, fair_share)}").collect()
-    return F.expr(f"{digest} IN ({', '.join(str(row[0]) for row in hot)})") if hot else None
+    tasks = shuffle_partitions(rows.sparkSession)
+    digest = F.xxhash64(*keys)
+    large = rows.groupBy(digest).count().where(f"count > {SMALL_GROUP_ROWS}")
+    largest = large.orderBy(F.desc("count")).take(tasks)
+    fair_share = rows.count() // tasks if largest else 0
+    hot = [group for group, size in largest if size > fair_share]
+    return digest.isin(hot) if hot else None
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ REFRESH_STAGES = {
     "repair_duplicate_drivers": consolidate_drivers,
 }
 
+# These stages come first and share no table, so they run side by side.
+INDEPENDENT_STAGES = ("merge_tracks", "merge_drivers", "merge_teams")
+
 
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a warehouse from the sheets, the seasons and the source, and report its points.
@@ -48,7 +52,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
         run_together(
             spark,
             partial(store.append, "seasons", seasons),
-            *(partial(upsert, store) for upsert in (upsert_tracks, upsert_drivers, upsert_teams)),
+            *(partial(REFRESH_STAGES[name], store) for name in INDEPENDENT_STAGES),
         )
         upsert_races(store)
         upsert_results(store)
@@ -95,15 +99,16 @@ def run_refresh(
         raise ValueError(f"No such stage: {stop_after}")
     store = open_output(spark, data_dir, out_dir)
     job = f"refresh from {store.input_dir}"
-    earlier, ran = store.resume(job), []
-    for name, stage in REFRESH_STAGES.items():
-        if name not in earlier:
-            log.info("Running %s", name)
-            stage(store)
-            ran.append(name)
-            store.save_progress(job, earlier + ran)
-        if name == stop_after:
-            return ran
+    finished, names = store.resume(job), list(REFRESH_STAGES)
+    wanted = names[: names.index(stop_after) + 1] if stop_after else names
+    due = [name for name in wanted if name not in finished]
+    for step in _in_steps(due):
+        log.info("Running %s", ", ".join(step))
+        run_together(spark, *(partial(REFRESH_STAGES[name], store) for name in step))
+        finished += step
+        store.save_progress(job, finished)
+    if stop_after:
+        return due
 
     run_together(
         spark,
@@ -112,7 +117,13 @@ def run_refresh(
         partial(store.adopt, "seasons"),
     )
     store.publish()
-    return ran
+    return due
+
+
+def _in_steps(stages: Sequence[str]) -> list[list[str]]:
+    together = [name for name in stages if name in INDEPENDENT_STAGES]
+    alone = [[name] for name in stages if name not in together]
+    return [together, *alone] if together else alone
 
 
 def _results_by_name(tables: Tables) -> DataFrame:

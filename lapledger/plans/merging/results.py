@@ -14,7 +14,6 @@ from lapledger.plans.merging.staging import stage_merged
 from lapledger.plans.quality.checks import repeated_result_keys
 from lapledger.rules import LOADABLE_RESULT
 from lapledger.schemas import RESULT_COLUMN_NAMES
-from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, publishing
 
 # What a matched result takes from the source. Its team, grid place and car number stay as typed.
@@ -63,7 +62,7 @@ def upsert_results(store: TableStore, match_on: Sequence[str] = DRIVER_AND_RACE)
     layout = store.schema("race_results")
     merged = merge(
         store["race_results"],
-        materialize(source),
+        source,
         # Inside a struct, a missing car number equals another missing one.
         on=[F.struct(name) if layout[name].nullable else name for name in match_on],
         update=OUTCOME_COLUMNS,

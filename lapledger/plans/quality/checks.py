@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from lapledger.operators.constraints import (
     rows_sharing_key,
     validate,
 )
+from lapledger.operators.duplicates import rows_with_repeated_key
 from lapledger.plans.common import CROSSWALKS
 from lapledger.rules import (
     DUPLICATE_NOTE,
@@ -36,7 +36,7 @@ from lapledger.rules import (
     fits_text,
 )
 from lapledger.schemas import SOURCE, key_of
-from lapledger.session import run_together
+from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, open_output
 
 log = logging.getLogger(__name__)
@@ -134,23 +134,31 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every result that shares one of the fact table's two unique keys with another."""
-    results = TableStore(spark, data_dir)["race_results"]
-
-    def offenders(name: str) -> DataFrame:
-        shared = rows_sharing_key(results, RESULT_KEYS[name].columns, "race_results_id")
-        return shared.selectExpr(f"'{name}' AS rule_name", "*")
-
-    return union_all(run_together(spark, *(partial(offenders, name) for name in RESULT_KEYS)))
+    suspects = materialize(_may_repeat_a_key(TableStore(spark, data_dir)["race_results"]))
+    return union_all(
+        rows_sharing_key(suspects, rule.columns, "race_results_id").selectExpr(
+            f"'{name}' AS rule_name", "*"
+        )
+        for name, rule in RESULT_KEYS.items()
+    )
 
 
 def repeated_result_keys(results: DataFrame) -> DataFrame:
     """The values of the fact table's two unique keys that several results hold."""
+    suspects = _may_repeat_a_key(results)
     return union_all(
-        rule.offending_keys(results, {}).selectExpr(f"'{name}' AS rule_name", "*")
+        rule.offending_keys(suspects, {}).selectExpr(f"'{name}' AS rule_name", "*")
         for name, rule in RESULT_KEYS.items()
     )
 
 
+def _may_repeat_a_key(results: DataFrame) -> DataFrame:
+    """The results that repeat the columns common to both keys; one shuffle clears all others."""
+    first, second = (set(rule.columns) for rule in RESULT_KEYS.values())
+    keyed = results.select("race_results_id", *sorted(first | second))
+    return rows_with_repeated_key(keyed, sorted(first & second))
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that have no parent row, in the warehouse and in the source."""
     return missing_parents(TableStore(spark, data_dir), ALL_FOREIGN_KEYS)

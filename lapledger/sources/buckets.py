@@ -1,9 +1,9 @@
-"""A stored table that takes upserts without being rewritten whole."""
+"""A stored table that takes inserts and upserts without being read or rewritten whole."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +14,12 @@ from lapledger.session import shuffle_partitions
 from lapledger.sources.store import TableStore
 
 BUCKET = "bucket"
+_SHARE = "_share"
 
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A table with one row per integer key, kept in buckets that are replaced one by one.
+    """A table kept in buckets of an integer key, which are read and replaced one by one.
 
     Runs of ``span`` consecutive keys are dealt out to the buckets in turn. A batch of recent
     keys thus touches few buckets, while the buckets stay equally full as the table grows.
@@ -42,6 +43,12 @@ class BucketedTable:
             store.declare(self.name, self.schema)
         return store[self.name] if buckets is None else store.read_parts(self.name, buckets)
 
+    def insert(self, store: TableStore, rows: DataFrame, buckets: Collection[str]) -> None:
+        """Stage the touched ``buckets`` with these rows added."""
+        combined = self.read(store, buckets).unionByName(rows.select(*self.schema.names))
+        placed = self._placed(combined, buckets, self.schema.names)
+        store.stage_parts(self.name, placed.drop(_SHARE), BUCKET)
+
     def upsert(
         self,
         store: TableStore,
@@ -57,19 +64,19 @@ class BucketedTable:
         stored = self.read(store, buckets).selectExpr("*", "false AS _incoming")
         incoming = rows.selectExpr(*self.schema.names, "true AS _incoming")
         preference = [F.desc(version), "_incoming"] if version else [F.desc("_incoming")]
-        # One shuffle brings a key's two rows together and leaves each task few buckets to write.
-        # If there are more tasks than touched buckets, each bucket is shared among several.
-        shares = math.ceil(shuffle_partitions(store.spark) / max(len(buckets), 1))
-        placement = {BUCKET: self._bucket(), "_share": F.expr(f"pmod(hash({self.key}), {shares})")}
-        rivals = Window.partitionBy(*placement, self.key).orderBy(*preference)
-        ranked = (
-            stored.unionByName(incoming)
-            .withColumns(placement)
-            .repartition(*placement)
-            .withColumn("_rank", F.row_number().over(rivals))
-        )
-        winners = ranked.where("_rank = 1").select(*self.schema.names, BUCKET)
-        store.stage_parts(self.name, winners, BUCKET)
+        rivals = Window.partitionBy(BUCKET, _SHARE, self.key).orderBy(*preference)
+        placed = self._placed(stored.unionByName(incoming), buckets, [self.key])
+        winners = placed.withColumn("_rank", F.row_number().over(rivals)).where("_rank = 1")
+        store.stage_parts(self.name, winners.select(*self.schema.names, BUCKET), BUCKET)
+
+    def _placed(self, rows: DataFrame, buckets: Collection[str], by: Sequence[str]) -> DataFrame:
+        """Shuffle once, so that rows equal in ``by`` meet and each task has few buckets to write.
+
+        If there are more tasks than touched buckets, each bucket is shared among several.
+        """
+        shares = math.ceil(shuffle_partitions(rows.sparkSession) / max(len(buckets), 1))
+        placement = {BUCKET: self._bucket(), _SHARE: F.pmod(F.hash(*by), F.lit(shares))}
+        return rows.withColumns(placement).repartition(*placement)
 
     def _bucket(self) -> Column:
         return F.expr(f"pmod({self.key} div {self.span}, {self.buckets})")

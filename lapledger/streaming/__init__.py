@@ -1,7 +1,8 @@
 """Following the source's results as a feed of arriving files.
 
 Each ``start_*`` function runs one stream over a landing folder, for as long as its trigger says.
-The jobs listed here backfill those streams from an archived table instead.
+The jobs listed here work off the new files in their ``feed_dir`` and stop; given none, they
+backfill the stream from the stored ``src_results``.
 """
 
 from lapledger.streaming.current import stream_team_standings, stream_upsert_results

@@ -12,8 +12,8 @@ from lapledger.operators.combine import attach, union_all
 from lapledger.operators.duplicates import latest_versions
 from lapledger.plans.loading.releases import CURRENT_RESULTS
 from lapledger.sources.buckets import BucketedTable
-from lapledger.sources.store import TableStore
-from lapledger.streaming.feed import Feed, replay_archive
+from lapledger.sources.store import TableStore, open_output
+from lapledger.streaming.feed import Feed, catch_up
 
 # What each result currently adds to the standings, which is what a correction must take back.
 COUNTED_RESULTS = BucketedTable(
@@ -38,18 +38,18 @@ STANDINGS = (
 
 
 def stream_upsert_results(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed_dir: str | None = None
 ) -> DataFrame:
     """Stream the source's deliveries into a table of each result's latest version."""
-    store = replay_archive(spark, data_dir, out_dir, start_result_upserts)
+    store = catch_up(open_output(spark, data_dir, out_dir), start_result_upserts, feed_dir)
     return CURRENT_RESULTS.read(store)
 
 
 def stream_team_standings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed_dir: str | None = None
 ) -> DataFrame:
     """Stream the source's deliveries into season points per constructor, honouring corrections."""
-    store = replay_archive(spark, data_dir, out_dir, start_team_standings)
+    store = catch_up(open_output(spark, data_dir, out_dir), start_team_standings, feed_dir)
     return store.read_or_create("team_standings", STANDINGS)
 
 

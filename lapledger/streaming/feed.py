@@ -1,6 +1,7 @@
 """Reading the feed, publishing its batches exactly once, and replaying an archive through it.
 
-No stream sets a watermark: results arrive decades late, and none may be dropped for that.
+No stream sets a watermark: results arrive decades late, and none may be dropped for that. What a
+stream must remember could thus never expire, so it is kept in tables and not on the executors.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.errors import IntegrityError
 from lapledger.schemas import SOURCE
-from lapledger.session import session_settings
-from lapledger.sources.store import TableStore, open_output
+from lapledger.sources.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -57,35 +57,37 @@ class Feed:
             published = store.notes.get(note, -1)
             if number < published:
                 raise IntegrityError(f"The checkpoint of {name} is behind the published tables")
-            if number == published:
-                # A stateful stream saves its state only if the whole batch is read.
-                batch.write.format("noop").mode("append").save()
-                return
-            # Stateful streams run without adaptive execution, which is what splits hot join keys.
-            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            if number > published:
                 stage(store, batch)
-            store.publish(**{note: number})
+                store.publish(**{note: number})
 
         checkpoint = store.folder.path(f"_checkpoints/{name}")
         writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(**self.trigger)
         return writer.foreachBatch(handle).start()
 
 
-def replay_archive(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    start: Callable[[Feed, TableStore], StreamingQuery],
-    *,
-    deliveries: int = 3,
-) -> TableStore:
-    """Backfill a stream from the stored ``src_results``, and return the tables that it left.
+Starter = Callable[[Feed, TableStore], StreamingQuery]
+
+
+def catch_up(store: TableStore, start: Starter, landing_dir: str | None) -> TableStore:
+    """Run a stream until it has worked off its input, and return the tables that it left.
+
+    The input is the files that are new in ``landing_dir``, or else the stored ``src_results``.
+    """
+    if landing_dir is None:
+        replay_archive(store, start)
+    else:
+        start(Feed(landing_dir), store).awaitTermination()
+    return TableStore(store.spark, store.folder.uri)
+
+
+def replay_archive(store: TableStore, start: Starter, *, deliveries: int = 3) -> None:
+    """Backfill a stream from the stored ``src_results``, through the store's ``landing`` folder.
 
     The archive is cut into consecutive deliveries, which land one by one. After each, the stream
     restarts from its checkpoint, catches up and stops, just as it would under a scheduler. Run
     again on the same folder, a replay goes on with the deliveries that have not landed yet.
     """
-    store = open_output(spark, data_dir, out_dir)
     folder = store.folder
     if "undelivered" not in store.notes:
         subfolder = f"_undelivered/{uuid4().hex}"
@@ -97,10 +99,9 @@ def replay_archive(
     waiting = [name for name in folder.names(undelivered) if name.startswith("delivery=")]
     for name in waiting:
         folder.move(f"{undelivered}/{name}", f"landing/{name}")
-        start(feed, TableStore(spark, folder.uri)).awaitTermination()
+        start(feed, TableStore(store.spark, folder.uri)).awaitTermination()
     if not waiting:
         start(feed, store).awaitTermination()
-    return TableStore(spark, folder.uri)
 
 
 def _with_delivery(archive: DataFrame, deliveries: int) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lapledger.operators.combine import attach
-from lapledger.sources.store import TableStore
-from lapledger.streaming.feed import Feed, replay_archive
+from lapledger.sources.store import TableStore, open_output
+from lapledger.streaming.feed import Feed, catch_up
 
 # A result published more than this many days after its race is delayed.
 TIMELY_DAYS = 2
@@ -26,10 +26,10 @@ WEEKLY_FIGURES = (
 
 
 def stream_feed_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed_dir: str | None = None
 ) -> DataFrame:
     """Stream the source's deliveries into weekly counts of volume, missing keys and delays."""
-    store = replay_archive(spark, data_dir, out_dir, start_feed_monitor)
+    store = catch_up(open_output(spark, data_dir, out_dir), start_feed_monitor, feed_dir)
     return store.read_or_create("feed_by_week", WEEKLY_FIGURES)
 
 

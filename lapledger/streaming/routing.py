@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lapledger.operators.combine import attach, union_all
-from lapledger.operators.constraints import first_broken
+from lapledger.operators.constraints import Tables, first_broken
+from lapledger.operators.duplicates import one_copy_each
 from lapledger.plans.common import CROSSWALKS
 from lapledger.rules import LOADABLE_RESULT
 from lapledger.schemas import SOURCE
-from lapledger.session import session_settings, shuffle_partitions
-from lapledger.sources.store import TableStore
-from lapledger.streaming.feed import Feed, replay_archive
+from lapledger.sources.buckets import BucketedTable
+from lapledger.sources.store import TableStore, open_output
+from lapledger.streaming.feed import Feed, catch_up
 
 TO_LOAD, QUARANTINE = "results_to_load", "feed_quarantine"
 
@@ -28,56 +27,55 @@ ROUTED = (
     .add("route", "string")
 )
 
-KEYS_PER_STATE_PARTITION = 20_000_000
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Every version of a result that was routed, by which a repeat is known however late it comes.
+ROUTED_VERSIONS = BucketedTable(
+    "routed_versions",
+    StructType().add("result_id", "long").add("published_at", "timestamp_ntz"),
+    key="result_id",
+)
 
 
 def stream_route_results(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed_dir: str | None = None
 ) -> DataFrame:
     """Stream the source's deliveries to a load folder or a quarantine; returns every route."""
-    archived = TableStore(spark, data_dir)["src_results"].count()
-    partitions = max(spark.sparkContext.defaultParallelism, archived // KEYS_PER_STATE_PARTITION)
-    start = partial(start_routing, state_partitions=partitions)
-    store = replay_archive(spark, data_dir, out_dir, start)
+    store = catch_up(open_output(spark, data_dir, out_dir), start_routing, feed_dir)
     routed = union_all(store.read_or_create(table, ROUTED) for table in (TO_LOAD, QUARANTINE))
     return routed.select("result_id", "published_at", "driver_id", "team_id", "race_id", "route")
 
 
-def start_routing(
-    feed: Feed, store: TableStore, state_partitions: int | None = None
-) -> StreamingQuery:
+def start_routing(feed: Feed, store: TableStore) -> StreamingQuery:
     """Append every version of a result once to ``results_to_load`` or ``feed_quarantine``.
 
-    Its route is the first that applies of 'unmapped', 'ambiguous', 'unfit' and 'accepted'. A
-    repeat may come at any time, so the state holds every key seen. It lives on disk in RocksDB,
-    where the cost of a batch does not grow with the history. The first start fixes the number
-    of state partitions for good; by default it is the session's number of shuffle partitions.
+    Its route is the first that applies of 'unmapped', 'ambiguous', 'unfit' and 'accepted'.
     """
-    first_arrivals = feed.read(store.spark).dropDuplicates(["result_id", "published_at"])
-    partitions = state_partitions or shuffle_partitions(store.spark)
-    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
-    with session_settings(store.spark, settings):
-        return feed.start("routing", first_arrivals, store, _route)
+    return feed.start("routing", feed.read(store.spark), store, _route_new_versions)
+
+
+def _route_new_versions(store: TableStore, batch: DataFrame) -> None:
+    # A stream's own dropDuplicates would send all copies of one delivery to the same task.
+    version, buckets = ROUTED_VERSIONS.schema.names, ROUTED_VERSIONS.touched_by(batch)
+    seen = ROUTED_VERSIONS.read(store, buckets)
+    unseen = one_copy_each(batch, version).join(seen, version, "left_anti")
+    routed = store.stage_split(
+        TO_LOAD,
+        _with_route(unseen, store),
+        ROUTED,
+        keep=F.expr("route = 'accepted'"),
+        others=QUARANTINE,
+        append=True,
+    )
+    ROUTED_VERSIONS.insert(store, routed, buckets)
 
 
-def _route(store: TableStore, batch: DataFrame) -> None:
+def _with_route(deliveries: DataFrame, tables: Tables) -> DataFrame:
     counts = {crosswalk: f"{crosswalk.name}_matches" for crosswalk in CROSSWALKS}
     for crosswalk, count in counts.items():
-        batch = attach(batch, crosswalk.matches(store, count), [crosswalk.source_key])
+        deliveries = attach(deliveries, crosswalk.matches(tables, count), [crosswalk.source_key])
     route = (
         F.when(F.expr(" OR ".join(f"{count} IS NULL" for count in counts.values())), "unmapped")
         .when(F.greatest(*counts.values()) > 1, "ambiguous")
         .when(first_broken(LOADABLE_RESULT).isNotNull(), "unfit")
         .otherwise("accepted")
     )
-    routed = batch.withColumn("route", route).select(*ROUTED.names)
-    accepted = F.expr("route = 'accepted'")
-    store.stage_split(TO_LOAD, routed, ROUTED, keep=accepted, others=QUARANTINE, append=True)
+    return deliveries.withColumn("route", route).select(*ROUTED.names)

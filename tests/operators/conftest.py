@@ -1,7 +1,6 @@
 import pytest
 
-from lapledger.session import session_settings
-from tests.support import LIKE_A_CLUSTER
+from tests.support import LIKE_A_CLUSTER, session_settings
 
 
 @pytest.fixture(scope="module", autouse=True)

@@ -6,8 +6,7 @@ from pyspark.sql.types import StringType, StructType
 
 from lapledger.operators import evolution, mutations
 from lapledger.operators.combine import attach
-from lapledger.session import session_settings
-from tests.support import bag, physical_plan
+from tests.support import bag, physical_plan, session_settings
 
 
 def test_inserts_match_columns_by_name_or_by_position(frame):

@@ -10,10 +10,9 @@ import pytest
 
 from lapledger.plans import analytics
 from lapledger.plans.analytics.estimates import combine_participation
-from lapledger.session import session_settings
 from lapledger.sources.store import TableStore
 from tests import brute_force
-from tests.support import LIKE_A_CLUSTER, bag, duck
+from tests.support import LIKE_A_CLUSTER, bag, duck, session_settings
 
 BY_YEAR = "race_results JOIN races USING (race_id) JOIN seasons USING (season_id)"
 

@@ -8,8 +8,7 @@ import pytest
 
 from lapledger.jobs import JOBS, equivalent_sql
 from lapledger.operators import ordering
-from lapledger.session import session_settings
-from tests.support import LIKE_A_CLUSTER, bag, duck
+from tests.support import LIKE_A_CLUSTER, bag, duck, session_settings
 
 STATED_JOBS = sorted(name for name, job in JOBS.items() if equivalent_sql(job))
 

@@ -9,9 +9,8 @@ import pytest
 from lapledger.plans import reports
 from lapledger.plans.reports.listings import DETAIL_COLUMNS
 from lapledger.plans.reports.publishing import current_extract, define_report_views, register_tables
-from lapledger.session import session_settings
 from lapledger.sources.store import TableStore
-from tests.support import LIKE_A_CLUSTER, bag, physical_plan
+from tests.support import LIKE_A_CLUSTER, bag, physical_plan, session_settings
 
 
 @pytest.mark.parametrize(

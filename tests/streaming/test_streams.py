@@ -101,6 +101,23 @@ def test_a_repeat_is_routed_once_however_late_it_comes(deliver, crashing):
     assert refused == bag([(1, None, None, "unmapped"), (2, 300, 100, "unfit")])
 
 
+def test_a_batch_of_nothing_but_repeats_routes_nothing(deliver):
+    deliver(start_routing, FIRST, CORRECTED)
+    store = deliver(start_routing, *[FIRST] * 1000)
+    assert store["results_to_load"].count() == store["feed_quarantine"].count() == 1
+    versions = [(1, row["published_at"]) for row in (FIRST, CORRECTED)]
+    assert bag(store["routed_versions"]) == bag(versions)
+
+
+def test_a_job_works_off_the_new_files_of_a_feed(spark, folder_of, tmp_path, out_dir):
+    data, feed = folder_of(), tmp_path / "feed"
+    feed.mkdir()
+    for files in (1, 2):
+        write_rows(feed / f"{files}.parquet", "src_results", [FIRST])
+        weeks = stream_feed_monitor(spark, data, out_dir, feed_dir=str(feed))
+        assert bag(weeks.select("deliveries")) == bag([(files,)])
+
+
 def test_the_monitor_adds_late_deliveries_to_their_week(deliver):
     assert deliver(start_feed_monitor, FIRST, CORRECTED, OTHER)["feed_by_week"].count() == 2
     assert bag(deliver(start_feed_monitor, FIRST)["feed_by_week"]) == bag(
