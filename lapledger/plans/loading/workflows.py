@@ -41,14 +41,13 @@ INDEPENDENT_STAGES = ("merge_tracks", "merge_drivers", "merge_teams")
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a warehouse from the sheets, the seasons and the source, and report its points.
 
-    Nothing is published unless all primary and foreign keys hold. Returns the starts and points
-    of each driver with each team, scored by the warehouse's own ``positions`` table.
+    Each merge first adds the crosswalk and measure columns that its table lacks. Nothing is
+    published unless all primary and foreign keys hold. Returns the starts and points of each
+    driver with each team, scored by the warehouse's own ``positions`` table.
     """
     with publishing(spark, data_dir, out_dir) as store:
         seasons = store["seasons"]
         create_tables(store)
-        for table, schema in WAREHOUSE.items():
-            store.declare(table, schema)
         run_together(
             spark,
             partial(store.append, "seasons", seasons),

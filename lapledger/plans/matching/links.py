@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.text import fold_name, full_name, name_key
 from lapledger.operators.combine import attach
+from lapledger.operators.constraints import Tables
 from lapledger.operators.pairs import join_through
 from lapledger.operators.similarity import similar_names, within_one_edit
 from lapledger.plans.common import DRIVER_CROSSWALK, RACE_CROSSWALK, current_source_results
@@ -44,7 +45,11 @@ def infer_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
     Wherever the team's driver raced for it, the source's result of that driver and race is a
     vote for its constructor. The most votes win, and the lowest id among ties.
     """
-    tables = TableStore(spark, data_dir)
+    return propose_constructors(TableStore(spark, data_dir))
+
+
+def propose_constructors(tables: Tables) -> DataFrame:
+    """Every unlinked team with its ``proposed_constructor_id``, ``votes`` and ``total_votes``."""
     unlinked = tables["teams"].where("constructor_id IS NULL").select("team_id", "team_name")
     entry = ["src_race_id", "src_driver_id"]
     entries = (
@@ -78,11 +83,15 @@ def infer_track_links(spark: SparkSession, data_dir: str) -> DataFrame:
     Case, accents and extra spaces are no ``edits``. Mend these names before merging tracks, or
     each of their circuits is inserted as a second track.
     """
-    tables = TableStore(spark, data_dir)
+    return propose_circuits(TableStore(spark, data_dir))
+
+
+def propose_circuits(tables: Tables) -> DataFrame:
+    """Unlinked tracks beside each circuit of nearly their name, with the number of ``edits``."""
     unlinked = tables["tracks"].where("temp_circuit_id IS NULL").select("track_id", "track_name")
     circuits = tables["src_circuits"].select("circuit_id", "circuit_ref").distinct()
     ours, theirs = run_together(
-        spark,
+        circuits.sparkSession,
         lambda: materialize(unlinked.withColumn("a", fold_name("track_name"))).where("a != ''"),
         lambda: materialize(circuits.withColumn("b", fold_name("circuit_ref"))).where("b != ''"),
     )

@@ -55,7 +55,12 @@ def cluster_driver_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     one of them has no source id, as the source tells its own namesakes apart. The survivor is
     the highest id that has a source id, or failing that the highest id.
     """
-    drivers = _with_folded_names(TableStore(spark, data_dir)["drivers"])
+    return identity_clusters(TableStore(spark, data_dir)["drivers"])
+
+
+def identity_clusters(drivers: DataFrame) -> DataFrame:
+    """Every driver's ``cluster_id``, ``cluster_size``, ``source_ids`` and ``survivor_id``."""
+    drivers = _with_folded_names(drivers)
     components = connected_components(_identity_links(drivers)).toDF("driver_id", "component")
     members = drivers.join(components, "driver_id", "left").selectExpr(
         "driver_id", "nvl(component, driver_id) AS cluster_id", "temp_driver_id"

@@ -7,7 +7,7 @@ from lapledger.plans.merging.races import (
     merge_seasons,
     resolve_race_collisions,
 )
-from lapledger.plans.merging.results import merge_results
+from lapledger.plans.merging.results import merge_results, preview_result_updates
 
 __all__ = [
     "backfill_races_by_date",
@@ -17,5 +17,6 @@ __all__ = [
     "merge_seasons",
     "merge_teams",
     "merge_tracks",
+    "preview_result_updates",
     "resolve_race_collisions",
 ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.text import full_name, name_key
 from lapledger.operators.constraints import NotNull, first_broken
 from lapledger.operators.merge import merge
-from lapledger.plans.merging.staging import stage_merged
+from lapledger.plans.merging.staging import stage_merged, widened
 from lapledger.plans.quality.audits import count_driver_names
 from lapledger.rules import SOURCE_DOMAINS, fits_text
 from lapledger.sources.store import TableStore, publishing
@@ -50,7 +50,7 @@ def upsert_tracks(store: TableStore) -> DataFrame:
     rules = [NotNull("circuit_ref"), *SOURCE_DOMAINS["src_circuits"]]
     circuits = store["src_circuits"].distinct().withColumn("reason", first_broken(rules))
     merged = merge(
-        store["tracks"],
+        widened(store, "tracks"),
         circuits.withColumnsRenamed({"circuit_ref": "track_name", **CIRCUIT_DETAILS}),
         on=[name_key("track_name")],
         update=list(CIRCUIT_DETAILS.values()),
@@ -65,7 +65,7 @@ def upsert_teams(store: TableStore) -> DataFrame:
     rules = [NotNull("constructor_name"), *SOURCE_DOMAINS["src_constructors"]]
     constructors = store["src_constructors"].distinct().withColumn("reason", first_broken(rules))
     merged = merge(
-        store["teams"],
+        widened(store, "teams"),
         constructors.withColumnRenamed("constructor_name", "team_name"),
         on=[name_key("team_name")],
         update=["constructor_id", "nationality"],
@@ -91,7 +91,7 @@ def upsert_drivers(store: TableStore) -> DataFrame:
         first_broken(fits_text("driver_full_name", "driver_number", "nationality"))
     )
     merged = merge(
-        store["drivers"],
+        widened(store, "drivers"),
         named.withColumn("reason", reason),
         on=[name_key("driver_full_name")],
         update=["temp_driver_id", "driver_number", "nationality"],

@@ -22,7 +22,7 @@ from lapledger.operators.ordering import (
     sum_before,
 )
 from lapledger.plans.common import track_names
-from lapledger.plans.merging.staging import stage_merged
+from lapledger.plans.merging.staging import stage_merged, widened
 from lapledger.rules import SEASON_TRACK
 from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
@@ -105,7 +105,7 @@ def upsert_races(store: TableStore) -> DataFrame:
     merged, tracks = run_together(
         store.spark,
         lambda: merge(
-            store["races"],
+            widened(store, "races"),
             source,
             on=SEASON_TRACK.columns,
             update=["race_day", "race_start_time", "temp_race_id"],
@@ -199,7 +199,7 @@ def backfill_races_by_date(
     track. Writes races, ``backfill_quarantine`` and ``ambiguous_race_days``.
     """
     with publishing(spark, data_dir, out_dir) as store:
-        races = store["races"]
+        races = widened(store, "races")
         source = store["src_races"].distinct().withColumnRenamed("race_date", "race_day")
         # Many races share a day on both sides, so each side meets a summary of the other.
         dated = source.dropna(subset="race_day")

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.constraints import first_broken
+from lapledger.operators.combine import attach
+from lapledger.operators.constraints import Tables, first_broken
+from lapledger.operators.duplicates import repeated_keys
 from lapledger.operators.merge import merge
 from lapledger.plans.common import current_source_results, with_local_keys
-from lapledger.plans.merging.staging import stage_merged
+from lapledger.plans.merging.staging import stage_merged, widened
 from lapledger.plans.quality.checks import repeated_result_keys
 from lapledger.rules import LOADABLE_RESULT
 from lapledger.schemas import RESULT_COLUMN_NAMES
+from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, publishing
 
 # What a matched result takes from the source. Its team, grid place and car number stay as typed.
@@ -52,17 +55,11 @@ def upsert_results(store: TableStore, match_on: Sequence[str] = DRIVER_AND_RACE)
     New keys ascend with the source's ``result_id``, so that among duplicates the one that the
     source numbered last survives a later repair.
     """
-    reason = F.coalesce(F.expr("'unmapped:' || unmapped"), first_broken(LOADABLE_RESULT))
-    source = (
-        with_local_keys(current_source_results(store), store)
-        .withColumn("reason", reason)
-        .drop("unmapped", "time_text")
-        .withColumnsRenamed(RESULT_COLUMN_NAMES)
-    )
+    stored = widened(store, "race_results")
     layout = store.schema("race_results")
     merged = merge(
-        store["race_results"],
-        source,
+        stored,
+        _offered_results(store),
         # Inside a struct, a missing car number equals another missing one.
         on=[F.struct(name) if layout[name].nullable else name for name in match_on],
         update=OUTCOME_COLUMNS,
@@ -73,3 +70,42 @@ def upsert_results(store: TableStore, match_on: Sequence[str] = DRIVER_AND_RACE)
     results = stage_merged(store, "race_results", merged)
     store.stage("repeated_result_keys", repeated_result_keys(results))
     return results
+
+
+def preview_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every stored value that merging the source's results would change, before it does.
+
+    The ``change`` is 'filled', 'replaced' or 'erased'. The last deserves a look, because a null
+    in the source overwrites a value that somebody typed in. Values are shown as text.
+    """
+    tables = TableStore(spark, data_dir)
+    outcome = F.struct(*OUTCOME_COLUMNS)
+    fit = _offered_results(tables).where("reason IS NULL")
+    offered = materialize(fit.select(*DRIVER_AND_RACE, "result_id", outcome.alias("new")))
+    updates = attach(offered, repeated_keys(offered, DRIVER_AND_RACE), DRIVER_AND_RACE, "left_anti")
+    stored = tables["race_results"].withColumn("old", outcome)
+    changes = ", ".join(
+        f"struct('{name}' AS column_name, string(old.{name}) AS old_value,"
+        f" string(new.{name}) AS new_value, old.{name} <=> new.{name} AS same)"
+        for name in OUTCOME_COLUMNS
+    )
+    change = F.when(F.isnull("old_value"), "filled").when(F.isnull("new_value"), "erased")
+    return (
+        stored.join(updates, list(DRIVER_AND_RACE))
+        .where("old != new")
+        .selectExpr("race_results_id", "result_id", f"inline(array({changes}))")
+        .where("NOT same")
+        .drop("same")
+        .withColumn("change", change.otherwise("replaced"))
+    )
+
+
+def _offered_results(tables: Tables) -> DataFrame:
+    """The source's current results under local keys and names, with a ``reason`` if unfit."""
+    reason = F.coalesce(F.expr("'unmapped:' || unmapped"), first_broken(LOADABLE_RESULT))
+    return (
+        with_local_keys(current_source_results(tables), tables)
+        .withColumn("reason", reason)
+        .drop("unmapped", "time_text")
+        .withColumnsRenamed(RESULT_COLUMN_NAMES)
+    )

@@ -1,4 +1,4 @@
-"""Writing the outcome of a merge."""
+"""Preparing a table for a merge, and writing the outcome."""
 
 from __future__ import annotations
 
@@ -8,11 +8,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lapledger.operators.constraints import require_unique
+from lapledger.operators.evolution import add_columns, allow_nulls
 from lapledger.operators.merge import Merged
+from lapledger.schemas import WAREHOUSE
 from lapledger.session import run_together
 from lapledger.sources.store import TableStore
 
 
+def widened(store: TableStore, table: str) -> DataFrame:
+    """A table with every column that the source fills, each optional where the source has gaps.
+
+    A new warehouse lacks these columns. Its files stay as they are and read null in them.
+    """
+    layout, needed = store.schema(table), WAREHOUSE[table]
+    wider = allow_nulls(add_columns(layout, needed), [f.name for f in needed if f.nullable])
+    if wider != layout:
+        store.adopt(table)
+        store.declare(table, wider)
+    return store[table]
+
+
 def stage_merged(
     store: TableStore, table: str, merged: Merged, unique: Sequence[Sequence[str]] = ()
 ) -> DataFrame:

@@ -10,12 +10,20 @@ from lapledger.plans.repair.duplicates import (
 )
 from lapledger.plans.repair.keys import (
     assign_result_ids,
+    cascade_season_keys,
+    cascade_team_keys,
     cascade_track_keys,
     rebuild_race_information,
     rebuild_track_information,
     rekey_teams,
     remap_result_keys,
 )
+from lapledger.plans.repair.links import (
+    link_teams_by_results,
+    link_tracks_by_name,
+    note_duplicate_drivers,
+)
+from lapledger.plans.repair.orphans import quarantine_orphans
 from lapledger.plans.repair.values import (
     correct_mistyped_results,
     delete_non_starters,
@@ -25,12 +33,18 @@ from lapledger.plans.repair.values import (
 
 __all__ = [
     "assign_result_ids",
+    "cascade_season_keys",
+    "cascade_team_keys",
     "cascade_track_keys",
     "correct_mistyped_results",
     "delete_non_starters",
     "duplicate_driver_results",
     "duplicate_result_conflicts",
+    "link_teams_by_results",
+    "link_tracks_by_name",
+    "note_duplicate_drivers",
     "preview_merged_results",
+    "quarantine_orphans",
     "rebuild_race_information",
     "rebuild_track_information",
     "rekey_teams",

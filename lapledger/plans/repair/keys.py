@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,14 @@ from lapledger.operators.constraints import require_unique
 from lapledger.operators.keys import assign_keys, highest_key
 from lapledger.operators.mutations import remap_key, update_from
 from lapledger.operators.ordering import number_rows
-from lapledger.plans.common import CROSSWALKS, current_source_results, track_names
+from lapledger.plans.common import CROSSWALKS, current_source_results, team_names, track_names
+from lapledger.schemas import key_of
+from lapledger.session import run_together
 from lapledger.sources.store import TableStore, publishing
 
+# An optional table that points at seasons and teams.
+ENGINE_SUPPLIES = "team_engine_by_season"
+
 
 def assign_result_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the source's results gapless keys in race and finishing order, after the stored ones."""
@@ -137,37 +143,73 @@ def cascade_track_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Make the source's circuit id the key of tracks, and carry the change to races.
 
     Tracks without a circuit id of their own are numbered after the highest one. A race at an
-    unknown track goes to ``cascade_quarantine``, as its old key could now name a wrong track.
-    Returns every race with its old and new track key.
+    unknown track is quarantined in ``races_without_track_id``, as its old key could now name a
+    wrong track. Returns every race with its old and new track key.
     """
     with publishing(spark, data_dir, out_dir) as store:
-        tracks = store.stage("tracks", _under_circuit_keys(store["tracks"]), store.schema("tracks"))
-        require_unique(tracks, ["track_id"])
-        races = store["races"].selectExpr("*", "track_id AS old_track_id")
-        moved = store.stage_split(
-            "races",
-            remap_key(races, "track_id", tracks.select("old_track_id", "track_id")),
-            store.schema("races"),
-            keep=F.isnotnull("track_id"),
-            others="cascade_quarantine",
-        )
+        moved = cascade_keys(store, "tracks", "temp_circuit_id", child="races")
     named = moved.join(track_names(store), "track_id", "left")
     return named.select("race_id", "old_track_id", "track_id", "track_name")
 
 
-def _under_circuit_keys(tracks: DataFrame) -> DataFrame:
-    holders = tracks.dropna(subset="temp_circuit_id").groupBy("temp_circuit_id").count()
-    counted = attach(
-        tracks.withColumnRenamed("track_id", "old_track_id"), holders, ["temp_circuit_id"]
+def cascade_season_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Make the calendar year the key of seasons, and carry the change to races.
+
+    Races can then be picked by year without a join. Returns every race with its old and new
+    season key; the new one is null for a race of an unknown season, which is quarantined.
+    """
+    with publishing(spark, data_dir, out_dir) as store:
+        moved = cascade_keys(store, "seasons", "calendar_year", child="races")
+    return moved.select("race_id", "old_season_id", "season_id")
+
+
+def cascade_team_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make the source's constructor id the key of teams, and carry the change to results.
+
+    Returns every result with its old and new team key and the name found under the new one.
+    """
+    with publishing(spark, data_dir, out_dir) as store:
+        moved = cascade_keys(store, "teams", "constructor_id", child="race_results")
+    named = moved.join(team_names(store), "team_id", "left")
+    return named.select("race_results_id", "old_team_id", "team_id", "team_name")
+
+
+def cascade_keys(store: TableStore, table: str, new_key: str, *, child: str) -> DataFrame:
+    """Stage a table keyed by its column ``new_key``, and the tables that point at it.
+
+    Rows without a value of their own in that column are numbered after the highest one. Returns
+    all rows of ``child`` with old and new key; those without a parent go to quarantine.
+    """
+    key = key_of(table)
+    parents = store.stage(table, _under_new_keys(store[table], key, new_key), store.schema(table))
+    mapping = parents.select(f"old_{key}", key)
+
+    def follow(name: str, quarantine: str) -> DataFrame:
+        moved = remap_key(store[name].selectExpr("*", f"{key} AS old_{key}"), key, mapping)
+        layout = store.schema(name)
+        return store.stage_split(name, moved, layout, keep=F.isnotnull(key), others=quarantine)
+
+    if ENGINE_SUPPLIES in store and key in store.schema(ENGINE_SUPPLIES).names:
+        follow(ENGINE_SUPPLIES, f"{ENGINE_SUPPLIES}_without_{key}")
+    children, _ = run_together(
+        store.spark,
+        partial(follow, child, f"{child}_without_{key}"),
+        partial(require_unique, parents, [key]),
     )
-    linked = counted.where("count = 1").selectExpr("*", "temp_circuit_id AS track_id")
+    return children
+
+
+def _under_new_keys(rows: DataFrame, key: str, new_key: str) -> DataFrame:
+    old_key = f"old_{key}"
+    holders = rows.dropna(subset=new_key).groupBy(new_key).count()
+    counted = attach(rows.withColumnRenamed(key, old_key), holders, [new_key])
+    alone = counted.where("count = 1").withColumn(key, F.col(new_key))
     others = number_rows(
-        counted.where("NOT count <=> 1"),
-        ["old_track_id"],
-        "track_id",
-        first=highest_key(tracks, "temp_circuit_id") + 1,
+        counted.where("NOT count <=> 1"), [old_key], key, first=highest_key(rows, new_key) + 1
     )
-    return linked.unionByName(others).select(*tracks.columns, "old_track_id")
+    return alone.unionByName(others).select(*rows.columns, old_key)
 
 
 def remap_result_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

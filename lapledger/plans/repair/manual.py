@@ -18,7 +18,7 @@ from lapledger.errors import IntegrityError
 from lapledger.operators.constraints import ForeignKey, count_violations
 from lapledger.operators.keys import highest_key
 from lapledger.operators.mutations import insert_rows, remap_key, survives_delete, update_where
-from lapledger.rules import WAREHOUSE_RULES
+from lapledger.rules import KEY_RULES, rules_of
 from lapledger.schemas import key_of
 from lapledger.session import run_together
 from lapledger.sources.literals import literal_rows
@@ -53,7 +53,7 @@ def delete(store: TableStore, table: str, where: str) -> None:
 def change_keys(store: TableStore, table: str, mapping: DataFrame) -> None:
     """Change keys by a mapping from old to new, in the table and wherever it is pointed at."""
     changes = {table: remap_key(store[table], key_of(table), mapping, keep_unmapped=True)}
-    for child, rule in _foreign_keys_to(table):
+    for child, rule in _foreign_keys_to(store, table):
         orphans = rule.offending_keys(store[child], store)
         if not orphans.join(mapping.toDF("old", rule.column), rule.column).isEmpty():
             raise IntegrityError(f"Orphans in {child} would attach to a wrong parent")
@@ -69,9 +69,9 @@ def _stage(store: TableStore, changes: Mapping[str, DataFrame]) -> None:
 
 
 def _refuse_if_worse(store: TableStore, changes: Mapping[str, DataFrame]) -> None:
-    rules = {table: list(WAREHOUSE_RULES[table]) for table in changes}
+    rules = {table: rules_of(table, store.schema(table)) for table in changes}
     for table in changes:
-        for child, rule in _foreign_keys_to(table):
+        for child, rule in _foreign_keys_to(store, table):
             if child not in changes:
                 rules.setdefault(child, []).append(rule)
     before, after = run_together(
@@ -88,10 +88,11 @@ def _refuse_if_worse(store: TableStore, changes: Mapping[str, DataFrame]) -> Non
         raise IntegrityError("; ".join(worse))
 
 
-def _foreign_keys_to(parent: str) -> list[tuple[str, ForeignKey]]:
+def _foreign_keys_to(store: TableStore, parent: str) -> list[tuple[str, ForeignKey]]:
     return [
         (child, rule)
-        for child, rules in WAREHOUSE_RULES.items()
+        for child, rules in KEY_RULES.items()
         for rule in rules
         if isinstance(rule, ForeignKey) and rule.parent == parent
+        if rule.column in store.schema(child).names
     ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import ShortType, StringType, StructField
+from pyspark.sql.types import ShortType, StringType, StructField, StructType
 
 from lapledger.operators.constraints import (
     ForeignKey,
@@ -12,6 +12,7 @@ from lapledger.operators.constraints import (
     NotNull,
     PrimaryKey,
     Range,
+    Rule,
     Unique,
     ValueRule,
 )
@@ -62,19 +63,25 @@ SEASON_TRACK = Unique(("season_id", "track_id"))
 
 DUPLICATE_NOTE = ForeignKey("duplicate_of", "drivers")
 
-_OTHER_KEYS = {
+# The unique and foreign keys of each table.
+KEY_RULES = {
     "seasons": [Unique(("calendar_year",))],
     "tracks": [Unique(("track_name",))],
     "teams": [Unique(("team_name",))],
     "drivers": [DUPLICATE_NOTE],
     "races": [SEASON_TRACK, *FOREIGN_KEYS["races"]],
     "race_results": [TEAM_RACE_CAR, START_FINISH_CAR, *FOREIGN_KEYS["race_results"]],
+    "engine_manufacturers": [Unique(("manufac_name",))],
+    "team_engine_by_season": [Unique(("season_id", "team_id", "engine_man_id"))],
 }
 
-WAREHOUSE_RULES = {
-    table: [*PRIMARY_KEYS[table], *_OTHER_KEYS[table], *required_values(schema), *_domains(schema)]
-    for table, schema in WAREHOUSE.items()
-}
+
+def rules_of(table: str, layout: StructType) -> list[Rule]:
+    """All rules of a table in a given layout. A key lapses while one of its columns is absent."""
+    keys = [PrimaryKey(key_of(table)), *KEY_RULES.get(table, [])]
+    in_force = [rule for rule in keys if set(rule.columns) <= set(layout.names)]
+    return [*in_force, *required_values(layout), *_domains(layout)]
+
 
 # The ranges and lengths that source values must keep. time_text is free text and is not loaded.
 SOURCE_DOMAINS = {

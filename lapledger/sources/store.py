@@ -125,16 +125,16 @@ class TableStore:
         *,
         keep: Column,
         others: str,
-        append: bool = False,
+        append_to: Collection[str] = (),
     ) -> DataFrame:
         """In one pass, stage the rows that meet ``keep`` as ``name`` and the rest as ``others``.
 
-        With ``append`` both tables keep the rows that they have. Returns all rows as written.
+        A table named in ``append_to`` keeps the rows that it has. Returns all rows as written.
         """
         routed = rows.withColumn("table", F.when(keep, name).otherwise(others))
         written = self._write_parts(name, routed, "table")
         for table, layout in ((name, schema), (others, rows.schema)):
-            self._set(table, layout, self._parts(table) if append else {})
+            self._set(table, layout, self._parts(table) if table in append_to else {})
             if table in written:
                 self._add_part(table, written[table])
         return self._read(rows.schema, written.values())

@@ -63,7 +63,7 @@ def _route_new_versions(store: TableStore, batch: DataFrame) -> None:
         ROUTED,
         keep=F.expr("route = 'accepted'"),
         others=QUARANTINE,
-        append=True,
+        append_to=(TO_LOAD, QUARANTINE),
     )
     ROUTED_VERSIONS.insert(store, routed, buckets)
 

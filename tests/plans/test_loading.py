@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql.types import StringType
 
 from lapledger.errors import IntegrityError
-from lapledger.plans import loading
+from lapledger.plans import loading, merging
 from lapledger.plans.loading.first_load import add_engine_makers
 from lapledger.plans.loading.layout import append_widening, rewrite_layout
 from lapledger.plans.loading.releases import apply_release, load_journal, split_into_releases
-from lapledger.schemas import FIRST_LAYOUT, SOURCE
+from lapledger.schemas import FIRST_LAYOUT, SOURCE, WAREHOUSE
 from lapledger.sources.store import TableStore
 from tests.support import bag, records
 
@@ -46,6 +46,16 @@ def test_a_new_warehouse(spark, folder_of, out_dir):
         loading.create_warehouse(spark, data, out_dir)
 
 
+def test_a_merge_widens_the_table_of_a_new_warehouse(spark, folder_of, out_dir):
+    constructors = records("constructor_id constructor_name nationality", (9, "RED", "Vel"))
+    data = folder_of(race_sheets=SHEETS, src_constructors=constructors)
+    loading.create_warehouse(spark, data, out_dir)
+    merging.merge_teams(spark, data, out_dir)
+    store = TableStore(spark, out_dir)
+    assert bag(store["teams"]) == bag([(1, "Blue", None, None), (2, "Red", "Vel", 9)])
+    assert store.schema("teams") == WAREHOUSE["teams"]
+
+
 def test_appending_sheet_drivers_again_adds_nothing(spark, folder_of, out_dir):
     data = folder_of(race_sheets=SHEETS, drivers=[{"driver_id": 7, "driver_full_name": "ANA RUIZ"}])
     for is_new in (True, False):

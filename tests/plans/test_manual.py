@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lapledger.errors import IntegrityError
 from lapledger.plans.repair import manual
-from lapledger.sources.store import open_output
+from lapledger.schemas import FIRST_LAYOUT
+from lapledger.sources.store import TableStore, open_output
 from tests.support import bag, records
 
 
@@ -71,3 +72,31 @@ def test_key_changes_cascade_to_other_tables_and_within_one(store, frame):
 def test_a_key_cannot_change_to_one_in_use(store, frame, table, new_key, problem):
     with pytest.raises(IntegrityError, match=problem):
         manual.change_keys(store, table, frame("old long, new long", [(1, new_key)]))
+
+
+@pytest.fixture
+def new_store(spark, out_dir):
+    """An empty warehouse in its first layout."""
+    store = TableStore(spark, out_dir)
+    for table, schema in FIRST_LAYOUT.items():
+        store.declare(table, schema)
+    return store
+
+
+def test_a_new_warehouse_is_held_to_the_rules_of_its_own_layout(new_store):
+    assert list(manual.insert(new_store, "drivers", {"driver_full_name": "Bo Holm"})) == [1]
+    with pytest.raises(IntegrityError, match="quali_position"):
+        manual.insert(new_store, "race_results", {"driver_id": 1})
+
+
+def test_the_points_scale_can_be_corrected(new_store):
+    manual.insert(new_store, "positions", *({"finish_points_award": n} for n in (25, 19)))
+    manual.update(new_store, "positions", "position_id = 2", finish_points_award=18)
+    assert bag(new_store["positions"]) == bag([(1, 25), (2, 18)])
+
+
+def test_a_team_has_each_engine_once_per_season(new_store):
+    supply = {"season_id": 1, "team_id": 1, "engine_man_id": 1}
+    manual.insert(new_store, "team_engine_by_season", supply, supply | {"engine_man_id": 2})
+    with pytest.raises(IntegrityError, match="Unique"):
+        manual.insert(new_store, "team_engine_by_season", supply)

@@ -50,7 +50,7 @@ def test_reports_are_the_same_after_track_keys_cascade(spark, data_dirs, out_dir
     races = repair.cascade_track_keys(spark, data_dirs["odd"], out_dir)
     before, after = (bag(reports.race_schedule(spark, d)) for d in (data_dirs["odd"], out_dir))
     assert before == after
-    quarantined = TableStore(spark, out_dir)["cascade_quarantine"].select("race_id")
+    quarantined = TableStore(spark, out_dir)["races_without_track_id"].select("race_id")
     assert bag(quarantined) == bag(races.where("track_id IS NULL").select("race_id"))
 
 
