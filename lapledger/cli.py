@@ -11,6 +11,7 @@ from datetime import date
 from lapledger.errors import ConcurrentLoadError, IntegrityError
 from lapledger.jobs import JOBS
 from lapledger.session import build_session
+from lapledger.sources.csv_files import write_csv
 
 log = logging.getLogger("lapledger")
 
@@ -36,6 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of input tables, or a published warehouse")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+        command.add_argument("--save-to", help="a new folder to write all returned rows to")
+        command.add_argument("--save-as", choices=("parquet", "csv"), default="parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kind = _OPTION_KINDS.get(parameter.annotation.removesuffix(" | None"))
             if kind is not None:
@@ -47,14 +50,21 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and print its first rows. Returns 1 if the job refused to publish."""
+    """Run one job, and save its rows or print the first. Returns 1 if it refused to publish."""
     options = vars(build_parser().parse_args(arguments))
     job, rows_shown = JOBS[options.pop("job")], options.pop("show")
+    folder, file_format = options.pop("save_to"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        job(build_session(), **options).show(rows_shown, truncate=50)
+        rows = job(build_session(), **options)
     except (IntegrityError, ConcurrentLoadError) as error:
         log.error("%s", error)
         return 1
+    if folder is None:
+        rows.show(rows_shown, truncate=50)
+    elif file_format == "csv":
+        write_csv(rows, folder)
+    else:
+        rows.write.parquet(folder)
     return 0

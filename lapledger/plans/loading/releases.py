@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,9 @@ from pyspark.sql import functions as F
 from lapledger.errors import IntegrityError
 from lapledger.operators.duplicates import latest_versions, version_history
 from lapledger.schemas import SOURCE
-from lapledger.session import run_together
 from lapledger.sources.buckets import BucketedTable
 from lapledger.sources.literals import literal_rows
-from lapledger.sources.scratch import materialize, new_output_folder
+from lapledger.sources.scratch import new_output_folder
 from lapledger.sources.store import TableStore, open_output, publishing
 
 CURRENT_RESULTS = BucketedTable("current_results", SOURCE["src_results"], key="result_id")
@@ -69,32 +67,22 @@ def apply_release(store: TableStore, number: int, release: DataFrame) -> bool:
     if number < last_number:
         raise IntegrityError(f"Release {number} would undo the later release {last_number}")
 
-    incoming, rows_per_bucket = run_together(
-        store.spark,
-        partial(materialize, latest_versions(release, "result_id", "published_at")),
-        partial(CURRENT_RESULTS.touched_by, release),
-    )
-    (inserted, updated, unchanged), _ = run_together(
-        store.spark,
-        _count_changes(incoming, CURRENT_RESULTS.read(store, rows_per_bucket)).first,
-        partial(CURRENT_RESULTS.upsert, store, incoming, rows_per_bucket),
+    rows_per_bucket = CURRENT_RESULTS.touched_by(release)
+    written = CURRENT_RESULTS.upsert(
+        store,
+        latest_versions(release, "result_id", "published_at"),
+        rows_per_bucket,
+        compare=release.drop("result_id", "published_at").columns,
     )
+    inserted, updated, unchanged = written.select(
+        *(F.count_if(F.col("action") == each) for each in ("inserted", "updated", "unchanged"))
+    ).first()
     rows_read = sum(rows_per_bucket.values())
     entry = [number, rows_read, inserted, updated, unchanged, stored_rows + inserted]
     store.publish(journal=[*journal, entry])
     return True
 
 
-def _count_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    values = F.struct(*(c for c in stored.columns if c not in ("result_id", "published_at")))
-    compared = incoming.select("result_id", values.alias("new")).join(
-        stored.select("result_id", values.alias("old")), "result_id", "left"
-    )
-    return compared.selectExpr(
-        "count_if(old IS NULL)", "count_if(old != new)", "count_if(old = new)"
-    )
-
-
 def result_version_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

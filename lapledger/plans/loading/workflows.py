@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,11 @@ REFRESH_STAGES = {
     "repair_duplicate_drivers": consolidate_drivers,
 }
 
-# These stages come first and share no table, so they run side by side.
-INDEPENDENT_STAGES = ("merge_tracks", "merge_drivers", "merge_teams")
+# The order of the stages. The chains of one phase share no table, so they run side by side.
+_PHASES = (
+    [("merge_tracks", "merge_races"), ("merge_drivers",), ("merge_teams",)],
+    [("merge_results", "repair_duplicate_drivers")],
+)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,13 +52,9 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     with publishing(spark, data_dir, out_dir) as store:
         seasons = store["seasons"]
         create_tables(store)
-        run_together(
-            spark,
-            partial(store.append, "seasons", seasons),
-            *(partial(REFRESH_STAGES[name], store) for name in INDEPENDENT_STAGES),
-        )
-        upsert_races(store)
-        upsert_results(store)
+        store.append("seasons", seasons)
+        merges = REFRESH_STAGES.keys() - {"repair_duplicate_drivers"}
+        _run_in_phases(spark, merges, lambda name: REFRESH_STAGES[name](store))
         enforce(store, {t: [*PRIMARY_KEYS[t], *FOREIGN_KEYS.get(t, [])] for t in WAREHOUSE})
     return _points_by_source_key(TableStore(spark, store.folder.uri))
 
@@ -101,11 +101,18 @@ def run_refresh(
     finished, names = store.resume(job), list(REFRESH_STAGES)
     wanted = names[: names.index(stop_after) + 1] if stop_after else names
     due = [name for name in wanted if name not in finished]
-    for step in _in_steps(due):
-        log.info("Running %s", ", ".join(step))
-        run_together(spark, *(partial(REFRESH_STAGES[name], store) for name in step))
-        finished += step
-        store.save_progress(job, finished)
+    one_at_a_time = Lock()
+
+    def run_and_record(name: str) -> None:
+        # In a draft, so that no record holds the half-done work of a stage that runs alongside.
+        draft = store.draft()
+        REFRESH_STAGES[name](draft)
+        with one_at_a_time:
+            store.accept(draft)
+            finished.append(name)
+            store.save_progress(job, finished)
+
+    _run_in_phases(spark, due, run_and_record)
     if stop_after:
         return due
 
@@ -119,10 +126,15 @@ def run_refresh(
     return due
 
 
-def _in_steps(stages: Sequence[str]) -> list[list[str]]:
-    together = [name for name in stages if name in INDEPENDENT_STAGES]
-    alone = [[name] for name in stages if name not in together]
-    return [together, *alone] if together else alone
+def _run_in_phases(spark: SparkSession, due: Collection[str], run: Callable[[str], object]) -> None:
+    def run_chain(chain: Sequence[str]) -> None:
+        for name in chain:
+            if name in due:
+                log.info("Running %s", name)
+                run(name)
+
+    for chains in _PHASES:
+        run_together(spark, *(partial(run_chain, chain) for chain in chains))
 
 
 def _results_by_name(tables: Tables) -> DataFrame:

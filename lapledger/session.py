@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A table and its quarantine are then written in one pass without sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # A load runs hundreds of small plans, which would overflow the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.

@@ -56,27 +56,41 @@ class BucketedTable:
         buckets: Collection[str],
         *,
         version: str | None = None,
-    ) -> None:
+        compare: Sequence[str] = (),
+    ) -> DataFrame:
         """Stage the touched ``buckets`` with these rows, of distinct keys, put in.
 
         A row replaces the stored one wholly; with ``version``, only if that column is greater.
+        Returns the buckets' rows with an ``action``: 'kept', 'inserted', or for a replaced row
+        'updated' if it differs in one of the columns to ``compare`` and 'unchanged' if not.
         """
         stored = self.read(store, buckets).selectExpr("*", "false AS _incoming")
         incoming = rows.selectExpr(*self.schema.names, "true AS _incoming")
         preference = [F.desc(version), "_incoming"] if version else [F.desc("_incoming")]
         rivals = Window.partitionBy(BUCKET, _SHARE, self.key).orderBy(*preference)
         placed = self._placed(stored.unionByName(incoming), buckets, [self.key])
-        winners = placed.withColumn("_rank", F.row_number().over(rivals)).where("_rank = 1")
-        store.stage_parts(self.name, winners.select(*self.schema.names, BUCKET), BUCKET)
+        values = f"struct({', '.join([self.key, *compare])})"
+        ranked = placed.withColumns(
+            {"_rank": F.row_number().over(rivals), "_replaced": F.lead(F.expr(values)).over(rivals)}
+        )
+        action = f"""
+            CASE WHEN NOT _incoming THEN 'kept'
+                 WHEN _replaced IS NULL THEN 'inserted'
+                 WHEN _replaced = {values} THEN 'unchanged'
+                 ELSE 'updated' END AS action"""
+        winners = ranked.where("_rank = 1").selectExpr(*self.schema.names, action, BUCKET)
+        return store.stage_parts(self.name, winners, BUCKET)
 
     def _placed(self, rows: DataFrame, buckets: Collection[str], by: Sequence[str]) -> DataFrame:
         """Shuffle once, so that rows equal in ``by`` meet and each task has few buckets to write.
 
         If there are more tasks than touched buckets, each bucket is shared among several.
         """
-        shares = math.ceil(shuffle_partitions(rows.sparkSession) / max(len(buckets), 1))
-        placement = {BUCKET: self._bucket(), _SHARE: F.pmod(F.hash(*by), F.lit(shares))}
-        return rows.withColumns(placement).repartition(*placement)
+        tasks = shuffle_partitions(rows.sparkSession)
+        shares = math.ceil(tasks / max(len(buckets), 1))
+        share = F.expr(f"pmod(hash({', '.join(by)}), {shares})")
+        placement = {BUCKET: self._bucket(), _SHARE: share}
+        return rows.withColumns(placement).repartition(tasks, *placement)
 
     def _bucket(self) -> Column:
         return F.expr(f"pmod({self.key} div {self.span}, {self.buckets})")

@@ -12,12 +12,12 @@ import json
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import copy
 from functools import cached_property, partial
 from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapledger.errors import ConcurrentLoadError
@@ -131,18 +131,18 @@ class TableStore:
 
         A table named in ``append_to`` keeps the rows that it has. Returns all rows as written.
         """
-        routed = rows.withColumn("table", F.when(keep, name).otherwise(others))
-        written = self._write_parts(name, routed, "table")
-        for table, layout in ((name, schema), (others, rows.schema)):
+        written = self._write_parts(name, rows.withColumn("kept", keep.eqNullSafe(True)), "kept")
+        for kept, table, layout in (("true", name, schema), ("false", others, rows.schema)):
             self._set(table, layout, self._parts(table) if table in append_to else {})
-            if table in written:
-                self._add_part(table, written[table])
+            if kept in written:
+                self._add_part(table, written[kept])
         return self._read(rows.schema, written.values())
 
-    def stage_parts(self, name: str, rows: DataFrame, part_column: str) -> None:
-        """Replace only those parts of a declared table that occur in ``part_column``."""
+    def stage_parts(self, name: str, rows: DataFrame, part_column: str) -> DataFrame:
+        """Replace the parts of a declared table that occur in ``part_column``, and return them."""
         parts = self._write_parts(name, rows, part_column)
         self._set(name, self.schema(name), {**self._parts(name), **parts})
+        return self._read(rows.drop(part_column).schema, parts.values())
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table of this folder without rewriting it, and return them as written."""
@@ -150,6 +150,16 @@ class TableStore:
         self._add_part(name, subfolder)
         return self._read(self.schema(name), [subfolder])
 
+    def draft(self) -> TableStore:
+        """A store that sees these tables, but keeps what it stages apart until :meth:`accept`."""
+        draft = copy(self)
+        draft._published, draft._staged = {**self._published, **self._staged}, {}
+        return draft
+
+    def accept(self, draft: TableStore) -> None:
+        """Take over the tables that a finished draft has staged."""
+        self._staged.update(draft._staged)
+
     def publish(self, **notes: Any) -> None:
         """Show everything staged to readers in one step, together with some small notes."""
         tables, notes = {**self._published, **self._staged}, {**self.notes, **notes}

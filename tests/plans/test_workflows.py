@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Event
+
 import pytest
 
 from lapledger.errors import IntegrityError
@@ -93,6 +95,27 @@ def test_refresh_resumes_after_a_stop_and_a_crash(spark, data_dirs, out_dir, mon
     assert bag(reports.team_points(spark, out_dir)) == bag(team_points.fetchall())
 
 
+def test_a_crashed_stage_leaves_no_trace_beside_finished_ones(
+    spark, data_dirs, out_dir, monkeypatch
+):
+    data, half_done = data_dirs["small"], Event()
+
+    def crash_halfway(store):
+        store.stage("drivers", store["drivers"].limit(1))
+        half_done.set()
+        raise ConnectionError
+
+    def expect_all_drivers(store):
+        assert store["drivers"].count() == TableStore(spark, data)["drivers"].count()
+
+    monkeypatch.setitem(REFRESH_STAGES, "merge_tracks", lambda store: half_done.wait(60))
+    monkeypatch.setitem(REFRESH_STAGES, "merge_drivers", crash_halfway)
+    with pytest.raises(ConnectionError):
+        run_refresh(spark, data, out_dir, stop_after="merge_drivers")
+    monkeypatch.setitem(REFRESH_STAGES, "merge_drivers", expect_all_drivers)
+    assert run_refresh(spark, data, out_dir, stop_after="merge_drivers") == ["merge_drivers"]
+
+
 def test_refresh_publishes_nothing_if_a_primary_key_is_broken(spark, folder_of, out_dir):
     data = folder_of(seasons=records("season_id calendar_year", (1, 2020), (1, 2021)))
     with pytest.raises(IntegrityError, match="seasons"):

@@ -4,6 +4,8 @@ from datetime import date
 
 from lapledger import cli
 from lapledger.jobs import JOBS
+from lapledger.sources.csv_files import read_csv
+from tests.support import bag
 
 
 def test_every_job_is_a_documented_command():
@@ -24,3 +26,12 @@ def test_a_job_prints_rows_and_a_failed_gate_sets_the_exit_code(spark, data_dirs
     assert "team_name" in capsys.readouterr().out
     gate = ["validate_warehouse", data_dirs["odd"], "--out-dir", out_dir, "--stop-on-failure"]
     assert cli.main(gate) == 1
+
+
+def test_all_rows_of_a_report_can_be_saved(spark, data_dirs, out_dir):
+    command = ["finish_positions", data_dirs["odd"], "--save-to"]
+    assert cli.main([*command, f"{out_dir}/parquet"]) == 0
+    assert cli.main([*command, f"{out_dir}/csv", "--save-as", "csv"]) == 0
+    report = JOBS["finish_positions"](spark, data_dirs["odd"])
+    assert bag(spark.read.parquet(f"{out_dir}/parquet")) == bag(report)
+    assert bag(read_csv(spark, f"{out_dir}/csv", report.schema)) == bag(report)
