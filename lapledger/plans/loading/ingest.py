@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +13,11 @@ from lapledger.operators.profiling import count_values
 from lapledger.plans.common import current_source_results
 from lapledger.rules import SOURCE_DOMAINS, required_values
 from lapledger.schemas import SOURCE
-from lapledger.session import run_together, shuffle_partitions
-from lapledger.sources.csv_files import UNREADABLE, read_csv, write_csv
+from lapledger.session import run_together
+from lapledger.sources.csv_files import UNREADABLE, read_csv
 from lapledger.sources.literals import literal_rows
 from lapledger.sources.store import TableStore, publishing
 
-SMALLEST_FILE_LINES = 20_000
-
 _REPORT = (
     "table_name string, column_name string, loaded_rows long, rejected_rows long,"
     " null_count long, distinct_count long"
@@ -36,36 +33,18 @@ def ingest_source_files(
 ) -> DataFrame:
     """Import the source's CSV files into typed staging tables and report what arrived.
 
-    ``download_dir`` holds a ``<table>.csv`` file or folder for each source table. Without it,
-    the source tables of ``data_dir`` are first written out in that form. Unreadable and unfit
-    rows go to ``<table>_quarantine`` with a reason. Returns one row per table and column.
+    ``download_dir``, by default ``data_dir``, holds a ``<table>.csv`` file or folder for each
+    source table. Unreadable and unfit rows go to ``<table>_quarantine`` with a reason. Returns
+    one row per table and column, computed from the written tables.
     """
+    download_dir = download_dir or data_dir
     with publishing(spark, data_dir, out_dir) as store:
-        if download_dir is None:
-            download_dir = store.folder.path(f"download/{uuid4().hex}")
-            export_source_files(TableStore(spark, data_dir), download_dir)
         reports = run_together(
             spark, *(partial(_import_table, store, table, download_dir) for table in SOURCE)
         )
     return literal_rows(spark, [line for report in reports for line in report], _REPORT)
 
 
-def export_source_files(tables: TableStore, folder: str) -> None:
-    """Write the source tables in the form in which the source delivers them."""
-
-    def export(table: str) -> None:
-        # One task reads each file, so a large table is cut into at least one file per task.
-        fair_share = tables[table].count() // shuffle_partitions(tables.spark)
-        write_csv(
-            tables[table],
-            f"{folder}/{table}.csv",
-            null_marker=SOURCE_NULL,
-            lines_per_file=max(fair_share, SMALLEST_FILE_LINES),
-        )
-
-    run_together(tables.spark, *(partial(export, table) for table in SOURCE))
-
-
 def _import_table(store: TableStore, table: str, download_dir: str) -> list[tuple]:
     """Stage one table and its quarantine, and describe each column of what was written."""
     schema, quarantine = SOURCE[table], f"{table}_quarantine"

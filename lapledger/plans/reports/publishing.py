@@ -33,36 +33,22 @@ def define_report_views(spark: SparkSession) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(**VIEW_TABLES)}")
 
 
-def publish_report_views(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Publish the standing reports as views, and show that they follow a later load.
+def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the standing reports as views of this session; returns each one's size and total.
 
-    The hand-typed results are stored first and the loaded ones are appended afterwards. Returns
-    each view's row count and grand total before and after the append.
+    The views follow later loads without being redefined: see :func:`register_tables`.
     """
-    store = open_output(spark, data_dir, out_dir)
-    results, layout = store["race_results"], store.schema("race_results")
-
-    store.stage("race_results", results.where("quali_position IS NOT NULL"), layout)
-    register_tables(store)
+    register_tables(TableStore(spark, data_dir))
     define_report_views(spark)
-    store.stage("view_totals", _view_totals(spark, "before"))
-
-    store.append("race_results", results.where("quali_position IS NULL"))
-    register_tables(store)
-    store.append("view_totals", _view_totals(spark, "after"))
-
-    store.publish()
-    return store["view_totals"]
+    return view_totals(spark)
 
 
-def _view_totals(spark: SparkSession, stage: str) -> DataFrame:
+def view_totals(spark: SparkSession) -> DataFrame:
+    """Each view's ``row_count``, and its ``grand_total`` of starts or points, as of now."""
     measures = dict.fromkeys(STANDING_REPORTS, "total") | {"avg_driver_quali": "driver_starts"}
     return union_all(
         spark.table(view).selectExpr(
             f"'{view}' AS view_name",
-            f"'{stage}' AS stage",
             "count(*) AS row_count",
             f"nvl(sum({measure}), 0) AS grand_total",
         )

@@ -8,7 +8,7 @@ import pytest
 
 from lapledger.plans import reports
 from lapledger.plans.reports.listings import DETAIL_COLUMNS
-from lapledger.plans.reports.publishing import current_extract, define_report_views, register_tables
+from lapledger.plans.reports.publishing import current_extract, register_tables
 from lapledger.sources.store import TableStore
 from tests.support import LIKE_A_CLUSTER, bag, physical_plan, session_settings
 
@@ -45,8 +45,9 @@ def test_the_sheet_of_one_race_is_part_of_the_whole(spark, data_dirs):
 
 
 def test_views_follow_newly_registered_tables(spark, data_dirs):
-    register_tables(TableStore(spark, data_dirs["empty"]))
-    define_report_views(spark)
+    totals = reports.publish_report_views(spark, data_dirs["empty"])
+    views = ["avg_driver_quali", "team_points", "driver_points"]
+    assert bag(totals) == bag((view, 0, 0) for view in views)
     assert spark.table("driver_points").isEmpty()
     register_tables(TableStore(spark, data_dirs["odd"]))
     assert bag(spark.table("driver_points")) == bag(reports.driver_points(spark, data_dirs["odd"]))

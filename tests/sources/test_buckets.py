@@ -1,0 +1,34 @@
+from __future__ import annotations
+
+import math
+
+from pyspark.sql.types import StructType
+
+from lapledger.sources.buckets import BucketedTable
+from lapledger.sources.store import TableStore
+from tests.support import bag
+
+LAPS = BucketedTable(
+    "laps", StructType().add("id", "long").add("speed", "double"), key="id", span=10, buckets=3
+)
+
+
+def test_an_upsert_says_what_became_of_each_row(spark, frame, out_dir):
+    store = TableStore(spark, out_dir)
+    old = frame(LAPS.schema, [(1, 150.0), (2, None), (3, math.nan), (4, 150.0)])
+    LAPS.upsert(store, old, LAPS.touched_by(old))
+    new = frame(LAPS.schema, [(2, None), (3, math.nan), (4, None), (-15, None)])
+    written = LAPS.upsert(store, new, LAPS.touched_by(new), compare=["speed"])
+    assert bag(written.select("id", "action")) == bag(
+        [(1, "kept"), (2, "unchanged"), (3, "unchanged"), (4, "updated"), (-15, "inserted")]
+    )
+
+
+def test_an_insert_leaves_the_files_of_other_buckets_alone(spark, frame, out_dir):
+    store = TableStore(spark, out_dir)
+    old, new = frame(LAPS.schema, [(1, 150.0), (11, 160.0)]), frame(LAPS.schema, [(1, 170.0)])
+    LAPS.insert(store, old, LAPS.touched_by(old))
+    untouched = LAPS.read(store, ["1"]).inputFiles()
+    LAPS.insert(store, new, LAPS.touched_by(new))
+    assert untouched and LAPS.read(store, ["1"]).inputFiles() == untouched
+    assert bag(LAPS.read(store)) == bag([(1, 150.0), (1, 170.0), (11, 160.0)])
