@@ -37,12 +37,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises FileExistsError if it is there."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._files.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

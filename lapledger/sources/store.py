@@ -230,7 +230,7 @@ class TableStore:
     def _write_manifest(self, **content: Any) -> None:
         text = json.dumps({"input_dir": self.input_dir, **content})
         try:
-            self.folder.create_text(_manifest(self.version + 1), text)
+            self.folder.create_file(_manifest(self.version + 1), text.encode())
         except FileExistsError as error:
             raise ConcurrentLoadError(f"{self.folder.uri} changed during this load") from error
         self.version += 1
