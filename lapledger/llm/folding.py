@@ -59,22 +59,25 @@ class _PlainForms(dict):
     """A table for ``str.translate`` that works out each character when it is first met."""
 
     def __missing__(self, code: int) -> str:
-        plain = ""
-        for part in unicodedata.normalize("NFKD", _LATIN.get(chr(code), chr(code))):
-            if part.isalnum() or part in SUBSTITUTES:
-                plain += _LATIN.get(part) or "".join(_LATIN.get(c, c) for c in part.casefold())
-            elif unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf"):
-                plain += " "
-        self[code] = plain
-        return plain
+        character = chr(code)
+        if character.isalnum() or character in SUBSTITUTES:
+            lowered = character.lower()[0]
+            self[code] = _LATIN.get(character) or _LATIN.get(lowered, lowered)
+        else:
+            self[code] = "" if unicodedata.category(character) in ("Mn", "Mc", "Me", "Cf") else " "
+        return self[code]
 
 
 _PLAIN_FORMS = _PlainForms()
 
 
 def fold_words(text: str) -> list[str]:
-    """The words of a text, without case, accents, invisible characters, homoglyphs or stand-ins."""
-    return _STAND_INS.sub(_read_as_letters, text.translate(_PLAIN_FORMS)).split()
+    """The words of a text, without case, stray marks, invisible signs, homoglyphs or stand-ins.
+
+    Accented letters stay as they are, because in many languages they tell words apart.
+    """
+    plain = unicodedata.normalize("NFKC", text).translate(_PLAIN_FORMS)
+    return _STAND_INS.sub(_read_as_letters, plain).split()
 
 
 def spellings(folded: str) -> Iterator[str]:

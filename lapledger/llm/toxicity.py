@@ -49,9 +49,13 @@ HARMLESS_PHRASES = (
 
 # Added to each text's length, so that one hit in a few words does not dwarf all other densities.
 _PRIOR_WORDS = 100
-# The lengths of learned stems, and how many times more often a term must occur in toxic text.
-_STEM_LETTERS = (4, 8)
-_MIN_LIFT = 20
+# How many times more often a term occurs in toxic text at least, and an exception at most.
+_MIN_LIFT, _INNOCENT_LIFT = 20, 3
+_SHORTEST_STEM, _LONGEST_STEM = 4, 8
+_STEMS = f"""transform(
+    filter(sequence({_SHORTEST_STEM}, {_LONGEST_STEM}), n -> n <= length(word)),
+    n -> left(word, n) || '*'
+)"""
 
 
 @dataclass(frozen=True)
@@ -87,7 +91,7 @@ class Lexicon:
     def _automaton(self) -> Automaton:
         """Maps each spelling, with the spaces around it, to its length and weight, or no weight."""
         automaton = Automaton()
-        for phrase, weight in [*self.weights.items(), *dict.fromkeys(self.exceptions).items()]:
+        for phrase, weight in {**dict.fromkeys(self.exceptions), **self.weights}.items():
             if words := " ".join(fold_words(phrase)):
                 for spelling in spellings(f" {words}" if phrase.endswith("*") else f" {words} "):
                     automaton.add_word(spelling, (len(spelling), weight))
@@ -124,10 +128,12 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend a lexicon by the words and stems that mark toxic texts, and calibrate its density.
 
-    ``labels`` marks some ids with 1 or 0. At most ``examples_per_class`` texts of each label are
-    read, and at most ``max_terms`` terms are learned. Null labels and ids are ignored, an id
-    with both labels is toxic, and of rows that share an id the greatest text is read. Without
-    words of both classes, ``known`` is returned as it is.
+    ``labels`` marks some ids with 1 or 0. Ordinary words that begin with a learned stem become
+    exceptions. At most ``examples_per_class`` texts of each label are read, and at most
+    ``max_terms`` terms and as many exceptions are learned.
+
+    Null labels and ids are ignored, an id with both labels is toxic, and of rows that share an id
+    the greatest text is read. Without words of both classes, ``known`` is returned as it is.
     """
     labels = labels.groupBy(F.col(id_column).cast("long").alias("doc_id")).agg(
         (F.max(F.col(label_column).cast("int")) == 1).alias("toxic")
@@ -138,7 +144,8 @@ def learn_lexicon(
     if not toxic or not clean:
         return known
     learned = _without_overlaps(_telling_terms(uses, toxic, clean, words).take(max_terms))
-    lexicon = replace(known, weights={**learned, **known.weights})
+    innocent = [word for (word,) in _innocent_words(uses, learned, toxic / clean).take(max_terms)]
+    lexicon = Lexicon({**learned, **known.weights}, [*known.exceptions, *innocent])
     measured = examples.select(lexicon.density("text"), "toxic").collect()
     return replace(lexicon, toxic_density=_best_cut(measured) or known.toxic_density)
 
@@ -195,16 +202,13 @@ def _telling_terms(uses: DataFrame, toxic: int, clean: int, words: int) -> DataF
     A term must occur in several toxic texts, far more often than in clean ones, and with a
     likelihood ratio that chance would not give to any word of the vocabulary.
     """
-    shortest, longest = _STEM_LETTERS
-    lengths = f"filter(sequence({shortest}, {longest}), n -> n <= length(word))"
-    forms = f"array_append(transform({lengths}, n -> left(word, n) || '*'), word)"
     share = toxic / (toxic + clean)
     evidence = f"""
         toxic * ln(toxic / ((toxic + clean) * {share}d))
         + nvl(clean * ln(clean / ((toxic + clean) * {1 - share}d)), 0)
     """
     return (
-        uses.withColumn("term", F.explode(F.expr(forms)))
+        uses.withColumn("term", F.explode(F.expr(f"array_append({_STEMS}, word)")))
         .groupBy("term")
         .agg(
             F.expr("sum(toxic) AS toxic"),
@@ -219,13 +223,21 @@ def _telling_terms(uses: DataFrame, toxic: int, clean: int, words: int) -> DataF
     )
 
 
+def _innocent_words(uses: DataFrame, terms: Mapping[str, float], odds: float) -> DataFrame:
+    """The words that a stem matches although they are about as common in clean text."""
+    stems = F.lit([term for term in terms if term.endswith("*")]).cast("array<string>")
+    matched = uses.where(F.arrays_overlap(F.expr(_STEMS), stems))
+    innocent = matched.where(F.col("toxic") < F.col("clean") * odds * _INNOCENT_LIFT)
+    return innocent.orderBy(F.desc("clean"), "word").select("word")
+
+
 def _without_overlaps(terms: Sequence[tuple[str, float]]) -> dict[str, float]:
     """Leave out each term that matches a word which an earlier term matches too."""
     kept: dict[str, float] = {}
     spanned: set[str] = set()
     for term, weight in terms:
         letters = term.removesuffix("*")
-        stems = {f"{letters[:n]}*" for n in range(1, _STEM_LETTERS[1] + 1)}
+        stems = {f"{letters[:n]}*" for n in range(1, _LONGEST_STEM + 1)}
         if term not in spanned and kept.keys().isdisjoint(stems):
             kept[term] = weight
             spanned |= stems

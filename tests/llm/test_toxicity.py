@@ -21,8 +21,9 @@ def evaluate(column, documents, texts):
     ("text", "folded"),
     [
         ("M0R0N!!! l0$3r, tr@sh; id!ot$$$", "moron loser trash idiot"),
-        ("mоrоn ΜΟRΟΝ ｍｏｒｏｎ 𝐦𝐨𝐫𝐨𝐧 mö​rón", "moron moron moron moron moron"),
+        ("mоrоn ΜΟRΟΝ ｍｏｒｏｎ 𝐦𝐨𝐫𝐨𝐧 mo\u200br\u0336on", "moron moron moron moron moron"),
         ("!Call 455 for $5!", "call 455 for 5"),
+        ("AÑO an\u0303o ano", "año año ano"),
         ("", ""),
     ],
 )
@@ -55,14 +56,14 @@ def test_learning_finds_words_and_stems_but_not_the_words_of_copies(documents, c
     insults = ["snork", "blarghy", "blarghed", "blarghing"]
     toxic = [f"{prose(i, 20, 50)} {insults[i % 4]} {prose(i + 500, 20, 50)}" for i in range(40)]
     copies = [f"a zebra called me snork {i}" for i in range(30)]
-    clean = [prose(i, 40, 50) for i in range(100, 400)] + ODD_TEXTS
+    clean = [prose(i, 40, 50) for i in range(100, 400)] + [*ODD_TEXTS, "Visit Blarghton"]
     rows = list(enumerate(toxic + copies + clean))
     labels = [(i, int(i < 70)) for i, _ in rows] + [(0, 0), (1, 1), (2, None), (None, 1), (999, 1)]
     docs = documents([*rows, rows[0], (None, "snork")])
     lexicon = learn_lexicon(docs, cluttered(LABELS, labels), known=Lexicon({"oaf": 2}))
     assert lexicon.weights.keys() == {"snork", "blargh*", "oaf"}
-    flagged = evaluate(lexicon.score("text") >= THRESHOLD, documents, ["You BL4RGHER", "a zebra"])
-    assert flagged == [True, False]
+    texts = ["You BL4RGHER", "a zebra", "Blarghton"]
+    assert evaluate(lexicon.score("text") >= THRESHOLD, documents, texts) == [True, False, False]
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 1), (1, 0)]])
@@ -72,11 +73,15 @@ def test_too_few_labels_teach_nothing(documents, cluttered, labels):
 
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_corpus, corpus_folder):
-    truth = {row["doc_id"]: row["toxic"] for row in read_rows(sample_corpus, "labels")}
+    labels = read_rows(sample_corpus, "labels")
+    truth = {row["doc_id"]: row["toxic"] for row in labels}
     rows = score_toxicity(spark, sample_corpus).collect()
     held = {row.doc_id: row.predicted for row in rows if row.held_out and row.doc_id in truth}
-    caught = sum(predicted and truth[i] for i, predicted in held.items())
-    assert caught >= 0.9 * sum(held.values()) and caught >= 0.9 * sum(truth[i] for i in held)
+    flagged = {i for i, predicted in held.items() if predicted}
+    assert all(truth[i] for i in flagged)
+    # Some garbled texts of the sample are labelled toxic though no toxic word is left in them.
+    intact = held.keys() & {row["doc_id"] for row in labels if row["toxic"] and row["quality"]}
+    assert len(intact) >= 10 and intact <= flagged
 
     flipped = [{"doc_id": i, "toxic": label ^ (i in held)} for i, label in truth.items()]
     folder = corpus_folder(documents=read_rows(sample_corpus, "documents"), labels=flipped)
