@@ -50,12 +50,6 @@ class Membership:
         large = materialize(attach(rows, crowds, group, "left_semi"))
         return cls(group, member, rows, small, large)
 
-    def small_pairs(self) -> DataFrame:
-        """Each row of a small group beside each other one, whose columns start with ``other_``."""
-        names = {name: f"other_{name}" for name in self.small.columns if name not in self.group}
-        paired = self.small.join(self.small.withColumnsRenamed(names), list(self.group))
-        return paired.where(f"{self.member} != {self._other}")
-
     def neighbours(self, members: DataFrame) -> DataFrame:
         """All who share a group with one of these members, perhaps with repeats and themselves."""
         direct = attach(self._links, members, [self.member], "inner")
@@ -102,7 +96,9 @@ class Membership:
 
     @cached_property
     def _links(self) -> DataFrame:
-        return materialize(self.small_pairs().select(self.member, self._other).distinct())
+        others = self.small.withColumnRenamed(self.member, self._other)
+        pairs = self.small.join(others, list(self.group)).select(self.member, self._other)
+        return materialize(pairs.where(f"{self.member} != {self._other}").distinct())
 
     @property
     def _other(self) -> str:

@@ -11,122 +11,43 @@ where exposure is the sum of 1 / (r + the opponent's rating) over the member's d
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.combine import attach, union_all
-from lapledger.operators.membership import Membership
-from lapledger.operators.ordering import OrderedGroups, hot_groups, sum_after, sum_before
+from lapledger.operators.combine import attach
+from lapledger.operators.pairs import tiled_join
 from lapledger.sources.scratch import materialize
 
-ITERATIONS_PER_PASS = 7
-
-# 1 / x is the integral of t * exp(-x * t) over log t. The trapezoid rule with this step, taken
-# while x * t lies between these bounds, gives it to double precision.
-_LOG_STEP = 0.25
-_LEAST_PRODUCT, _GREATEST_PRODUCT = 1e-16, 40.0
 
+def rate_members(
+    entries: DataFrame, group: Sequence[str], member: str, place: str, iterations: int
+) -> DataFrame:
+    """One row per member with a duel: ``duels``, ``wins`` and ``rating``.
 
-def rate_members(entries: Membership, place: str, iterations: int) -> DataFrame:
-    """One row per member with a duel: ``duels``, ``wins`` and ``rating``. Places are non-null."""
-    member = entries.member
+    ``entries`` has one row per group and member. The duels of a large group are listed in tiles
+    and added up per rivalry once. Each iteration is then two joins and a partial aggregate, all
+    of which can share out a member with very many rivals.
+    """
+    entries = materialize(entries.select(*group, member, place))
     rivalries = materialize(
-        entries.small_pairs()
-        .where(f"{place} != other_{place}")
-        .groupBy(member, F.col(f"other_{member}").alias("opponent"))
-        .agg(F.expr("count(*) AS duels"), F.expr(f"count_if({place} < other_{place}) AS wins"))
-    )
-    if entries.large is None and hot_groups(rivalries, member) is None:
-        return _rate_by_windows(rivalries, member, iterations)
-    return _rate_by_joins(rivalries, entries, place, iterations)
-
-
-def _next_rating(wins: str, rating: str, exposure: str) -> str:
-    return f"({wins} + 1) / (2 / ({rating} + 1) + {exposure})"
-
-
-def _totals(records: DataFrame, member: str, rating: str) -> DataFrame:
-    return records.groupBy(member).agg(
-        F.expr("sum(duels) AS duels"), F.expr("sum(wins) AS wins"), F.expr(f"{rating} AS rating")
+        tiled_join(entries, entries.toDF(*group, "opponent", "opposing_place"), group)
+        .where(f"{place} != opposing_place")
+        .groupBy(member, "opponent")
+        .agg(F.expr("count(*) AS duels"), F.expr(f"count_if({place} < opposing_place) AS wins"))
     )
 
+    def totals(rows: DataFrame, rating: str) -> DataFrame:
+        measures = ("sum(duels) AS duels", "sum(wins) AS wins", f"{rating} AS rating")
+        return materialize(rows.groupBy(member).agg(*map(F.expr, measures)))
 
-def _rate_by_windows(rivalries: DataFrame, member: str, iterations: int) -> DataFrame:
-    """The usual route: both ratings travel on each rivalry, and windows update one side at a time.
-
-    Each iteration begins with the side that the last one ended with, so it takes one shuffle.
-    """
-    sides = [("own", member, "wins"), ("opposing", "opponent", "duels - wins")]
-    rated = rivalries.selectExpr("*", "1D AS own", "1D AS opposing")
-    for iteration in range(iterations):
-        if iteration and iteration % ITERATIONS_PER_PASS == 0:
-            rated = materialize(rated)
-        for rating, holder, wins in sides:
-            over = f"OVER (PARTITION BY {holder})"
-            exposure = f"sum(duels / (own + opposing)) {over}"
-            updated = _next_rating(f"sum({wins}) {over}", rating, exposure)
-            rated = rated.selectExpr("*", f"{updated} AS next_{rating}")
-        rated = rated.selectExpr(*rivalries.columns, "next_own AS own", "next_opposing AS opposing")
-        sides.reverse()
-    return _totals(rated, member, "max(own)")
-
-
-def _rate_by_joins(
-    rivalries: DataFrame, entries: Membership, place: str, iterations: int
-) -> DataFrame:
-    """The route for skewed data: joins and partial aggregates, which can share out a hot key."""
-    member = entries.member
-    crowds = [] if entries.large is None else [materialize(_crowd_records(entries, place))]
-    ratings = materialize(_totals(union_all([rivalries, *crowds]), member, "1D"))
+    ratings = totals(rivalries, "1D")
     for _ in range(iterations):
         current = ratings.select(member, "rating")
         opposed = attach(rivalries, current.toDF("opponent", "opposing"), ["opponent"])
-        paired = attach(opposed, current, [member]).selectExpr(
-            "*", "duels / (rating + opposing) AS exposure"
+        ratings = totals(
+            attach(opposed, current, [member]),
+            "(sum(wins) + 1) / (2 / (max(rating) + 1) + sum(duels / (rating + opposing)))",
         )
-        exposed = [paired, *(_crowd_exposure(each, entries, place, current) for each in crowds)]
-        updated = _next_rating("sum(wins)", "max(rating)", "sum(exposure)")
-        ratings = materialize(_totals(union_all(exposed), member, updated))
     return ratings
-
-
-def _crowd_records(entries: Membership, place: str) -> DataFrame:
-    """The duels and wins of each entry of a large group, from the group's tally of places."""
-    spot = [*entries.group, place]
-    tally = entries.large.groupBy(*spot).count()
-    ordered = OrderedGroups.of(tally, entries.group, [place], hot=hot_groups(tally, *entries.group))
-    counted = ordered.with_running(ahead=sum_before("count"), behind=sum_after("count")).rows
-    records = counted.selectExpr(
-        *spot, "nvl(ahead, 0) + nvl(behind, 0) AS duels", "nvl(behind, 0) AS wins"
-    )
-    return attach(entries.large, records.where("duels > 0"), spot, "inner")
-
-
-def _crowd_exposure(
-    records: DataFrame, entries: Membership, place: str, ratings: DataFrame
-) -> DataFrame:
-    """The exposure of each entry of a large group, in time linear in the size of the group.
-
-    As a sum of exponentials, 1 / (r + s) falls apart into a factor of r and a factor of s. The
-    factors of all opponents can therefore be added up once per group instead of once per pair.
-    The sum has some two hundred terms.
-    """
-    weakest, strongest = ratings.selectExpr("nvl(min(rating), 1)", "nvl(max(rating), 1)").first()
-    first = math.floor(math.log(_LEAST_PRODUCT / (2 * strongest)) / _LOG_STEP)
-    last = math.ceil(math.log(_GREATEST_PRODUCT / (2 * weakest)) / _LOG_STEP)
-    points = ", ".join(f"{math.exp(step * _LOG_STEP)!r}D" for step in range(first, last + 1))
-
-    rated = attach(records, ratings, [entries.member])
-    spot, term = [*entries.group, place], [*entries.group, "t"]
-    per_place = (
-        rated.selectExpr("*", f"explode(array({points})) AS t")
-        .groupBy(*spot, "t")
-        .agg(F.expr("sum(exp(-rating * t)) AS at_place"))
-    )
-    per_group = per_place.groupBy(*term).agg(F.expr("sum(at_place) AS in_group"))
-    opponents = attach(per_place, per_group, term).groupBy(*spot)
-    terms = opponents.agg(F.expr("collect_list(struct(t, in_group - at_place AS rest)) AS terms"))
-    integral = "aggregate(terms, 0D, (total, x) -> total + x.t * exp(-rating * x.t) * x.rest)"
-    return attach(rated, terms, spot).selectExpr("*", f"{_LOG_STEP}D * {integral} AS exposure")

@@ -5,21 +5,17 @@ These operators take *distinct* names, so a very common name costs no more than
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import trigrams
-from lapledger.operators.combine import never_broadcast
+from lapledger.operators.combine import attach, union_all
 from lapledger.operators.pairs import tiled_join
 from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 
-# The chance that MinHash misses a pair that lies exactly on the similarity threshold.
-MISS_CHANCE = 0.003
+# Filters use a threshold that is this much lower, so that rounding cannot cost a pair.
+_LEEWAY = 1e-9
 
 
 def with_typo_keys(rows: DataFrame, name: str) -> DataFrame:
@@ -40,8 +36,12 @@ def with_typo_keys(rows: DataFrame, name: str) -> DataFrame:
 
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of names ``a``, ``b`` that differ in at most one added or replaced character."""
-    a, b = with_typo_keys(left.toDF("a"), "a"), with_typo_keys(right.toDF("b"), "b")
-    met = a.join(never_broadcast(b), "typo_key")
+    a, b = run_together(
+        left.sparkSession,
+        lambda: materialize(with_typo_keys(left.toDF("a"), "a")),
+        lambda: materialize(with_typo_keys(right.toDF("b"), "b")),
+    )
+    met = tiled_join(a, b, ["typo_key"])
     return met.where("a = b OR levenshtein(a, b, 1) = 1").select("a", "b").distinct()
 
 
@@ -54,58 +54,44 @@ def trigram_similarity(a: str, b: str) -> Column:
 def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a``, ``b`` of non-empty names whose trigram ``similarity`` reaches the threshold.
 
-    Candidates come from MinHash bands and are then measured exactly. No pair is wrong and equal
-    names are always found; any other pair is missed with a chance of at most ``MISS_CHANCE``.
+    No pair is missed. With trigrams ordered from rare to common, two similar names must have one in
+    common early on, so each name is looked up under the first few of its own: about the share
+    ``1 - threshold`` of them, whatever the size of the tables.
     """
-    spark = left.sparkSession
-    width, bands = band_layout(min(run_together(spark, left.count, right.count)), threshold)
-    signed = run_together(
-        spark,
-        lambda: materialize(_signatures(left.toDF("a"), "a", width, bands)),
-        lambda: materialize(_signatures(right.toDF("b"), "b", width, bands)),
+    least = threshold - _LEEWAY
+    names = union_all(
+        rows.toDF("name").withColumn("side", F.lit(side)) for side, rows in zip("ab", (left, right))
     )
-    banded = (never_broadcast(s.withColumn("band_key", F.explode("band_key"))) for s in signed)
-    # Each bit in which two fingerprints differ needs a trigram that only one name has. This rules
-    # out nearly all chance collisions, and never a true pair, before any text is looked at.
-    most_differences = f"ceil((size_a + size_b) * {(1 - threshold) / (1 + threshold)}D)"
-    candidates = tiled_join(*banded, ["band_key"]).where(
-        f"bit_count(fingerprint_a ^ fingerprint_b) <= {most_differences}"
+    keyed = materialize(rare_trigrams(names, least))
+    a, b = (
+        keyed.where(F.col("side") == side).selectExpr(
+            "gram", f"name AS {side}", *(f"{c} AS {c}_{side}" for c in ("size", "rest", "bits"))
+        )
+        for side in "ab"
     )
-    measured = candidates.select("a", "b", trigram_similarity("a", "b").alias("similarity"))
-    return measured.where(F.col("similarity") >= threshold).distinct()
+    # Each bit in which two names differ needs a trigram that only one of them has.
+    most_shared = "least(rest_a, rest_b, (size_a + size_b - bit_count(bits_a ^ bits_b)) / 2)"
+    possible = f"{most_shared} >= (size_a + size_b) * {least / (1 + least)}D"
+    candidates = tiled_join(a, b, ["gram"]).where(possible).select("a", "b").distinct()
+    measured = candidates.withColumn("similarity", trigram_similarity("a", "b"))
+    return measured.where(F.col("similarity") >= threshold)
 
 
-def band_layout(names: int, threshold: float) -> tuple[int, int]:
-    """Hashes per band and the number of bands.
+def rare_trigrams(names: DataFrame, threshold: float) -> DataFrame:
+    """Repeat each row for every ``gram`` of its ``name`` that can be the rarest one of a match.
 
-    Bands widen with the logarithm of the number of names, which keeps chance collisions per
-    name about level. Their number follows from the miss chance.
+    Adds the name's ``size`` in trigrams, the ``rest`` from this one on, and 64 ``bits`` of which
+    each trigram flips one.
     """
-    width = max(3, math.ceil(math.log10(names + 1)))
-    if threshold >= 1:
-        return width, 1
-    return width, math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**width))
-
-
-def _signatures(names: DataFrame, name: str, width: int, bands: int) -> DataFrame:
-    """Each name with its number of trigrams, their 64-bit fingerprint and one key per band."""
-    odd_factors = np.random.default_rng(0).integers(-(2**63), 2**63, (bands, width)) | 1
-
-    # Spark interprets functions over arrays element by element, which is far slower than this.
-    @F.arrow_udf("array<long>")
-    def band_keys(hashes: pa.Array) -> pa.Array:
-        values, sizes = hashes.flatten().to_numpy(), hashes.value_lengths().to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        keys = np.zeros((len(hashes), bands), np.int64)
-        for (band, _), factor in np.ndenumerate(odd_factors):
-            keys[:, band] = keys[:, band] * factor + np.minimum.reduceat(values * factor, starts)
-        return pa.ListArray.from_arrays(np.arange(len(hashes) + 1) * bands, keys.ravel())
-
-    hashed = names.withColumn("hashes", F.transform(trigrams(name), lambda gram: F.xxhash64(gram)))
-    flipped_bits = "aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash & 63)))"
-    return hashed.select(
-        name,
-        F.size("hashes").alias(f"size_{name}"),
-        F.expr(flipped_bits).alias(f"fingerprint_{name}"),
-        band_keys("hashes").alias("band_key"),
+    flipped = "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, hash(gram) & 63))"
+    held = names.withColumn("grams", trigrams("name")).selectExpr(
+        "*", "size(grams) AS size", f"{flipped} AS bits"
+    )
+    held = materialize(held.withColumn("gram", F.explode("grams")).drop("grams"))
+    commonest_first = Window.partitionBy(*names.columns).orderBy(F.desc("count"), "gram")
+    return (
+        attach(held, held.groupBy("gram").count(), ["gram"])
+        .withColumn("rest", F.row_number().over(commonest_first))
+        .where(F.col("rest") >= F.col("size") * threshold)
+        .drop("count")
     )

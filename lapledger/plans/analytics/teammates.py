@@ -81,4 +81,4 @@ def driver_strength_ratings(
         .groupBy(*LINE_UP, "driver_id")
         .agg(F.expr("min(finish_position) AS place"))
     )
-    return rate_members(Membership.of(entries, LINE_UP, "driver_id"), "place", iterations)
+    return rate_members(entries, LINE_UP, "driver_id", "place", iterations)

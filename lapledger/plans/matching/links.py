@@ -20,7 +20,7 @@ def approx_name_links(spark: SparkSession, data_dir: str, *, threshold: float =
     """Pair drivers without a source id with the source drivers whose names resemble theirs.
 
     The similarity is the exact share of trigrams that two names have in common, ignoring case.
-    A few pairs close to the threshold may be missed, but never a pair of equal names.
+    Every pair that reaches the threshold is returned.
     """
     tables = TableStore(spark, data_dir)
     unlinked = (

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import fold_name, full_name, sorted_words
 from lapledger.functions.times import is_missing
-from lapledger.operators.combine import attach, never_broadcast, union_all
+from lapledger.operators.combine import attach, union_all
 from lapledger.operators.learning import fit_chance, with_chance
+from lapledger.operators.pairs import tiled_join
 from lapledger.operators.similarity import trigram_similarity, with_typo_keys
 from lapledger.rules import MAX_TEXT_LENGTH
 from lapledger.session import run_together
@@ -97,23 +98,22 @@ def _evidence(people: DataFrame, name: Column | str, *kept: str) -> DataFrame:
 def _candidates(drivers: DataFrame, source: DataFrame) -> DataFrame:
     """Drivers beside the source drivers that they might be, with the features of each pair.
 
-    Source drivers of one name differ to the model only in whether number and nationality agree.
-    So one stands for all who agree in the same way, and a driver gets at most four candidates
-    per similar name, however many people bear it.
+    Source drivers of one name differ to the model only in whether their number and their
+    nationality agree, are missing or differ. Of each of these nine kinds the lowest id, which
+    would win the tie, is the candidate, however many people bear the name.
     """
     ways = (
         "stack(4, number, nationality, number, NULL, NULL, nationality, NULL, NULL)"
         " AS (by_number, by_nationality)"
     )
     lookup = ["source_name", "by_number", "by_nationality"]
-    representatives = (
-        source.selectExpr("*", "if(folded = '', '', name) AS source_name", ways)
+    named = source.selectExpr("*", "if(folded = '', '', name) AS source_name")
+    counts = (
+        named.selectExpr("*", ways)
         .groupBy(*lookup)
-        .agg(
-            F.expr("min(struct(src_driver_id, number, nationality)) AS best"),
-            F.expr("count(DISTINCT src_driver_id) AS namesakes"),
-        )
+        .agg(F.expr("count(DISTINCT src_driver_id) AS namesakes"))
     )
+    representatives = attach(_representatives(named), counts, lookup)
     asked = drivers.join(_similar_spellings(drivers, source), "name")
     # A source driver without any name can only be found by number and nationality together.
     for_nameless = drivers.dropna(subset=["number", "nationality"]).selectExpr(
@@ -127,26 +127,62 @@ def _candidates(drivers: DataFrame, source: DataFrame) -> DataFrame:
     questions = union_all([asked.selectExpr("*", ways), for_nameless])
     found = (
         attach(questions, representatives, lookup, "inner")
-        .groupBy(*asked.columns, "best")
-        .agg(F.expr("min(namesakes) AS namesakes"))
+        .groupBy(*asked.columns, *(F.expr(f"{c} = best.{c}") for c in ("number", "nationality")))
+        .agg(F.expr("min(best) AS best"), F.expr("min(namesakes) AS namesakes"))
     )
     features = (f"{expression} AS {name}" for name, expression in FEATURES.items())
     return found.selectExpr("driver_id", "truth", "split", "best.src_driver_id", *features)
 
 
+def _representatives(source: DataFrame) -> DataFrame:
+    """For each way to look a name up, a few source drivers who include the lowest of every kind.
+
+    Take the lowest id for each number and nationality, apart for each pattern of missing values.
+    Whatever a driver's nationality, one of the two lowest with a number has another, and likewise
+    the other way round. Of those who are among the two lowest both ways, at most four share the
+    driver's number or nationality, so the five lowest include the lowest who shares neither.
+    """
+    cells = materialize(
+        source.groupBy("source_name", "number", "nationality").agg(
+            F.expr("struct(min(src_driver_id) AS src_driver_id, number, nationality) AS best")
+        )
+    )
+
+    def lowest(rows: DataFrame, count: int, *alike: str) -> DataFrame:
+        group = Window.partitionBy("source_name", F.isnull("number"), F.isnull("nationality"), *alike)
+        placed = rows.withColumn("place", F.row_number().over(group.orderBy("best")))
+        return placed.where(F.col("place") <= count)
+
+    by_number, by_nationality = lowest(cells, 2, "number"), lowest(cells, 2, "nationality")
+    by_name = lowest(lowest(by_number, 2, "nationality"), 5)
+    return union_all(
+        rows.selectExpr("source_name", "best", *(f"{c} AS by_{c}" for c in agreeing))
+        for rows, agreeing in (
+            (cells.dropna(), ["number", "nationality"]),
+            (by_number.dropna(subset="number"), ["number"]),
+            (by_nationality.dropna(subset="nationality"), ["nationality"]),
+            (by_name, []),
+        )
+    )
+
+
 def _similar_spellings(drivers: DataFrame, source: DataFrame) -> DataFrame:
     """Pairs of distinct names with their ``similarity`` and how far they ``overlap``.
 
     Either the whole names agree but for typos, word order or being cut to the column's length,
     or one name is just the other's 'surname' or 'forename'.
     """
-    ours = never_broadcast(_blocking_keys(drivers))
-    theirs = _blocking_keys(source).toDF("source_name", "source_folded", "source_part", "key")
+    ours, theirs = run_together(
+        drivers.sparkSession,
+        lambda: materialize(_blocking_keys(drivers)),
+        lambda: materialize(_blocking_keys(source)),
+    )
+    theirs = theirs.toDF("source_name", "source_folded", "source_part", "key")
     # Two mere parts do not meet, or everyone would be compared with all who share a forename.
     met = union_all(
         [
-            ours.where("part = 'whole'").join(theirs, "key"),
-            ours.where("part != 'whole'").join(theirs.where("source_part = 'whole'"), "key"),
+            tiled_join(ours.where("part = 'whole'"), theirs, ["key"]),
+            tiled_join(ours.where("part != 'whole'"), theirs.where("source_part = 'whole'"), ["key"]),
         ]
     )
     # The labels sort from the weakest overlap to the strongest.

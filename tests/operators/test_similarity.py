@@ -32,26 +32,23 @@ def test_names_within_one_edit_are_those_of_comparing_all_pairs(frame, names):
     assert bag(similarity.within_one_edit(rows, rows)) == bag(expected)
 
 
-def test_minhash_finds_pairs_close_to_the_threshold(frame):
-    # Made-up names: random letters, and the same with one letter replaced.
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
+def test_similar_names_are_those_of_comparing_all_pairs(frame, threshold):
+    # Made-up names from three letters, so that many pairs lie on or near the threshold.
     rng = random.Random(3)
-    names = ["".join(rng.choices("abcdefghijklmnop", k=12)) for _ in range(400)]
-    typos = {name: f"{name[:5]}z{name[6:]}" for name in names}
-    grams = brute_force.trigram_set
-    expected = {
-        (a, b)
-        for a, b in typos.items()
-        if len(grams(a) & grams(b)) / len(grams(a) | grams(b)) >= 0.6
-    }
-    found = similarity.similar_names(
-        frame("name string", zip(typos)), frame("name string", zip(typos.values())), 0.6
-    )
-    pairs = {row[:2] for row in found.collect()}
-    assert len(expected) > 300
-    assert pairs <= expected and len(pairs) >= 0.97 * len(expected)
-
-
-@pytest.mark.parametrize("names", [0, 10**4, 10**9])
-def test_bands_keep_the_miss_chance_at_any_size(names):
-    width, bands = similarity.band_layout(names, 0.6)
-    assert (1 - 0.6**width) ** bands <= similarity.MISS_CHANCE
+    names = {"".join(rng.choices("abc", k=rng.randint(1, 12))) for _ in range(400)}
+    grams = {name: brute_force.trigram_set(name) for name in names}
+    expected = [
+        (a, b, shared)
+        for a, b in product(names, repeat=2)
+        if (shared := len(grams[a] & grams[b]) / len(grams[a] | grams[b])) >= threshold
+    ]
+    unrelated = map(str, range(2000 if threshold == 0.6 else 0))
+    left, right = frame("name string", zip(names)), frame("name string", zip([*names, *unrelated]))
+    assert bag(similarity.similar_names(left, right, threshold)) == bag(expected)
+
+
+@pytest.mark.parametrize("others", [0, 20_000])
+def test_rows_per_name_do_not_grow_with_the_table(frame, others):
+    names = frame("name string", zip(["abcdefghijkl", *map(str, range(others))]))
+    assert similarity.rare_trigrams(names, 0.6).where("name = 'abcdefghijkl'").count() == 5

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
+import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from lapledger.plans import matching
+from lapledger.plans.matching import matcher
 from lapledger.sources.store import TableStore
 from tests import brute_force
 from tests.support import bag, read_rows, records
@@ -58,7 +59,7 @@ def test_identity_clusters_are_those_of_linking_all_pairs(spark, data_dir):
     assert bag(matching.cluster_driver_identities(spark, data_dir)) == bag(expected)
 
 
-def test_name_links_are_right_and_nearly_complete(spark, data_dir):
+def test_name_links_are_those_of_comparing_all_pairs(spark, data_dir):
     source = {
         row["src_driver_id"]: brute_force.trigram_set(brute_force.source_name(row))
         for row in read_rows(data_dir, "src_drivers")
@@ -71,11 +72,7 @@ def test_name_links_are_right_and_nearly_complete(spark, data_dir):
         for source_id, theirs in source.items()
         if (similarity := len(ours & theirs) / len(ours | theirs)) >= 0.6
     }
-    found = [tuple(row) for row in matching.approx_name_links(spark, data_dir).collect()]
-    missed = expected - set(found)
-    assert len(found) == len(set(found)) and set(found) <= expected
-    assert len(missed) <= math.ceil(0.05 * len(expected))
-    assert all(similarity < 1 for *_, similarity in missed)
+    assert bag(matching.approx_name_links(spark, data_dir)) == bag(expected)
 
 
 def test_track_links_are_those_of_comparing_all_pairs(spark, data_dir):
@@ -106,6 +103,28 @@ def test_every_driver_outside_training_gets_one_proposal(spark, data_dir):
             assert row.src_driver_id in known and 0 <= row.confidence <= 1
 
 
+def test_no_kind_of_namesake_is_kept_from_the_matcher(frame):
+    rng, names = random.Random(4), ["jon holm", "ana ruiz", "li wen"]
+    values = list(product([None, *"1357"], [None, *"vwxyz"]))
+    source = [("jon holm", "7", None), ("jon holm", None, None)]
+    source += [(name, *rng.choice(values)) for name in ["ana ruiz"] * 200 + ["li wen"] * 9]
+    drivers = [(name, *pair) for name in names for pair in values]
+
+    lowest = {}
+    for (driver, ours), (candidate, theirs) in product(enumerate(drivers), enumerate(source)):
+        if ours[0] == theirs[0]:
+            kind = tuple(a and b and a == b for a, b in zip(ours, theirs, strict=True))
+            lowest.setdefault((driver, kind), (driver, candidate))
+
+    def people(key, rows):
+        schema = f"{key} long, name string, number string, nationality string"
+        return frame(schema, [(i, *row) for i, row in enumerate(rows)]).selectExpr("*", "name AS folded")
+
+    asked = people("driver_id", drivers).selectExpr("*", "0L AS truth", "'unlinked' AS split")
+    found = matcher._candidates(asked, people("src_driver_id", source))
+    assert bag(found.select("driver_id", "src_driver_id")) == bag(lowest.values())
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_matcher_finds_held_out_links(spark, sample_data, scale, out_dir):
     data = sample_data / scale
