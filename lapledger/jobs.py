@@ -24,5 +24,7 @@ def equivalent_sql(job: Job) -> str | None:
     These queries lie in the ``sql`` folder of the job's package. They are written for plainness,
     not for speed, and serve only to test the jobs.
     """
-    file = resources.files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
+    if not (package := inspect.getmodule(job).__package__):
+        return None
+    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.errors import IntegrityError
+from lapledger.functions.text import name_key
 from lapledger.operators.combine import attach, union_all
 from lapledger.session import run_together
 from lapledger.sources.literals import literal_rows
@@ -116,6 +117,15 @@ class Unique(KeyRule):
         return _rows_per_key(rows, self.columns).where("row_count > 1")
 
 
+@dataclass(frozen=True)
+class UniqueName(Unique):
+    """No two rows match in these names, which ignores case and trailing spaces."""
+
+    def offending_keys(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        as_matched = rows.withColumns({name: name_key(name) for name in self.columns})
+        return super().offending_keys(as_matched, tables)
+
+
 @dataclass(frozen=True)
 class PrimaryKey(KeyRule):
     """The column is never null and holds no value twice."""

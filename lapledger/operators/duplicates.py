@@ -18,7 +18,7 @@ from lapledger.operators.ordering import (
 from lapledger.sources.scratch import materialize
 
 
-def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
+def latest_versions(rows: DataFrame, key: str | list[str], version: str) -> DataFrame:
     """The row with the greatest ``version`` for each key; one of them if several tie.
 
     Spark applies the filter on the row number before the shuffle too, so a key sends at most
@@ -85,14 +85,10 @@ def collapse_duplicates(rows: DataFrame, keys: Sequence[str], row_id: str) -> Da
         for name in rows.columns
         if name not in (*keys, row_id)
     )
-    repeated = materialize(repeated_keys(rows, keys))
-    lone = attach(rows, repeated, keys, "left_anti").selectExpr("*", "1L AS rows_merged")
-    collapsed = (
-        attach(rows, repeated, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.expr(f"max({row_id}) AS {row_id}"), F.expr("count(*) AS rows_merged"), *filled)
+    collapsed = rows.groupBy(*keys).agg(
+        F.expr(f"max({row_id}) AS {row_id}"), F.expr("count(*) AS rows_merged"), *filled
     )
-    return lone.unionByName(collapsed)
+    return collapsed.select(*rows.columns, "rows_merged")
 
 
 def conflicting_values(

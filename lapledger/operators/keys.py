@@ -23,7 +23,7 @@ def highest_key(table: DataFrame, key: str) -> int:
 def assign_keys(
     rows: DataFrame, key: str, order: Sequence[Column | str], *, after: DataFrame
 ) -> DataFrame:
-    """Give new rows consecutive keys that continue after those of an existing table."""
+    """Give new rows consecutive keys that continue after the greatest ``key`` of ``after``."""
     numbered, highest = run_together(
         rows.sparkSession, lambda: number_rows(rows, order, key), lambda: highest_key(after, key)
     )

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.operators.combine import attach
-from lapledger.operators.duplicates import repeated_keys
+from lapledger.operators.combine import attach, union_all
 from lapledger.operators.keys import assign_keys
 from lapledger.operators.mutations import insert_rows
-from lapledger.session import run_together
+from lapledger.operators.ordering import hot_groups
 from lapledger.sources.scratch import materialize
 
 
@@ -23,10 +21,12 @@ class Merged:
 
     ``rows`` is the table's next state, with an ``action`` of 'updated', 'inserted' or 'kept'.
     ``refused`` holds the source rows that were not applied, with their ``reason``.
+    ``sharing`` is the part of ``rows`` that is equal to another row in the matched columns.
     """
 
     rows: DataFrame
     refused: DataFrame
+    sharing: DataFrame
 
 
 def merge(
@@ -37,6 +37,7 @@ def merge(
     update: Sequence[str],
     key: str,
     key_order: Sequence[Column | str],
+    used_keys: DataFrame | None = None,
     insert_repeats: bool = False,
 ) -> Merged:
     """Update the target rows that a source row matches, and insert the other source rows.
@@ -51,6 +52,8 @@ def merge(
         update: The columns that a match takes from the source. Nulls overwrite.
         key: The surrogate key. Inserted rows continue after the highest existing one.
         key_order: The order in which inserted rows take their keys.
+        used_keys: The values of ``key`` to continue after, if not just the target's. Include those
+            that other tables point at, or a new row may become the parent of their orphans.
         insert_repeats: Source rows that are equal in ``on`` are refused as 'ambiguous'. With
             this flag they are all inserted instead, provided that they match no target row.
     """
@@ -58,34 +61,61 @@ def merge(
     if "reason" not in source.columns:
         source = source.selectExpr("*", "string(NULL) AS reason")
     source = materialize(source)
-    stored = target.withColumns(match)
-    offered = source.where("reason IS NULL").withColumns(match)
-
-    # Rows are only ever joined to distinct keys. A key that is frequent on both sides thus costs
-    # the sum of its rows and not their product.
-    stored_keys = stored.select(*match).dropna().distinct()
-    repeated = repeated_keys(offered, list(match)).dropna()
-    not_new = stored_keys if insert_repeats else stored_keys.union(repeated)
-    new_rows = attach(offered, not_new, match, "left_anti").drop(*match)
-    repeated, new_rows = run_together(
-        target.sparkSession,
-        partial(materialize, repeated),
-        partial(assign_keys, new_rows, key, key_order, after=target),
+    sides = {"old": target, "new": source.where("reason IS NULL")}
+    both = union_all(
+        rows.select(F.struct("*").alias(side), *(c.alias(name) for name, c in match.items()))
+        for side, rows in sides.items()
     )
-
-    updates = attach(offered, repeated, match, "left_anti").selectExpr(
-        *match, "true AS _matched", *(f"{name} AS _new_{name}" for name in update)
+    action = f"""
+        CASE WHEN {" OR ".join(f"{name} IS NULL" for name in match)}
+                 THEN if(new IS NULL, 'kept', 'inserted')
+             WHEN new IS NULL THEN if(offers = 1, 'updated', 'kept')
+             WHEN holders = 0 AND (offers = 1 OR {insert_repeats}) THEN 'inserted'
+             WHEN offers > 1 THEN 'ambiguous' END"""
+    values = ", ".join(
+        f"if(action = 'updated', offer.{c}, old.{c}) AS {c}" if c in update else f"old.{c}"
+        for c in target.columns
     )
-    existing = stored.join(updates, list(match), "left").selectExpr(
-        *(f"if(_matched, _new_{c}, {c}) AS {c}" if c in update else c for c in target.columns),
-        "if(_matched, 'updated', 'kept') AS action",
+    classified = materialize(
+        _with_key_summary(both, list(match))
+        .withColumn("action", F.expr(action))
+        .dropna(subset="action")
+        .selectExpr(
+            f"struct({values}) AS old", "new", "action", "nvl(nullif(holders, 0), offers) AS equals"
+        )
     )
 
-    contested = repeated
-    if insert_repeats:
-        contested = attach(stored, repeated, match, "left_semi").select(*match).distinct()
-    ambiguous = attach(offered, contested, match, "left_semi").drop(*match)
+    new_rows = assign_keys(
+        classified.where("action = 'inserted'").select("new.*", "action", "equals"),
+        key,
+        key_order,
+        after=target if used_keys is None else used_keys,
+    )
+    existing = classified.where("action IN ('updated', 'kept')").select("old.*", "action", "equals")
+    rows = insert_rows(existing, new_rows)
+    ambiguous = classified.where("action = 'ambiguous'").select("new.*")
     return Merged(
-        rows=insert_rows(existing, new_rows.selectExpr("*", "'inserted' AS action")),
+        rows=rows.drop("equals"),
         refused=source.dropna(subset="reason").unionByName(ambiguous.fillna("ambiguous", "reason")),
+        sharing=rows.where("equals > 1").drop("equals"),
     )
+
+
+def _with_key_summary(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tell each row how many stored rows hold its key, how many are offered, and one of those.
+
+    Both sides are shuffled once, and rows never meet in pairs. A hot key is not shuffled at all:
+    its summary is broadcast, and there are no more hot keys than tasks.
+    """
+    summary = {
+        "holders": F.count("old"),
+        "offers": F.count("new"),
+        "offer": F.first("new", ignorenulls=True),
+    }
+    windowed = {name: value.over(Window.partitionBy(*keys)) for name, value in summary.items()}
+    hot = hot_groups(rows, *keys)
+    if hot is None:
+        return rows.withColumns(windowed)
+    totals = rows.where(hot).groupBy(*keys).agg(*(v.alias(name) for name, v in summary.items()))
+    in_place = attach(rows.where(hot), F.broadcast(totals), keys)
+    return rows.where(~hot).withColumns(windowed).unionByName(in_place)

@@ -20,6 +20,8 @@ from lapledger.sources.scratch import materialize
 
 # One task sorts this many rows in less time than it takes to share them out.
 SMALL_GROUP_ROWS = 20_000
+# So many rows of a group of that size are in the sample from which hot groups are found.
+_SAMPLED_ROWS = 200
 
 _SLICE = "_slice"
 _SLOT = "_slot"
@@ -55,13 +57,15 @@ def hot_groups(rows: DataFrame, *keys: str) -> Column | None:
     """A condition on ``keys`` that picks out the hot groups; None if there are none.
 
     A group is hot if it is large and has more than one task's fair share of the rows, so there
-    are always fewer of them than tasks.
+    are never more of them than tasks. A sample tells, as the answer only chooses between plans.
     """
     tasks = shuffle_partitions(rows.sparkSession)
     digest = F.xxhash64(*keys)
-    large = rows.groupBy(digest).count().where(f"count > {SMALL_GROUP_ROWS}")
+    share = _SAMPLED_ROWS / max(SMALL_GROUP_ROWS, _SAMPLED_ROWS)
+    sample = rows.select(*keys).sample(share, seed=0)
+    large = sample.groupBy(digest).count().where(F.col("count") > SMALL_GROUP_ROWS * share)
     largest = large.orderBy(F.desc("count")).take(tasks)
-    fair_share = rows.count() // tasks if largest else 0
+    fair_share = sample.count() // tasks if largest else 0
     hot = [group for group, size in largest if size > fair_share]
     return digest.isin(hot) if hot else None
 

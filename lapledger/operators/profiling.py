@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from lapledger.operators.combine import union_all
+from lapledger.operators.combine import attach, union_all
+from lapledger.session import run_together
 from lapledger.sources.literals import literal_rows
+from lapledger.sources.scratch import materialize
 
 # 2 ** 14 registers per sketch give a standard error of under 1%.
 SKETCH_BITS = 14
@@ -60,32 +63,44 @@ def count_values(rows: DataFrame) -> DataFrame:
 
 
 def measure_keys(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per named candidate key, saying how badly the table breaks it, from one scan."""
-    columns = sorted({name for key in candidates.values() for name in key})
+    """One row per named candidate key, saying how badly the table breaks it.
 
-    def grouping_id(key: Sequence[str]) -> int:
-        return int("".join("0" if name in key else "1" for name in columns), 2)
-
-    distinct_sets = {grouping_id(key): list(key) for key in candidates.values()}
-    measured = (
-        rows.groupingSets(list(distinct_sets.values()), *columns)
-        .agg(F.grouping_id().alias("set_id"), F.expr("count(*) AS n"))
-        .groupBy("set_id")
+    A row that is alone with a key is alone with any wider one. So only the narrowest candidates
+    are counted over the whole table, and the others over the rows that repeat one of those.
+    """
+    families: dict[str, list[str]] = defaultdict(list)
+    for name, key in candidates.items():
+        within = (other for other, columns in candidates.items() if set(columns) <= set(key))
+        families[min(within, key=lambda other: len(candidates[other]))].append(name)
+
+    def repeats(table: DataFrame, name: str) -> DataFrame:
+        groups = table.groupBy(*candidates[name]).agg(F.expr("count(*) AS n"))
+        return groups.where("n > 1").withColumn("candidate", F.lit(name))
+
+    def family_repeats(root: str) -> DataFrame:
+        narrow = materialize(repeats(rows, root))
+        wider = [name for name in families[root] if name != root]
+        if not wider:
+            return narrow
+        columns = sorted({column for name in wider for column in candidates[name]})
+        suspects = materialize(attach(rows.select(columns), narrow, candidates[root], "left_semi"))
+        return union_all([narrow, *(repeats(suspects, name) for name in wider)])
+
+    spark = rows.sparkSession
+    total, *found = run_together(spark, rows.count, *(partial(family_repeats, f) for f in families))
+    # A group of one row for each candidate lists those without repeats too.
+    unrepeated = literal_rows(spark, [(name, 1) for name in candidates], "candidate string, n long")
+    return (
+        union_all([unrepeated, *found])
+        .groupBy("candidate")
         .agg(
-            F.expr("count(*) AS distinct_keys"),
+            F.expr(f"{total} - sum(n - 1) AS distinct_keys"),
             F.expr("count_if(n > 1) AS repeated_keys"),
             F.expr("sum(n - 1) AS surplus_rows"),
-            F.expr("max(n) AS largest_group"),
+            F.expr(f"least(max(n), {total}) AS largest_group"),
+            F.expr("max(n) = 1 AS holds"),
         )
     )
-    names = [(name, grouping_id(key)) for name, key in candidates.items()]
-    return (
-        literal_rows(rows.sparkSession, names, "candidate string, set_id long")
-        .join(measured, "set_id", "left")
-        .drop("set_id")
-        .fillna(0)
-        .selectExpr("*", "repeated_keys = 0 AS holds")
-    )
 
 
 def estimate_combinations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

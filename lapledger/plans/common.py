@@ -7,9 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.constraints import Tables
+from lapledger.operators.combine import union_all
+from lapledger.operators.constraints import ForeignKey, Tables
 from lapledger.operators.duplicates import latest_versions
+from lapledger.rules import KEY_RULES
+from lapledger.schemas import key_of
 from lapledger.sources.scratch import materialize
+from lapledger.sources.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,24 @@ def with_local_keys(source_results: DataFrame, tables: Tables) -> DataFrame:
     return source_results.selectExpr("*", f"CASE {cases} END AS unmapped")
 
 
+def foreign_keys_to(store: TableStore, parent: str) -> list[tuple[str, ForeignKey]]:
+    """The tables of this warehouse that point at a table, each with its rule."""
+    return [
+        (child, rule)
+        for child, rules in KEY_RULES.items()
+        for rule in rules
+        if isinstance(rule, ForeignKey) and rule.parent == parent
+        if store.can_read(child) and rule.column in store.schema(child).names
+    ]
+
+
+def keys_in_use(store: TableStore, table: str) -> DataFrame:
+    """The keys of a table and all that point at it. A new row must not adopt somebody's orphans."""
+    key = key_of(table)
+    holders = [(table, key), *((child, rule.column) for child, rule in foreign_keys_to(store, table))]
+    return union_all(store[name].selectExpr(f"{column} AS {key}") for name, column in holders)
+
+
 def calendar(tables: Tables) -> DataFrame:
     """The races whose season exists, with its ``calendar_year``."""
     return tables["races"].join(tables["seasons"], "season_id")
@@ -80,6 +102,40 @@ def race_lookup(tables: Tables, *columns: str) -> DataFrame:
     return materialize(located_calendar(tables).select("race_id", *columns))
 
 
+def audit_sheet(tables: Tables, race_id: int | None = None) -> DataFrame:
+    """The source's current results, of one race or all, under both source and local keys."""
+    races = race_lookup(tables, "temp_race_id", "season_id", "calendar_year", "track_name")
+    if race_id is not None:
+        races = races.where(F.col("race_id") == race_id)
+    return (
+        current_source_results(tables)
+        .join(races.withColumnRenamed("temp_race_id", "src_race_id"), "src_race_id")
+        .join(DRIVER_CROSSWALK.pairs(tables), "src_driver_id")
+        .join(TEAM_CROSSWALK.pairs(tables), "constructor_id")
+        .select(
+            "result_id",
+            "src_race_id",
+            "race_id",
+            "src_driver_id",
+            "driver_id",
+            "constructor_id",
+            "team_id",
+            "car_number",
+            "grid",
+            "finish_position",
+            "position_order",
+            "laps",
+            "race_ms",
+            "fastest_lap",
+            "fastest_lap_time",
+            "fastest_lap_speed",
+            "season_id",
+            "calendar_year",
+            "track_name",
+        )
+    )
+
+
 def results_by_year(tables: Tables) -> DataFrame:
     """The results whose race and season exist, with their ``calendar_year``."""
     raced = tables["race_results"].join(tables["races"], "race_id")

@@ -1,5 +1,6 @@
 """Creating the warehouse, taking in files and releases, and the end-to-end loads."""
 
+from lapledger.plans.loading.engines import load_team_engines
 from lapledger.plans.loading.first_load import (
     append_sheet_drivers,
     create_warehouse,
@@ -18,6 +19,7 @@ __all__ = [
     "ingest_source_files",
     "load_points_scales",
     "load_source_releases",
+    "load_team_engines",
     "refresh_warehouse",
     "relax_nullability",
     "result_version_history",

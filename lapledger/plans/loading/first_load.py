@@ -82,16 +82,28 @@ def add_engine_makers(store: TableStore, names: Sequence[str]) -> None:
 def load_points_scales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive each sheet's place-to-points lookup and write it as ``points_scales``."""
     with publishing(spark, data_dir, out_dir) as store:
-        return store.stage("points_scales", points_scales(store["race_sheets"]))
+        scales = without_bonus_points(typed_scales(store["race_sheets"]))
+        return store.stage("points_scales", scales)
 
 
-def points_scales(sheets: DataFrame) -> DataFrame:
+def typed_scales(sheets: DataFrame) -> DataFrame:
     """Number each sheet's awards from the highest down, so that the key is the finishing place."""
     awards = sheets.where("points_awarded != 0").selectExpr(
         "sheet_id", "points_awarded AS finish_points_award"
     )
+    return number_by_value(awards, "sheet_id", "finish_points_award", "position_id")
+
+
+def first_sheet_scale(sheets: DataFrame) -> DataFrame:
+    """The places and awards of the sheet with the lowest id, as they were typed."""
+    first_sheet = sheets.where(F.col("sheet_id") == sheets.selectExpr("min(sheet_id)").first()[0])
+    return typed_scales(first_sheet).drop("sheet_id")
+
+
+def without_bonus_points(scale: DataFrame) -> DataFrame:
+    """A scale in which second place has its plain award. The places stay."""
     return update_where(
-        number_by_value(awards, "sheet_id", "finish_points_award", "position_id"),
+        scale,
         F.col("finish_points_award") == WITH_BONUS_POINT,
         {"finish_points_award": F.lit(WITHOUT_BONUS_POINT)},
     )
@@ -131,6 +143,4 @@ def _quarantine_long_names(store: TableStore, tables: Sequence[str]) -> None:
 
 
 def _load_positions(store: TableStore) -> None:
-    sheets = store["race_sheets"]
-    first_sheet = sheets.where(F.col("sheet_id") == sheets.selectExpr("min(sheet_id)").first()[0])
-    store.append("positions", points_scales(first_sheet).drop("sheet_id"))
+    store.append("positions", without_bonus_points(first_sheet_scale(store["race_sheets"])))

@@ -7,16 +7,21 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapledger.errors import IntegrityError
 from lapledger.operators.duplicates import latest_versions, version_history
 from lapledger.schemas import SOURCE
-from lapledger.sources.buckets import BucketedTable
 from lapledger.sources.literals import literal_rows
-from lapledger.sources.scratch import new_output_folder
 from lapledger.sources.store import TableStore, open_output, publishing
+from lapledger.sources.versioned import VersionedTable
 
-CURRENT_RESULTS = BucketedTable("current_results", SOURCE["src_results"], key="result_id")
+RELEASED_RESULTS = VersionedTable(
+    "released_results",
+    StructType(list(SOURCE["src_results"])).add("release_number", "integer"),
+    key=["result_id"],
+    version="release_number",
+)
 
 JOURNAL = (
     "release_number int, rows_read long, inserted long, updated long, unchanged long,"
@@ -25,20 +30,19 @@ JOURNAL = (
 
 
 def load_source_releases(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stop_after: int | None = None
 ) -> DataFrame:
-    """Load the source's archive into ``current_results`` release by release; returns the journal.
+    """Load the source's archive into ``released_results`` release by release; returns the journal.
 
-    The work is done in two runs, with the releases of the last century in the first. The second
-    is offered all releases and learns from the journal alone which of them to skip.
+    A run that crashed, or was told to ``stop_after`` a release, is resumed by the next one on the
+    same folder, which learns from the journal what to skip.
     """
-    releases = split_into_releases(TableStore(spark, data_dir)["src_results"])
-    out_dir = out_dir or new_output_folder(spark)
-    for offered in (releases[:3], releases):
-        store = open_output(spark, data_dir, out_dir)
-        for number, release in enumerate(offered):
-            apply_release(store, number, release)
-    return load_journal(TableStore(spark, out_dir))
+    store = open_output(spark, data_dir, out_dir)
+    for number, release in enumerate(split_into_releases(store["src_results"])):
+        apply_release(store, number, release)
+        if number == stop_after:
+            break
+    return load_journal(store)
 
 
 def split_into_releases(
@@ -56,7 +60,7 @@ def load_journal(store: TableStore) -> DataFrame:
 
 
 def apply_release(store: TableStore, number: int, release: DataFrame) -> bool:
-    """Upsert a release into ``current_results``; returns False if it was applied already.
+    """Upsert a release into ``released_results``; returns False if it was applied already.
 
     The table and its journal entry are published together, so a release counts exactly once.
     """
@@ -67,18 +71,19 @@ def apply_release(store: TableStore, number: int, release: DataFrame) -> bool:
     if number < last_number:
         raise IntegrityError(f"Release {number} would undo the later release {last_number}")
 
-    rows_per_bucket = CURRENT_RESULTS.touched_by(release)
-    written = CURRENT_RESULTS.upsert(
-        store,
-        latest_versions(release, "result_id", "published_at"),
-        rows_per_bucket,
-        compare=release.drop("result_id", "published_at").columns,
+    before = store.draft()
+    latest = latest_versions(release, "result_id", "published_at")
+    written = RELEASED_RESULTS.upsert(store, latest.withColumn("release_number", F.lit(number)))
+    values = F.struct(*release.drop("result_id", "published_at").columns)
+    old = RELEASED_RESULTS.look_up(before, written).select("result_id", values.alias("old"))
+    inserted, updated, unchanged = (
+        written.select("result_id", values.alias("new"))
+        .join(old, "result_id", "left")
+        .selectExpr("count_if(old IS NULL)", "count_if(old != new)", "count_if(old = new)")
+        .first()
     )
-    inserted, updated, unchanged = written.select(
-        *(F.count_if(F.col("action") == each) for each in ("inserted", "updated", "unchanged"))
-    ).first()
-    rows_read = sum(rows_per_bucket.values())
-    entry = [number, rows_read, inserted, updated, unchanged, stored_rows + inserted]
+    entry = [number, release.count(), inserted, updated, unchanged, stored_rows + inserted]
+    RELEASED_RESULTS.compact(store)
     store.publish(journal=[*journal, entry])
     return True
 

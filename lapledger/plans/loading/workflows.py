@@ -73,15 +73,16 @@ def _points_by_source_key(tables: Tables) -> DataFrame:
     )
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stop_after: str | None = None
+) -> DataFrame:
     """Merge the source into a warehouse and repair it; returns the published results by name.
 
-    The work is done in two runs, as a scheduler would split it: the small tables first, then
-    the results. The second run knows only what the first recorded in the folder.
+    A run that crashed, or was told to ``stop_after`` a stage, has published nothing. The next run
+    on the same folder takes up its finished stages.
     """
     out_dir = out_dir or new_output_folder(spark)
-    run_refresh(spark, data_dir, out_dir, stop_after="merge_races")
-    run_refresh(spark, data_dir, out_dir)
+    run_refresh(spark, data_dir, out_dir, stop_after=stop_after)
     return _results_by_name(TableStore(spark, out_dir))
 
 

@@ -7,13 +7,18 @@ from lapledger.plans.merging.races import (
     merge_seasons,
     resolve_race_collisions,
 )
-from lapledger.plans.merging.results import merge_results, preview_result_updates
+from lapledger.plans.merging.results import (
+    merge_results,
+    merge_results_by_car,
+    preview_result_updates,
+)
 
 __all__ = [
     "backfill_races_by_date",
     "merge_drivers",
     "merge_races",
     "merge_results",
+    "merge_results_by_car",
     "merge_seasons",
     "merge_teams",
     "merge_tracks",

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import full_name, name_key
-from lapledger.operators.constraints import NotNull, first_broken
-from lapledger.operators.merge import merge
+from lapledger.operators.constraints import NotNull, UniqueName, first_broken
+from lapledger.operators.merge import Merged, merge
+from lapledger.plans.common import keys_in_use
 from lapledger.plans.merging.staging import stage_merged, widened
 from lapledger.plans.quality.audits import count_driver_names
 from lapledger.rules import SOURCE_DOMAINS, fits_text
@@ -46,7 +47,7 @@ def merge_teams(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def upsert_tracks(store: TableStore) -> DataFrame:
-    """Stage the merged tracks and ``tracks_quarantine``."""
+    """Stage the merged tracks, ``tracks_quarantine`` and ``shared_track_names``."""
     rules = [NotNull("circuit_ref"), *SOURCE_DOMAINS["src_circuits"]]
     circuits = store["src_circuits"].distinct().withColumn("reason", first_broken(rules))
     merged = merge(
@@ -56,12 +57,13 @@ def upsert_tracks(store: TableStore) -> DataFrame:
         update=list(CIRCUIT_DETAILS.values()),
         key="track_id",
         key_order=["temp_circuit_id"],
+        used_keys=keys_in_use(store, "tracks"),
     )
-    return stage_merged(store, "tracks", merged, unique=[["track_id"], ["track_name"]])
+    return _stage_named(store, "tracks", merged)
 
 
 def upsert_teams(store: TableStore) -> DataFrame:
-    """Stage the merged teams and ``teams_quarantine``."""
+    """Stage the merged teams, ``teams_quarantine`` and ``shared_team_names``."""
     rules = [NotNull("constructor_name"), *SOURCE_DOMAINS["src_constructors"]]
     constructors = store["src_constructors"].distinct().withColumn("reason", first_broken(rules))
     merged = merge(
@@ -71,8 +73,17 @@ def upsert_teams(store: TableStore) -> DataFrame:
         update=["constructor_id", "nationality"],
         key="team_id",
         key_order=["constructor_id"],
+        used_keys=keys_in_use(store, "teams"),
     )
-    return stage_merged(store, "teams", merged, unique=[["team_id"], ["team_name"]])
+    return _stage_named(store, "teams", merged)
+
+
+def _stage_named(store: TableStore, table: str, merged: Merged) -> DataFrame:
+    """A merge may not repeat a name. Names that were repeated before it are reported."""
+    key, name, *_ = store.schema(table).names
+    rows = stage_merged(store, table, merged, unique=[[key], [name]])
+    store.stage(f"shared_{name}s", UniqueName((name,)).offending_keys(rows, store))
+    return rows
 
 
 def upsert_drivers(store: TableStore) -> DataFrame:
@@ -97,6 +108,7 @@ def upsert_drivers(store: TableStore) -> DataFrame:
         update=["temp_driver_id", "driver_number", "nationality"],
         key="driver_id",
         key_order=["temp_driver_id"],
+        used_keys=keys_in_use(store, "drivers"),
         insert_repeats=True,
     )
     drivers = stage_merged(store, "drivers", merged)

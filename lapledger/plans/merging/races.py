@@ -21,7 +21,7 @@ from lapledger.operators.ordering import (
     sum_after,
     sum_before,
 )
-from lapledger.plans.common import track_names
+from lapledger.plans.common import keys_in_use, track_names
 from lapledger.plans.merging.staging import stage_merged, widened
 from lapledger.rules import SEASON_TRACK
 from lapledger.session import run_together
@@ -46,7 +46,8 @@ def merge_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = None
             .agg(F.expr("count(DISTINCT src_race_id) AS source_races"))
         )
         new_years = years.join(seasons, "calendar_year", "left_anti")
-        added = assign_keys(new_years, "season_id", ["calendar_year"], after=seasons)
+        used = keys_in_use(store, "seasons")
+        added = assign_keys(new_years, "season_id", ["calendar_year"], after=used)
         kept = seasons.join(years, "calendar_year", "left").selectExpr(
             *seasons.columns, "nvl(source_races, 0) AS source_races", "'kept' AS action"
         )
@@ -111,6 +112,7 @@ def upsert_races(store: TableStore) -> DataFrame:
             update=["race_day", "race_start_time", "temp_race_id"],
             key="race_id",
             key_order=["temp_race_id", "track_id", "season_id"],
+            used_keys=keys_in_use(store, "races"),
         ),
         lambda: store.stage("tracks", insert_rows(store["tracks"], added), store.schema("tracks")),
     )
@@ -168,7 +170,7 @@ def _tracks_to_add(homeless_events: DataFrame) -> DataFrame:
     return homeless_events.groupBy("load_track_name").agg(F.expr("min(track_id) AS track_id"))
 
 
-def _copy_tracks(wanted: DataFrame, tables: Tables) -> DataFrame:
+def _copy_tracks(wanted: DataFrame, tables: TableStore) -> DataFrame:
     """New track rows, under keys and circuit ids that nothing uses.
 
     Made-up circuit ids count down from below zero, so no later source circuit can claim one.
@@ -178,7 +180,7 @@ def _copy_tracks(wanted: DataFrame, tables: Tables) -> DataFrame:
     copies, last_key, lowest_circuit = run_together(
         tracks.sparkSession,
         lambda: number_rows(tracks.join(wanted, "track_id"), ["load_track_name"], "number"),
-        lambda: highest_key(tracks, "track_id"),
+        lambda: highest_key(keys_in_use(tables, "tracks"), "track_id"),
         lambda: circuit_ids.selectExpr("least(min(circuit_id), 0)").first()[0],
     )
     new_values = {

@@ -16,6 +16,7 @@ from lapledger.plans.merging.staging import stage_merged, widened
 from lapledger.plans.quality.checks import repeated_result_keys
 from lapledger.rules import LOADABLE_RESULT
 from lapledger.schemas import RESULT_COLUMN_NAMES
+from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, publishing
 
@@ -31,6 +32,7 @@ OUTCOME_COLUMNS = (
 )
 
 DRIVER_AND_RACE = ("driver_id", "race_id")
+DRIVER_RACE_AND_CAR = (*DRIVER_AND_RACE, "car_number")
 
 
 def merge_results(
@@ -43,12 +45,23 @@ def merge_results(
     """Upsert the source's current results through the crosswalks; returns every result's action.
 
     Two cars of one driver in a race are both inserted, but are ambiguous once either is stored.
-    Add 'car_number' to ``match_on`` to tell them apart.
+    :func:`merge_results_by_car` tells them apart.
     """
     with publishing(spark, data_dir, out_dir) as store:
         return upsert_results(store, match_on)
 
 
+def merge_results_by_car(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Upsert the source's results by driver, race and car number; returns every result's action.
+
+    A missing number matches only a missing one. A mistyped number matches nothing, so correct
+    those first, or the source's row is inserted beside the typed one.
+    """
+    return merge_results(spark, data_dir, out_dir, match_on=DRIVER_RACE_AND_CAR)
+
+
 def upsert_results(store: TableStore, match_on: Sequence[str] = DRIVER_AND_RACE) -> DataFrame:
     """Stage the merged results, ``race_results_quarantine`` and ``repeated_result_keys``.
 
@@ -67,8 +80,13 @@ def upsert_results(store: TableStore, match_on: Sequence[str] = DRIVER_AND_RACE)
         key_order=["result_id", "driver_id", "team_id", "race_id"],
         insert_repeats=True,
     )
-    results = stage_merged(store, "race_results", merged)
-    store.stage("repeated_result_keys", repeated_result_keys(results))
+    # Both unique keys hold driver, race and car, so a row that is alone with these breaks neither.
+    suspects = merged.sharing if set(match_on) <= set(DRIVER_RACE_AND_CAR) else merged.rows
+    results, _ = run_together(
+        store.spark,
+        lambda: stage_merged(store, "race_results", merged),
+        lambda: store.stage("repeated_result_keys", repeated_result_keys(suspects)),
+    )
     return results
 
 

@@ -13,7 +13,9 @@ SELECT driver_id, driver_full_name, src_driver_id, u.driver_number, u.nationalit
        'updated'
 FROM stored JOIN unambiguous u USING (name)
 UNION ALL
-SELECT (SELECT coalesce(max(driver_id), 0) FROM drivers)
+SELECT (SELECT coalesce(max(driver_id), 0)
+        FROM (SELECT driver_id FROM drivers UNION SELECT driver_id FROM race_results
+              UNION SELECT duplicate_of FROM drivers))
            + row_number() OVER (ORDER BY src_driver_id),
        spelling, src_driver_id, driver_number, nationality, NULL, 'inserted'
 FROM offered ANTI JOIN stored USING (name)

@@ -11,7 +11,8 @@ WITH events AS (
 all_tracks AS (
     SELECT track_id, track_name FROM tracks
     UNION ALL
-    SELECT (SELECT max(track_id) FROM tracks) + row_number() OVER (ORDER BY repeat_name),
+    SELECT greatest((SELECT max(track_id) FROM tracks), (SELECT max(track_id) FROM races))
+               + row_number() OVER (ORDER BY repeat_name),
            repeat_name
     FROM (SELECT repeat_name FROM events WHERE n > 1 EXCEPT SELECT track_name FROM tracks)
 ),
@@ -30,7 +31,8 @@ merged AS (
     SELECT race_id, season_id, track_id, race_date, race_time, src_race_id, 'updated'
     FROM races JOIN offered USING (season_id, track_id)
     UNION ALL
-    SELECT (SELECT coalesce(max(race_id), 0) FROM races)
+    SELECT (SELECT coalesce(max(race_id), 0)
+            FROM (SELECT race_id FROM races UNION SELECT race_id FROM race_results))
                + row_number() OVER (ORDER BY src_race_id, track_id, season_id),
            season_id, track_id, race_date, race_time, src_race_id, 'inserted'
     FROM offered ANTI JOIN races USING (season_id, track_id)

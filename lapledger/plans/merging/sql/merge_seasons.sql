@@ -5,7 +5,8 @@ WITH years AS (
 SELECT season_id, calendar_year, coalesce(n, 0) AS source_races, 'kept' AS action
 FROM seasons LEFT JOIN years USING (calendar_year)
 UNION ALL
-SELECT (SELECT coalesce(max(season_id), 0) FROM seasons)
+SELECT (SELECT coalesce(max(season_id), 0)
+        FROM (SELECT season_id FROM seasons UNION SELECT season_id FROM races))
            + row_number() OVER (ORDER BY calendar_year),
        calendar_year, n, 'inserted'
 FROM years ANTI JOIN seasons USING (calendar_year)

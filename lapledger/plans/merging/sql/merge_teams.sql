@@ -10,6 +10,8 @@ UNION ALL
 SELECT team_id, team_name, offered.nationality, offered.constructor_id, 'updated'
 FROM stored JOIN offered USING (name)
 UNION ALL
-SELECT (SELECT coalesce(max(team_id), 0) FROM teams) + row_number() OVER (ORDER BY constructor_id),
+SELECT (SELECT coalesce(max(team_id), 0)
+        FROM (SELECT team_id FROM teams UNION SELECT team_id FROM race_results))
+           + row_number() OVER (ORDER BY constructor_id),
        constructor_name, nationality, constructor_id, 'inserted'
 FROM offered ANTI JOIN stored USING (name)

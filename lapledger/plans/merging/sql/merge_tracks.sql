@@ -11,6 +11,8 @@ UNION ALL
 SELECT track_id, track_name, circuit_id, circuit_name, city, country, alt, 'updated'
 FROM stored JOIN offered USING (name)
 UNION ALL
-SELECT (SELECT coalesce(max(track_id), 0) FROM tracks) + row_number() OVER (ORDER BY circuit_id),
+SELECT (SELECT coalesce(max(track_id), 0)
+        FROM (SELECT track_id FROM tracks UNION SELECT track_id FROM races))
+           + row_number() OVER (ORDER BY circuit_id),
        circuit_ref, circuit_id, circuit_name, city, country, alt, 'inserted'
 FROM offered ANTI JOIN stored USING (name)

@@ -21,6 +21,7 @@ from lapledger.plans.quality.profiles import (
     compare_candidate_keys,
     profile_columns,
 )
+from lapledger.plans.quality.sheets import explain_missing_times, reconcile_sheets
 
 __all__ = [
     "approx_key_screening",
@@ -35,7 +36,9 @@ __all__ = [
     "check_value_domains",
     "compare_candidate_keys",
     "driver_name_frequency",
+    "explain_missing_times",
     "profile_columns",
     "reconcile_results",
+    "reconcile_sheets",
     "validate_warehouse",
 ]

@@ -23,6 +23,7 @@ from lapledger.plans.repair.links import (
     link_tracks_by_name,
     note_duplicate_drivers,
 )
+from lapledger.plans.repair.migration import migrate_to_rekeyed_tables
 from lapledger.plans.repair.orphans import quarantine_orphans
 from lapledger.plans.repair.values import (
     correct_mistyped_results,
@@ -42,6 +43,7 @@ __all__ = [
     "duplicate_result_conflicts",
     "link_teams_by_results",
     "link_tracks_by_name",
+    "migrate_to_rekeyed_tables",
     "note_duplicate_drivers",
     "preview_merged_results",
     "quarantine_orphans",

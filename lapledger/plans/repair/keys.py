@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lapledger.functions.text import name_key
 from lapledger.operators.combine import attach
-from lapledger.operators.constraints import require_unique
+from lapledger.operators.constraints import Tables, require_unique
 from lapledger.operators.keys import assign_keys, highest_key
 from lapledger.operators.mutations import remap_key, update_from
 from lapledger.operators.ordering import number_rows
@@ -37,6 +38,68 @@ def assign_result_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select("result_id", "race_results_id")
 
 
+@dataclass(frozen=True)
+class RekeyedTable:
+    """A copy of a table under the source's key, which is the first of its ``required`` columns."""
+
+    name: str
+    rows: Callable[[Tables], DataFrame]
+    required: Sequence[str]
+
+    def judged(self, tables: Tables) -> DataFrame:
+        """All rows with a ``status``: 'loaded' if complete and alone with their new key."""
+        rows, key = self.rows(tables), self.required[0]
+        repeated = rows.dropna(subset=self.required).groupBy(key).count().where("count > 1")
+        incomplete = " OR ".join(f"{name} IS NULL" for name in self.required)
+        return attach(rows, repeated, [key]).selectExpr(
+            *rows.columns,
+            f"CASE WHEN {incomplete} THEN 'missing_value' WHEN count > 1 THEN 'repeated_key'"
+            " ELSE 'loaded' END AS status",
+        )
+
+    def stage(self, store: TableStore, judged: DataFrame) -> DataFrame:
+        """Stage the 'loaded' rows as the table and the others as its quarantine; returns all."""
+        schema = StructType()
+        for field in judged.drop(f"old_{self.required[0]}", "status").schema:
+            schema.add(field.name, field.dataType, nullable=field.name not in self.required)
+        loaded, quarantine = F.expr("status = 'loaded'"), f"{self.name}_quarantine"
+        return store.stage_split(self.name, judged, schema, keep=loaded, others=quarantine)
+
+
+def _tracks_by_circuit(tables: Tables) -> DataFrame:
+    return tables["tracks"].selectExpr(
+        "track_id AS old_track_id",
+        "temp_circuit_id AS track_id",
+        "track_name AS short_name",
+        "full_track_name AS track_full_name",
+        "city_location AS city",
+        "country_location AS country",
+        "altitude",
+    )
+
+
+def _races_by_source_key(tables: Tables) -> DataFrame:
+    circuits = tables["tracks"].select("track_id", "temp_circuit_id")
+    return remap_key(tables["races"], "track_id", circuits).selectExpr(
+        "race_id AS old_race_id",
+        "temp_race_id AS race_id",
+        "season_id",
+        "track_id",
+        "race_day",
+        "race_start_time",
+    )
+
+
+TRACK_INFORMATION = RekeyedTable(
+    "track_information",
+    _tracks_by_circuit,
+    required=["track_id", "short_name", "track_full_name", "city", "country"],
+)
+RACE_INFORMATION = RekeyedTable(
+    "race_information", _races_by_source_key, required=["race_id", "season_id", "track_id"]
+)
+
+
 def rebuild_track_information(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -45,17 +108,7 @@ def rebuild_track_information(
     Returns every track with its status; those not 'loaded' are in the table's quarantine.
     """
     with publishing(spark, data_dir, out_dir) as store:
-        rows = store["tracks"].selectExpr(
-            "track_id AS old_track_id",
-            "temp_circuit_id AS track_id",
-            "track_name AS short_name",
-            "full_track_name AS track_full_name",
-            "city_location AS city",
-            "country_location AS country",
-            "altitude",
-        )
-        required = ["track_id", "short_name", "track_full_name", "city", "country"]
-        return _stage_rebuilt(store, "track_information", rows, "track_id", required)
+        return TRACK_INFORMATION.stage(store, TRACK_INFORMATION.judged(store))
 
 
 def rebuild_race_information(
@@ -66,35 +119,7 @@ def rebuild_race_information(
     Returns every race with its status; those not 'loaded' are in the table's quarantine.
     """
     with publishing(spark, data_dir, out_dir) as store:
-        circuits = store["tracks"].select("track_id", "temp_circuit_id")
-        rows = remap_key(store["races"], "track_id", circuits).selectExpr(
-            "race_id AS old_race_id",
-            "temp_race_id AS race_id",
-            "season_id",
-            "track_id",
-            "race_day",
-            "race_start_time",
-        )
-        required = ["race_id", "season_id", "track_id"]
-        return _stage_rebuilt(store, "race_information", rows, "race_id", required)
-
-
-def _stage_rebuilt(
-    store: TableStore, table: str, rows: DataFrame, key: str, required: Sequence[str]
-) -> DataFrame:
-    """Load the rows that have all required values and are alone with their new key."""
-    repeated = rows.dropna(subset=required).groupBy(key).count().where("count > 1")
-    incomplete = " OR ".join(f"{name} IS NULL" for name in required)
-    judged = attach(rows, repeated, [key]).selectExpr(
-        *rows.columns,
-        f"CASE WHEN {incomplete} THEN 'missing_value' WHEN count > 1 THEN 'repeated_key'"
-        " ELSE 'loaded' END AS status",
-    )
-    fields = rows.drop(f"old_{key}").schema
-    schema = StructType([StructField(f.name, f.dataType, f.name not in required) for f in fields])
-    return store.stage_split(
-        table, judged, schema, keep=F.expr("status = 'loaded'"), others=f"{table}_quarantine"
-    )
+        return RACE_INFORMATION.stage(store, RACE_INFORMATION.judged(store))
 
 
 def rekey_teams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.errors import IntegrityError
-from lapledger.operators.constraints import ForeignKey, count_violations
+from lapledger.operators.constraints import count_violations
 from lapledger.operators.keys import highest_key
 from lapledger.operators.mutations import insert_rows, remap_key, survives_delete, update_where
-from lapledger.rules import KEY_RULES, rules_of
+from lapledger.plans.common import foreign_keys_to, keys_in_use
+from lapledger.rules import rules_of
 from lapledger.schemas import key_of
 from lapledger.session import run_together
 from lapledger.sources.literals import literal_rows
@@ -30,7 +31,7 @@ def insert(store: TableStore, table: str, *rows: Mapping[str, Any]) -> Sequence[
     schema, key = store.schema(table), key_of(table)
     if unknown := {name for row in rows for name in row} - set(schema.names[1:]):
         raise ValueError(f"Cannot set {', '.join(sorted(unknown))} in {table}")
-    first = highest_key(store[table], key) + 1
+    first = highest_key(keys_in_use(store, table), key) + 1
     values = [(new_key, *map(row.get, schema.names[1:])) for new_key, row in enumerate(rows, first)]
     added = literal_rows(store.spark, values, schema.toNullable()).coalesce(1)
     _refuse_if_worse(store, {table: insert_rows(store[table], added, by_position=True)})
@@ -53,7 +54,7 @@ def delete(store: TableStore, table: str, where: str) -> None:
 def change_keys(store: TableStore, table: str, mapping: DataFrame) -> None:
     """Change keys by a mapping from old to new, in the table and wherever it is pointed at."""
     changes = {table: remap_key(store[table], key_of(table), mapping, keep_unmapped=True)}
-    for child, rule in _foreign_keys_to(store, table):
+    for child, rule in foreign_keys_to(store, table):
         orphans = rule.offending_keys(store[child], store)
         if not orphans.join(mapping.toDF("old", rule.column), rule.column).isEmpty():
             raise IntegrityError(f"Orphans in {child} would attach to a wrong parent")
@@ -71,7 +72,7 @@ def _stage(store: TableStore, changes: Mapping[str, DataFrame]) -> None:
 def _refuse_if_worse(store: TableStore, changes: Mapping[str, DataFrame]) -> None:
     rules = {table: rules_of(table, store.schema(table)) for table in changes}
     for table in changes:
-        for child, rule in _foreign_keys_to(store, table):
+        for child, rule in foreign_keys_to(store, table):
             if child not in changes:
                 rules.setdefault(child, []).append(rule)
     before, after = run_together(
@@ -86,13 +87,3 @@ def _refuse_if_worse(store: TableStore, changes: Mapping[str, DataFrame]) -> Non
     ]
     if worse:
         raise IntegrityError("; ".join(worse))
-
-
-def _foreign_keys_to(store: TableStore, parent: str) -> list[tuple[str, ForeignKey]]:
-    return [
-        (child, rule)
-        for child, rules in KEY_RULES.items()
-        for rule in rules
-        if isinstance(rule, ForeignKey) and rule.parent == parent
-        if rule.column in store.schema(child).names
-    ]

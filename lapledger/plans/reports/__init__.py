@@ -10,6 +10,7 @@ from lapledger.plans.reports.listings import (
     source_race_sheet,
 )
 from lapledger.plans.reports.publishing import export_report_extracts, publish_report_views
+from lapledger.plans.reports.stored_scale import rescore_from_stored_scale
 from lapledger.plans.reports.totals import (
     avg_driver_quali,
     avg_start_by_track,
@@ -31,6 +32,7 @@ __all__ = [
     "race_roster",
     "race_schedule",
     "race_schedule_since",
+    "rescore_from_stored_scale",
     "results_detail",
     "search_drivers",
     "source_race_sheet",

@@ -15,9 +15,7 @@ from lapledger.functions.text import like_any
 from lapledger.operators.constraints import Tables
 from lapledger.operators.keys import highest_key
 from lapledger.plans.common import (
-    DRIVER_CROSSWALK,
-    TEAM_CROSSWALK,
-    current_source_results,
+    audit_sheet,
     driver_names,
     located_calendar,
     race_lookup,
@@ -93,44 +91,17 @@ def race_roster(spark: SparkSession, data_dir: str, *, race_id: int | None = Non
 
 
 def source_race_sheet(
-    spark: SparkSession, data_dir: str, *, race_id: int | None = None
+    spark: SparkSession, data_dir: str, *, race_id: int | None = None, missing_times: bool = False
 ) -> DataFrame:
     """The source's current results with source and local keys side by side, for audits.
 
-    Covers all races unless one is named. A repeated crosswalk value shows up as several rows.
+    Covers all races unless one is named, and with ``missing_times`` only cars without a race time.
+    A repeated crosswalk value shows up as several rows.
     """
-    tables = TableStore(spark, data_dir)
-    races = race_lookup(tables, "temp_race_id", "season_id", "calendar_year", "track_name")
-    if race_id is not None:
-        races = races.where(F.col("race_id") == race_id)
-    return (
-        current_source_results(tables)
-        .join(races.withColumnRenamed("temp_race_id", "src_race_id"), "src_race_id")
-        .join(DRIVER_CROSSWALK.pairs(tables), "src_driver_id")
-        .join(TEAM_CROSSWALK.pairs(tables), "constructor_id")
-        .select(
-            "result_id",
-            "src_race_id",
-            "race_id",
-            "src_driver_id",
-            "driver_id",
-            "constructor_id",
-            "team_id",
-            "car_number",
-            "grid",
-            "finish_position",
-            "position_order",
-            "laps",
-            "race_ms",
-            "fastest_lap",
-            "fastest_lap_time",
-            "fastest_lap_speed",
-            "season_id",
-            "calendar_year",
-            "track_name",
-        )
-        .orderBy("race_id", "driver_id", "result_id")
-    )
+    sheet = audit_sheet(TableStore(spark, data_dir), race_id)
+    if missing_times:
+        sheet = sheet.where("race_ms IS NULL")
+    return sheet.orderBy("race_id", "driver_id", "result_id")
 
 
 def search_drivers(

@@ -13,14 +13,19 @@ from lapledger.plans.reports.totals import STANDING_REPORTS
 from lapledger.sources.csv_files import read_csv, write_csv
 from lapledger.sources.store import TableStore, open_output
 
+EXTRACT = "extract"
+
 # The names under which the views find their tables.
 VIEW_TABLES = {table: f"warehouse_{table}" for table in ("race_results", "drivers", "teams")}
 
 
 def register_tables(store: TableStore) -> None:
-    """Point the session's table names at the store's current state; call it after each load."""
+    """Point the session's table names at a folder. Loads of this session keep them current.
+
+    Call it again to see what another application has published there.
+    """
     for table, name in VIEW_TABLES.items():
-        store[table].createOrReplaceTempView(name)
+        store.register(table, name)
 
 
 def define_report_views(spark: SparkSession) -> None:
@@ -36,7 +41,7 @@ def define_report_views(spark: SparkSession) -> None:
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the standing reports as views of this session; returns each one's size and total.
 
-    The views follow later loads without being redefined: see :func:`register_tables`.
+    The views show every load that this session publishes to the folder later on.
     """
     register_tables(TableStore(spark, data_dir))
     define_report_views(spark)
@@ -61,12 +66,12 @@ def export_report_extracts(
 ) -> DataFrame:
     """Export the detailed results as CSV, one folder per year, with a manifest of the files.
 
-    The manifest is computed from the files as read back. Each export goes to a new folder and
-    takes the place of the earlier one only when complete; :func:`current_extract` says where.
+    The export lies in ``<out_dir>/extract``. It is written aside, read back for the manifest, and
+    only then takes the place of the earlier one, which is kept under ``earlier_extracts``.
     """
     store = open_output(spark, data_dir, out_dir)
     lines = detailed_results(store).select(*DETAIL_COLUMNS)
-    subfolder = f"extract/{uuid4().hex}"
+    subfolder = f"draft_extracts/{uuid4().hex}"
     # A partition column is left out of the files, so a copy of the year names the folders.
     by_year = lines.selectExpr("*", "calendar_year AS year").hint("rebalance", "year")
     write_csv(by_year, store.folder.path(subfolder), partition_by="year")
@@ -81,11 +86,8 @@ def export_report_extracts(
         F.expr("sum(length(driver_full_name) + length(team_name)) AS name_chars"),
     )
     manifest = store.stage("extract_manifest", figures)
-    store.publish(extract=subfolder)
+    if store.folder.has(EXTRACT):
+        store.folder.move(EXTRACT, f"earlier_extracts/{store.version:08d}-{uuid4().hex}")
+    store.folder.move(subfolder, EXTRACT)
+    store.publish()
     return manifest
-
-
-def current_extract(spark: SparkSession, out_dir: str) -> str:
-    """The folder of the latest complete export to ``out_dir``."""
-    store = TableStore(spark, out_dir)
-    return store.folder.path(store.notes["extract"])

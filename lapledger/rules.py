@@ -14,6 +14,7 @@ from lapledger.operators.constraints import (
     Range,
     Rule,
     Unique,
+    UniqueName,
     ValueRule,
 )
 from lapledger.schemas import SOURCE, WAREHOUSE, key_of
@@ -66,12 +67,12 @@ DUPLICATE_NOTE = ForeignKey("duplicate_of", "drivers")
 # The unique and foreign keys of each table.
 KEY_RULES = {
     "seasons": [Unique(("calendar_year",))],
-    "tracks": [Unique(("track_name",))],
-    "teams": [Unique(("team_name",))],
+    "tracks": [UniqueName(("track_name",))],
+    "teams": [UniqueName(("team_name",))],
     "drivers": [DUPLICATE_NOTE],
     "races": [SEASON_TRACK, *FOREIGN_KEYS["races"]],
     "race_results": [TEAM_RACE_CAR, START_FINISH_CAR, *FOREIGN_KEYS["race_results"]],
-    "engine_manufacturers": [Unique(("manufac_name",))],
+    "engine_manufacturers": [UniqueName(("manufac_name",))],
     "team_engine_by_season": [Unique(("season_id", "team_id", "engine_man_id"))],
 }
 

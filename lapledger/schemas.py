@@ -130,6 +130,13 @@ SHEETS = {
         .add("team_assoc", "string")
         .add("points_awarded", "short")
     ),
+    "engine_supplies": (
+        StructType()
+        .add("supply_id", "long", nullable=False)
+        .add("calendar_year", "integer")
+        .add("team_name", "string")
+        .add("manufac_name", "string")
+    ),
 }
 
 INPUT_TABLES = {**WAREHOUSE, **SOURCE, **SHEETS}

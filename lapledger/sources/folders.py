@@ -29,6 +29,10 @@ class Folder:
         entries = self._files.listStatus(self._entry(subfolder)) if self.has(subfolder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
 from functools import cached_property, partial
@@ -31,6 +31,11 @@ log = logging.getLogger(__name__)
 
 MANIFESTS = "_manifests"
 
+# A compaction leaves a table alone unless appends have given it more subfolders than this.
+MAX_PARTS = 16
+
+_VIEWS_SETTING = "lapledger.registeredViews"
+
 
 class _Table(TypedDict):
     """A table in a manifest: its schema, and the subfolder of each of its named parts."""
@@ -77,6 +82,12 @@ class TableStore:
             return self._inputs[name]
         return self._read(INPUT_TABLES[name], [f"{name}.parquet"])
 
+    def can_read(self, name: str) -> bool:
+        """Whether the table exists, here or among the inputs."""
+        if name in self or self.folder.has(f"{name}.parquet"):
+            return True
+        return self._is_input(name) and self._inputs.can_read(name)
+
     def schema(self, name: str) -> StructType:
         """The declared layout. Unlike that of a Parquet scan, it says what is required."""
         if name in self:
@@ -89,10 +100,11 @@ class TableStore:
             self.declare(name, schema)
         return self[name]
 
-    def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
-        """The rows of some parts of a table that was written with :meth:`stage_parts`."""
-        stored = self._parts(name)
-        return self._read(self.schema(name), [stored[part] for part in parts if part in stored])
+    def register(self, name: str, view: str) -> None:
+        """Show a table as a view of the session, which follows what the session publishes here."""
+        self[name].createOrReplaceTempView(view)
+        views = {**self._registered_views(), view: (self.folder.uri, name)}
+        self.spark.conf.set(_VIEWS_SETTING, json.dumps(views))
 
     def adopt(self, name: str) -> None:
         """Stage a copy of an input table, unless this folder has a table of its own already."""
@@ -138,18 +150,28 @@ class TableStore:
                 self._add_part(table, written[kept])
         return self._read(rows.schema, written.values())
 
-    def stage_parts(self, name: str, rows: DataFrame, part_column: str) -> DataFrame:
-        """Replace the parts of a declared table that occur in ``part_column``, and return them."""
-        parts = self._write_parts(name, rows, part_column)
-        self._set(name, self.schema(name), {**self._parts(name), **parts})
-        return self._read(rows.drop(part_column).schema, parts.values())
-
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table of this folder without rewriting it, and return them as written."""
         subfolder = self._write(name, rows)
         self._add_part(name, subfolder)
         return self._read(self.schema(name), [subfolder])
 
+    def compact(self, name: str, thin: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> bool:
+        """Stage the later parts of a table as one if it has too many; returns whether it did.
+
+        An early part that outweighs all later ones stays as it is, so old rows are seldom moved.
+        """
+        parts = list(self._parts(name).values())
+        if len(parts) <= MAX_PARTS:
+            return False
+        sizes, kept = [self.folder.size(part) for part in parts], 0
+        while kept < MAX_PARTS - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = thin(self._read(self.schema(name), parts[kept:]))
+        parts[kept:] = [self._write(name, rows.hint("rebalance"))]
+        self._set(name, self.schema(name), {str(i): part for i, part in enumerate(parts)})
+        return True
+
     def draft(self) -> TableStore:
         """A store that sees these tables, but keeps what it stages apart until :meth:`accept`."""
         draft = copy(self)
@@ -166,6 +188,9 @@ class TableStore:
         self._write_manifest(tables=tables, notes=notes)
         log.info("Published %s in %s", ", ".join(sorted(self._staged)) or "notes", self.folder.uri)
         self._published, self.notes, self._staged, self._unfinished = tables, notes, {}, None
+        for view, (folder, name) in self._registered_views().items():
+            if folder == self.folder.uri:
+                self[name].createOrReplaceTempView(view)
 
     def save_progress(self, job: str, finished: Sequence[str]) -> None:
         """Record what a job has staged so far, so that it can resume. Readers see no change."""
@@ -186,6 +211,9 @@ class TableStore:
     def _inputs(self) -> TableStore:
         return TableStore(self.spark, self.input_dir)
 
+    def _registered_views(self) -> dict[str, Sequence[str]]:
+        return json.loads(self.spark.conf.get(_VIEWS_SETTING, "{}"))
+
     def _is_input(self, name: str) -> bool:
         return self.input_dir is not None and not self.folder.has(f"{name}.parquet")
 

@@ -9,14 +9,18 @@ from pyspark.sql.types import StructType
 
 from lapledger.functions.measures import POINTS
 from lapledger.operators.combine import attach, union_all
-from lapledger.operators.duplicates import latest_versions
-from lapledger.plans.loading.releases import CURRENT_RESULTS
-from lapledger.sources.buckets import BucketedTable
+from lapledger.schemas import SOURCE
+from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, open_output
+from lapledger.sources.versioned import VersionedTable
 from lapledger.streaming.feed import Feed, catch_up
 
+CURRENT_RESULTS = VersionedTable(
+    "current_results", SOURCE["src_results"], key=["result_id"], version="published_at"
+)
+
 # What each result currently adds to the standings, which is what a correction must take back.
-COUNTED_RESULTS = BucketedTable(
+COUNTED_RESULTS = VersionedTable(
     "counted_results",
     StructType()
     .add("result_id", "long")
@@ -24,16 +28,21 @@ COUNTED_RESULTS = BucketedTable(
     .add("race_year", "integer")
     .add("constructor_id", "long")
     .add("finish_position", "integer"),
-    key="result_id",
+    key=["result_id"],
+    version="published_at",
 )
 
-STANDINGS = (
+STANDINGS = VersionedTable(
+    "team_standings",
     StructType()
     .add("race_year", "integer")
     .add("constructor_id", "long")
     .add("result_count", "long")
     .add("wins", "long")
     .add("points", "long")
+    .add("revision", "integer"),
+    key=["race_year", "constructor_id"],
+    version="revision",
 )
 
 
@@ -50,12 +59,18 @@ def stream_team_standings(
 ) -> DataFrame:
     """Stream the source's deliveries into season points per constructor, honouring corrections."""
     store = catch_up(open_output(spark, data_dir, out_dir), start_team_standings, feed_dir)
-    return store.read_or_create("team_standings", STANDINGS)
+    return read_standings(store)
+
+
+def read_standings(store: TableStore) -> DataFrame:
+    """The standings as the stream last published them."""
+    return STANDINGS.read(store).where("result_count > 0").drop("revision")
 
 
 def start_result_upserts(feed: Feed, store: TableStore) -> StreamingQuery:
     """Keep ``current_results`` up to date. Repeats and late old versions change nothing."""
-    return feed.start("upserts", feed.read(store.spark), store, _update_results)
+    table = CURRENT_RESULTS
+    return feed.start("upserts", feed.read(store.spark), store, table.upsert, [table.compact])
 
 
 def start_team_standings(feed: Feed, store: TableStore) -> StreamingQuery:
@@ -64,36 +79,31 @@ def start_team_standings(feed: Feed, store: TableStore) -> StreamingQuery:
     deliveries = feed.read(store.spark).select(
         "result_id", "published_at", "src_race_id", "constructor_id", "finish_position"
     )
-    return feed.start("standings", deliveries, store, _update_standings)
-
-
-def _update_results(store: TableStore, batch: DataFrame) -> None:
-    latest = latest_versions(batch, "result_id", "published_at")
-    CURRENT_RESULTS.upsert(store, latest, CURRENT_RESULTS.touched_by(batch), version="published_at")
+    compactions = [COUNTED_RESULTS.compact, STANDINGS.compact]
+    return feed.start("standings", deliveries, store, _update_standings, compactions)
 
 
 def _update_standings(store: TableStore, batch: DataFrame) -> None:
-    """Take off the standings what the touched buckets gave before, and add what they give now."""
+    """Take off the standings what the batch's results gave before, and add what they give now."""
     years = store["src_races"].select("src_race_id", "race_year").distinct()
-    latest = attach(latest_versions(batch, "result_id", "published_at"), years, ["src_race_id"])
-    buckets = COUNTED_RESULTS.touched_by(batch)
-    before = COUNTED_RESULTS.read(store, buckets)
-    COUNTED_RESULTS.upsert(store, latest, buckets, version="published_at")
-    after = COUNTED_RESULTS.read(store, buckets)
-
-    group, measures = STANDINGS.names[:2], STANDINGS.names[2:]
-    changes = (
-        rows.dropna(subset=group).selectExpr(
-            *group,
+    earlier = store.draft()
+    delivered = COUNTED_RESULTS.upsert(store, attach(batch, years, ["src_race_id"]))
+    signed = (
+        COUNTED_RESULTS.look_up(tables, delivered)
+        .dropna(subset=STANDINGS.key)
+        .selectExpr(
+            *STANDINGS.key,
             f"{sign} AS result_count",
             f"if(finish_position = 1, {sign}, 0) AS wins",
             f"{sign} * {POINTS} AS points",
         )
-        for rows, sign in ((before, -1), (after, 1))
-    )
-    totals = (
-        union_all([store.read_or_create("team_standings", STANDINGS), *changes])
-        .groupBy(*group)
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        for tables, sign in ((earlier, -1), (store, 1))
     )
-    store.stage("team_standings", totals.where("result_count > 0"))
+    changes = materialize(_add_up(*signed))
+    totals = _add_up(STANDINGS.look_up(store, changes), changes)
+    STANDINGS.upsert(store, totals.withColumn("revision", F.lit(store.version)))
+
+
+def _add_up(*parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("result_count", "wins", "points"))
+    return union_all(parts).groupBy(*STANDINGS.key).agg(*sums)

@@ -6,7 +6,7 @@ stream must remember could thus never expire, so it is kept in tables and not on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -44,12 +44,14 @@ class Feed:
         name: str,
         rows: DataFrame,
         store: TableStore,
-        stage: Callable[[TableStore, DataFrame], None],
+        stage: Callable[[TableStore, DataFrame], object],
+        compactions: Sequence[Callable[[TableStore], bool]] = (),
     ) -> StreamingQuery:
         """Start a stream that stages each batch of ``rows`` and publishes it exactly once.
 
         The batch's number is published with it. After a crash Spark offers the last batch again,
-        and the number tells whether it is done already.
+        and the number tells whether it is done already. Between batches the ``compactions`` get a
+        turn, and what they stage is published apart.
         """
         note = f"{name}_batch"
 
@@ -60,6 +62,9 @@ class Feed:
             if number > published:
                 stage(store, batch)
                 store.publish(**{note: number})
+            for compact in compactions:
+                if compact(store):
+                    store.publish()
 
         checkpoint = store.folder.path(f"_checkpoints/{name}")
         writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(**self.trigger)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import methodcaller
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from lapledger.operators.duplicates import one_copy_each
 from lapledger.plans.common import CROSSWALKS
 from lapledger.rules import LOADABLE_RESULT
 from lapledger.schemas import SOURCE
-from lapledger.sources.buckets import BucketedTable
+from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, open_output
 from lapledger.streaming.feed import Feed, catch_up
 
@@ -27,12 +29,7 @@ ROUTED = (
     .add("route", "string")
 )
 
-# Every version of a result that was routed, by which a repeat is known however late it comes.
-ROUTED_VERSIONS = BucketedTable(
-    "routed_versions",
-    StructType().add("result_id", "long").add("published_at", "timestamp_ntz"),
-    key="result_id",
-)
+VERSION = ["result_id", "published_at"]
 
 
 def stream_route_results(
@@ -40,8 +37,7 @@ def stream_route_results(
 ) -> DataFrame:
     """Stream the source's deliveries to a load folder or a quarantine; returns every route."""
     store = catch_up(open_output(spark, data_dir, out_dir), start_routing, feed_dir)
-    routed = union_all(store.read_or_create(table, ROUTED) for table in (TO_LOAD, QUARANTINE))
-    return routed.select("result_id", "published_at", "driver_id", "team_id", "race_id", "route")
+    return _routed(store).select(*VERSION, "driver_id", "team_id", "race_id", "route")
 
 
 def start_routing(feed: Feed, store: TableStore) -> StreamingQuery:
@@ -49,15 +45,17 @@ def start_routing(feed: Feed, store: TableStore) -> StreamingQuery:
 
     Its route is the first that applies of 'unmapped', 'ambiguous', 'unfit' and 'accepted'.
     """
-    return feed.start("routing", feed.read(store.spark), store, _route_new_versions)
+    compactions = [methodcaller("compact", table) for table in (TO_LOAD, QUARANTINE)]
+    return feed.start("routing", feed.read(store.spark), store, _route_new_versions, compactions)
 
 
 def _route_new_versions(store: TableStore, batch: DataFrame) -> None:
     # A stream's own dropDuplicates would send all copies of one delivery to the same task.
-    version, buckets = ROUTED_VERSIONS.schema.names, ROUTED_VERSIONS.touched_by(batch)
-    seen = ROUTED_VERSIONS.read(store, buckets)
-    unseen = one_copy_each(batch, version).join(seen, version, "left_anti")
-    routed = store.stage_split(
+    delivered = materialize(one_copy_each(batch, VERSION))
+    # Only the keys of what was routed are read, and a small batch shuffles just its own repeats.
+    repeats = _routed(store).select(*VERSION).join(delivered, VERSION, "left_semi")
+    unseen = delivered.join(repeats, VERSION, "left_anti")
+    store.stage_split(
         TO_LOAD,
         _with_route(unseen, store),
         ROUTED,
@@ -65,7 +63,10 @@ def _route_new_versions(store: TableStore, batch: DataFrame) -> None:
         others=QUARANTINE,
         append_to=(TO_LOAD, QUARANTINE),
     )
-    ROUTED_VERSIONS.insert(store, routed, buckets)
+
+
+def _routed(store: TableStore) -> DataFrame:
+    return union_all(store.read_or_create(table, ROUTED) for table in (TO_LOAD, QUARANTINE))
 
 
 def _with_route(deliveries: DataFrame, tables: Tables) -> DataFrame:

@@ -197,6 +197,14 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             "points_awarded": maybe([0, 0, 1, 15, 18, 19, 19, 25, 26, -2]),
         }
 
+    def supply(number):
+        return {
+            "supply_id": number,
+            "calendar_year": maybe([*YEARS[:3], 23]),
+            "team_name": text([place()]),
+            "manufac_name": text(["Avrel", "AVREL ", " Avrel", "zeta", "Zeta "]),
+        }
+
     return {
         "seasons": table(len(YEARS), lambda n: {"season_id": n, "calendar_year": YEARS[n - 1]}),
         "tracks": table(12, track),
@@ -210,4 +218,5 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "src_races": with_copies(table(45, source_race)),
         "src_results": with_copies([row for number in range(1, 301) for row in deliveries(number)]),
         "race_sheets": with_copies(table(60, sheet_line)),
+        "engine_supplies": table(200, supply),
     }

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lapledger.functions.text import name_key
 from lapledger.operators.merge import merge
@@ -60,6 +61,17 @@ def test_an_unfit_row_does_not_make_its_namesake_ambiguous(upsert):
     assert bag(refused) == bag([("Ana", 1, "range:value")])
 
 
+def test_a_hot_key_stays_spread_over_its_tasks(spark):
+    target = spark.range(0, 90_000, 1, 6).selectExpr("id", "if(id % 3 = 0, 0, id) AS k", "0 AS v")
+    source = spark.range(-1, 2).selectExpr("id AS k", "1 AS v")
+    merged = merge(target, source, on=["k"], update=["v"], key="id", key_order=["k"])
+    assert bag(merged.rows.groupBy("action", "v").count()) == bag(
+        [("updated", 1, 30_001), ("kept", 0, 59_999), ("inserted", 1, 1)]
+    )
+    assert merged.sharing.count() == 30_000
+    assert merged.sharing.select(F.spark_partition_id()).distinct().count() > 1
+
+
 NAMED_VALUES = st.lists(st.tuples(st.sampled_from("aAbcde"), st.none() | st.integers(0, 3)))
 
 

@@ -11,7 +11,12 @@ from lapledger.errors import IntegrityError
 from lapledger.plans import loading, merging
 from lapledger.plans.loading.first_load import add_engine_makers
 from lapledger.plans.loading.layout import append_widening, rewrite_layout
-from lapledger.plans.loading.releases import apply_release, load_journal, split_into_releases
+from lapledger.plans.loading.releases import (
+    RELEASED_RESULTS,
+    apply_release,
+    load_journal,
+    split_into_releases,
+)
 from lapledger.schemas import FIRST_LAYOUT, SOURCE, WAREHOUSE
 from lapledger.sources.store import TableStore
 from tests.support import bag, records
@@ -90,7 +95,8 @@ def test_releases_apply_exactly_once_across_a_stop(spark, data_dirs, out_dir):
     assert bag(resumed) == bag(loading.load_source_releases(spark, data))
     store = TableStore(spark, out_dir)
     assert store.version == 6
-    assert store["current_results"].count() == max(row.stored_rows for row in resumed.collect())
+    stored_rows = max(row.stored_rows for row in resumed.collect())
+    assert RELEASED_RESULTS.read(store).count() == stored_rows
 
     assert not apply_release(store, 1, TableStore(spark, data)["src_results"])
     assert bag(load_journal(TableStore(spark, out_dir))) == bag(resumed)

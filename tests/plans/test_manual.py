@@ -24,11 +24,11 @@ def store(spark, folder_of, out_dir):
     return open_output(spark, data, out_dir)
 
 
-def test_inserted_rows_take_the_next_keys(store):
+def test_inserted_rows_take_keys_that_nothing_points_at(store):
     rows = [{"track_name": "Brel", "altitude": 5}, {"track_name": "Cavo"}]
-    assert list(manual.insert(store, "tracks", *rows)) == [2, 3]
+    assert list(manual.insert(store, "tracks", *rows)) == [405, 406]
     assert bag(store["tracks"].select("track_id", "track_name", "altitude")) == bag(
-        [(1, "Arno", None), (2, "Brel", 5), (3, "Cavo", None)]
+        [(1, "Arno", None), (405, "Brel", 5), (406, "Cavo", None)]
     )
     with pytest.raises(ValueError, match="track_id"):
         manual.insert(store, "tracks", {"track_id": 9, "track_name": "Duno"})
@@ -89,6 +89,14 @@ def test_a_new_warehouse_is_held_to_the_rules_of_its_own_layout(new_store):
         manual.insert(new_store, "race_results", {"driver_id": 1})
 
 
+@pytest.mark.parametrize("table", ["teams", "tracks", "engine_manufacturers"])
+def test_names_are_unique_in_the_way_they_match(new_store, table):
+    name = new_store.schema(table).names[1]
+    manual.insert(new_store, table, {name: "Red"}, {name: " Red"})
+    with pytest.raises(IntegrityError, match="UniqueName"):
+        manual.insert(new_store, table, {name: "RED "})
+
+
 def test_the_points_scale_can_be_corrected(new_store):
     manual.insert(new_store, "positions", *({"finish_points_award": n} for n in (25, 19)))
     manual.update(new_store, "positions", "position_id = 2", finish_points_award=18)

@@ -41,6 +41,17 @@ def test_refused_drivers_and_shared_names_are_reported(spark, folder_of, out_dir
     assert bag(store["shared_driver_names"]) == bag([("bo", 2, 1, 2)])
 
 
+def test_names_repeated_before_a_merge_are_reported(spark, folder_of, out_dir):
+    names = [(1, "Red"), (2, "RED "), (3, "Blue")]
+    data = folder_of(
+        teams=records("team_id team_name", *names), tracks=records("track_id track_name", *names)
+    )
+    merging.merge_teams(spark, data, out_dir)
+    merging.merge_tracks(spark, data, out_dir)
+    store = TableStore(spark, out_dir)
+    assert bag(store["shared_team_names"]) == bag(store["shared_track_names"]) == bag([("red", 2)])
+
+
 @pytest.fixture
 def repeat_events(folder_of):
     """Three races at Arno in a year, where 'Arno #2' exists and has a race of its own."""
@@ -69,7 +80,7 @@ def test_repeat_events_get_tracks_of_their_own(spark, repeat_events, out_dir):
     store = TableStore(spark, out_dir)
     assert dict(races.select("temp_race_id", "track_name").collect()) == {3: "Arno", 1: "Arno #3"}
     added = store["tracks"].where("track_id > 2")
-    assert bag(added) == bag([(3, "Arno #3", -1, None, None, None, 150)])
+    assert bag(added) == bag([(78, "Arno #3", -1, None, None, None, 150)])
     assert dict(store["races_quarantine"].select("temp_race_id", "reason").collect()) == {
         2: "ambiguous",
         4: "ambiguous",
@@ -107,8 +118,8 @@ def test_two_cars_load_once_and_match_again_only_by_car(spark, folder_of, out_di
         ),
     )
 
-    def merge(**options):
-        merged = merging.merge_results(spark, data, out_dir, **options)
+    def merge(job=merging.merge_results):
+        merged = job(spark, data, out_dir)
         actions = [row.action for row in merged.collect()]
         refused = TableStore(spark, out_dir)["race_results_quarantine"]
         return actions, dict(refused.select("result_id", "reason").collect())
@@ -117,4 +128,4 @@ def test_two_cars_load_once_and_match_again_only_by_car(spark, folder_of, out_di
     assert merge() == (["inserted"] * 2, unfit)
     assert TableStore(spark, out_dir)["repeated_result_keys"].isEmpty()
     assert merge() == (["kept"] * 2, unfit | {1: "ambiguous", 2: "ambiguous"})
-    assert merge(match_on=["driver_id", "race_id", "car_number"]) == (["updated"] * 2, unfit)
+    assert merge(merging.merge_results_by_car) == (["updated"] * 2, unfit)

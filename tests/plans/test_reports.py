@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from lapledger.plans import reports
+from lapledger.plans import repair, reports
 from lapledger.plans.reports.listings import DETAIL_COLUMNS
-from lapledger.plans.reports.publishing import current_extract, register_tables
+from lapledger.plans.reports.publishing import register_tables
 from lapledger.session import session_settings
 from lapledger.sources.store import TableStore
 from tests.support import LIKE_A_CLUSTER, bag, physical_plan
@@ -22,6 +22,7 @@ from tests.support import LIKE_A_CLUSTER, bag, physical_plan
         (reports.race_schedule_since, lambda row: row.race_day or date.min),
         (reports.results_detail, lambda row: (row.calendar_year, -row.race_id)),
         (reports.source_race_sheet, lambda row: (row.race_id, row.driver_id)),
+        (repair.preview_merged_results, lambda row: row.race_id),
     ],
 )
 def test_sorted_reports_are_in_order_across_tasks(spark, data_dirs, report, sort_key):
@@ -56,13 +57,16 @@ def test_views_follow_newly_registered_tables(spark, data_dirs):
 
 def test_an_export_replaces_the_last_and_is_plain_csv(spark, data_dirs, out_dir):
     for data in ("small", "odd"):
-        reports.export_report_extracts(spark, data_dirs[data], out_dir)
+        manifest = reports.export_report_extracts(spark, data_dirs[data], out_dir)
     lines = []
-    for file in Path(current_extract(spark, out_dir).removeprefix("file:")).glob("year=*/*.csv"):
+    for file in Path(out_dir, "extract").rglob("*.csv"):
         with file.open(encoding="utf-8", newline="") as text:
             header, *rows = csv.reader(text)
         assert tuple(header) == DETAIL_COLUMNS
         assert {f"year={row[header.index('calendar_year')]}" for row in rows} == {file.parent.name}
         lines += rows
+    folders = {folder.name for folder in Path(out_dir, "extract").glob("year=*")}
+    assert folders == {f"year={row.calendar_year}" for row in manifest.collect()}
+    assert len(lines) == sum(row.line_count for row in manifest.collect())
     expected = reports.results_detail(spark, data_dirs["odd"]).collect()
     assert bag(lines) == bag(["" if v is None else str(v) for v in row] for row in expected)

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from lapledger.errors import ConcurrentLoadError
 from lapledger.sources import scratch
-from lapledger.sources.buckets import BucketedTable
 from lapledger.sources.store import TableStore, publishing
 from tests.support import bag, records
 
@@ -82,21 +81,6 @@ def test_progress_is_offered_only_to_its_job_and_only_until_a_publish(spark, out
     assert TableStore(spark, out_dir).resume("nightly") == []
 
 
-def test_only_touched_buckets_are_rewritten(spark, frame, out_dir):
-    store, rows = TableStore(spark, out_dir), spark.range(-10, 40).selectExpr("id", "0 AS v")
-    table = BucketedTable("a", rows.schema, key="id", span=10, buckets=8)
-    assert table.read(store).isEmpty()
-    table.upsert(store, rows, table.touched_by(rows))
-    files = set(table.read(store).inputFiles())
-
-    changes = frame("id long, v int", [(31, None), (35, 1), (40, 1)])
-    table.upsert(store, changes, table.touched_by(changes))
-    expected = dict(rows.collect()) | dict(changes.collect())
-    assert bag(table.read(store)) == bag(expected.items())
-    replaced = files - set(table.read(store).inputFiles())
-    assert replaced == {file for file in files if "bucket=3" in file} != files
-
-
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     assert all(shared in file for file in scratch.materialize(spark.range(3)).inputFiles())

@@ -5,12 +5,20 @@ from __future__ import annotations
 from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lapledger.sources import store as stores
 from lapledger.sources.store import TableStore, open_output
-from lapledger.streaming.current import start_result_upserts, start_team_standings
+from lapledger.streaming.current import (
+    CURRENT_RESULTS,
+    read_standings,
+    start_result_upserts,
+    start_team_standings,
+)
 from lapledger.streaming.feed import Feed
 from lapledger.streaming.monitor import start_feed_monitor, stream_feed_monitor
 from lapledger.streaming.routing import start_routing
@@ -70,13 +78,13 @@ def crashing(request, monkeypatch):
 
 def test_a_late_old_version_changes_nothing(deliver):
     deliver(start_result_upserts, CORRECTED, CORRECTED)
-    current = deliver(start_result_upserts, FIRST, OTHER)["current_results"]
+    current = CURRENT_RESULTS.read(deliver(start_result_upserts, FIRST, OTHER))
     assert bag(current.select("result_id", "laps")) == bag([(1, None), (2, 300)])
 
 
 def test_a_correction_moves_points_to_another_team_and_year(deliver):
-    assert bag(deliver(start_team_standings, FIRST)["team_standings"]) == bag([(2020, 5, 1, 1, 25)])
-    corrected = deliver(start_team_standings, CORRECTED, FIRST)["team_standings"]
+    assert bag(read_standings(deliver(start_team_standings, FIRST))) == bag([(2020, 5, 1, 1, 25)])
+    corrected = read_standings(deliver(start_team_standings, CORRECTED, FIRST))
     assert bag(corrected) == bag([(2021, 6, 1, 0, 18)])
 
 
@@ -85,7 +93,7 @@ def test_a_crash_loses_and_doubles_nothing(deliver, crashing):
     with crashing():
         deliver(start_team_standings, OTHER)
     recovered = deliver(start_team_standings)
-    assert bag(recovered["team_standings"]) == bag([(2020, 5, 2, 1, 40)])
+    assert bag(read_standings(recovered)) == bag([(2020, 5, 2, 1, 40)])
     assert recovered.version == 2
 
 
@@ -105,8 +113,26 @@ def test_a_batch_of_nothing_but_repeats_routes_nothing(deliver):
     deliver(start_routing, FIRST, CORRECTED)
     store = deliver(start_routing, *[FIRST] * 1000)
     assert store["results_to_load"].count() == store["feed_quarantine"].count() == 1
-    versions = [(1, row["published_at"]) for row in (FIRST, CORRECTED)]
-    assert bag(store["routed_versions"]) == bag(versions)
+
+
+@pytest.mark.parametrize("start", [start_result_upserts, start_team_standings, start_routing])
+def test_a_few_scattered_late_rows_write_about_as_many(deliver, out_dir, start):
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in Path(out_dir).rglob("*.parquet"))
+
+    ids = range(0, 10**9, 10**9 // 2000)
+    deliver(start, *(FIRST | {"result_id": i, "constructor_id": i} for i in ids))
+    before = rows_written()
+    deliver(start, *(CORRECTED | {"result_id": i} for i in ids[::200]))
+    assert 10 <= rows_written() - before <= 21
+
+
+def test_compaction_between_batches_changes_no_total(deliver, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTS", 1)
+    for row in (FIRST, CORRECTED, OTHER, FIRST):
+        store = deliver(start_team_standings, row)
+    assert store["counted_results_changes"].count() == 2
+    assert bag(read_standings(store)) == bag([(2020, 5, 1, 0, 15), (2021, 6, 1, 0, 18)])
 
 
 def test_a_job_works_off_the_new_files_of_a_feed(spark, folder_of, tmp_path, out_dir):
