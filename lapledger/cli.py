@@ -5,11 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from lapledger.errors import ConcurrentLoadError, IntegrityError
-from lapledger.jobs import JOBS
+from lapledger.jobs import JOBS, Job
 from lapledger.session import build_session
 from lapledger.sources.csv_files import write_csv
 
@@ -27,11 +27,11 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser whose commands, options and help texts come from the jobs' own signatures."""
     parser = argparse.ArgumentParser("lapledger", description="Run a warehouse job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -49,10 +49,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job, and save its rows or print the first. Returns 1 if it refused to publish."""
-    options = vars(build_parser().parse_args(arguments))
-    job, rows_shown = JOBS[options.pop("job")], options.pop("show")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, rows_shown = jobs[options.pop("job")], options.pop("show")
     folder, file_format = options.pop("save_to"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

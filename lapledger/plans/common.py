@@ -79,8 +79,8 @@ def foreign_keys_to(store: TableStore, parent: str) -> list[tuple[str, ForeignKe
 def keys_in_use(store: TableStore, table: str) -> DataFrame:
     """The keys of a table and all that point at it. A new row must not adopt somebody's orphans."""
     key = key_of(table)
-    holders = [(table, key), *((child, rule.column) for child, rule in foreign_keys_to(store, table))]
-    return union_all(store[name].selectExpr(f"{column} AS {key}") for name, column in holders)
+    pointing = (store[child].select(rule.column) for child, rule in foreign_keys_to(store, table))
+    return union_all(keys.toDF(key) for keys in (store[table].select(key), *pointing))
 
 
 def calendar(tables: Tables) -> DataFrame:

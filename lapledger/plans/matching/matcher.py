@@ -149,7 +149,8 @@ def _representatives(source: DataFrame) -> DataFrame:
     )
 
     def lowest(rows: DataFrame, count: int, *alike: str) -> DataFrame:
-        group = Window.partitionBy("source_name", F.isnull("number"), F.isnull("nationality"), *alike)
+        missing = F.isnull("number"), F.isnull("nationality")
+        group = Window.partitionBy("source_name", *missing, *alike)
         placed = rows.withColumn("place", F.row_number().over(group.orderBy("best")))
         return placed.where(F.col("place") <= count)
 
@@ -180,10 +181,11 @@ def _similar_spellings(drivers: DataFrame, source: DataFrame) -> DataFrame:
     theirs = theirs.toDF("source_name", "source_folded", "source_part", "key")
     # Two mere parts do not meet, or everyone would be compared with all who share a forename.
     met = union_all(
-        [
-            tiled_join(ours.where("part = 'whole'"), theirs, ["key"]),
-            tiled_join(ours.where("part != 'whole'"), theirs.where("source_part = 'whole'"), ["key"]),
-        ]
+        tiled_join(left, right, ["key"])
+        for left, right in (
+            (ours.where("part = 'whole'"), theirs),
+            (ours.where("part != 'whole'"), theirs.where("source_part = 'whole'")),
+        )
     )
     # The labels sort from the weakest overlap to the strongest.
     pairs = met.groupBy("name", "source_name", "folded", "source_folded").agg(

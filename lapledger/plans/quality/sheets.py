@@ -84,7 +84,8 @@ def reconcile_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = N
             )
         )
         assigned = entries.join(best.select("sheet_id", "race_id"), "sheet_id", "left")
-        store.stage("unconfirmed_entries", assigned.join(placings, [*CLAIM, "race_id"], "left_anti"))
+        unconfirmed = assigned.join(placings, [*CLAIM, "race_id"], "left_anti")
+        store.stage("unconfirmed_entries", unconfirmed)
     counts = entries.groupBy("sheet_id").agg(F.expr("count(*) AS entries"))
     return (
         sheets.select("sheet_id")

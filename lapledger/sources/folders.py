@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -70,5 +72,15 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return path
 
+    @contextmanager
+    def passing_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder under a new name, and remove it when the block ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        path = self.make_subfolder(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path(name))

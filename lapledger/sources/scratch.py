@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,6 +15,8 @@ from lapledger.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -37,11 +42,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     the columns they need and choose their joins from its true size.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    path = f"{scratch_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Where scratch tables go. It ends with the application or with :func:`scratch_block`."""
+    return _block_folder.get() or _application_folder(spark, shared_folder(spark))
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Give this thread a scratch folder that ends with a block, so that tables do not pile up."""
+    with Folder(spark, shared_folder(spark)).passing_subfolder("lapledger-scratch") as folder:
+        before = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(before)
+
+
 @cache
-def _scratch_folder(spark: SparkSession, shared: str) -> str:
+def _application_folder(spark: SparkSession, shared: str) -> str:
     return Folder(spark, shared).make_temporary_subfolder("lapledger-scratch")

@@ -156,7 +156,9 @@ class TableStore:
         self._add_part(name, subfolder)
         return self._read(self.schema(name), [subfolder])
 
-    def compact(self, name: str, thin: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> bool:
+    def compact(
+        self, name: str, thin: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> bool:
         """Stage the later parts of a table as one if it has too many; returns whether it did.
 
         An early part that outweighs all later ones stays as it is, so old rows are seldom moved.

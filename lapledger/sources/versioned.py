@@ -29,7 +29,7 @@ class VersionedTable:
         return self._in_force(self._changes(store))
 
     def look_up(self, store: TableStore, keys: DataFrame) -> DataFrame:
-        """The rows in force for some keys. If those are stored and few, nothing else is shuffled."""
+        """The rows in force for some keys. If those are stored and few, no others are shuffled."""
         return self._in_force(self._changes(store).join(keys, self.key, "left_semi"))
 
     def upsert(self, store: TableStore, rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.errors import IntegrityError
 from lapledger.schemas import SOURCE
+from lapledger.sources.scratch import scratch_block
 from lapledger.sources.store import TableStore
 
 
@@ -60,7 +61,8 @@ class Feed:
             if number < published:
                 raise IntegrityError(f"The checkpoint of {name} is behind the published tables")
             if number > published:
-                stage(store, batch)
+                with scratch_block(store.spark):
+                    stage(store, batch)
                 store.publish(**{note: number})
             for compact in compactions:
                 if compact(store):

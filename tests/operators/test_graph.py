@@ -68,5 +68,6 @@ def test_neighbours_and_distances_do_not_depend_on_the_route(membership, frame):
 def test_ratings_in_groups_of_two_and_of_two_hundred(frame):
     entries = [*_entries(), *((500, member, member % 150) for member in range(200))]
     expected = sorted(brute_force.strength_ratings(entries, iterations=20))
-    rated = rate_members(frame("g long, member long, place int", entries), ["g"], "member", "place", 20)
-    assert sorted(map(tuple, rated.collect())) == [pytest.approx(row, rel=1e-13) for row in expected]
+    rows = frame("g long, member long, place int", entries)
+    found = sorted(map(tuple, rate_members(rows, ["g"], "member", "place", 20).collect()))
+    assert found == [pytest.approx(row, rel=1e-13) for row in expected]

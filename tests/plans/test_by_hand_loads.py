@@ -212,7 +212,9 @@ def test_new_keys_do_not_capture_orphans(spark, folder_of, out_dir):
         src_circuits=records("circuit_id circuit_ref", (8, "Brel")),
         src_constructors=records("constructor_id constructor_name", (1, "Blue")),
         src_drivers=records("src_driver_id forename", (1, "Bo"), (2, "Cy")),
-        src_races=records("src_race_id race_date", (1, MAY), (2, JUNE), race_year=2020, circuit_id=9),
+        src_races=records(
+            "src_race_id race_date", (1, MAY), (2, JUNE), race_year=2020, circuit_id=9
+        ),
     )
     assert bag(merging.merge_races(spark, data)) == bag(
         [

@@ -118,7 +118,8 @@ def test_no_kind_of_namesake_is_kept_from_the_matcher(frame):
 
     def people(key, rows):
         schema = f"{key} long, name string, number string, nationality string"
-        return frame(schema, [(i, *row) for i, row in enumerate(rows)]).selectExpr("*", "name AS folded")
+        numbered = frame(schema, [(i, *row) for i, row in enumerate(rows)])
+        return numbered.selectExpr("*", "name AS folded")
 
     asked = people("driver_id", drivers).selectExpr("*", "0L AS truth", "'unlinked' AS split")
     found = matcher._candidates(asked, people("src_driver_id", source))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -86,6 +87,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.scratch_block(spark):
+        folder = Path(scratch.scratch_folder(spark).removeprefix("file:"))
+        assert scratch.materialize(earlier).count() == 3 and any(folder.iterdir())
+    assert not folder.exists() and scratch.materialize(earlier).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
