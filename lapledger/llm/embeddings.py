@@ -82,7 +82,7 @@ def link_similar_vectors(
 
 def _compare_blocks(distinct: DataFrame, threshold: float, block_values: int) -> DataFrame:
     """Seat the blocks in a circle, and let each host those up to half way round."""
-    ship_library(distinct.sparkSession.sparkContext)
+    ship_library(distinct.sparkSession)
     values = distinct.agg(F.sum(F.size("vector"))).first()[0] or 0
     # With an odd number of blocks, no two are opposite and would meet twice.
     blocks = (values // block_values + 1) | 1

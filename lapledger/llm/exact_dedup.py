@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from lapledger.llm.tables import store, texts
 from lapledger.operators.combine import attach
 from lapledger.session import session_settings
 from lapledger.sources.folders import Folder
-from lapledger.sources.scratch import shared_folder
+from lapledger.sources.scratch import scratch_block, scratch_folder
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -83,7 +84,7 @@ class CopyLedger:
         both = arrivals.withColumn("is_witness", F.lit(False)).union(
             witnesses.select("digest", "first.doc_id", "first.locator", F.lit(True))
         )
-        writer = both.writeStream.outputMode("update").foreachBatch(self._record).trigger(**trigger)
+        writer = both.writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
         with session_settings(self.spark, _STATE_ON_DISK):
             return writer.start(checkpointLocation=f"{self.folder}/state")
 
@@ -117,7 +118,11 @@ class CopyLedger:
             F.expr("(_metadata.file_path AS file, _metadata.row_index AS row) AS locator"),
         ).where("doc_id IS NOT NULL")
 
-    def _record(self, batch: DataFrame, _batch_id: int) -> None:
+    def _handle(self, batch: DataFrame, _batch_id: int) -> None:
+        with scratch_block(self.spark):
+            self._record(batch)
+
+    def _record(self, batch: DataFrame) -> None:
         """Append a batch's documents to the ledger, after checking its hits byte by byte."""
         batch = store(batch)
         witnesses = batch.where("is_witness").selectExpr("digest", "locator AS witness")
@@ -146,18 +151,15 @@ class CopyLedger:
 
 
 def find_copies_in_files(spark: SparkSession, source: str, **options: Any) -> DataFrame:
-    """The decisions of a :class:`CopyLedger` whose state ends with the application."""
-    return CopyLedger(spark, source, _passing_folder(spark), **options).catch_up()
+    """The decisions of a :class:`CopyLedger` whose state is kept with the scratch tables."""
+    folder = f"{scratch_folder(spark)}/copies-{uuid4().hex}"
+    return CopyLedger(spark, source, folder, **options).catch_up()
 
 
 def find_copies(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options: Any
 ) -> DataFrame:
     """Like :func:`find_copies_in_files`, for rows that must first be landed as files."""
-    landing = f"{_passing_folder(docs.sparkSession)}/landing"
+    landing = f"{scratch_folder(docs.sparkSession)}/landing-{uuid4().hex}"
     texts(docs, id_column, text_column).write.parquet(landing)
     return find_copies_in_files(docs.sparkSession, landing, **options)
-
-
-def _passing_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).make_temporary_subfolder("lapledger-copies")

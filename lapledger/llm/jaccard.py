@@ -132,7 +132,8 @@ class JaccardJoin:
         columns = ["shingle", "set_id", "size", "reach", "component"]
         lanes = "explode(if(component = main, array(false), array(false, true))) AS lane"
         smaller = placed.where("reach >= size").selectExpr(*columns, "component = main AS lane")
-        met = tiled_join(placed.selectExpr(*columns, lanes), _as_other(smaller), ["shingle", "lane"])
+        seeking = placed.selectExpr(*columns, lanes)
+        met = tiled_join(seeking, _as_other(smaller), ["shingle", "lane"])
         return met.where("component != other_component")
 
     def _count_overlaps(self, candidates: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ class LanguageModel:
         text that is null or has no letter is 'und' with score 0, as is any text if nothing was
         learned. Rows are judged one by one, so repeated rows agree.
         """
-        ship_library(SparkSession.active().sparkContext)
+        ship_library(SparkSession.active())
 
         @F.arrow_udf("language string, score double, entropy double")
         def identify(texts: pa.Array) -> pa.Array:

@@ -130,3 +130,17 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector, its links of cosine 0.95 or more, its group, and whether it is the one kept."""
     return link_similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+QUERIES = (
+    archive_pages,
+    remove_repeated_passages,
+    mix_documents,
+    identify_languages,
+    score_toxicity,
+    find_exact_copies,
+    group_near_copies,
+    pack_documents,
+    find_personal_data,
+    link_near_embeddings,
+)

@@ -140,7 +140,7 @@ def _term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.expr("array_join(collect_list(spelling), '|') AS choices"))
     )
-    pattern = F.concat(F.lit(f"(?<!{TERM_CHARACTER})(?:"), "choices", F.lit(f")(?!{TERM_CHARACTER})"))
+    pattern = F.format_string(f"(?<!{TERM_CHARACTER})(?:%s)(?!{TERM_CHARACTER})", "choices")
     cut = docs.join(store(held), "doc_id").select(
         "doc_id", F.lit(TERM).alias("kind"), cut_at(pattern).alias("pieces")
     )

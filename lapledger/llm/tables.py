@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.session import session_settings
 from lapledger.sources.scratch import materialize
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,13 +18,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, and free the shuffle files that led to them.
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which every action frees its shuffle files as soon as it ends.
 
     Shuffles of a corpus are as large as the corpus. This way an operator needs the disk of its
     largest step, not that of all its steps together.
     """
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    return session_settings(spark, {_FREE_SHUFFLES: "true"})
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write rows to a scratch table, and free the shuffle files that led to them."""
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 

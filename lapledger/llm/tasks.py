@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
+from weakref import WeakSet
 from zipfile import ZipFile
 
 import numpy as np
@@ -26,12 +27,16 @@ CHUNK_BYTES = 1 << 20
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
+_ARCHIVE = "lapledger-shipped.zip"
+_shipping = Lock()
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on each partition's Arrow batches. It yields columns in schema order."""
-    ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -67,21 +72,21 @@ def columns_of(rows: Iterable[Sequence]) -> Columns:
     return list(zip(*rows, strict=True))
 
 
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Send this library to the executors, which need not have it installed.
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once, so that they need not have it installed.
 
     Nothing is sent if it was imported from an archive, as after ``spark-submit --py-files``.
     """
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    spark = SparkSession.active()
-    shared = Folder(spark, shared_folder(spark))
-    folder = Folder(spark, shared.make_temporary_subfolder("lapledger-code"))
-    folder.create_file("lapledger.zip", content.getvalue())
-    context.addPyFile(folder.path("lapledger.zip"))
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    with _shipping:
+        if context in _supplied or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        shared = Folder(spark, shared_folder(spark))
+        folder = Folder(spark, shared.make_temporary_subfolder("lapledger-code"))
+        folder.create_file(_ARCHIVE, content.getvalue())
+        context.addPyFile(folder.path(_ARCHIVE))
+        _supplied.add(context)

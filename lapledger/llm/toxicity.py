@@ -71,7 +71,7 @@ class Lexicon:
 
     def density(self, text: Column | str) -> Column:
         """The weight of the hits in each whole text, per word."""
-        ship_library(SparkSession.active().sparkContext)
+        ship_library(SparkSession.active())
 
         @F.arrow_udf("double")
         def lexicon_density(batch: pa.Array) -> pa.Array:

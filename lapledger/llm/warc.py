@@ -76,9 +76,8 @@ def write_archives(
         F.coalesce(F.col(html_column).cast("binary"), F.lit(b"")).alias("payload"),
     )
     pages = one_per_id(pages, "page_id", "payload", "url")
-    index = store(
-        pages.selectExpr("page_id", "url", "length(payload) AS size", "sha2(payload, 256) AS digest")
-    )
+    measures = ("length(payload) AS size", "sha2(payload, 256) AS digest")
+    index = store(pages.selectExpr("page_id", "url", *measures))
     # Notes travel in the same shuffle as the pages, each just ahead of the page that it is about.
     rows = union_all([pages, _revisit_notes(index.where(F.col("size") >= min_revisit_bytes))])
     ordered = _into_shards(rows, _shard_starts(index, shard_bytes)).sortWithinPartitions(
@@ -143,7 +142,8 @@ def _compressed_records(batches: Batches, date: str) -> Iterator[tuple[int, int,
     original = None
     for batch in batches:
         columns = (batch[name].to_pylist() for name in ("shard", "page_id", "url", "original_id"))
-        for shard, page_id, url, original_id, payload in zip(*columns, batch["payload"], strict=True):
+        rows = zip(*columns, batch["payload"], strict=True)
+        for shard, page_id, url, original_id, payload in rows:
             if original_id is not None:
                 original = Page(original_id, url)
                 continue
@@ -178,16 +178,16 @@ def _roll_files(
 def _read_files(batches: Batches, uri: str) -> Iterator[Columns]:
     files, root = _open_folder(uri)
     for listed in (row for batch in batches for row in batch.to_pylist()):
-        rows, held, records = [], 0, 0
-        with files.open_input_stream(f"{root}/{listed['file']}", compression=None) as stream:
+        name, rows, held, records = listed["file"], [], 0, 0
+        with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
             for record in parse_records(gzip.GzipFile(fileobj=stream, mode="rb")):
-                rows.append((*record, listed["file"]))
+                rows.append((*record, name))
                 held, records = held + record.payload_bytes, records + 1
                 if held >= CHUNK_BYTES:
                     yield columns_of(rows)
                     rows, held = [], 0
         if records != listed["records"]:
-            raise DamagedArchiveError(f"{listed['file']} has {records} of {listed['records']} records")
+            raise DamagedArchiveError(f"{name} has {records} of {listed['records']} records")
         yield columns_of(rows)
 
 

@@ -25,7 +25,7 @@ SCHEMAS = {
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
 }
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "One", " one\x0b", "a b c\x1cd", "ÉCOLE 😀", "éCOLE 😀"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "One", " one\x0b", "a\u00a0b c\x1cd", "ÉCOLE 😀", "éCOLE 😀"]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -42,7 +42,8 @@ def edited(text: str, seed: int, edits: int) -> str:
     random, words = Random(seed), text.split()
     for _ in range(edits):
         place = random.randrange(len(words))
-        words[place : place + random.randrange(2)] = [f"e{random.randrange(30)}"][: random.randrange(3)]
+        end = place + random.randrange(2)
+        words[place:end] = [f"e{random.randrange(30)}"][: random.randrange(3)]
     return " ".join(words)
 
 

@@ -21,7 +21,7 @@ def brute_force(rows):
 
 def test_matches_brute_force(documents):
     long = prose(1, 300_000)
-    texts = [*ODD_TEXTS, "École 😀", "K", "K", long, long.upper(), f"{long}.", *["hot"] * 300]
+    texts = [*ODD_TEXTS, "École 😀", "K", "\u212a", long, long.upper(), f"{long}.", *["hot"] * 300]
     rows = [*enumerate(texts), (3, "one"), (3, "another"), (None, "one")]
     assert bag(find_copies(documents(rows))) == bag(brute_force(rows))
 

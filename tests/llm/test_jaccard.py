@@ -29,7 +29,9 @@ def brute_force(texts, width, threshold):
     return [(i, len(shingles), lowest[i]) for i, shingles in sets.items()], links
 
 
-@pytest.mark.parametrize(("width", "threshold", "fragments"), [(1, 0.5, 1), (2, 0.8, 7), (4, 0.85, 4)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "fragments"), [(1, 0.5, 1), (2, 0.8, 7), (4, 0.85, 4)]
+)
 def test_groups_and_pairs_match_brute_force(spark, documents, width, threshold, fragments):
     family = [edited(prose(i % 6, 20 + 25 * (i % 6), 200), i, i % 7) for i in range(240)]
     texts = dict(enumerate(family + ODD_TEXTS * 2, -20))

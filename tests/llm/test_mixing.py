@@ -46,7 +46,7 @@ def assert_is_the_standard_mix(mix, rows):
 
 def test_odd_rows_meet_their_targets_under_any_partitioning(spark, cluttered):
     random = Random(1)
-    sources = ["hot"] * 6 + ["", "B", "a", "￿", "😀", None]
+    sources = ["hot"] * 6 + ["", "B", "a", "\uffff", "😀", None]
     rows = [(i, random.choice(sources), "w " * random.choice([1, 5, 5, 90])) for i in range(400)]
     rows += [(-i, "a", text) for i, text in enumerate(ODD_TEXTS, 1)]
     rows += [(500, "blank", None), (501, "long", "w " * 600_000), (None, "B", "w w"), *rows[:30]]

@@ -15,7 +15,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, cluttered, corpus_fo
     toxic = {i: f"{prose(i, 30)} snork {prose(i + 99, 30)}" for i in range(300, 330)}
     exact = {-1: clean[7].upper(), -2: clean[7], 201: ""}
     near = {400: f"{clean[8]} more", 401: f"less {clean[8]}"}
-    rows = [(i, text, ["a", "b", None][i % 3]) for i, text in (clean | toxic | exact | near).items()]
+    texts = clean | toxic | exact | near
+    rows = [(i, text, ["a", "b", None][i % 3]) for i, text in texts.items()]
     folder = corpus_folder(
         documents=records("doc_id text source", *rows),
         labels=records("doc_id toxic", *((i, int(i in toxic)) for i in range(320))),
@@ -35,5 +36,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, cluttered, corpus_fo
     assert Counter(row.doc_id for row in docs.where("start = 0").collect()) == ids["mixing"]
 
 
-def test_no_rows(spark, corpus_folder):
-    assert corpus_pipeline.run(spark, corpus_folder()).collect() == []
+def test_no_rows_and_a_second_run_that_repeats_no_stage(spark, corpus_folder, out_dir, monkeypatch):
+    folder = corpus_folder()
+    assert corpus_pipeline.run(spark, folder, out_dir).collect() == []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
+    assert "token_ids" in corpus_pipeline.run(spark, folder, out_dir).columns

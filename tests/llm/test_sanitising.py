@@ -79,14 +79,15 @@ def test_revealing_terms_are_removed_or_generalised(documents, monkeypatch, broa
     # Marlow is in three documents and beside the address in two: 1 + ln(2/3) / ln(101/2) = 0.897.
     rows = sanitise(documents(enumerate(texts)), Policy(generalise_at=0.89)).collect()
     assert [row.text for row in sorted(rows)] == [cases.get(text, text) for text in texts]
-    assert [s[:3] for s in min(rows).spans] == [("term", 6, 12), ("term", 16, 22), ("email", 24, 37)]
+    places = [span[:3] for span in min(rows).spans]
+    assert places == [("term", 6, 12), ("term", 16, 22), ("email", 24, 37)]
 
 
 def test_overlaps_listed_entities_long_texts_and_repeated_rows(documents):
     runs = f"{'a' * 300_000} @ {'1' * 300_000} x {'1 ' * 100_000} x +{'1.' * 100_000} x"
     cases = {
         "+1 555 010 0199@example.org!": "[PHONE][EMAIL]!",
-        "Dr. Ann Lee, not Drx Ann Lee or Dr. Ann Leeds": "[PERSON], not Drx Ann Lee or Dr. Ann Leeds",
+        "Dr. Ann Lee, Drx Ann Lee or Dr. Ann Leeds": "[PERSON], Drx Ann Lee or Dr. Ann Leeds",
         f"{runs} a@{'b.' * 100_000}c": f"{runs.replace('1.' * 4, '[IP].')} [EMAIL]",
         None: "",
         "": "",

@@ -50,7 +50,8 @@ def test_files_are_sorted_rolled_listed_and_the_same_on_every_run(spark, clutter
     plain = gzip.decompress(b"".join(files.values()))
     assert list(map(int, re.findall(rb"\nPage-ID: (\S+)", plain))) == [page[0] for page in PAGES]
     ids = set(re.findall(rb"WARC-Record-ID: (\S+)", plain))
-    assert len(ids) == len(PAGES) and ids > set(re.findall(rb"WARC-Refers-To: (\S+)", plain)) != set()
+    assert len(ids) == len(PAGES)
+    assert ids > set(re.findall(rb"WARC-Refers-To: (\S+)", plain)) != set()
 
     read = {row.page_id: row for row in read_archives(spark, str(first)).collect()}
     for page_id, _, html in PAGES:
