@@ -13,8 +13,10 @@ from lapledger.llm.exact_dedup import find_copies
 from lapledger.llm.jaccard import JaccardJoin
 from lapledger.llm.mixing import repeat_rows
 from lapledger.llm.queries import corpus_lexicon, standard_mix, standard_sequences
-from lapledger.llm.tables import one_per_id, read_table, store
+from lapledger.llm.tables import freeing_shuffles, one_per_id, read_table, store
 from lapledger.llm.toxicity import THRESHOLD
+from lapledger.sources.scratch import scratch_block
+from lapledger.sources.store import open_output
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +57,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the training sequences.
+
+    Each stage's result is published under its name in ``out_dir``, by default a new shared
+    folder. A run on a folder that has some of them goes on with the first that is missing.
+    """
+    tables, docs = open_output(spark, sf_dir, out_dir), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in tables:
+            with scratch_block(spark), freeing_shuffles(spark):
+                tables.stage(name, stage(spark, docs, sf_dir))
+            tables.publish()
+        docs = tables[name]
     return docs
 
 
