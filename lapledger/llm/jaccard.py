@@ -5,11 +5,12 @@ is stored as one segment per fragment; the overlap of two sets is counted fragme
 whichever tasks their segments meet, and summed per pair (Rong and others, "Fast and Scalable
 Distributed Set Similarity Joins for Big Data Analytics", 2017).
 
-Three filters decide which pairs are counted, and none of them loses a link:
+Four filters decide which pairs are counted, and none of them loses a link:
 
 * Documents with equal sets are represented by one of them.
 * A set with too many shingles that occur nowhere else can resemble nothing.
 * Two similar sets share one of their rarest shingles, with enough others left to follow it.
+* Two similar sets agree in the parity of most of 512 buckets that their shingles are dealt into.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from lapledger.session import shuffle_partitions
 # Lone shingles are sought in this many times the share of the order that a set can do without.
 _SCREENING_MARGIN = Fraction(3, 2)
 
+_PARITY_WORDS = 8
+
 _COULD_LINK = "set_id != other_id AND size <= other_reach AND other_size <= reach"
 
 
@@ -84,8 +87,8 @@ class JaccardJoin:
 
         Their number is quadratic in a family of near copies; :meth:`groups` avoids that.
         """
-        smaller = _as_other(self._postings.where("reach >= size"))
-        return self._count_overlaps(tiled_join(self._postings, smaller, ["shingle"]))
+        postings = self._with_parity(self._postings)
+        return self._count_overlaps(self._meet(postings, postings, ["shingle"]))
 
     def groups(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id linked to it.
@@ -129,13 +132,33 @@ class JaccardJoin:
             .where("groups > 1")
         )
         placed = store(attach(placed, contested, ["shingle"], "inner").where("reach >= least"))
-        columns = ["shingle", "set_id", "size", "reach", "component"]
+        placed = self._with_parity(placed)
+        columns = ["shingle", "set_id", "size", "reach", "parity", "component"]
         lanes = "explode(if(component = main, array(false), array(false, true))) AS lane"
-        smaller = placed.where("reach >= size").selectExpr(*columns, "component = main AS lane")
-        seeking = placed.selectExpr(*columns, lanes)
-        met = tiled_join(seeking, _as_other(smaller), ["shingle", "lane"])
+        smaller = placed.selectExpr(*columns, "component = main AS lane")
+        met = self._meet(placed.selectExpr(*columns, lanes), smaller, ["shingle", "lane"])
         return met.where("component != other_component")
 
+    def _with_parity(self, postings: DataFrame) -> DataFrame:
+        """Add a few words of bits, of which each shingle of the set flips one."""
+        bit = F.expr(f"pmod(hash(shingle), {64 * _PARITY_WORDS}) AS bit")
+        words = (f"bit_xor(if(bit div 64 = {i}, 1L << bit, 0))" for i in range(_PARITY_WORDS))
+        parities = (
+            self._segments.join(postings.select("set_id").distinct(), "set_id")
+            .select("set_id", F.explode("shingles").alias("shingle"))
+            .select("set_id", bit)
+            .groupBy("set_id")
+            .agg(F.expr(f"array({', '.join(words)}) AS parity"))
+        )
+        return store(postings.join(parities, "set_id"))
+
+    def _meet(self, postings: DataFrame, smaller: DataFrame, keys: list[str]) -> DataFrame:
+        """Join in tiles. A bit that differs takes a shingle that only one of the two sets has."""
+        above, below = self._threshold.as_integer_ratio()
+        bits = (f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(_PARITY_WORDS))
+        close = f"({' + '.join(bits)}) * {below + above}L <= (size + other_size) * {below - above}"
+        return tiled_join(postings, _as_other(smaller.where("reach >= size")), keys).where(close)
+
     def _count_overlaps(self, candidates: DataFrame) -> DataFrame:
         """Count each pair's overlap per fragment, add up, and keep the pairs that are similar."""
         pairs = candidates.where(_COULD_LINK).selectExpr(
@@ -159,7 +182,7 @@ class JaccardJoin:
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    names = {name: f"other_{name}" for name in ("size", "reach", "component", "shingles")}
+    names = {name: f"other_{name}" for name in ("size", "reach", "parity", "component", "shingles")}
     return rows.withColumnsRenamed({"set_id": "other_id", **names})
 
 

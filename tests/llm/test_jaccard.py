@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from itertools import combinations
+from random import Random
 
 import pytest
 
@@ -63,6 +64,12 @@ def test_long_texts_and_repeated_rows(documents):
 def test_hot_families_and_passages_are_not_compared_pair_by_pair(documents, monkeypatch):
     texts = {i: f"{prose(1, 150)} own{i}" for i in range(1000)}
     texts |= {i: f"{prose(2, 60)} {prose(i, 10)}" for i in range(1000, 2000)}
+    # In this family every set is close to a common original, but hardly any two to each other.
+    for i in range(2000, 2600):
+        words = prose(3, 300).split()
+        for place in Random(i).sample(range(5, 295, 5), 6):
+            words[place] = f"own{i}"
+        texts[i] = " ".join(words)
     compared, count_overlaps = [], JaccardJoin._count_overlaps
 
     def counting(join, candidates):
@@ -71,8 +78,10 @@ def test_hot_families_and_passages_are_not_compared_pair_by_pair(documents, monk
 
     monkeypatch.setattr(JaccardJoin, "_count_overlaps", counting)
     found = JaccardJoin.of(documents(texts)).groups().drop("n_shingles")
-    assert bag(found) == bag((i, i if i >= 1000 else 0) for i in texts)
-    assert sum(compared) <= len(texts)
+    loose, _ = brute_force({i: texts[i] for i in range(2000, 2600)}, 5, 0.8)
+    expected = [(i, i if i >= 1000 else 0) for i in range(2000)] + [row[::2] for row in loose]
+    assert bag(found) == bag(expected)
+    assert sum(compared) <= 3 * len(texts)
 
 
 def test_links_spread_over_several_tasks_are_joined_up(frame, monkeypatch):
