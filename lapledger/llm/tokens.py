@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -17,8 +18,12 @@ ID_BYTES = 4
 REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 64
 
+# Words of Latin-1 letters, with any marks at their end, skip the tokenizer's costly front end.
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,:;!?)*#$%&]*)")
+
 # A tokenizer that minds case or white space, or merges across words or marks, shows it here.
-_PROBE = "The  cat's\tHAT, the hat.\nÉtés été, x2 10.5 a,b. (so)... ΟΔΟΣ 語 "
+_PROBE = f"The  cat's\tHAT, the hat?!\nÉtés été, x2 10.5 a,b. (so)... ΟΔΟΣ 語 {_LETTERS} "
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -49,12 +54,21 @@ class Encoder:
         return words.by_word if words.by_word(probe) == words.at_once(probe) else words.at_once
 
 
+def _as_the_model_sees(letter: str, tokenizer: Tokenizer) -> str:
+    if tokenizer.normalizer:
+        letter = tokenizer.normalizer.normalize_str(letter)
+    if tokenizer.pre_tokenizer:
+        letter = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+    return letter
+
+
 class _WordIds(dict):
     """The packed ids of words, for tokenizers that lower case and end tokens with each word."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._encode = tokenizer.encode_batch_fast
         self._merge = tokenizer.model.tokenize
+        self._spelling = {ord(letter): _as_the_model_sees(letter, tokenizer) for letter in _LETTERS}
 
     def by_word(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
@@ -64,12 +78,14 @@ class _WordIds(dict):
         return pack_ids(encoding.ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():
-            ids = pack_ids([token.id for token in self._merge(word.lower().decode())])
-        elif word[-1] in b".," and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
+        if not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
             ids = self.at_once(word)
+        elif plain[2]:
+            ids = self[plain[1].lower().encode()] + self[plain[2].encode()]
+        elif not plain[1].islower():
+            ids = self[plain[1].lower().encode()]
+        else:
+            ids = pack_ids([token.id for token in self._merge(plain[1].translate(self._spelling))])
         if len(self) >= REMEMBERED_WORDS:
             # Frequent words were met early, so the latest are the ones to forget.
             earliest = dict(islice(self.items(), REMEMBERED_WORDS * 3 // 4))
