@@ -65,6 +65,7 @@ def format_record(page: Page, payload: bytes, original: Page | None, date: str)
     if original:
         fields |= {
             "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Truncated": "length",
             "WARC-Refers-To": original.record_id(payload_digest),
             "WARC-Refers-To-Target-URI": original.uri,
             "WARC-Refers-To-Date": date,
