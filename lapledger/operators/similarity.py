@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from lapledger.functions.text import trigrams
 from lapledger.operators.combine import attach, union_all
 from lapledger.operators.pairs import tiled_join
-from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 
 # Filters use a threshold that is this much lower, so that rounding cannot cost a pair.
@@ -36,12 +35,9 @@ def with_typo_keys(rows: DataFrame, name: str) -> DataFrame:
 
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of names ``a``, ``b`` that differ in at most one added or replaced character."""
-    a, b = run_together(
-        left.sparkSession,
-        lambda: materialize(with_typo_keys(left.toDF("a"), "a")),
-        lambda: materialize(with_typo_keys(right.toDF("b"), "b")),
-    )
-    met = tiled_join(a, b, ["typo_key"])
+    a = materialize(with_typo_keys(left.toDF("a"), "a"))
+    b = a if right is left else materialize(with_typo_keys(right.toDF("b"), "b"))
+    met = tiled_join(a, b.toDF("b", "typo_key"), ["typo_key"])
     return met.where("a = b OR levenshtein(a, b, 1) = 1").select("a", "b").distinct()
 
 
