@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.llm.tables import store, texts
-from lapledger.operators.combine import attach
+from lapledger.operators.combine import attach, never_broadcast
 from lapledger.session import session_settings
 from lapledger.sources.folders import Folder
 from lapledger.sources.scratch import scratch_block, scratch_folder
@@ -145,10 +145,10 @@ class CopyLedger:
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
         """The normalised texts behind some locators, read from just the files that they name."""
-        locators = store(locators.distinct())
         paths = [unquote(path) for (path,) in locators.select("locator.file").distinct().collect()]
         rows = self._located(locators.sparkSession.read.schema(self._schema).parquet(*paths))
-        wanted = rows.join(locators, "locator", "left_semi")
+        # Paths compress so well that Spark would underrate them, and broadcast too many.
+        wanted = rows.join(never_broadcast(locators.distinct()), "locator", "left_semi")
         return store(wanted.select("locator", self.normalise(F.col("text")).alias("text")))
 
 
