@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.components import components, unite
 from lapledger.llm.tables import one_per_id, store
-from lapledger.llm.tasks import ship_library
+from lapledger.llm.tasks import prepare_workers
 from lapledger.operators.combine import attach, union_all
 
 # Each block meets this many others per pass, so a pass shuffles so many copies of the vectors.
@@ -82,7 +82,7 @@ def link_similar_vectors(
 
 def _compare_blocks(distinct: DataFrame, threshold: float, block_values: int) -> DataFrame:
     """Seat the blocks in a circle, and let each host those up to half way round."""
-    ship_library(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     values = distinct.agg(F.sum(F.size("vector"))).first()[0] or 0
     # With an odd number of blocks, no two are opposite and would meet twice.
     blocks = (values // block_values + 1) | 1

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.llm.tasks import chunks, ship_library
+from lapledger.llm.tasks import chunks, prepare_workers
 from lapledger.llm.words import offsets_of
 
 UNDETERMINED = "und"
@@ -93,7 +93,7 @@ class LanguageModel:
         text that is null or has no letter is 'und' with score 0, as is any text if nothing was
         learned. Rows are judged one by one, so repeated rows agree.
         """
-        ship_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         @F.arrow_udf("language string, score double, entropy double")
         def identify(texts: pa.Array) -> pa.Array:

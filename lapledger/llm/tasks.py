@@ -27,6 +27,7 @@ CHUNK_BYTES = 1 << 20
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "lapledger-shipped.zip"
 _shipping = Lock()
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -36,7 +37,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on each partition's Arrow batches. It yields columns in schema order."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -72,7 +73,18 @@ def columns_of(rows: Iterable[Sequence]) -> Columns:
     return list(zip(*rows, strict=True))
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library's code, and small batches unless the session says otherwise.
+
+    A batch is held twice, by the worker and outside the executor's heap. Spark reads the setting
+    when a plan runs, so it stays in force for the session; no result depends on it.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES))
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that they need not have it installed.
 
     Nothing is sent if it was imported from an archive, as after ``spark-submit --py-files``.

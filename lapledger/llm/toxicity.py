@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.folding import fold_words, spellings
 from lapledger.llm.tables import store, texts
-from lapledger.llm.tasks import Columns, map_chunks, ship_library
+from lapledger.llm.tasks import Columns, map_chunks, prepare_workers
 from lapledger.llm.words import Words, fingerprints, window_starts
 from lapledger.operators.combine import union_all
 from lapledger.session import shuffle_partitions
@@ -71,7 +71,7 @@ class Lexicon:
 
     def density(self, text: Column | str) -> Column:
         """The weight of the hits in each whole text, per word."""
-        ship_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         @F.arrow_udf("double")
         def lexicon_density(batch: pa.Array) -> pa.Array:
