@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.llm.tables import readable
 from lapledger.llm.tasks import chunks, prepare_workers
 from lapledger.llm.words import offsets_of
 
@@ -61,7 +62,7 @@ class LanguageModel:
         """
         rows = examples.select(
             F.col(language_column).cast("string").alias("language"),
-            F.col(text_column).alias("text"),
+            readable(text_column).alias("text"),
         ).dropna()
         # Boilerplate sits at the ends of a text, so the middle is taken if it has letters.
         middle = f"greatest((length(text) - {_EXCERPT_CHARS}) div 2, 1)"
@@ -99,7 +100,7 @@ class LanguageModel:
         def identify(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._identify(texts[part]) for part in chunks(texts)])
 
-        return identify(F.coalesce(text, F.lit("")))
+        return identify(readable(text))
 
     def entropies(self, texts: Sequence[str]) -> np.ndarray:
         """The bits per byte that each text (column) takes in each language (row)."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.tables import store
+from lapledger.llm.tables import readable, store
 from lapledger.llm.tasks import Columns, map_chunks
 from lapledger.llm.words import Words
 from lapledger.operators.combine import attach
@@ -64,7 +64,7 @@ def mix_sources(
     rows = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.col(source_column).cast("string").alias("source"),
-        F.coalesce(text_column, F.lit("")).alias("text"),
+        readable(text_column).alias("text"),
     )
     sizes = store(map_chunks(rows, _measure, "doc_id long, source string, size long"))
     targets = _targets(sizes, weights, budget, max_copies)

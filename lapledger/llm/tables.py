@@ -47,11 +47,16 @@ def one_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     return placed.where("place = 1").select("whole.*")
 
 
+def readable(text: Column | str) -> Column:
+    """A text that is never null, and in which bytes that are not UTF-8 have become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``doc_id`` and ``text`` of every row; a null text becomes empty."""
+    """``doc_id`` and the :func:`readable` ``text`` of every row."""
     return docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
-        F.coalesce(text_column, F.lit("")).alias("text"),
+        readable(text_column).alias("text"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm.folding import fold_words, spellings
-from lapledger.llm.tables import store, texts
+from lapledger.llm.tables import readable, store, texts
 from lapledger.llm.tasks import Columns, map_chunks, prepare_workers
 from lapledger.llm.words import Words, fingerprints, window_starts
 from lapledger.operators.combine import union_all
@@ -78,7 +78,7 @@ class Lexicon:
             automaton = self._automaton()
             return pa.array([_density(automaton, text.as_py()) for text in batch], pa.float64())
 
-        return lexicon_density(F.coalesce(text, F.lit("")))
+        return lexicon_density(readable(text))
 
     def score(self, text: Column | str) -> Column:
         """A score from 0 to 1 that rises with the density.
