@@ -80,15 +80,14 @@ def collapse_duplicates(rows: DataFrame, keys: Sequence[str], row_id: str) -> Da
     The survivor keeps its values and fills each of its nulls with the greatest value in the
     group. ``rows_merged`` is the size of the group.
     """
-    filled = (
-        F.expr(f"nvl(max_by({name}, {row_id}), max({name})) AS {name}")
-        for name in rows.columns
-        if name not in (*keys, row_id)
-    )
+    values = [name for name in rows.columns if name not in (*keys, row_id)]
     collapsed = rows.groupBy(*keys).agg(
-        F.expr(f"max({row_id}) AS {row_id}"), F.expr("count(*) AS rows_merged"), *filled
+        F.max(F.struct(row_id, *values)).alias("_survivor"),
+        F.expr("count(*) AS rows_merged"),
+        *(F.max(name).alias(name) for name in (row_id, *values)),
     )
-    return collapsed.select(*rows.columns, "rows_merged")
+    filled = (f"nvl(_survivor.{c}, {c}) AS {c}" if c in values else c for c in rows.columns)
+    return collapsed.selectExpr(*filled, "rows_merged")
 
 
 def conflicting_values(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.operators.combine import attach, union_all
+from lapledger.operators.evolution import conform
 from lapledger.operators.keys import assign_keys
 from lapledger.operators.mutations import insert_rows
 from lapledger.operators.ordering import hot_groups
@@ -61,56 +62,54 @@ def merge(
     if "reason" not in source.columns:
         source = source.selectExpr("*", "string(NULL) AS reason")
     source = materialize(source)
-    sides = {"old": target, "new": source.where("reason IS NULL")}
-    both = union_all(
-        rows.select(F.struct("*").alias(side), *(c.alias(name) for name, c in match.items()))
-        for side, rows in sides.items()
-    )
+    as_stored = {c: F.col(c).cast(kind) for c, kind in target.dtypes if c in source.columns}
+    offered = source.where("reason IS NULL").withColumns(as_stored)
+    sides = target.withColumn("_new", F.lit(False)), offered.withColumn("_new", F.lit(True))
+    both = union_all(sides)
     action = f"""
         CASE WHEN {" OR ".join(f"{name} IS NULL" for name in match)}
-                 THEN if(new IS NULL, 'kept', 'inserted')
-             WHEN new IS NULL THEN if(offers = 1, 'updated', 'kept')
-             WHEN holders = 0 AND (offers = 1 OR {insert_repeats}) THEN 'inserted'
-             WHEN offers > 1 THEN 'ambiguous' END"""
-    values = ", ".join(
-        f"if(action = 'updated', offer.{c}, old.{c}) AS {c}" if c in update else f"old.{c}"
-        for c in target.columns
+                 THEN if(_new, 'inserted', 'kept')
+             WHEN NOT _new THEN if(_offers = 1, 'updated', 'kept')
+             WHEN _holders = 0 AND (_offers = 1 OR {insert_repeats}) THEN 'inserted'
+             WHEN _offers > 1 THEN 'ambiguous' END"""
+    values = (
+        f"if(action = 'updated', _offer.{c}, {c}) AS {c}" if c in update else c
+        for c in both.drop("_new").columns
     )
     classified = materialize(
-        _with_key_summary(both, list(match))
+        _with_key_summary(both.withColumns(match), list(match), update)
         .withColumn("action", F.expr(action))
         .dropna(subset="action")
-        .selectExpr(
-            f"struct({values}) AS old", "new", "action", "nvl(nullif(holders, 0), offers) AS equals"
-        )
+        .selectExpr(*values, "action", "nvl(nullif(_holders, 0), _offers) > 1 AS _sharing")
     )
 
+    kept_columns = [*target.columns, "action", "_sharing"]
     new_rows = assign_keys(
-        classified.where("action = 'inserted'").select("new.*", "action", "equals"),
+        classified.where("action = 'inserted'"),
         key,
         key_order,
         after=target if used_keys is None else used_keys,
     )
-    existing = classified.where("action IN ('updated', 'kept')").select("old.*", "action", "equals")
+    existing = classified.where("action IN ('updated', 'kept')").select(kept_columns)
     rows = insert_rows(existing, new_rows)
-    ambiguous = classified.where("action = 'ambiguous'").select("new.*")
+    ambiguous = conform(classified.where("action = 'ambiguous'"), source.schema)
     return Merged(
-        rows=rows.drop("equals"),
-        refused=source.dropna(subset="reason").unionByName(ambiguous.fillna("ambiguous", "reason")),
-        sharing=rows.where("equals > 1").drop("equals"),
+        rows=rows.drop("_sharing"),
+        refused=source.dropna(subset="reason").union(ambiguous.fillna("ambiguous", "reason")),
+        sharing=rows.where("_sharing").drop("_sharing"),
     )
 
 
-def _with_key_summary(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_key_summary(rows: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
     """Tell each row how many stored rows hold its key, how many are offered, and one of those.
 
     Both sides are shuffled once, and rows never meet in pairs. A hot key is not shuffled at all:
     its summary is broadcast, and there are no more hot keys than tasks.
     """
     summary = {
-        "holders": F.count("old"),
-        "offers": F.count("new"),
-        "offer": F.first("new", ignorenulls=True),
+        "_holders": F.expr("count_if(NOT _new)"),
+        "_offers": F.expr("count_if(_new)"),
+        "_offer": F.first(F.when(F.col("_new"), F.struct(*update)), ignorenulls=True),
     }
     windowed = {name: value.over(Window.partitionBy(*keys)) for name, value in summary.items()}
     hot = hot_groups(rows, *keys)

@@ -81,9 +81,8 @@ def upsert_teams(store: TableStore) -> DataFrame:
 def _stage_named(store: TableStore, table: str, merged: Merged) -> DataFrame:
     """A merge may not repeat a name. Names that were repeated before it are reported."""
     key, name, *_ = store.schema(table).names
-    rows = stage_merged(store, table, merged, unique=[[key], [name]])
-    store.stage(f"shared_{name}s", UniqueName((name,)).offending_keys(rows, store))
-    return rows
+    shared = {f"shared_{name}s": UniqueName((name,)).offending_keys(merged.sharing, store)}
+    return stage_merged(store, table, merged, unique=[[key], [name]], reports=shared)
 
 
 def upsert_drivers(store: TableStore) -> DataFrame:
@@ -111,6 +110,5 @@ def upsert_drivers(store: TableStore) -> DataFrame:
         used_keys=keys_in_use(store, "drivers"),
         insert_repeats=True,
     )
-    drivers = stage_merged(store, "drivers", merged)
-    store.stage("shared_driver_names", count_driver_names(drivers).where("driver_count > 1"))
-    return drivers
+    shared = {"shared_driver_names": count_driver_names(merged.sharing)}
+    return stage_merged(store, "drivers", merged, reports=shared)

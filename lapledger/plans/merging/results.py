@@ -16,7 +16,6 @@ from lapledger.plans.merging.staging import stage_merged, widened
 from lapledger.plans.quality.checks import repeated_result_keys
 from lapledger.rules import LOADABLE_RESULT
 from lapledger.schemas import RESULT_COLUMN_NAMES
-from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, publishing
 
@@ -82,12 +81,8 @@ def upsert_results(store: TableStore, match_on: Sequence[str] = DRIVER_AND_RACE)
     )
     # Both unique keys hold driver, race and car, so a row that is alone with these breaks neither.
     suspects = merged.sharing if set(match_on) <= set(DRIVER_RACE_AND_CAR) else merged.rows
-    results, _ = run_together(
-        store.spark,
-        lambda: stage_merged(store, "race_results", merged),
-        lambda: store.stage("repeated_result_keys", repeated_result_keys(suspects)),
-    )
-    return results
+    repeats = {"repeated_result_keys": repeated_result_keys(suspects)}
+    return stage_merged(store, "race_results", merged, reports=repeats)
 
 
 def preview_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:

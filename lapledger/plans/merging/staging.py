@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -29,13 +29,17 @@ def widened(store: TableStore, table: str) -> DataFrame:
 
 
 def stage_merged(
-    store: TableStore, table: str, merged: Merged, unique: Sequence[Sequence[str]] = ()
+    store: TableStore,
+    table: str,
+    merged: Merged,
+    unique: Sequence[Sequence[str]] = (),
+    reports: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Stage a merge's rows and quarantine, and stop the load if it repeats a ``unique`` key."""
+    """Stage a merge's rows, quarantine and reports; stop the load if it repeats a unique key."""
     rows, _ = run_together(
         store.spark,
         partial(store.stage, table, merged.rows, store.schema(table)),
-        partial(store.stage, f"{table}_quarantine", merged.refused),
+        partial(store.stage_all, {f"{table}_quarantine": merged.refused, **(reports or {})}),
     )
     checks = (partial(require_unique, rows, key, is_new="action = 'inserted'") for key in unique)
     run_together(store.spark, *checks)
