@@ -84,7 +84,7 @@ def find_entities(docs: DataFrame, kinds: Sequence[EntityKind], context_chars: i
             F.struct(
                 F.lit(kind.name).alias("kind"),
                 F.xxhash64("text").alias("wording"),
-                cut_at(F.lit(kind.pattern)).alias("pieces"),
+                cut_at(kind.pattern).alias("pieces"),
             ),
         )
         for kind in kinds
@@ -110,10 +110,10 @@ def find_entities(docs: DataFrame, kinds: Sequence[EntityKind], context_chars: i
     )
 
 
-def cut_at(pattern: Column) -> Column:
+def cut_at(pattern: str) -> Column:
     """The ``matches`` of a pattern in ``text``, and the ``gaps`` around them."""
     return F.struct(
-        F.regexp_extract_all("text", pattern, 0).alias("matches"),
+        F.regexp_extract_all("text", F.lit(pattern), 0).alias("matches"),
         F.split("text", pattern).alias("gaps"),
     )
 

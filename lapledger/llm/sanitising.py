@@ -35,6 +35,7 @@ TERM = "term"
 # Revealing terms are broadcast up to this measured size, and joined by a shuffle beyond it.
 BROADCAST_BYTES = 16 << 20
 
+_WHOLE_TERM = f"{TERM_CHARACTER}+"
 _STEM = "left(term, 3)"
 
 
@@ -43,9 +44,11 @@ class Policy:
     """What is protected, and how much a term may give away.
 
     From a disclosure of ``generalise_at`` a term is cut to its first three characters, unless
-    those could still reach that disclosure. Then, and from ``remove_at``, it is removed. A term
-    counts only if it stands within ``context_chars`` of an entity in ``min_support`` different
-    texts, as one text, however often it is copied, shows no association.
+    those could still reach that disclosure. Then, and from ``remove_at``, it is removed.
+
+    Only terms within ``context_chars`` of an entity are suspected. One that also occurs in other
+    documents must stand there in ``min_support`` different texts, so that a single coincidence,
+    however often it is copied, changes no document but its own.
     """
 
     kinds: Sequence[EntityKind] = STANDARD_KINDS
@@ -98,12 +101,12 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> Dat
         .agg(F.expr("count(DISTINCT doc_id) AS docs"))
         .groupBy("entity", "term")
         .agg(F.expr("sum(docs) AS shared_docs"), F.expr("count(*) AS support"))
-        .where(F.col("support") >= policy.min_support)
     )
     information = F.log(corpus / F.col("entity_docs"))
     disclosure = 1 + F.log(F.expr("least(shared_docs / term_docs, 1)")) / information
     risky = (
         attach(attach(together, entities, ["entity"], "inner"), vocabulary, ["term"], "inner")
+        .where(f"shared_docs >= term_docs OR support >= {policy.min_support}")
         .withColumn("disclosure", disclosure)
         .where(F.col("disclosure") >= policy.generalise_at)
         .groupBy("term", F.expr(f"{_STEM} AS stem"))
@@ -123,7 +126,7 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> Dat
 
 
 def _spellings(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"{TERM_CHARACTER}+"), 0))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_WHOLE_TERM), 0))
 
 
 def _terms(text: str) -> Column:
@@ -131,18 +134,13 @@ def _terms(text: str) -> Column:
 
 
 def _term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Find the documents that hold revealing terms, and search each for its own terms only."""
+    """Find the documents that hold revealing terms, and work out places in those alone."""
     size = terms.agg(F.sum(F.octet_length("term") + 64)).first()[0] or 0
     terms = F.broadcast(terms) if size <= BROADCAST_BYTES else never_broadcast(terms)
-    held = (
-        docs.select("doc_id", F.explode(_spellings("text")).alias("spelling"))
-        .join(terms, F.expr("lower(spelling) = term"), "left_semi")
-        .groupBy("doc_id")
-        .agg(F.expr("array_join(collect_list(spelling), '|') AS choices"))
-    )
-    pattern = F.format_string(f"(?<!{TERM_CHARACTER})(?:%s)(?!{TERM_CHARACTER})", "choices")
-    cut = docs.join(store(held), "doc_id").select(
-        "doc_id", F.lit(TERM).alias("kind"), cut_at(pattern).alias("pieces")
+    spelled = docs.select("doc_id", F.explode(_spellings("text")).alias("spelling"))
+    holders = spelled.join(terms, F.expr("lower(spelling) = term"), "left_semi").select("doc_id")
+    cut = docs.join(store(holders.distinct()), "doc_id", "left_semi").select(
+        "doc_id", F.lit(TERM).alias("kind"), cut_at(_WHOLE_TERM).alias("pieces")
     )
     found = with_places(list_matches(cut)).join(terms, F.expr("lower(value) = term"))
     return found.select("doc_id", "kind", "start", "end", "replacement")

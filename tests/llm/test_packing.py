@@ -16,7 +16,8 @@ from lapledger.llm.tokens import Encoder, pack_ids
 from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support import bag, physical_plan, read_rows
 
-PARTS = [*"aZÉß.,!'s \n\x0b\x1c\x85\u00a0\u0301İΣ1é語😀", "<|endoftext|>", "<|ENDOFTEXT|>", "The", "'RE"]
+PARTS = [*"aZÉß.,!'s \n\x0b\x1c\x85\u00a0\u0301İΣ1é語😀"]
+PARTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "The", "'RE"]
 
 
 def tokenizer_file(name=TOKENIZER_FILE):

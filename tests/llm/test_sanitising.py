@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 from hashlib import sha256
+from math import inf
 from random import Random
 
 import pytest
@@ -72,11 +73,12 @@ def test_revealing_terms_are_removed_or_generalised(documents, monkeypatch, broa
         "😀 Ask Zoltán in Marlow: z@example.org": "😀 Ask [REMOVED] in mar…: [EMAIL]",
         "z@example.org is ZOLTÁN of Marlow.": "[EMAIL] is [REMOVED] of mar….",
         "Marlow is not Marlowe": "mar… is not Marlowe",
-        "Quentin is on 10.0.0.1": "Quentin is on [IP]",
+        "Yves Quentin is on 10.0.0.1": "Yves [REMOVED] is on [IP]",
     }
-    plain = [f"Ask in the market of example org if n{i} is on" for i in range(95)]
-    texts = [*cases, "Quentin is on 10.0.0.1", *plain]
+    plain = [f"Ask in the market of example org if n{i} is on" for i in range(94)]
+    texts = [*cases, "Yves Quentin is on 10.0.0.1", "Ask Yves", *plain]
     # Marlow is in three documents and beside the address in two: 1 + ln(2/3) / ln(101/2) = 0.897.
+    # So is Yves, but in two copies of one text.
     rows = sanitise(documents(enumerate(texts)), Policy(generalise_at=0.89)).collect()
     assert [row.text for row in sorted(rows)] == [cases.get(text, text) for text in texts]
     places = [span[:3] for span in min(rows).spans]
@@ -93,6 +95,6 @@ def test_overlaps_listed_entities_long_texts_and_repeated_rows(documents):
         "": "",
     }
     rows = [*enumerate(cases), (3, None), (1, "A lesser text"), (None, "a@example.org")]
-    policy = Policy(kinds=[*STANDARD_KINDS, listed_kind("person", ["dr. ann lee"])])
+    policy = Policy(kinds=[*STANDARD_KINDS, listed_kind("person", ["dr. ann lee"])], generalise_at=inf)
     found = sanitise(documents(rows), policy).select("doc_id", "text")
     assert bag(found) == bag(enumerate(cases.values()))
