@@ -29,7 +29,7 @@ _OPTION_KINDS = {
 
 def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser whose commands, options and help texts come from the jobs' own signatures."""
-    parser = argparse.ArgumentParser("lapledger", description="Run a warehouse job on Spark.")
+    parser = argparse.ArgumentParser("lapledger", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
