@@ -95,6 +95,7 @@ def test_overlaps_listed_entities_long_texts_and_repeated_rows(documents):
         "": "",
     }
     rows = [*enumerate(cases), (3, None), (1, "A lesser text"), (None, "a@example.org")]
-    policy = Policy(kinds=[*STANDARD_KINDS, listed_kind("person", ["dr. ann lee"])], generalise_at=inf)
+    kinds = [*STANDARD_KINDS, listed_kind("person", ["dr. ann lee"])]
+    policy = Policy(kinds=kinds, generalise_at=inf)
     found = sanitise(documents(rows), policy).select("doc_id", "text")
     assert bag(found) == bag(enumerate(cases.values()))
