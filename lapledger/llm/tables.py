@@ -12,6 +12,9 @@ from lapledger.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Up to this many repeated ids are named in a filter, which keeps all other rows out of a shuffle.
+LISTED_IDS = 1000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet``."""
@@ -36,15 +39,18 @@ def store(rows: DataFrame) -> DataFrame:
 def one_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     """Rows that have an id, and of those that share one, the greatest by ``content``.
 
-    Unique ids are the usual case. Confirming it reads the ids alone and moves no content.
+    Unique ids are the usual case. Confirming it reads the ids alone and moves no content, and a
+    few repeated ids move only their own rows.
     """
     rows = rows.where(F.col(id_column).isNotNull())
     sizes = rows.groupBy(F.col(id_column).alias("id")).count()
-    if sizes.where("count > 1").isEmpty():
+    repeated = [row.id for row in sizes.where("count > 1").take(LISTED_IDS + 1)]
+    if not repeated:
         return rows
+    contested = F.col(id_column).isin(repeated) if len(repeated) <= LISTED_IDS else F.lit(True)
     place = F.row_number().over(Window.partitionBy(id_column).orderBy(*map(F.desc, content)))
-    placed = rows.select(F.struct("*").alias("whole"), place.alias("place"))
-    return placed.where("place = 1").select("whole.*")
+    placed = rows.where(contested).select(F.struct("*").alias("whole"), place.alias("place"))
+    return rows.where(~contested).union(placed.where("place = 1").select("whole.*"))
 
 
 def readable(text: Column | str) -> Column:

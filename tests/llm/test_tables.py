@@ -1,19 +1,26 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 
-from lapledger.llm import tasks
+from lapledger.llm import tables, tasks
 from lapledger.llm.language import LanguageModel
 from lapledger.llm.tables import one_per_id, texts
 from lapledger.llm.toxicity import Lexicon
 from tests.support import bag, physical_plan
 
 
-def test_one_row_stays_per_id_and_unique_ids_are_not_shuffled(frame, documents):
-    rows = documents([(1, "b"), (1, "a"), (1, None), (2, None), (2, None), (None, "c")])
+@pytest.mark.parametrize("listed_ids", [1, 2])
+def test_one_row_stays_per_id(documents, monkeypatch, listed_ids):
+    monkeypatch.setattr(tables, "LISTED_IDS", listed_ids)
+    rows = documents([(1, "b"), (1, "a"), (1, None), (2, None), (2, None), (None, "c"), (3, "d")])
     kept = one_per_id(rows, "doc_id", "text")
     assert kept.columns == rows.columns
-    assert bag(kept.select("doc_id", "text", "place")) == bag([(1, "b", "x"), (2, None, "x")])
+    expected = [(1, "b", "x"), (2, None, "x"), (3, "d", "x")]
+    assert bag(kept.select("doc_id", "text", "place")) == bag(expected)
+
+
+def test_unique_ids_are_not_shuffled(frame):
     unique = frame("id long, text string", [(1, "a"), (2, "a")])
     assert "Exchange" not in physical_plan(one_per_id(unique, "id", "text"))
 
