@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from lapledger.llm.components import components, unite
 from lapledger.llm.tables import one_per_id, store
 from lapledger.llm.tasks import prepare_workers
-from lapledger.operators.combine import attach, union_all
+from lapledger.operators.combine import union_all
+from lapledger.operators.salting import attach_salted
 
 # Each block meets this many others per pass, so a pass shuffles so many copies of the vectors.
 VISITORS_PER_PASS = 3
@@ -70,7 +71,7 @@ def link_similar_vectors(
         components(found.select("node", "root")), "node", "left"
     )
     return (
-        attach(rows, described, ["vector"])
+        attach_salted(rows, described, ["vector"], spread_by="vec_id")
         .selectExpr(
             "vec_id",
             "nvl(copies - 1, 0) + nvl(links, 0) AS n_links",

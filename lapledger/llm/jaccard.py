@@ -30,8 +30,8 @@ from lapledger.llm.components import components
 from lapledger.llm.tables import keyed_texts, store
 from lapledger.llm.tasks import Columns, columns_of, map_chunks
 from lapledger.llm.words import Words, fingerprints
-from lapledger.operators.combine import attach, never_broadcast
 from lapledger.operators.pairs import tiled_join
+from lapledger.operators.salting import attach_salted, key_sample
 from lapledger.session import shuffle_partitions
 
 # Lone shingles are sought in this many times the share of the order that a set can do without.
@@ -53,6 +53,7 @@ class JaccardJoin:
     _segments: DataFrame
     _postings: DataFrame
     _threshold: Fraction
+    _fragments: int
 
     @classmethod
     def of(
@@ -80,7 +81,7 @@ class JaccardJoin:
         members = _members(profiles)
         hopeful = docs.join(_hopeful_sets(profiles, members, exact), "doc_id", "left_semi")
         segments = _segments(hopeful, shingle_words, fragments)
-        return cls(members, segments, _postings(segments, exact), exact)
+        return cls(members, segments, _postings(segments, exact), exact, fragments)
 
     def pairs(self) -> DataFrame:
         """All links between different sets: ``set_id`` < ``other_id``, ``overlap``, ``similarity``.
@@ -101,7 +102,7 @@ class JaccardJoin:
         more = self._count_overlaps(self._open_candidates(found)).select("set_id", "other_id")
         if not more.isEmpty():
             found = components(found.union(more)).toDF("set_id", "component")
-        return self.members.join(found, "set_id", "left").selectExpr(
+        return attach_salted(self.members, found, ["set_id"], spread_by="doc_id").selectExpr(
             "doc_id", "n_shingles", "nvl(component, set_id) AS component_id"
         )
 
@@ -110,7 +111,7 @@ class JaccardJoin:
         best = F.expr("max_by((set_id, size, reach), (reach - size, set_id)) AS hub")
         hubs = self._postings.where("reach >= size").groupBy("shingle").agg(best)
         hubs = _as_other(hubs.select("shingle", "hub.*"))
-        return attach(self._postings, hubs, ["shingle"], "inner")
+        return self._by_shingle(self._postings, hubs)
 
     def _open_candidates(self, found: DataFrame) -> DataFrame:
         """Pair the sets of different groups, without ever listing a shingle's main group in pairs.
@@ -131,7 +132,7 @@ class JaccardJoin:
             )
             .where("groups > 1")
         )
-        placed = store(attach(placed, contested, ["shingle"], "inner").where("reach >= least"))
+        placed = store(self._by_shingle(placed, contested).where("reach >= least"))
         placed = self._with_parity(placed)
         columns = ["shingle", "set_id", "size", "reach", "parity", "component"]
         lanes = "explode(if(component = main, array(false), array(false, true))) AS lane"
@@ -139,6 +140,12 @@ class JaccardJoin:
         met = self._meet(placed.selectExpr(*columns, lanes), smaller, ["shingle", "lane"])
         return met.where("component != other_component")
 
+    def _by_shingle(self, postings: DataFrame, summary: DataFrame) -> DataFrame:
+        sample = key_sample(self._postings)
+        return attach_salted(
+            postings, summary, ["shingle"], "inner", spread_by="set_id", sample=sample
+        )
+
     def _with_parity(self, postings: DataFrame) -> DataFrame:
         """Add a few words of bits, of which each shingle of the set flips one."""
         bit = F.expr(f"pmod(hash(shingle), {64 * _PARITY_WORDS}) AS bit")
@@ -164,13 +171,20 @@ class JaccardJoin:
         pairs = candidates.where(_COULD_LINK).selectExpr(
             "least(set_id, other_id) AS set_id", "greatest(set_id, other_id) AS other_id"
         )
+        pairs = store(pairs.distinct())
         # Pairs are tiny until their segments are attached, so their size must not set the tasks.
-        pairs = pairs.distinct().repartition(
-            shuffle_partitions(pairs.sparkSession), "set_id", "other_id"
-        )
-        partial = pairs.join(_as_other(self._segments), "other_id").join(
-            self._segments, ["set_id", "fragment"]
-        )
+        spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "set_id", "other_id")
+        fragment = F.explode(F.sequence(F.lit(0), F.lit(self._fragments - 1)))
+        partial = spread.withColumn("fragment", fragment)
+        sample = key_sample(pairs).withColumn("fragment", fragment)
+        # The hub of a large family is in most of its pairs, and may be on either side.
+        for own, partner, segments in (
+            ("other_id", "set_id", _as_other(self._segments)),
+            ("set_id", "other_id", self._segments),
+        ):
+            partial = attach_salted(
+                partial, segments, [own, "fragment"], "inner", spread_by=partner, sample=sample
+            )
         summed = partial.groupBy("set_id", "other_id").agg(
             F.expr("sum(size(array_intersect(shingles, other_shingles))) AS overlap"),
             F.expr("max(size + other_size) AS sizes"),
@@ -222,7 +236,7 @@ def _profiles(docs: DataFrame, width: int, leading_share: Fraction) -> DataFrame
 def _members(profiles: DataFrame) -> DataFrame:
     lowest = profiles.groupBy("digest").agg(F.min("doc_id").alias("lowest"))
     return store(
-        attach(profiles, lowest, ["digest"], "inner").selectExpr(
+        attach_salted(profiles, lowest, ["digest"], "inner", spread_by="doc_id").selectExpr(
             "doc_id", "n_shingles", "if(n_shingles = 0, doc_id, lowest) AS set_id"
         )
     )
@@ -269,9 +283,10 @@ def _postings(segments: DataFrame, threshold: Fraction) -> DataFrame:
     held = segments.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").count().where("count > 1")
     most_frequent_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
-    ranked = attach(held, never_broadcast(shared), ["shingle"], "inner").withColumn(
-        "rest", F.row_number().over(most_frequent_first).cast("long")
+    counted = attach_salted(
+        held, shared, ["shingle"], "inner", spread_by="set_id", large_summary=True
     )
+    ranked = counted.withColumn("rest", F.row_number().over(most_frequent_first).cast("long"))
     above, below = threshold.as_integer_ratio()
     reach = f"rest * {above + below} div {above} - size AS reach"
     rare = ranked.where(f"rest * {below} >= size * {above}")

@@ -26,6 +26,7 @@ from lapledger.operators.ordering import (
     sum_after,
     sum_before,
 )
+from lapledger.operators.salting import attach_salted
 
 
 def cyclic_weights(
@@ -127,7 +128,7 @@ def _pareto_ranks(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     draw = f"(shiftrightunsigned(xxhash64({seed}L, doc_id, size), 12) + 0.5d) / pow(2, 52)"
     rank = "try_divide(draw / (1 - draw) * (1 - probability), probability)"
     return (
-        attach(sizes, designs, ["source"])
+        attach_salted(sizes, designs, ["source"], spread_by="doc_id")
         .selectExpr("*", "least(nvl(level, 0) * size, 1) AS probability", f"{draw} AS draw")
         .selectExpr("* EXCEPT (level, draw)", f"nvl({rank}, double('Infinity')) AS rank")
     )

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from lapledger.llm.tables import keyed_texts, store
 from lapledger.llm.tasks import Columns, columns_of, map_chunks
 from lapledger.llm.words import Words, fingerprints, join_words, offsets_of, ranges, window_starts
-from lapledger.operators.combine import attach, never_broadcast
+from lapledger.operators.combine import never_broadcast
 from lapledger.operators.ordering import number_rows
+from lapledger.operators.salting import attach_salted, key_sample
 
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -56,9 +57,10 @@ def remove_repeats(
         raise ValueError("A window must have at least two words")
     docs = keyed_texts(docs, id_column, text_column)
     blocks = _blocks(docs, window, block_windows)
+    index = _reference_index(blocks, window)
+    earlier = blocks.selectExpr("block_id AS reference_id", "text")
     references = (
-        _reference_index(blocks, window)
-        .join(blocks.selectExpr("block_id AS reference_id", "text"), "reference_id")
+        attach_salted(index, earlier, ["reference_id"], "inner", spread_by="block_id")
         .groupBy("block_id")
         .agg(F.collect_list("text").alias("references"))
     )
@@ -144,15 +146,24 @@ def _reference_index(blocks: DataFrame, window: int) -> DataFrame:
         block, start = window_starts(words.offsets, window)
         return fingerprints(words.hashes(), window)[start], chunk["block_id"].take(block)
 
-    windows = map_chunks(
-        blocks.select("block_id", "text"), list_windows, "fingerprint long, block_id long"
+    windows, sample = (
+        map_chunks(part.select("block_id", "text"), list_windows, "fingerprint long, block_id long")
+        for part in (blocks, key_sample(blocks))
     )
     index = (
         windows.groupBy("fingerprint")
         .agg(F.min("block_id").alias("reference_id"), F.max("block_id").alias("last_id"))
         .where("reference_id < last_id")
     )
-    found = attach(windows, never_broadcast(index), ["fingerprint"], "inner")
+    found = attach_salted(
+        windows,
+        index,
+        ["fingerprint"],
+        "inner",
+        spread_by="block_id",
+        sample=sample,
+        large_summary=True,
+    )
     earlier = found.where("reference_id < block_id").select("block_id", "reference_id")
     return store(earlier.distinct())
 

@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from lapledger.llm.tables import one_per_id, store
 from lapledger.llm.tasks import CHUNK_BYTES, Batches, Columns, columns_of, map_batches
 from lapledger.llm.warc_records import DamagedArchiveError, Page, format_record, parse_records
-from lapledger.operators.combine import attach, union_all
+from lapledger.operators.combine import union_all
 from lapledger.operators.ordering import OrderedGroups, sum_before
+from lapledger.operators.salting import attach_salted
 from lapledger.sources.folders import Folder
 
 MANIFEST = "manifest"
@@ -110,7 +111,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def _revisit_notes(index: DataFrame) -> DataFrame:
     originals = index.groupBy("digest").agg(F.expr("max((page_id, url)) AS original"))
-    copies = attach(index, originals, ["digest"], "inner").where("page_id != original.page_id")
+    grouped = attach_salted(index, originals, ["digest"], "inner", spread_by="page_id")
+    copies = grouped.where("page_id != original.page_id")
     return copies.selectExpr("page_id", "original.page_id AS original_id", "original.url")
 
 
