@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.llm.tables import store, texts
-from lapledger.operators.combine import attach, never_broadcast
+from lapledger.operators.combine import never_broadcast
+from lapledger.operators.salting import attach_salted, key_sample
 from lapledger.session import session_settings
 from lapledger.sources.folders import Folder
 from lapledger.sources.scratch import scratch_block, scratch_folder
@@ -101,11 +102,15 @@ class CopyLedger:
         Of equal texts the largest id stays. A batch that ran twice after a crash counts once.
         """
         path = Folder(self.spark, self.folder).make_subfolder("ledger")
-        ledger = self.spark.read.schema(_LEDGER).parquet(path).distinct()
-        groups = ledger.groupBy("digest", "variant").agg(
+        entries, keys = self.spark.read.schema(_LEDGER).parquet(path), ["digest", "variant"]
+        ledger = entries.distinct()
+        groups = ledger.groupBy(*keys).agg(
             F.max("doc_id").alias("keep_id"), F.expr("count(*) AS group_size")
         )
-        return attach(ledger, groups, ["digest", "variant"], "inner").selectExpr(
+        grouped = attach_salted(
+            ledger, groups, keys, "inner", spread_by="doc_id", sample=key_sample(entries)
+        )
+        return grouped.selectExpr(
             "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest"
         )
 
@@ -125,18 +130,26 @@ class CopyLedger:
             self._record(batch)
 
     def _record(self, batch: DataFrame) -> None:
-        """Append a batch's documents to the ledger, after checking its hits byte by byte."""
+        """Append a batch's documents to the ledger, after checking its hits byte by byte.
+
+        Spark turns adaptive execution off in a stateful stream, so only salt splits a hot digest.
+        """
         batch = store(batch)
         witnesses = batch.where("is_witness").selectExpr("digest", "locator AS witness")
-        arrivals = store(attach(batch.where("NOT is_witness"), witnesses, ["digest"], "inner"))
+        arrivals = store(_with_witness(batch.where("NOT is_witness"), witnesses))
         entries = arrivals.where("locator = witness").selectExpr(
             "doc_id", "digest", "string(NULL) AS variant"
         )
         hits = arrivals.where("locator != witness")
         if not hits.isEmpty():
-            contents = self._fetch(hits.selectExpr("explode(array(locator, witness)) AS locator"))
-            compared = hits.join(contents, "locator").join(
-                contents.toDF("witness", "witness_text"), "witness"
+            contents = self._fetch(
+                hits.selectExpr("digest", "locator", "false AS is_witness").union(
+                    hits.selectExpr("digest", "witness", "true").distinct()
+                )
+            )
+            compared = _with_witness(
+                contents.where("NOT is_witness"),
+                contents.where("is_witness").selectExpr("digest", "text AS witness_text"),
             )
             entries = entries.union(
                 compared.selectExpr("doc_id", "digest", "nullif(text, witness_text)")
@@ -144,12 +157,19 @@ class CopyLedger:
         entries.write.parquet(f"{self.folder}/ledger", mode="append")
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The normalised texts behind some locators, read from just the files that they name."""
+        """Trade locators for ids and normalised texts, reading just the files that they name."""
+        locators = store(locators)
         paths = [unquote(path) for (path,) in locators.select("locator.file").distinct().collect()]
         rows = self._located(locators.sparkSession.read.schema(self._schema).parquet(*paths))
         # Paths compress so well that Spark would underrate them, and broadcast too many.
-        wanted = rows.join(never_broadcast(locators.distinct()), "locator", "left_semi")
-        return store(wanted.select("locator", self.normalise(F.col("text")).alias("text")))
+        wanted = rows.join(never_broadcast(locators), "locator").drop("locator")
+        return store(wanted.withColumn("text", self.normalise(F.col("text"))))
+
+
+def _with_witness(rows: DataFrame, witnesses: DataFrame) -> DataFrame:
+    return attach_salted(
+        rows, witnesses, ["digest"], "inner", spread_by="doc_id", large_summary=True
+    )
 
 
 def find_copies_in_files(spark: SparkSession, source: str, **options: Any) -> DataFrame:
