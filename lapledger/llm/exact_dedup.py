@@ -40,6 +40,9 @@ _STATE_ON_DISK = {
 # ``variant`` is null unless a text differs from the witness of its digest; then it is that text.
 _LEDGER = "doc_id long, digest string, variant string"
 
+# So many masks, of 16 bytes for 64 rows each, are broadcast at most.
+BROADCAST_MASKS = 1 << 20
+
 
 def lower_ascii(text: Column) -> Column:
     """A text with A to Z in lower case and nothing else changed; null becomes empty."""
@@ -162,8 +165,19 @@ class CopyLedger:
         paths = [unquote(path) for (path,) in locators.select("locator.file").distinct().collect()]
         rows = self._located(locators.sparkSession.read.schema(self._schema).parquet(*paths))
         # Paths compress so well that Spark would underrate them, and broadcast too many.
-        wanted = rows.join(never_broadcast(locators), "locator").drop("locator")
-        return store(wanted.withColumn("text", self.normalise(F.col("text"))))
+        wanted = _masked(rows, locators).join(never_broadcast(locators), "locator")
+        return store(wanted.drop("locator").withColumn("text", self.normalise(F.col("text"))))
+
+
+def _masked(rows: DataFrame, locators: DataFrame) -> DataFrame:
+    """Keep unwanted texts out of the shuffle, if a bit per row is little enough to broadcast."""
+    stretch = F.xxhash64("locator.file", F.expr("locator.row div 64"))
+    bit = F.expr("shiftleft(1L, int(locator.row % 64))")
+    masks = store(locators.groupBy(stretch.alias("stretch")).agg(F.bit_or(bit).alias("mask")))
+    if masks.count() > BROADCAST_MASKS:
+        return rows
+    marked = (stretch == F.col("stretch")) & (bit.bitwiseAND(F.col("mask")) != 0)
+    return rows.join(F.broadcast(masks), marked, "left_semi")
 
 
 def _with_witness(rows: DataFrame, witnesses: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lapledger.llm import exact_dedup
 from lapledger.llm.exact_dedup import CopyLedger, find_copies
 from lapledger.llm.queries import find_exact_copies
 from tests.llm.corpora import ODD_TEXTS, by_sql, prose
@@ -26,7 +27,9 @@ def test_matches_brute_force(documents):
     assert bag(find_copies(documents(rows))) == bag(brute_force(rows))
 
 
-def test_texts_whose_digests_collide_stay_apart(documents):
+@pytest.mark.parametrize("masks", [0, exact_dedup.BROADCAST_MASKS])
+def test_texts_whose_digests_collide_stay_apart(documents, monkeypatch, masks):
+    monkeypatch.setattr(exact_dedup, "BROADCAST_MASKS", masks)
     rows = list(enumerate(["ab", "AB", "ac", "aC", "ad", "b", "", None]))
     found = find_copies(documents(rows), digest=lambda text: F.substring(text, 1, 1))
     assert bag(found.drop("digest")) == bag(row[:-1] for row in brute_force(rows))
