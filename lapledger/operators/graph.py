@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.combine import attach, union_all
+from lapledger.operators.combine import union_all
+from lapledger.operators.salting import attach_salted, key_sample
 from lapledger.sources.scratch import materialize
 
 # How many joins a search makes before it stores what it found.
@@ -68,12 +69,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component``; the lowest node of a component is not listed. This is the
     alternating star algorithm (Kiveris and others, "Connected Components in MapReduce and
-    Beyond", 2014). It needs few passes and never gathers a component or a node's neighbours.
+    Beyond", 2014). It needs few passes and never gathers a component or a node's neighbours: the
+    links of a hub are dealt over many tasks.
     """
     ordered = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     links = materialize(ordered.where("node != parent").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links), key_sample(links)))
     return links.selectExpr("node", "parent AS component")
 
 
@@ -82,15 +84,18 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link from its parent to that parent's own lowest parent."""
+    """Move every link from its ``former`` parent to that parent's own lowest parent."""
     above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return attach(links, above, ["parent"]).selectExpr("node", "nvl(lowest, parent) AS parent")
+    return attach_salted(links, above, ["parent"], spread_by="node").selectExpr(
+        "node", "nvl(lowest, parent) AS parent", "parent AS former"
+    )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, sample: DataFrame) -> DataFrame:
     """Leave every node its lowest parent, and hang its other parents on that one."""
+    lowest = _lowest_parents(links)
     return (
-        attach(links, _lowest_parents(links), ["node"], "inner")
+        attach_salted(links, lowest, ["node"], "inner", spread_by="former", sample=sample)
         .selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
         .distinct()
     )

@@ -5,11 +5,12 @@ from itertools import pairwise
 
 import pytest
 
-from lapledger.operators import graph
+from lapledger.operators import graph, salting
 from lapledger.operators.membership import Membership
 from lapledger.operators.ratings import rate_members
+from lapledger.session import session_settings
 from tests import brute_force
-from tests.support import bag
+from tests.support import LIKE_A_CLUSTER, bag, physical_plan
 
 
 def test_long_chains_loops_and_dead_ends(frame):
@@ -41,6 +42,23 @@ def test_components_of_a_long_path_a_star_and_random_edges(frame):
     assert bag(found) == bag((node, root) for node, root in lowest.items() if node != root)
 
 
+@pytest.mark.parametrize("hub", [1, 20_000], ids=["parent_of_all", "child_of_all"])
+def test_the_links_of_a_hub_are_shared_out(spark, frame, monkeypatch, hub):
+    plans, materialize = [], graph.materialize
+
+    def watched(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", watched)
+    leaves = range(2, 10 * salting.SMALL_KEY_ROWS)
+    spokes = spark.range(leaves.start, leaves.stop).selectExpr("id", f"{hub}L")
+    with session_settings(spark, LIKE_A_CLUSTER):
+        found = graph.connected_components(spokes.union(frame("a long, b long", [(hub, 0)])))
+    assert bag(found) == bag((node, 0) for node in (*leaves, hub))
+    assert any("_salt" in plan for plan in plans)
+
+
 def _entries():
     """A long line of pairs, and overlapping groups of all sizes with many shared places."""
     rng = random.Random(2)
