@@ -28,11 +28,11 @@ from lapledger.llm.entities import (
     with_places,
 )
 from lapledger.llm.tables import keyed_texts, store
-from lapledger.operators.combine import attach, never_broadcast
+from lapledger.operators.salting import attach_salted, key_sample
 
 TERM = "term"
 
-# Revealing terms are broadcast up to this measured size, and joined by a shuffle beyond it.
+# Revealing terms are broadcast up to this measured size, and joined by a salted shuffle beyond it.
 BROADCAST_BYTES = 16 << 20
 
 _WHOLE_TERM = f"{TERM_CHARACTER}+"
@@ -95,18 +95,21 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> Dat
         .agg(F.expr("count(*) AS term_docs"))
     )
     entities = mentions.groupBy("entity").agg(F.expr("count(DISTINCT doc_id) AS entity_docs"))
-    together = (
+    together = store(
         mentions.select("entity", "wording", "doc_id", F.explode(_terms("context")).alias("term"))
         .groupBy("entity", "term", "wording")
         .agg(F.expr("count(DISTINCT doc_id) AS docs"))
         .groupBy("entity", "term")
         .agg(F.expr("sum(docs) AS shared_docs"), F.expr("count(*) AS support"))
     )
+    # An address in a footer stands beside countless terms, and a common word beside most entities.
+    counted, sample = together, key_sample(together)
+    for own, partner, counts in (("entity", "term", entities), ("term", "entity", vocabulary)):
+        counted = attach_salted(counted, counts, [own], "inner", spread_by=partner, sample=sample)
     information = F.log(corpus / F.col("entity_docs"))
     disclosure = 1 + F.log(F.expr("least(shared_docs / term_docs, 1)")) / information
-    risky = (
-        attach(attach(together, entities, ["entity"], "inner"), vocabulary, ["term"], "inner")
-        .where(f"shared_docs >= term_docs OR support >= {policy.min_support}")
+    risky = store(
+        counted.where(f"shared_docs >= term_docs OR support >= {policy.min_support}")
         .withColumn("disclosure", disclosure)
         .where(F.col("disclosure") >= policy.generalise_at)
         .groupBy("term", F.expr(f"{_STEM} AS stem"))
@@ -119,7 +122,7 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> Dat
     harmless = F.col("stem_information") < F.col("information") * policy.generalise_at
     replacement = F.when(harmless & (F.col("disclosure") < policy.remove_at), F.expr("stem || '…'"))
     return store(
-        risky.join(stems, "stem").select(
+        attach_salted(risky, stems, ["stem"], "inner", spread_by="term").select(
             "term", "disclosure", replacement.otherwise("[REMOVED]").alias("replacement")
         )
     )
@@ -133,16 +136,28 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.transform(_spellings(text), lambda spelling: F.lower(spelling)))
 
 
+def _held_terms(docs: DataFrame) -> DataFrame:
+    spelled = docs.select("doc_id", F.explode(_spellings("text")).alias("spelling"))
+    return spelled.selectExpr("doc_id", "lower(spelling) AS term")
+
+
 def _term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Find the documents that hold revealing terms, and work out places in those alone."""
     size = terms.agg(F.sum(F.octet_length("term") + 64)).first()[0] or 0
-    terms = F.broadcast(terms) if size <= BROADCAST_BYTES else never_broadcast(terms)
-    spelled = docs.select("doc_id", F.explode(_spellings("text")).alias("spelling"))
-    holders = spelled.join(terms, F.expr("lower(spelling) = term"), "left_semi").select("doc_id")
-    cut = docs.join(store(holders.distinct()), "doc_id", "left_semi").select(
+
+    def revealing(rows: DataFrame) -> DataFrame:
+        if size <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(terms), "term")
+        sample = _held_terms(key_sample(docs))
+        return attach_salted(
+            rows, terms, ["term"], "inner", spread_by="doc_id", sample=sample, large_summary=True
+        )
+
+    holders = store(revealing(_held_terms(docs)).select("doc_id").distinct())
+    cut = docs.join(holders, "doc_id", "left_semi").select(
         "doc_id", F.lit(TERM).alias("kind"), cut_at(_WHOLE_TERM).alias("pieces")
     )
-    found = with_places(list_matches(cut)).join(terms, F.expr("lower(value) = term"))
+    found = revealing(with_places(list_matches(cut)).withColumn("term", F.lower("value")))
     return found.select("doc_id", "kind", "start", "end", "replacement")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from lapledger.llm import sanitising
 from lapledger.llm.embeddings import link_similar_vectors
 from lapledger.llm.exact_dedup import find_copies
 from lapledger.llm.jaccard import JaccardJoin
@@ -76,6 +77,17 @@ def test_revisits(spark, corpus_folder):
     assert bag(records) == bag((i, COPIES[-1] if i in COPIES[:-1] else None) for i in TEXTS)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_an_address_in_a_common_footer(spark, corpus_folder, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(sanitising, "BROADCAST_BYTES", broadcast_bytes)
+    # The name and the address are made up for the test.
+    texts = {**TEXTS, **{i: f"ticket{i} Quillon desk@example.org" for i in COPIES}}
+    rows = [{"doc_id": i, "text": text} for i, text in texts.items()]
+    found = sanitising.sanitise(read_table(spark, corpus_folder(documents=rows), "documents"))
+    expected = {**TEXTS, **dict.fromkeys(COPIES, "[REMOVED] [REMOVED] [EMAIL]")}
+    assert bag(found.select("doc_id", "text")) == bag(expected.items())
+
+
 def test_equal_vectors(spark):
     vectors = np.random.default_rng(0).normal(size=(len(TEXTS), 48))
     vectors[COPIES] = vectors[0]
