@@ -68,6 +68,30 @@ def chunks(texts: pa.Array) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise([*starts, len(texts)])]
 
 
+def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by integer ``keys``, so that no group spans two of them.
+
+    A group is held in memory until it ends, so the caller must bound its size.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        joined = pa.concat_batches([*held, batch]) if held else batch
+        last = group_starts(joined, keys)[-1]
+        if last:
+            yield joined[:last]
+        held = [joined[last:]]
+    yield from held
+
+
+def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The first row, and all that differ from the row before in integer ``keys``, null or not."""
+    changes = np.zeros(len(batch) - 1, bool)
+    for key in keys:
+        for values in (batch[key].fill_null(0), batch[key].is_null()):
+            changes |= np.diff(values.to_numpy(zero_copy_only=False)) != 0
+    return np.flatnonzero(np.append(True, changes))
+
+
 def columns_of(rows: Iterable[Sequence]) -> Columns:
     """Turn rows into columns."""
     return list(zip(*rows, strict=True))
