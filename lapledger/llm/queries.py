@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.llm.chat import format_conversations
 from lapledger.llm.embeddings import link_similar_vectors
 from lapledger.llm.entities import STANDARD_KINDS
 from lapledger.llm.exact_dedup import find_copies_in_files
@@ -15,10 +16,12 @@ from lapledger.llm.language import LanguageModel
 from lapledger.llm.mixing import cyclic_weights, mix_sources
 from lapledger.llm.packing import decompose
 from lapledger.llm.sanitising import TERM, sanitise
+from lapledger.llm.spelling import count_words, group_variants, letter_runs
 from lapledger.llm.substrings import remove_repeats
 from lapledger.llm.tables import read_table
 from lapledger.llm.toxicity import THRESHOLD, Lexicon, learn_lexicon
 from lapledger.llm.warc import read_archives, write_archives
+from lapledger.llm.whitening import Whitening
 from lapledger.sources.scratch import new_output_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -132,6 +135,24 @@ def link_near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
+def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Per vector, its coordinates on the leading components, each of unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    whitened = Whitening.fit(vectors, components).transform("embedding")
+    return vectors.select("vec_id", whitened.alias("whitened"))
+
+
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation, its training text and the spans that the assistant says."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recurring word of five letters or more, the commoner spelling that it is a variant of."""
+    words = letter_runs(read_table(spark, data_dir, "documents"), min_length=5)
+    return group_variants(count_words(words, min_length=5, min_count=3))
+
+
 QUERIES = (
     archive_pages,
     remove_repeated_passages,
@@ -143,4 +164,7 @@ QUERIES = (
     pack_documents,
     find_personal_data,
     link_near_embeddings,
+    whiten_embeddings,
+    format_chats,
+    group_spellings,
 )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from random import Random
 
 import duckdb
@@ -55,6 +55,25 @@ def lowest_linked(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
     return {node: min(group) for node, group in groups.items()}
 
 
+def spelling_groups(counts: Mapping[str, int]) -> list[tuple]:
+    """Word, form, root, n, n_near and form_n, from trying every edit of every word."""
+    letters = {"", *(letter for word in counts for letter in word)}
+    near, forms = {}, {}
+    for word, n in counts.items():
+        cuts = [(word[:i], word[i + gap :]) for i in range(len(word) + 1) for gap in (0, 1)]
+        near[word] = {a + c + b for a, b in cuts for c in letters if a + c + b in counts} - {word}
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= 2 * n else None
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return [
+        (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
+        for word, n in counts.items()
+    ]
+
+
 def by_sql(query: Callable, folder: str) -> list[tuple]:
     connection = duckdb.connect()
     for name in SCHEMAS:
