@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+COMPARISONS = ("exact", "default", "ignore_accents")
+
 
 def name_key(name: Column | str) -> Column:
     """The form in which names match: case and trailing spaces are ignored, accents are not."""
@@ -40,8 +42,8 @@ def tidy_spaces(name: Column | str) -> Column:
     return F.trim(F.regexp_replace(name, " {2,}", " "))
 
 
-def fold_name(name: Column | str) -> Column:
-    """A name in lower case, without accents and with tidy spaces."""
+def without_accents(name: Column | str) -> Column:
+    """A name in canonical decomposition, less its nonspacing marks."""
 
     # Spark has no Unicode decomposition. Being nested, the function travels to executors by
     # value, so they need Arrow but not this package.
@@ -49,7 +51,26 @@ def fold_name(name: Column | str) -> Column:
     def decomposed(text: pa.Array) -> pa.Array:
         return pc.utf8_normalize(text, form="NFD")
 
-    return tidy_spaces(F.regexp_replace(decomposed(F.lower(name)), r"\p{Mn}", ""))
+    return F.regexp_replace(decomposed(name), r"\p{Mn}", "")
+
+
+def fold_name(name: Column | str) -> Column:
+    """A name in lower case, without accents and with tidy spaces."""
+    return tidy_spaces(without_accents(F.lower(name)))
+
+
+def compared_as(name: Column | str, comparison: str) -> Column:
+    """The key by which a name is joined and grouped under one of the ``COMPARISONS``.
+
+    'default' ignores case and trailing spaces, 'ignore_accents' accents as well, and 'exact'
+    nothing. Spark's accent-insensitive collations are not used, as they also take different
+    letters for equal, such as o and ø.
+    """
+    if comparison not in COMPARISONS:
+        raise ValueError(f"Names are compared as one of {', '.join(COMPARISONS)}")
+    if comparison == "exact":
+        return F.col(name) if isinstance(name, str) else name
+    return name_key(without_accents(name) if comparison == "ignore_accents" else name)
 
 
 def sorted_words(name: Column | str) -> Column:

@@ -64,6 +64,33 @@ def attach_salted(
     return joined.drop("_salt")
 
 
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: str,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """A 'left' or 'inner' join on one key, which is salted unless Spark will broadcast the lookup.
+
+    Nulls match nothing, and the key comes first among the columns, as in a plain join.
+    """
+    if _within_broadcast_limit(lookup):
+        return rows.join(lookup, key, how)
+    keyed = lookup.dropna(subset=key)
+    joined = attach_salted(rows, keyed, [key], how, spread_by=spread_by, sample=sample)
+    return joined.select(key, *joined.drop(key).columns)
+
+
+def _within_broadcast_limit(rows: DataFrame) -> bool:
+    """By the size estimate and the session's limit, which Spark's planner goes by as well."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= limit
+
+
 def _pieces_by_hash(sample: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of each hot key, the number of its pieces."""
     most = _HOT_KEYS_PER_TASK * shuffle_partitions(sample.sparkSession)

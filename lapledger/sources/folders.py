@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,15 @@ class Folder:
         entries = self._files.listStatus(self._entry(subfolder)) if self.has(subfolder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self, subfolder: str) -> list[str]:
+        """The entries of a subfolder that Spark reads, as opposed to markers and checksums."""
+        return [name for name in self.names(subfolder) if not name.startswith(("_", "."))]
+
+    def name_of(self, file_uri: str) -> str:
+        """The entry that a scan's ``_metadata.file_path`` stands for."""
+        own_path = self._hadoop_path(self.uri).toUri().getPath()
+        return unquote(urlsplit(file_uri).path).removeprefix(f"{own_path}/")
+
     def size(self, name: str) -> int:
         """The bytes in a file or subfolder."""
         return self._files.getContentSummary(self._entry(name)).getLength()

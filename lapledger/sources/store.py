@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from lapledger.errors import ConcurrentLoadError
 from lapledger.schemas import INPUT_TABLES
 from lapledger.session import run_together
+from lapledger.sources.catalog import SearchPath, is_address
 from lapledger.sources.folders import Folder
 from lapledger.sources.literals import literal_rows
 from lapledger.sources.scratch import new_output_folder
@@ -50,6 +51,9 @@ class TableStore:
     ``store[name]`` is the table as staged through this object, else as last published, else the
     folder's plain ``<name>.parquet``, else the table of ``input_dir``. The input folder of the
     last load is remembered. Pass ``version`` to read an earlier manifest.
+
+    The input may be databases instead, as in ``catalog:warehouse,imports``. Given such an address
+    for its folder, a store reads them and stages in a new shared folder.
     """
 
     def __init__(
@@ -59,11 +63,14 @@ class TableStore:
         input_dir: str | None = None,
         version: int | None = None,
     ) -> None:
+        if is_address(folder):
+            folder, input_dir = new_output_folder(spark), folder
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.version = self._newest_version() if version is None else version
         manifest = self._read_manifest()
-        self.input_dir = Folder(spark, input_dir).uri if input_dir else None
+        in_folder = input_dir and not is_address(input_dir)
+        self.input_dir = Folder(spark, input_dir).uri if in_folder else input_dir or None
         if self.input_dir in (None, self.folder.uri):
             self.input_dir = manifest.get("input_dir")
         self.notes: dict[str, Any] = manifest.get("notes", {})
@@ -77,7 +84,7 @@ class TableStore:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self:
-            return self._read(self.schema(name), self._parts(name).values())
+            return self.read_parts(name, self.parts(name))
         if self._is_input(name):
             return self._inputs[name]
         return self._read(INPUT_TABLES[name], [f"{name}.parquet"])
@@ -94,6 +101,19 @@ class TableStore:
             return StructType.fromJson(self._table(name)["schema"])
         return self._inputs.schema(name) if self._is_input(name) else INPUT_TABLES[name]
 
+    def parts(self, name: str) -> list[str]:
+        """The subfolders and files that make up a table of this folder."""
+        return list(self._table(name)["parts"].values()) if name in self else []
+
+    def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
+        """The rows in some subfolders or files of a table."""
+        return self._read(self.schema(name), parts)
+
+    def replace_parts(self, name: str, old: Collection[str], new: Sequence[str]) -> None:
+        """Stage a table without some of its parts, and with others that are written already."""
+        gone = set(old)
+        self._set(name, self.schema(name), [*(p for p in self.parts(name) if p not in gone), *new])
+
     def read_or_create(self, name: str, schema: StructType) -> DataFrame:
         """A table of this folder, which is created empty if it is not there yet."""
         if name not in self:
@@ -113,7 +133,7 @@ class TableStore:
 
     def declare(self, name: str, schema: StructType) -> None:
         """Create an empty table, or widen one of this folder. Old rows read null in new columns."""
-        self._set(name, schema, self._parts(name))
+        self._set(name, schema, self.parts(name))
 
     def stage(self, name: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Write the next state of a table, unseen by readers, and return the rows as written.
@@ -122,7 +142,7 @@ class TableStore:
         but are not part of the table.
         """
         subfolder = self._write(name, rows)
-        self._set(name, schema or rows.schema, {"0": subfolder})
+        self._set(name, schema or rows.schema, [subfolder])
         return self._read(rows.schema, [subfolder])
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -145,16 +165,17 @@ class TableStore:
         """
         written = self._write_parts(name, rows.withColumn("kept", keep.eqNullSafe(True)), "kept")
         for kept, table, layout in (("true", name, schema), ("false", others, rows.schema)):
-            self._set(table, layout, self._parts(table) if table in append_to else {})
+            self._set(table, layout, self.parts(table) if table in append_to else [])
             if kept in written:
-                self._add_part(table, written[kept])
+                self.replace_parts(table, [], [written[kept]])
         return self._read(rows.schema, written.values())
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table of this folder without rewriting it, and return them as written."""
+        self.adopt(name)
         subfolder = self._write(name, rows)
-        self._add_part(name, subfolder)
-        return self._read(self.schema(name), [subfolder])
+        self.replace_parts(name, [], [subfolder])
+        return self.read_parts(name, [subfolder])
 
     def compact(
         self, name: str, thin: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -163,15 +184,14 @@ class TableStore:
 
         An early part that outweighs all later ones stays as it is, so old rows are seldom moved.
         """
-        parts = list(self._parts(name).values())
+        parts = self.parts(name)
         if len(parts) <= MAX_PARTS:
             return False
         sizes, kept = [self.folder.size(part) for part in parts], 0
         while kept < MAX_PARTS - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        rows = thin(self._read(self.schema(name), parts[kept:]))
-        parts[kept:] = [self._write(name, rows.hint("rebalance"))]
-        self._set(name, self.schema(name), {str(i): part for i, part in enumerate(parts)})
+        rows = thin(self.read_parts(name, parts[kept:]))
+        self.replace_parts(name, parts[kept:], [self._write(name, rows.hint("rebalance"))])
         return True
 
     def draft(self) -> TableStore:
@@ -210,8 +230,9 @@ class TableStore:
         return list(self._unfinished["finished"])
 
     @cached_property
-    def _inputs(self) -> TableStore:
-        return TableStore(self.spark, self.input_dir)
+    def _inputs(self) -> TableStore | SearchPath:
+        opened = SearchPath.at if is_address(self.input_dir) else TableStore
+        return opened(self.spark, self.input_dir)
 
     def _registered_views(self) -> dict[str, Sequence[str]]:
         return json.loads(self.spark.conf.get(_VIEWS_SETTING, "{}"))
@@ -222,15 +243,9 @@ class TableStore:
     def _table(self, name: str) -> _Table:
         return self._staged.get(name) or self._published[name]
 
-    def _parts(self, name: str) -> dict[str, str]:
-        return self._table(name)["parts"] if name in self else {}
-
-    def _set(self, name: str, schema: StructType, parts: dict[str, str]) -> None:
-        self._staged[name] = _Table(schema=schema.jsonValue(), parts=parts)
-
-    def _add_part(self, name: str, subfolder: str) -> None:
-        parts = self._table(name)["parts"]
-        self._set(name, self.schema(name), {**parts, str(len(parts)): subfolder})
+    def _set(self, name: str, schema: StructType, parts: Sequence[str]) -> None:
+        numbered = {str(number): part for number, part in enumerate(parts)}
+        self._staged[name] = _Table(schema=schema.jsonValue(), parts=numbered)
 
     def _read(self, schema: StructType, subfolders: Collection[str]) -> DataFrame:
         if not subfolders:
@@ -272,6 +287,8 @@ def _manifest(version: int) -> str:
 
 def open_output(spark: SparkSession, data_dir: str, out_dir: str | None) -> TableStore:
     """Open ``out_dir``, or a new shared folder, reading what it lacks from ``data_dir``."""
+    if is_address(out_dir):
+        raise ValueError("A job publishes to a folder; see load_across_databases for databases")
     return TableStore(spark, out_dir or new_output_folder(spark), input_dir=data_dir)
 
 
@@ -281,3 +298,11 @@ def publishing(spark: SparkSession, data_dir: str, out_dir: str | None) -> Itera
     store = open_output(spark, data_dir, out_dir)
     yield store
     store.publish()
+
+
+@contextmanager
+def all_or_nothing(store: TableStore) -> Iterator[TableStore]:
+    """A draft of a store, which takes over what the block staged there unless it raises."""
+    draft = store.draft()
+    yield draft
+    store.accept(draft)
