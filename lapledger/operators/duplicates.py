@@ -74,6 +74,13 @@ def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return attach(rows, materialize(repeated_keys(rows, keys)), keys, "left_semi")
 
 
+def superseded_rows(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The id of each row that equals a later one in ``keys``, and the last as ``survivor_id``."""
+    groups = rows.groupBy(*keys).agg(F.max(row_id).alias("survivor_id"), F.count("*").alias("_n"))
+    repeated = attach(rows, groups.where("_n > 1"), keys, "inner")
+    return repeated.select(row_id, "survivor_id").where(f"{row_id} != survivor_id")
+
+
 def collapse_duplicates(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Merge the rows that are equal in ``keys`` into the one with the highest id.
 

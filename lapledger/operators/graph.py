@@ -64,6 +64,24 @@ def _jump(chains: DataFrame) -> DataFrame:
     return chains
 
 
+def reached_from(start: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct ids of ``start``, and all that they lead to by pairs of an id and its one link.
+
+    Each pass doubles the distance covered. Loops and links to missing ids end a chain.
+    """
+    (node,) = start.columns
+    jumps = links.toDF(node, "_target").dropna()
+    reached = materialize(start)
+    while True:
+        ahead = jumps.join(reached, node, "left_semi").selectExpr(f"_target AS {node}").distinct()
+        new = materialize(ahead.join(reached, node, "left_anti"))
+        if new.isEmpty():
+            return reached
+        reached = reached.union(new)
+        doubled = jumps.toDF(node, "_via").join(jumps.toDF("_via", "_target"), "_via")
+        jumps = materialize(doubled.select(node, "_target"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map nodes to the lowest node that they are joined to by edges of two id columns.
 
