@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.measures import POINTS
 from lapledger.operators.combine import attach
+from lapledger.operators.constraints import Tables
 from lapledger.operators.ordering import OrderedGroups, hot_groups, rank_by_score, sum_before
 from lapledger.plans.common import (
     dated_races,
@@ -21,7 +22,11 @@ from lapledger.sources.store import TableStore
 
 def season_driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's drivers with starts, wins, podiums and points, ranked by points, then wins."""
-    tables = TableStore(spark, data_dir)
+    return driver_standings(TableStore(spark, data_dir))
+
+
+def driver_standings(tables: Tables) -> DataFrame:
+    """The rows of :func:`season_driver_standings` for any state of the warehouse."""
     totals = (
         results_by_year(tables)
         .groupBy("calendar_year", "driver_id")

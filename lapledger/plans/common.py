@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.combine import union_all
-from lapledger.operators.constraints import ForeignKey, Tables
+from lapledger.operators.constraints import PrimaryKey, Rule, Tables
 from lapledger.operators.duplicates import latest_versions
-from lapledger.rules import KEY_RULES
-from lapledger.schemas import key_of
+from lapledger.operators.references import KeyGraph
+from lapledger.operators.salting import key_sample, look_up
+from lapledger.rules import KEY_RULES, MIGRATED_KEY_RULES, value_rules
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore
 
+# What the names of archived tables begin with.
+ARCHIVE = "archive_"
+
 
 @dataclass(frozen=True)
 class Crosswalk:
@@ -34,6 +40,11 @@ class Crosswalk:
         """The local key and the source key of every row of the table."""
         return tables[self.table].selectExpr(self.local_key, f"{self.link} AS {self.source_key}")
 
+    def translate(self, results: DataFrame, tables: Tables, how: str) -> DataFrame:
+        """Add the local key to source results. Hot keys are told from the stored deliveries."""
+        pairs, sample = self.pairs(tables), key_sample(tables["src_results"])
+        return look_up(results, pairs, self.source_key, how, spread_by="result_id", sample=sample)
+
     def matches(self, tables: Tables, count: str) -> DataFrame:
         """Per source key: how many rows hold it, and the local key if that is exactly one."""
         linked = self.pairs(tables).dropna(subset=self.source_key)
@@ -59,28 +70,63 @@ def with_local_keys(source_results: DataFrame, tables: Tables) -> DataFrame:
 
     ``unmapped`` names the first crosswalk that has no match, and is null if all three have one.
     """
+    rows = source_results
     for crosswalk in CROSSWALKS:
-        source_results = source_results.join(crosswalk.pairs(tables), crosswalk.source_key, "left")
+        rows = crosswalk.translate(rows, tables, "left")
     cases = " ".join(f"WHEN {c.local_key} IS NULL THEN '{c.name}'" for c in CROSSWALKS)
-    return source_results.selectExpr("*", f"CASE {cases} END AS unmapped")
+    return rows.selectExpr("*", f"CASE {cases} END AS unmapped")
+
+
+def is_migrated(store: TableStore) -> bool:
+    """Whether tracks and races have given way to their copies under the source's keys."""
+    return store.can_read("race_information") and not store.can_read("races")
+
 
+def key_rules(store: TableStore) -> Mapping[str, Sequence[Rule]]:
+    """The unique and foreign keys that the tables of this warehouse are declared with."""
+    return MIGRATED_KEY_RULES if is_migrated(store) else KEY_RULES
 
-def foreign_keys_to(store: TableStore, parent: str) -> list[tuple[str, ForeignKey]]:
-    """The tables of this warehouse that point at a table, each with its rule."""
-    return [
-        (child, rule)
-        for child, rules in KEY_RULES.items()
-        for rule in rules
-        if isinstance(rule, ForeignKey) and rule.parent == parent
-        if store.can_read(child) and rule.column in store.schema(child).names
-    ]
+
+def rules_in_force(store: TableStore, table: str) -> list[Rule]:
+    """All rules of a table as it is laid out. A key lapses while one of its columns is absent."""
+    layout = store.schema(table)
+    keys = [PrimaryKey(layout.names[0]), *key_rules(store).get(table, [])]
+    return [rule for rule in keys if set(rule.columns) <= set(layout.names)] + value_rules(layout)
+
+
+def key_graph(store: TableStore) -> KeyGraph:
+    """The references among those tables of the warehouse that exist."""
+    rules = key_rules(store)
+    return KeyGraph.of({t: store.schema(t) for t in rules if store.can_read(t)}, rules)
 
 
 def keys_in_use(store: TableStore, table: str) -> DataFrame:
-    """The keys of a table and all that point at it. A new row must not adopt somebody's orphans."""
-    key = key_of(table)
-    pointing = (store[child].select(rule.column) for child, rule in foreign_keys_to(store, table))
-    return union_all(keys.toDF(key) for keys in (store[table].select(key), *pointing))
+    """The keys of a table and its archive, and all that point at it.
+
+    A new row must not adopt somebody's orphans, nor take the key of an archived row.
+    """
+    key = store.schema(table).names[0]
+    pointing = (store[r.child].select(r.column) for r in key_graph(store).into(table))
+    held = store[table].select(key), *archived_keys(store, table)
+    return union_all(keys.toDF(key) for keys in (*held, *pointing))
+
+
+def archived_keys(store: TableStore, table: str) -> list[DataFrame]:
+    """The keys in the table's archive, if it has one."""
+    key, archive = store.schema(table).names[0], ARCHIVE + table
+    return [store[archive].select(key)] if store.can_read(archive) else []
+
+
+def with_calendar(store: TableStore) -> Tables:
+    """The tables of a warehouse. A migrated one shows its new tables as tracks and races too."""
+    if not is_migrated(store):
+        return store
+    names = {"short_name": "track_name", "country": "country_location"}
+    shown = {
+        "tracks": store["track_information"].withColumnsRenamed(names),
+        "races": store["race_information"].selectExpr("*", "race_id AS temp_race_id"),
+    }
+    return ChainMap(shown, store)
 
 
 def calendar(tables: Tables) -> DataFrame:
@@ -102,37 +148,40 @@ def race_lookup(tables: Tables, *columns: str) -> DataFrame:
     return materialize(located_calendar(tables).select("race_id", *columns))
 
 
-def audit_sheet(tables: Tables, race_id: int | None = None) -> DataFrame:
-    """The source's current results, of one race or all, under both source and local keys."""
-    races = race_lookup(tables, "temp_race_id", "season_id", "calendar_year", "track_name")
+def audit_sheet(
+    tables: Tables, race_id: int | None = None, details: Sequence[str] = ("track_name",)
+) -> DataFrame:
+    """The source's current results, of one race or all, under both source and local keys.
+
+    ``details`` are the columns of the race and its track that follow the season.
+    """
+    races = race_lookup(tables, "temp_race_id", "season_id", "calendar_year", *details)
     if race_id is not None:
         races = races.where(F.col("race_id") == race_id)
-    return (
-        current_source_results(tables)
-        .join(races.withColumnRenamed("temp_race_id", "src_race_id"), "src_race_id")
-        .join(DRIVER_CROSSWALK.pairs(tables), "src_driver_id")
-        .join(TEAM_CROSSWALK.pairs(tables), "constructor_id")
-        .select(
-            "result_id",
-            "src_race_id",
-            "race_id",
-            "src_driver_id",
-            "driver_id",
-            "constructor_id",
-            "team_id",
-            "car_number",
-            "grid",
-            "finish_position",
-            "position_order",
-            "laps",
-            "race_ms",
-            "fastest_lap",
-            "fastest_lap_time",
-            "fastest_lap_speed",
-            "season_id",
-            "calendar_year",
-            "track_name",
-        )
+    linked = races.withColumnRenamed("temp_race_id", "src_race_id")
+    sheet = current_source_results(tables).join(linked, "src_race_id")
+    for crosswalk in (DRIVER_CROSSWALK, TEAM_CROSSWALK):
+        sheet = crosswalk.translate(sheet, tables, "inner")
+    return sheet.select(
+        "result_id",
+        "src_race_id",
+        "race_id",
+        "src_driver_id",
+        "driver_id",
+        "constructor_id",
+        "team_id",
+        "car_number",
+        "grid",
+        "finish_position",
+        "position_order",
+        "laps",
+        "race_ms",
+        "fastest_lap",
+        "fastest_lap_time",
+        "fastest_lap_speed",
+        "season_id",
+        "calendar_year",
+        *details,
     )
 
 

@@ -30,15 +30,25 @@ def load_team_engines(spark: SparkSession, data_dir: str, out_dir: str | None =
     again adds nothing. A team with two makers in a season counts fully for both.
     """
     with publishing(spark, data_dir, out_dir) as store:
-        lines = materialize(_with_keys_or_reason(store))
-        store.stage("engine_supplies_quarantine", lines.dropna(subset="reason"))
-        fit = lines.where("reason IS NULL")
-        _add_makers(store, literal_rows(spark, zip(ENGINE_MAKERS), "manufac_name string"))
-        _add_makers(store, fit)
-        _add_supplies(store, fit)
+        _stage_engines(store)
     return _points_by_maker(store)
 
 
+def ensure_engines(store: TableStore) -> None:
+    """Load makers and supplies unless they exist; another load would undo repairs made since."""
+    if not store.can_read(SUPPLIES) or store[SUPPLIES].isEmpty():
+        _stage_engines(store)
+
+
+def _stage_engines(store: TableStore) -> None:
+    lines = materialize(_with_keys_or_reason(store))
+    store.stage("engine_supplies_quarantine", lines.dropna(subset="reason"))
+    fit = lines.where("reason IS NULL")
+    _add_makers(store, literal_rows(store.spark, zip(ENGINE_MAKERS), "manufac_name string"))
+    _add_makers(store, fit)
+    _add_supplies(store, fit)
+
+
 def _with_keys_or_reason(tables: Tables) -> DataFrame:
     lines, team = tables["engine_supplies"], name_key("team_name").alias("team")
     seasons = tables["seasons"].groupBy("calendar_year")
@@ -77,8 +87,9 @@ def _add_supplies(store: TableStore, lines: DataFrame) -> None:
     store.append(SUPPLIES, added)
 
 
-def _points_by_maker(tables: Tables) -> DataFrame:
-    team_seasons = (
+def team_seasons(tables: Tables) -> DataFrame:
+    """The starts, wins and points of each team in each season in which it raced."""
+    return (
         tables["race_results"]
         .join(tables["races"], "race_id")
         .groupBy("season_id", "team_id")
@@ -88,10 +99,13 @@ def _points_by_maker(tables: Tables) -> DataFrame:
             F.expr(f"sum({POINTS}) AS points"),
         )
     )
+
+
+def _points_by_maker(tables: Tables) -> DataFrame:
     measures = ("starts", "wins", "points")
     return (
         tables[SUPPLIES]
-        .join(team_seasons, ["season_id", "team_id"], "left")
+        .join(team_seasons(tables), ["season_id", "team_id"], "left")
         .groupBy("season_id", "engine_man_id")
         .agg(
             F.expr("count(*) AS team_count"),

@@ -74,6 +74,25 @@ def identity_clusters(drivers: DataFrame) -> DataFrame:
     return attach(members.drop("temp_driver_id"), clusters, ["cluster_id"])
 
 
+def better_spellings(rows: DataFrame, key: str, name: str, weight: str) -> DataFrame:
+    """Each ``key``, with that of the ``better`` variant of its name; null if it is the best.
+
+    Variants are as in :func:`find_name_variants`. The best has the greatest ``weight``, and then
+    the first name. Equal names are reduced to their best before any are compared.
+    """
+    rank = F.expr(f"struct(-{weight} AS lighter, {name}, {key}) AS rank")
+    folded = rows.select(key, rank, fold_name(name).alias("folded"))
+    everyone = materialize(folded.withColumn("words", sorted_words("folded")))
+    named = everyone.where("folded != ''")
+    reordered = named.groupBy("words").agg(F.expr("min(rank) AS of_words"))
+    best = named.groupBy(F.expr("folded AS near")).agg(F.expr("min(rank) AS rank"))
+    misspelt = _typos(named).toDF("folded", "near").join(best, "near").groupBy("folded")
+    compared = attach(everyone, reordered, ["words"])
+    compared = attach(compared, misspelt.agg(F.expr("min(rank) AS of_typos")), ["folded"])
+    better = f"nullif(least(rank, of_words, of_typos).{key}, {key}) AS better"
+    return materialize(compared.selectExpr(key, better))
+
+
 def _with_folded_names(drivers: DataFrame) -> DataFrame:
     folded = drivers.select(
         "driver_id",

@@ -1,6 +1,11 @@
 """Merging the outside source into the warehouse."""
 
-from lapledger.plans.merging.dimensions import merge_drivers, merge_teams, merge_tracks
+from lapledger.plans.merging.dimensions import (
+    merge_drivers,
+    merge_teams,
+    merge_tracks,
+    merge_under_collation,
+)
 from lapledger.plans.merging.races import (
     backfill_races_by_date,
     merge_races,
@@ -22,6 +27,7 @@ __all__ = [
     "merge_seasons",
     "merge_teams",
     "merge_tracks",
+    "merge_under_collation",
     "preview_result_updates",
     "resolve_race_collisions",
 ]

@@ -1,4 +1,7 @@
-"""Merging circuits, drivers and constructors by name, ignoring case and trailing spaces.
+"""Merging circuits, drivers and constructors by name.
+
+Names match ignoring case and trailing spaces, unless the ``comparison`` is 'exact', or
+'ignore_accents' so that a name typed as Perez finds the source's Pérez.
 
 A matched row keeps its key and its spelling and takes the source's id and details, nulls too.
 Source rows that do not fit, or whose name is ambiguous, go to a quarantine table with a reason.
@@ -6,16 +9,23 @@ Source rows that do not fit, or whose name is ambiguous, go to a quarantine tabl
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.text import full_name, name_key
-from lapledger.operators.constraints import NotNull, UniqueName, first_broken
+from lapledger.functions.text import compared_as, full_name
+from lapledger.operators.combine import union_all
+from lapledger.operators.constraints import NotNull, Unique, first_broken
 from lapledger.operators.merge import Merged, merge
 from lapledger.plans.common import keys_in_use
 from lapledger.plans.merging.staging import stage_merged, widened
 from lapledger.plans.quality.audits import count_driver_names
 from lapledger.rules import SOURCE_DOMAINS, fits_text
+from lapledger.schemas import key_of
+from lapledger.session import run_together
+from lapledger.sources.scratch import new_output_folder
 from lapledger.sources.store import TableStore, publishing
 
 # The columns of a source circuit that a track takes over, and their names there.
@@ -28,64 +38,114 @@ CIRCUIT_DETAILS = {
 }
 
 
-def merge_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_tracks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, comparison: str = "default"
+) -> DataFrame:
     """Upsert the source's circuits into tracks by short name; returns every track's action."""
     with publishing(spark, data_dir, out_dir) as store:
-        return upsert_tracks(store)
+        return upsert_tracks(store, comparison)
 
 
-def merge_drivers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_drivers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, comparison: str = "default"
+) -> DataFrame:
     """Upsert the source's drivers into drivers by full name; returns every driver's action."""
     with publishing(spark, data_dir, out_dir) as store:
-        return upsert_drivers(store)
+        return upsert_drivers(store, comparison)
 
 
-def merge_teams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_teams(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, comparison: str = "default"
+) -> DataFrame:
     """Upsert the source's constructors into teams by name; returns every team's action."""
     with publishing(spark, data_dir, out_dir) as store:
-        return upsert_teams(store)
+        return upsert_teams(store, comparison)
+
+
+def merge_under_collation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    comparisons: Sequence[str] = ("default", "ignore_accents"),
+) -> DataFrame:
+    """Merge tracks, drivers and teams under several comparisons; returns each source row's fate.
+
+    Each comparison has a warehouse of its own in ``<out_dir>/<comparison>``, so that they can be
+    weighed before one is kept. A source row is 'quarantined', 'inserted', or 'matched' to
+    ``updated_rows`` of which ``local_id`` is the lowest.
+    """
+    out_dir = out_dir or new_output_folder(spark)
+    merges = [
+        ("tracks", upsert_tracks, "temp_circuit_id"),
+        ("drivers", upsert_drivers, "temp_driver_id"),
+        ("teams", upsert_teams, "constructor_id"),
+    ]
+
+    def merge_all(comparison: str) -> DataFrame:
+        with publishing(spark, data_dir, f"{out_dir}/{comparison}") as store:
+            merged = run_together(spark, *(partial(run, store, comparison) for _, run, _ in merges))
+        outcomes = (_outcomes(store, t, link, rows) for (t, _, link), rows in zip(merges, merged))
+        return union_all(outcomes).select(F.lit(comparison).alias("comparison"), "*")
+
+    return union_all(run_together(spark, *(partial(merge_all, name) for name in comparisons)))
+
+
+def _outcomes(store: TableStore, table: str, link: str, merged: DataFrame) -> DataFrame:
+    applied = merged.where("action != 'kept'").selectExpr(
+        link,
+        "if(action = 'updated', 'matched', action) AS outcome",
+        f"if(action = 'updated', {key_of(table)}, NULL) AS updated_id",
+    )
+    refused = store[f"{table}_quarantine"].selectExpr(link, "'quarantined' AS outcome")
+    return (
+        union_all([applied, refused])
+        .groupBy(F.lit(table).alias("table_name"), F.col(link).alias("source_id"), "outcome")
+        .agg(F.expr("count(updated_id) AS updated_rows"), F.expr("min(updated_id) AS local_id"))
+    )
 
 
-def upsert_tracks(store: TableStore) -> DataFrame:
+def upsert_tracks(store: TableStore, comparison: str = "default") -> DataFrame:
     """Stage the merged tracks, ``tracks_quarantine`` and ``shared_track_names``."""
     rules = [NotNull("circuit_ref"), *SOURCE_DOMAINS["src_circuits"]]
     circuits = store["src_circuits"].distinct().withColumn("reason", first_broken(rules))
     merged = merge(
         widened(store, "tracks"),
         circuits.withColumnsRenamed({"circuit_ref": "track_name", **CIRCUIT_DETAILS}),
-        on=[name_key("track_name")],
+        on=[compared_as("track_name", comparison)],
         update=list(CIRCUIT_DETAILS.values()),
         key="track_id",
         key_order=["temp_circuit_id"],
         used_keys=keys_in_use(store, "tracks"),
     )
-    return _stage_named(store, "tracks", merged)
+    return _stage_named(store, "tracks", merged, comparison)
 
 
-def upsert_teams(store: TableStore) -> DataFrame:
+def upsert_teams(store: TableStore, comparison: str = "default") -> DataFrame:
     """Stage the merged teams, ``teams_quarantine`` and ``shared_team_names``."""
     rules = [NotNull("constructor_name"), *SOURCE_DOMAINS["src_constructors"]]
     constructors = store["src_constructors"].distinct().withColumn("reason", first_broken(rules))
     merged = merge(
         widened(store, "teams"),
         constructors.withColumnRenamed("constructor_name", "team_name"),
-        on=[name_key("team_name")],
+        on=[compared_as("team_name", comparison)],
         update=["constructor_id", "nationality"],
         key="team_id",
         key_order=["constructor_id"],
         used_keys=keys_in_use(store, "teams"),
     )
-    return _stage_named(store, "teams", merged)
+    return _stage_named(store, "teams", merged, comparison)
 
 
-def _stage_named(store: TableStore, table: str, merged: Merged) -> DataFrame:
+def _stage_named(store: TableStore, table: str, merged: Merged, comparison: str) -> DataFrame:
     """A merge may not repeat a name. Names that were repeated before it are reported."""
     key, name, *_ = store.schema(table).names
-    shared = {f"shared_{name}s": UniqueName((name,)).offending_keys(merged.sharing, store)}
+    as_matched = merged.sharing.withColumn(name, compared_as(name, comparison))
+    shared = {f"shared_{name}s": Unique((name,)).offending_keys(as_matched, store)}
     return stage_merged(store, table, merged, unique=[[key], [name]], reports=shared)
 
 
-def upsert_drivers(store: TableStore) -> DataFrame:
+def upsert_drivers(store: TableStore, comparison: str = "default") -> DataFrame:
     """Stage the merged drivers, ``drivers_quarantine`` and ``shared_driver_names``.
 
     Different people may share a name, so namesakes who match nobody are all inserted.
@@ -103,7 +163,7 @@ def upsert_drivers(store: TableStore) -> DataFrame:
     merged = merge(
         widened(store, "drivers"),
         named.withColumn("reason", reason),
-        on=[name_key("driver_full_name")],
+        on=[compared_as("driver_full_name", comparison)],
         update=["temp_driver_id", "driver_number", "nationality"],
         key="driver_id",
         key_order=["temp_driver_id"],

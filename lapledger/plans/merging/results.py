@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.combine import attach
+from lapledger.operators.combine import attach, union_all
 from lapledger.operators.constraints import Tables, first_broken
 from lapledger.operators.duplicates import repeated_keys
-from lapledger.operators.merge import merge
-from lapledger.plans.common import current_source_results, with_local_keys
+from lapledger.operators.merge import Merged, merge
+from lapledger.plans.common import archived_keys, current_source_results, with_local_keys
 from lapledger.plans.merging.staging import stage_merged, widened
 from lapledger.plans.quality.checks import repeated_result_keys
 from lapledger.rules import LOADABLE_RESULT
@@ -61,23 +62,22 @@ def merge_results_by_car(
     return merge_results(spark, data_dir, out_dir, match_on=DRIVER_RACE_AND_CAR)
 
 
-def upsert_results(store: TableStore, match_on: Sequence[str] = DRIVER_AND_RACE) -> DataFrame:
+def upsert_results(
+    store: TableStore, match_on: Sequence[str] = DRIVER_AND_RACE, source: Tables | None = None
+) -> DataFrame:
     """Stage the merged results, ``race_results_quarantine`` and ``repeated_result_keys``.
 
-    New keys ascend with the source's ``result_id``, so that among duplicates the one that the
-    source numbered last survives a later repair.
+    ``src_results`` is read from ``source`` if that is given.
     """
     stored = widened(store, "race_results")
     layout = store.schema("race_results")
-    merged = merge(
+    tables = ChainMap({"src_results": (source or store)["src_results"]}, store)
+    merged = merge_offers(
         stored,
-        _offered_results(store),
+        offered_results(tables, current_source_results(tables)),
         # Inside a struct, a missing car number equals another missing one.
         on=[F.struct(name) if layout[name].nullable else name for name in match_on],
-        update=OUTCOME_COLUMNS,
-        key="race_results_id",
-        key_order=["result_id", "driver_id", "team_id", "race_id"],
-        insert_repeats=True,
+        used_keys=union_all([stored, *archived_keys(store, "race_results")]),
     )
     # Both unique keys hold driver, race and car, so a row that is alone with these breaks neither.
     suspects = merged.sharing if set(match_on) <= set(DRIVER_RACE_AND_CAR) else merged.rows
@@ -85,6 +85,26 @@ def upsert_results(store: TableStore, match_on: Sequence[str] = DRIVER_AND_RACE)
     return stage_merged(store, "race_results", merged, reports=repeats)
 
 
+def merge_offers(
+    stored: DataFrame, offered: DataFrame, *, on: Sequence[Column | str], used_keys: DataFrame
+) -> Merged:
+    """Upsert :func:`offered_results` into stored ones.
+
+    New keys ascend with the source's ``result_id``, so that among duplicates the one that the
+    source numbered last survives a later repair.
+    """
+    return merge(
+        stored,
+        offered,
+        on=on,
+        update=OUTCOME_COLUMNS,
+        key="race_results_id",
+        key_order=["result_id", "driver_id", "team_id", "race_id"],
+        used_keys=used_keys,
+        insert_repeats=True,
+    )
+
+
 def preview_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every stored value that merging the source's results would change, before it does.
 
@@ -93,7 +113,7 @@ def preview_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = TableStore(spark, data_dir)
     outcome = F.struct(*OUTCOME_COLUMNS)
-    fit = _offered_results(tables).where("reason IS NULL")
+    fit = offered_results(tables, current_source_results(tables)).where("reason IS NULL")
     offered = materialize(fit.select(*DRIVER_AND_RACE, "result_id", outcome.alias("new")))
     updates = attach(offered, repeated_keys(offered, DRIVER_AND_RACE), DRIVER_AND_RACE, "left_anti")
     stored = tables["race_results"].withColumn("old", outcome)
@@ -113,11 +133,11 @@ def preview_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _offered_results(tables: Tables) -> DataFrame:
-    """The source's current results under local keys and names, with a ``reason`` if unfit."""
+def offered_results(tables: Tables, current: DataFrame) -> DataFrame:
+    """Current source results under local keys and names, with a ``reason`` if unfit."""
     reason = F.coalesce(F.expr("'unmapped:' || unmapped"), first_broken(LOADABLE_RESULT))
     return (
-        with_local_keys(current_source_results(tables), tables)
+        with_local_keys(current, tables)
         .withColumn("reason", reason)
         .drop("unmapped", "time_text")
         .withColumnsRenamed(RESULT_COLUMN_NAMES)

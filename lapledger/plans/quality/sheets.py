@@ -16,6 +16,7 @@ from lapledger.sources.store import publishing
 
 CAR = ["driver_id", "race_id", "car_number"]
 CLAIM = ["track", "driver", "place"]
+ENTRY = ["sheet_id", "points_awarded", "track", "driver"]
 
 _CAUSE = """
     CASE WHEN first_id IS NULL THEN 'no_source'
@@ -38,6 +39,11 @@ def explain_missing_times(
     with publishing(spark, data_dir, out_dir) as store:
         sheet = materialize(audit_sheet(store))
         store.stage("sheet_without_times", sheet.where("race_ms IS NULL"))
+    return missing_time_causes(store, sheet)
+
+
+def missing_time_causes(tables: Tables, sheet: DataFrame) -> DataFrame:
+    """Each result without a race time, with the ``cause`` that a stored audit sheet gives."""
     sources = sheet.groupBy(*CAR).agg(
         F.expr("min(result_id) AS first_id"),
         F.expr("max(result_id) AS last_id"),
@@ -47,7 +53,7 @@ def explain_missing_times(
     )
     timed = sheet.dropna(subset="race_ms")
     distances = timed.groupBy("race_id").agg(F.expr("min(laps) AS distance"))
-    untimed = store["race_results"].where("race_ms IS NULL")
+    untimed = tables["race_results"].where("race_ms IS NULL")
     return attach(attach(untimed, sources, CAR), distances, ["race_id"]).selectExpr(
         "race_results_id",
         "race_id",
@@ -65,45 +71,60 @@ def reconcile_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = N
     shows how clear that is. Entries that it does not confirm go to ``unconfirmed_entries``.
     """
     with publishing(spark, data_dir, out_dir) as store:
-        sheets = store["race_sheets"]
-        entries, placings = run_together(
-            spark, lambda: materialize(_entries(sheets)), lambda: materialize(_placings(store))
-        )
-        best_first = Window.partitionBy("sheet_id").orderBy(F.desc("count"), "race_id")
-        best = materialize(
-            tiled_join(entries, placings, CLAIM)
-            .groupBy("sheet_id", "race_id")
-            .count()
-            .withColumn("rank", F.row_number().over(best_first))
-            .where("rank <= 2")
-            .groupBy("sheet_id")
-            .agg(
-                F.expr("min_by(race_id, rank) AS race_id"),
-                F.expr("max(count) AS confirmed"),
-                F.expr("max(if(rank = 2, count, 0)) AS runner_up"),
-            )
+        sheets, entries = match_sheets(store)
+        store.stage("unconfirmed_entries", entries.where("NOT is_confirmed").drop("is_confirmed"))
+    return sheets
+
+
+def match_sheets(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """Every sheet with its race and counts, and every entry with that race and ``is_confirmed``."""
+    lines = tables["race_sheets"]
+    entries, placings = run_together(
+        lines.sparkSession,
+        lambda: materialize(_entries(lines)),
+        lambda: materialize(_placings(tables)),
+    )
+    best_first = Window.partitionBy("sheet_id").orderBy(F.desc("count"), "race_id")
+    best = materialize(
+        tiled_join(entries, placings, CLAIM)
+        .groupBy("sheet_id", "race_id")
+        .count()
+        .withColumn("rank", F.row_number().over(best_first))
+        .where("rank <= 2")
+        .groupBy("sheet_id")
+        .agg(
+            F.expr("min_by(race_id, rank) AS race_id"),
+            F.expr("max(count) AS confirmed"),
+            F.expr("max(if(rank = 2, count, 0)) AS runner_up"),
         )
-        assigned = entries.join(best.select("sheet_id", "race_id"), "sheet_id", "left")
-        unconfirmed = assigned.join(placings, [*CLAIM, "race_id"], "left_anti")
-        store.stage("unconfirmed_entries", unconfirmed)
+    )
     counts = entries.groupBy("sheet_id").agg(F.expr("count(*) AS entries"))
-    return (
-        sheets.select("sheet_id")
+    sheets = (
+        lines.select("sheet_id")
         .distinct()
         .join(counts, "sheet_id", "left")
         .join(best, "sheet_id", "left")
         .fillna(0, ["entries", "confirmed", "runner_up"])
     )
+    assigned = entries.join(best.select("sheet_id", "race_id"), "sheet_id", "left")
+    confirming = placings.selectExpr("*", "true AS is_confirmed")
+    return sheets, assigned.join(confirming, [*CLAIM, "race_id"], "left").fillna(False)
+
+
+def scoring_lines(sheets: DataFrame) -> DataFrame:
+    """The lines that make up entries, with their names and their ``team`` as these are matched."""
+    team = name_key("team_assoc").alias("team")
+    scoring = sheets.where("points_awarded > 0")
+    return scoring.select("sheet_id", "points_awarded", *_names(), team).dropna(subset=ENTRY)
 
 
 def _entries(sheets: DataFrame) -> DataFrame:
     """Each sheet's distinct scorers, placed by their points. The window sees only the awards."""
-    scoring = sheets.where("points_awarded > 0")
     award = ["sheet_id", "points_awarded"]
+    awards = sheets.where("points_awarded > 0").select(*award).distinct()
     highest_first = Window.partitionBy("sheet_id").orderBy(F.desc("points_awarded"))
-    places = scoring.select(*award).distinct().withColumn("place", F.rank().over(highest_first))
-    named = scoring.select(*award, *_names()).dropna().distinct()
-    return attach(named, places, award, "inner")
+    places = awards.withColumn("place", F.rank().over(highest_first))
+    return attach(scoring_lines(sheets).select(*ENTRY).distinct(), places, award, "inner")
 
 
 def _placings(tables: Tables) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One driver or team under several rows, and one result held several times."""
+"""One driver, team or track under several rows, and one result held several times."""
 
 from __future__ import annotations
 
@@ -7,14 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.errors import IntegrityError
+from lapledger.operators.cascades import fold_rows
 from lapledger.operators.combine import attach
-from lapledger.operators.constraints import require_unique
-from lapledger.operators.duplicates import collapse_duplicates, conflicting_values
+from lapledger.operators.duplicates import conflicting_values, superseded_rows
 from lapledger.operators.graph import follow_chains
-from lapledger.operators.mutations import remap_key
-from lapledger.rules import TEAM_RACE_CAR
-from lapledger.schemas import key_of
+from lapledger.plans.common import key_graph
+from lapledger.rules import IDENTITIES, TEAM_RACE_CAR
 from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, publishing
@@ -55,12 +53,12 @@ def consolidate_drivers(store: TableStore) -> DataFrame:
     """
     chains = follow_chains(store["drivers"], "driver_id", "duplicate_of")
     merged = chains.where("status = 'merged'").select("driver_id", "survivor_id")
-    results, _ = run_together(
+    changed, _ = run_together(
         store.spark,
         partial(consolidate, store, "drivers", merged),
         partial(store.stage, "broken_duplicate_notes", chains.where("survivor_id IS NULL")),
     )
-    return results
+    return changed["race_results"]
 
 
 def repair_duplicate_teams(
@@ -69,36 +67,52 @@ def repair_duplicate_teams(
     """Fold the teams that share a constructor id into the newest, then collapse duplicate results.
 
     A renamed constructor comes back from a merge by name as a second team, after which each of
-    its source results translates twice. Returns the remaining results, with ``rows_merged``.
+    its source results translates twice. Engine supplies follow as well. Returns the remaining
+    results, with ``rows_merged``.
     """
     with publishing(spark, data_dir, out_dir) as store:
         linked = store["teams"].dropna(subset="constructor_id")
         newest = linked.groupBy("constructor_id").agg(F.expr("max(team_id) AS survivor_id"))
         older = attach(linked, newest, ["constructor_id"]).where("team_id != survivor_id")
         folded = store.stage("folded_teams", older)
-        return consolidate(store, "teams", folded.select("team_id", "survivor_id"))
+        return consolidate(store, "teams", folded.select("team_id", "survivor_id"))["race_results"]
 
 
-def consolidate(store: TableStore, table: str, survivors: DataFrame) -> DataFrame:
-    """Stage drivers or teams without their duplicates, and the results re-pointed and collapsed.
+def repair_duplicate_tracks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fold the tracks that share a circuit id into the newest; returns each race with its results.
 
-    ``survivors`` has the key of each duplicate and that of its final survivor.
+    Their races follow. Two of one season and one day become one race, which takes the results of
+    both, and duplicates among those collapse. Tracks that host races on different days of one
+    season must stay apart, and are listed in ``tracks_kept_apart``.
     """
-    key = key_of(table)
-    repointed = remap_key(store["race_results"], key, survivors, keep_unmapped=True)
-    collapsed = collapse_duplicates(repointed, TEAM_RACE_CAR.columns, "race_results_id")
-    results = store.stage("race_results", collapsed, store.schema("race_results"))
-
-    remaining = store[table].join(survivors, key, "left_anti")
-    stranded, *_ = run_together(
-        store.spark,
-        results.join(survivors, key, "left_semi").count,
-        partial(require_unique, results, TEAM_RACE_CAR.columns),
-        partial(store.stage, table, remaining, store.schema(table)),
+    with publishing(spark, data_dir, out_dir) as store:
+        linked = store["tracks"].dropna(subset="temp_circuit_id")
+        older = materialize(superseded_rows(linked, ["temp_circuit_id"], "track_id"))
+        clashes = IDENTITIES["races"].clashes(store["races"], {"track_id": older})
+        blocked = older.join(clashes.selectExpr("track_id AS survivor_id"), "survivor_id", "semi")
+        kept_apart = store.stage("tracks_kept_apart", blocked.select(*older.columns))
+        folded = store.stage("folded_tracks", older.join(kept_apart, "track_id", "left_anti"))
+        changed = consolidate(store, "tracks", folded)
+    counts = changed["race_results"].groupBy("race_id").count()
+    return (
+        changed["races"]
+        .join(counts, "race_id", "left")
+        .selectExpr(
+            *("race_id", "season_id", "track_id", "race_day", "rows_merged"),
+            "nvl(count, 0) AS result_count",
+        )
     )
-    if stranded:
-        raise IntegrityError(f"{stranded} results still belong to deleted {table}")
-    return results
+
+
+def consolidate(store: TableStore, table: str, survivors: DataFrame) -> dict[str, DataFrame]:
+    """Stage any table without its duplicates, and all that depends on it re-pointed and collapsed.
+
+    ``survivors`` has the key of each duplicate and that of its final survivor. Returns the changed
+    tables by name.
+    """
+    return fold_rows(store, key_graph(store), table, survivors, IDENTITIES)
 
 
 def duplicate_driver_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,19 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapledger.functions.text import name_key
+from lapledger.operators.cascades import carry_new_keys
 from lapledger.operators.combine import attach
 from lapledger.operators.constraints import Tables, require_unique
 from lapledger.operators.keys import assign_keys, highest_key
 from lapledger.operators.mutations import remap_key, update_from
 from lapledger.operators.ordering import number_rows
-from lapledger.plans.common import CROSSWALKS, current_source_results, team_names, track_names
+from lapledger.plans.common import (
+    CROSSWALKS,
+    current_source_results,
+    key_graph,
+    team_names,
+    track_names,
+)
 from lapledger.schemas import key_of
 from lapledger.session import run_together
 from lapledger.sources.store import TableStore, publishing
 
-# An optional table that points at seasons and teams.
-ENGINE_SUPPLIES = "team_engine_by_season"
-
 
 def assign_result_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the source's results gapless keys in race and finishing order, after the stored ones."""
@@ -209,21 +213,12 @@ def cascade_keys(store: TableStore, table: str, new_key: str, *, child: str) ->
     """
     key = key_of(table)
     parents = store.stage(table, _under_new_keys(store[table], key, new_key), store.schema(table))
-    mapping = parents.select(f"old_{key}", key)
-
-    def follow(name: str, quarantine: str) -> DataFrame:
-        moved = remap_key(store[name].selectExpr("*", f"{key} AS old_{key}"), key, mapping)
-        layout = store.schema(name)
-        return store.stage_split(name, moved, layout, keep=F.isnotnull(key), others=quarantine)
-
-    if ENGINE_SUPPLIES in store and key in store.schema(ENGINE_SUPPLIES).names:
-        follow(ENGINE_SUPPLIES, f"{ENGINE_SUPPLIES}_without_{key}")
     children, _ = run_together(
         store.spark,
-        partial(follow, child, f"{child}_without_{key}"),
+        partial(carry_new_keys, store, key_graph(store), table, parents.select(f"old_{key}", key)),
         partial(require_unique, parents, [key]),
     )
-    return children
+    return children[child]
 
 
 def _under_new_keys(rows: DataFrame, key: str, new_key: str) -> DataFrame:

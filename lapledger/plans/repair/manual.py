@@ -1,7 +1,8 @@
 """Corrections by hand: inserts, updates, deletes and key changes under the warehouse's rules.
 
-Each function stages a change, unless more rows would then break some rule than do now; in that
-case it raises IntegrityError and stages nothing. Several changes can be published together.
+Each function stages a change, unless it would newly break a rule; in that case it raises
+IntegrityError and stages nothing. Several changes can be published together. Inserts write only
+their own rows, and updates and plain deletes only the files that hold theirs.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.errors import IntegrityError
+from lapledger.operators.cascades import delete_with_dependents
 from lapledger.operators.constraints import count_violations
+from lapledger.operators.edits import Edit, try_edit
 from lapledger.operators.keys import highest_key
-from lapledger.operators.mutations import insert_rows, remap_key, survives_delete, update_where
-from lapledger.plans.common import foreign_keys_to, keys_in_use
-from lapledger.rules import rules_of
-from lapledger.schemas import key_of
+from lapledger.operators.mutations import insert_rows, remap_key
+from lapledger.plans.common import key_graph, keys_in_use, rules_in_force
 from lapledger.session import run_together
 from lapledger.sources.literals import literal_rows
 from lapledger.sources.store import TableStore
@@ -28,53 +29,58 @@ from lapledger.sources.store import TableStore
 
 def insert(store: TableStore, table: str, *rows: Mapping[str, Any]) -> Sequence[int]:
     """Add rows given as values by column name, and return the keys that they were given."""
-    schema, key = store.schema(table), key_of(table)
+    schema = store.schema(table)
     if unknown := {name for row in rows for name in row} - set(schema.names[1:]):
         raise ValueError(f"Cannot set {', '.join(sorted(unknown))} in {table}")
-    first = highest_key(keys_in_use(store, table), key) + 1
+    first = highest_key(keys_in_use(store, table), schema.names[0]) + 1
     values = [(new_key, *map(row.get, schema.names[1:])) for new_key, row in enumerate(rows, first)]
     added = literal_rows(store.spark, values, schema.toNullable()).coalesce(1)
     _refuse_if_worse(store, {table: insert_rows(store[table], added, by_position=True)})
-    store.adopt(table)
     store.append(table, added)
     return range(first, first + len(rows))
 
 
 def update(store: TableStore, table: str, where: str, **values: Any) -> None:
     """Set columns to values or Column expressions in the rows that meet a SQL condition."""
-    columns = {name: F.lit(value) for name, value in values.items()}
-    _stage(store, {table: update_where(store[table], F.expr(where), columns)})
+    _edit(store, table, Edit(where, values))
 
 
-def delete(store: TableStore, table: str, where: str) -> None:
-    """Delete the rows that meet a SQL condition, provided that no other row points at them."""
-    _stage(store, {table: store[table].where(survives_delete(F.expr(where)))})
+def delete(store: TableStore, table: str, where: str, *, cascade: bool = False) -> None:
+    """Delete the rows that meet a SQL condition, provided that no other row points at them.
+
+    With ``cascade`` the rows of other tables that depend on them go too, and all that go are kept
+    in the tables ``deleted_<name>``.
+    """
+    if cascade:
+        delete_with_dependents(store, key_graph(store), table, F.expr(where))
+    else:
+        _edit(store, table, Edit(where, None))
 
 
 def change_keys(store: TableStore, table: str, mapping: DataFrame) -> None:
     """Change keys by a mapping from old to new, in the table and wherever it is pointed at."""
-    changes = {table: remap_key(store[table], key_of(table), mapping, keep_unmapped=True)}
-    for child, rule in foreign_keys_to(store, table):
-        orphans = rule.offending_keys(store[child], store)
-        if not orphans.join(mapping.toDF("old", rule.column), rule.column).isEmpty():
-            raise IntegrityError(f"Orphans in {child} would attach to a wrong parent")
-        rows = changes[child] if child in changes else store[child]
-        changes[child] = remap_key(rows, rule.column, mapping, keep_unmapped=True)
-    _stage(store, changes)
+    graph = key_graph(store)
+    key, rows = store.schema(table).names[0], store[table]
+    unheld = mapping.toDF("old", key).select(key).join(rows, key, "left_anti")
+    if graph.into(table) and (orphans := graph.uses(store, table, unheld).first()):
+        raise IntegrityError(f"Orphans in {orphans.reference} would attach to a wrong parent")
+    changes = {table: remap_key(rows, key, mapping, keep_unmapped=True)}
+    for reference in graph.into(table):
+        child = ChainMap(changes, store)[reference.child]
+        changes[reference.child] = remap_key(child, reference.column, mapping, keep_unmapped=True)
+    _refuse_if_worse(store, changes)
+    for name, changed in changes.items():
+        store.stage(name, changed, store.schema(name))
 
 
-def _stage(store: TableStore, changes: Mapping[str, DataFrame]) -> None:
-    _refuse_if_worse(store, changes)
-    for table, rows in changes.items():
-        store.stage(table, rows, store.schema(table))
+def _edit(store: TableStore, table: str, edit: Edit) -> None:
+    outcome = try_edit(store, key_graph(store), table, edit, rules_in_force(store, table))
+    if outcome.refusal:
+        raise IntegrityError(outcome.refusal)
 
 
 def _refuse_if_worse(store: TableStore, changes: Mapping[str, DataFrame]) -> None:
-    rules = {table: rules_of(table, store.schema(table)) for table in changes}
-    for table in changes:
-        for child, rule in foreign_keys_to(store, table):
-            if child not in changes:
-                rules.setdefault(child, []).append(rule)
+    rules = {table: rules_in_force(store, table) for table in changes}
     before, after = run_together(
         store.spark,
         partial(count_violations, store, rules),

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.errors import IntegrityError
+from lapledger.operators.combine import attach
 from lapledger.operators.constraints import ForeignKey, PrimaryKey, Tables, enforce
 from lapledger.operators.mutations import remap_key
-from lapledger.plans.common import driver_names, team_names
+from lapledger.plans.common import audit_sheet, driver_names, team_names, with_calendar
+from lapledger.plans.quality.sheets import CAR
 from lapledger.plans.repair.keys import RACE_INFORMATION, TRACK_INFORMATION
+from lapledger.plans.reports.listings import race_schedule, race_schedule_since
+from lapledger.rules import MIGRATED_KEY_RULES
+from lapledger.session import run_together
 from lapledger.sources.scratch import new_output_folder
 from lapledger.sources.store import TableStore
 
@@ -33,7 +41,45 @@ def migrate_to_rekeyed_tables(
     races, and does not fall back on its input, whose old keys would name the wrong rows. Tracks,
     races and results that cannot follow are quarantined with their old keys and a ``status``.
     """
-    old, new = TableStore(spark, data_dir), TableStore(spark, out_dir or new_output_folder(spark))
+    return race_winners(_migrate(TableStore(spark, data_dir), out_dir))
+
+
+def audit_migrated_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, first_year: int = 2023
+) -> DataFrame:
+    """Migrate the warehouse and list the source's results against it, by race and driver.
+
+    Source races now match by their own key. ``stored_rows`` counts the migrated results of the
+    same driver, race and car. The calendar is written from the new tables too, as
+    ``race_schedule`` and, from ``first_year`` on, as ``race_schedule_since``.
+    """
+    old = TableStore(spark, data_dir)
+    migrated = _migrate(old, out_dir)
+    migrated.stage_all(
+        {
+            "race_schedule": race_schedule(spark, migrated.folder.uri),
+            "race_schedule_since": race_schedule_since(
+                spark, migrated.folder.uri, first_year=first_year
+            ),
+        }
+    )
+    migrated.publish()
+    tables = ChainMap({"src_results": old["src_results"]}, with_calendar(migrated))
+    details = ["race_day", "race_start_time", "track_name", "country_location"]
+    stored = migrated["race_results"].groupBy(*CAR).agg(F.expr("count(*) AS stored_rows"))
+    return (
+        attach(audit_sheet(tables, details=details), stored, CAR)
+        .drop("src_race_id")
+        .withColumnsRenamed({"track_name": "short_name", "country_location": "country"})
+        .fillna(0, "stored_rows")
+        .orderBy("race_id", "driver_id", "result_id")
+    )
+
+
+def _migrate(old: TableStore, out_dir: str | None) -> TableStore:
+    """Publish the migrated warehouse, and open it as a reader would."""
+    spark = old.spark
+    new = TableStore(spark, out_dir or new_output_folder(spark))
     if new.can_read("races"):
         raise IntegrityError(f"{new.folder.uri} has races under the old keys; choose a new folder")
     TRACK_INFORMATION.stage(new, TRACK_INFORMATION.judged(old))
@@ -49,11 +95,11 @@ def migrate_to_rekeyed_tables(
         keep=F.expr("status = 'loaded'"),
         others="race_results_quarantine",
     )
-    for table in ("seasons", "teams", "drivers"):
-        new.stage(table, old[table], old.schema(table))
+    unchanged = [table for table in MIGRATED_KEY_RULES if table not in new and old.can_read(table)]
+    run_together(spark, *(partial(new.stage, t, old[t], old.schema(t)) for t in unchanged))
     enforce(new, RULES)
     new.publish()
-    return race_winners(TableStore(spark, new.folder.uri))
+    return TableStore(spark, new.folder.uri)
 
 
 def _with_known_parents(races: DataFrame, old: Tables, new: Tables) -> DataFrame:

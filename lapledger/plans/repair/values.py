@@ -11,9 +11,12 @@ from lapledger.functions.text import name_key, replace_text
 from lapledger.operators.combine import attach
 from lapledger.operators.constraints import enforce
 from lapledger.operators.mutations import survives_delete, update_from, update_where
+from lapledger.plans.common import audit_sheet
+from lapledger.plans.quality.sheets import missing_time_causes
 from lapledger.rules import fits_text
 from lapledger.session import run_together
-from lapledger.sources.store import open_output, publishing
+from lapledger.sources.scratch import materialize
+from lapledger.sources.store import TableStore, open_output, publishing
 
 log = logging.getLogger(__name__)
 
@@ -30,30 +33,36 @@ def correct_mistyped_results(
     car. Every change is logged in ``result_corrections``. Returns all results with two flags.
     """
     with publishing(spark, data_dir, out_dir) as store:
-        results = store["race_results"]
-        in_season = results.join(store["races"].select("race_id", "season_id"), "race_id", "left")
-        doubles = results.groupBy("driver_id", "race_id").count().where("count > 1")
-        rows = attach(in_season, _usual_values(in_season), ["driver_id", "season_id"])
-        judged = "quali_position IS NOT NULL AND count IS NULL"
-        rows = attach(rows, doubles, ["driver_id", "race_id"]).selectExpr(
-            *results.columns,
-            "team_id AS old_team_id",
-            "car_number AS old_car_number",
-            "usual_team_id",
-            "usual_car_number",
-            f"({judged} AND team_id != usual_team_id) IS TRUE AS team_changed",
-            f"({judged} AND car_number != usual_car_number) IS TRUE AS car_changed",
-        )
-        rows = update_where(rows, F.col("team_changed"), {"team_id": F.col("usual_team_id")})
-        rows = update_where(rows, F.col("car_changed"), {"car_number": F.col("usual_car_number")})
-        rows = rows.drop("usual_team_id", "usual_car_number")
-        corrected = store.stage("race_results", rows, store.schema("race_results"))
-        store.stage("result_corrections", _change_log(corrected))
+        corrected = stage_corrected_results(store)
     return corrected.select(
         "race_results_id", "team_id", "car_number", "team_changed", "car_changed"
     )
 
 
+def stage_corrected_results(store: TableStore) -> DataFrame:
+    """Stage the corrected results and ``result_corrections``; returns them with old values."""
+    results = store["race_results"]
+    in_season = results.join(store["races"].select("race_id", "season_id"), "race_id", "left")
+    doubles = results.groupBy("driver_id", "race_id").count().where("count > 1")
+    rows = attach(in_season, _usual_values(in_season), ["driver_id", "season_id"])
+    judged = "quali_position IS NOT NULL AND count IS NULL"
+    rows = attach(rows, doubles, ["driver_id", "race_id"]).selectExpr(
+        *results.columns,
+        "team_id AS old_team_id",
+        "car_number AS old_car_number",
+        "usual_team_id",
+        "usual_car_number",
+        f"({judged} AND team_id != usual_team_id) IS TRUE AS team_changed",
+        f"({judged} AND car_number != usual_car_number) IS TRUE AS car_changed",
+    )
+    rows = update_where(rows, F.col("team_changed"), {"team_id": F.col("usual_team_id")})
+    rows = update_where(rows, F.col("car_changed"), {"car_number": F.col("usual_car_number")})
+    rows = rows.drop("usual_team_id", "usual_car_number")
+    corrected = store.stage("race_results", rows, store.schema("race_results"))
+    store.stage("result_corrections", _change_log(corrected))
+    return corrected
+
+
 def _usual_values(results: DataFrame) -> DataFrame:
     """Per driver and season, the usual team and car number, each null if there is none."""
     group, columns = ["driver_id", "season_id"], ["team_id", "car_number"]
@@ -91,33 +100,39 @@ def standardize_driver_names(
     corrected in several ways stay as they are and are listed in ``ambiguous_name_corrections``.
     """
     with publishing(spark, data_dir, out_dir) as store:
-        drivers = store["drivers"].withColumn("variant", name_key("driver_full_name"))
-        chosen = drivers.selectExpr("driver_id AS duplicate_of", "driver_full_name")
-        corrections = (
-            drivers.where("duplicate_of != driver_id")
-            .select("variant", "duplicate_of")
-            .join(chosen, "duplicate_of")
-            .select("variant", "driver_full_name")
-            .distinct()
-        )
-        variants = corrections.groupBy("variant").agg(
-            F.expr("count(*) AS targets"), F.expr("min(driver_full_name) AS driver_full_name")
-        )
-        renamed = update_from(
-            drivers.selectExpr("*", "driver_full_name AS old_name"),
-            variants.where("targets = 1"),
-            on=["variant"],
-            columns=["driver_full_name"],
-        )
-        ambiguous = attach(corrections, variants.where("targets > 1"), ["variant"], "left_semi")
-        written, _ = run_together(
-            spark,
-            lambda: store.stage("drivers", renamed.drop("variant"), store.schema("drivers")),
-            lambda: store.stage("ambiguous_name_corrections", ambiguous),
-        )
+        written = stage_standard_names(store)
     return _name_changes(written)
 
 
+def stage_standard_names(store: TableStore) -> DataFrame:
+    """Stage the renamed drivers and ``ambiguous_name_corrections``; returns them with old names."""
+    drivers = store["drivers"].withColumn("variant", name_key("driver_full_name"))
+    chosen = drivers.selectExpr("driver_id AS duplicate_of", "driver_full_name")
+    corrections = (
+        drivers.where("duplicate_of != driver_id")
+        .select("variant", "duplicate_of")
+        .join(chosen, "duplicate_of")
+        .select("variant", "driver_full_name")
+        .distinct()
+    )
+    variants = corrections.groupBy("variant").agg(
+        F.expr("count(*) AS targets"), F.expr("min(driver_full_name) AS driver_full_name")
+    )
+    renamed = update_from(
+        drivers.selectExpr("*", "driver_full_name AS old_name"),
+        variants.where("targets = 1"),
+        on=["variant"],
+        columns=["driver_full_name"],
+    )
+    ambiguous = attach(corrections, variants.where("targets > 1"), ["variant"], "left_semi")
+    written, _ = run_together(
+        store.spark,
+        lambda: store.stage("drivers", renamed.drop("variant"), store.schema("drivers")),
+        lambda: store.stage("ambiguous_name_corrections", ambiguous),
+    )
+    return written
+
+
 def replace_in_driver_names(
     spark: SparkSession,
     data_dir: str,
@@ -144,6 +159,25 @@ def _name_changes(drivers: DataFrame) -> DataFrame:
     )
 
 
+def fill_missing_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy in the race times that the source has and a load left out; returns all results.
+
+    These are the gaps that :func:`explain_missing_times` calls 'not_loaded', now marked
+    ``time_filled``. Unlike a merge, this replaces no stored value and adds no row.
+    """
+    with publishing(spark, data_dir, out_dir) as store:
+        causes = missing_time_causes(store, materialize(audit_sheet(store)))
+        gaps = causes.where("cause = 'not_loaded'").select("race_results_id", "source_race_ms")
+        filled = (
+            store["race_results"]
+            .join(materialize(gaps), "race_results_id", "left")
+            .withColumn("race_ms", F.coalesce("race_ms", "source_race_ms"))
+            .withColumn("time_filled", F.isnotnull("source_race_ms"))
+        )
+        layout = store.schema("race_results")
+        return store.stage("race_results", filled.drop("source_race_ms"), layout)
+
+
 def delete_non_starters(
     spark: SparkSession,
     data_dir: str,

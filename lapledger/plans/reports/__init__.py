@@ -6,6 +6,7 @@ from lapledger.plans.reports.listings import (
     race_schedule,
     race_schedule_since,
     results_detail,
+    results_detail_since,
     search_drivers,
     source_race_sheet,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "race_schedule_since",
     "rescore_from_stored_scale",
     "results_detail",
+    "results_detail_since",
     "search_drivers",
     "source_race_sheet",
     "team_points",

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import like_any
-from lapledger.operators.constraints import Tables
 from lapledger.operators.keys import highest_key
+from lapledger.operators.salting import key_sample, look_up
 from lapledger.plans.common import (
     audit_sheet,
     driver_names,
     located_calendar,
     race_lookup,
     team_names,
+    with_calendar,
 )
+from lapledger.plans.seasons import results_for
 from lapledger.sources.store import TableStore
 
 SCHEDULE_COLUMNS = ("calendar_year", "race_day", "race_start_time", "country_location")
@@ -50,34 +52,44 @@ def finish_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar of all seasons, with start time and host country."""
-    return located_calendar(TableStore(spark, data_dir)).select(*SCHEDULE_COLUMNS)
+    return located_calendar(with_calendar(TableStore(spark, data_dir))).select(*SCHEDULE_COLUMNS)
 
 
 def race_schedule_since(spark: SparkSession, data_dir: str, *, first_year: int = 2023) -> DataFrame:
     """The calendar from a given season on, by day, with undated races first."""
-    races = located_calendar(TableStore(spark, data_dir))
+    races = located_calendar(with_calendar(TableStore(spark, data_dir)))
     recent = races.where(F.col("calendar_year") >= first_year)
     return recent.orderBy("race_day", "race_id").select(*SCHEDULE_COLUMNS)
 
 
-def detailed_results(tables: Tables) -> DataFrame:
+def detailed_results(store: TableStore, first_year: int | None = None) -> DataFrame:
     """The results whose driver, team, race, season and track all exist, with their names."""
+    tables, results = with_calendar(store), store["race_results"]
     races = race_lookup(tables, "calendar_year", "country_location")
-    return (
-        tables["race_results"]
-        .join(races, "race_id")
-        .join(driver_names(tables), "driver_id")
-        .join(team_names(tables), "team_id")
-    )
+    if first_year is not None:
+        races = races.where(F.col("calendar_year") >= first_year)
+        results = results_for(store, races)
+    rows, sample = results.join(races, "race_id"), key_sample(results)
+    for key, names in (("driver_id", driver_names(tables)), ("team_id", team_names(tables))):
+        rows = look_up(rows, names, key, spread_by="race_results_id", sample=sample)
+    return rows
 
 
 def results_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result with driver, team, season and country, by year and then highest race id."""
-    return (
-        detailed_results(TableStore(spark, data_dir))
-        .orderBy("calendar_year", F.desc("race_id"), "race_results_id")
-        .select(*DETAIL_COLUMNS)
-    )
+    return _in_listing_order(detailed_results(TableStore(spark, data_dir)))
+
+
+def results_detail_since(
+    spark: SparkSession, data_dir: str, *, first_year: int = 2023
+) -> DataFrame:
+    """The detailed results from a given season on. If stored by season, no others are read."""
+    return _in_listing_order(detailed_results(TableStore(spark, data_dir), first_year))
+
+
+def _in_listing_order(results: DataFrame) -> DataFrame:
+    ordered = results.orderBy("calendar_year", F.desc("race_id"), "race_results_id")
+    return ordered.select(*DETAIL_COLUMNS)
 
 
 def race_roster(spark: SparkSession, data_dir: str, *, race_id: int | None = None) -> DataFrame:

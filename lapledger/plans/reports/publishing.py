@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.combine import union_all
 from lapledger.plans.reports.listings import DETAIL_COLUMNS, detailed_results
 from lapledger.plans.reports.totals import STANDING_REPORTS
+from lapledger.sources.catalog import Database
 from lapledger.sources.csv_files import read_csv, write_csv
 from lapledger.sources.store import TableStore, open_output
 
@@ -38,6 +39,13 @@ def define_report_views(spark: SparkSession) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(**VIEW_TABLES)}")
 
 
+def define_lasting_views(database: Database) -> None:
+    """Define the standing reports in a database, over its tables and for every session."""
+    names = {table: database.qualified(table) for table in VIEW_TABLES}
+    for name, query in STANDING_REPORTS.items():
+        database.define_view(name, query.format(**names))
+
+
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the standing reports as views of this session; returns each one's size and total.
 

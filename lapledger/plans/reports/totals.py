@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.measures import IN_THE_POINTS, POINTS, truncated_mean
 from lapledger.plans.common import driver_names, track_names
+from lapledger.plans.seasons import results_for
 from lapledger.sources.store import TableStore
 
 # The reports that are also published as views. Table names in braces are filled in on use.
@@ -93,10 +94,14 @@ def avg_start_by_track(
     spark: SparkSession, data_dir: str, *, since: date = date(2019, 1, 1)
 ) -> DataFrame:
     """The average starting place per driver name and track name, from a given day on."""
-    tables = TableStore(spark, data_dir)
+    return average_starts(TableStore(spark, data_dir), since)
+
+
+def average_starts(tables: TableStore, since: date) -> DataFrame:
+    """If results are stored by season, only seasons with a race since that day are read."""
     recent = tables["races"].where(F.col("race_day") >= since).select("race_id", "track_id")
     per_key = (
-        tables["race_results"]
+        results_for(tables, recent)
         .join(recent, "race_id")
         .groupBy("driver_id", "track_id")
         .agg(F.expr("sum(start_position) AS places"), F.expr("count(start_position) AS starts"))

@@ -6,13 +6,13 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import ShortType, StringType, StructField, StructType
 
+from lapledger.operators.cascades import Identity
 from lapledger.operators.constraints import (
     ForeignKey,
     Length,
     NotNull,
     PrimaryKey,
     Range,
-    Rule,
     Unique,
     UniqueName,
     ValueRule,
@@ -61,6 +61,7 @@ START_FINISH_CAR = Unique(
     ("driver_id", "start_position", "finish_position", "race_id", "car_number")
 )
 SEASON_TRACK = Unique(("season_id", "track_id"))
+SEASON_TEAM_MAKER = Unique(("season_id", "team_id", "engine_man_id"))
 
 DUPLICATE_NOTE = ForeignKey("duplicate_of", "drivers")
 
@@ -73,15 +74,40 @@ KEY_RULES = {
     "races": [SEASON_TRACK, *FOREIGN_KEYS["races"]],
     "race_results": [TEAM_RACE_CAR, START_FINISH_CAR, *FOREIGN_KEYS["race_results"]],
     "engine_manufacturers": [UniqueName(("manufac_name",))],
-    "team_engine_by_season": [Unique(("season_id", "team_id", "engine_man_id"))],
+    "team_engine_by_season": [
+        SEASON_TEAM_MAKER,
+        ForeignKey("season_id", "seasons"),
+        ForeignKey("team_id", "teams"),
+        ForeignKey("engine_man_id", "engine_manufacturers"),
+    ],
+}
+
+# The same after a migration, in which tracks and races give way to tables under the source's keys.
+MIGRATED_KEY_RULES = {
+    **{table: rules for table, rules in KEY_RULES.items() if table not in ("tracks", "races")},
+    "track_information": [],
+    "race_information": [
+        ForeignKey("season_id", "seasons"),
+        ForeignKey("track_id", "track_information"),
+    ],
+    "race_results": [
+        ForeignKey("race_id", "race_information") if rule.columns == ("race_id",) else rule
+        for rule in KEY_RULES["race_results"]
+    ],
+}
+
+# When a repair brings rows together, these are one fact. A track may host two races in a season,
+# so races are one only if they fall on the same day.
+IDENTITIES = {
+    "races": Identity(SEASON_TRACK.columns, agree_on=("race_day",)),
+    "race_results": Identity(TEAM_RACE_CAR.columns),
+    "team_engine_by_season": Identity(SEASON_TEAM_MAKER.columns),
 }
 
 
-def rules_of(table: str, layout: StructType) -> list[Rule]:
-    """All rules of a table in a given layout. A key lapses while one of its columns is absent."""
-    keys = [PrimaryKey(key_of(table)), *KEY_RULES.get(table, [])]
-    in_force = [rule for rule in keys if set(rule.columns) <= set(layout.names)]
-    return [*in_force, *required_values(layout), *_domains(layout)]
+def value_rules(layout: StructType) -> list[ValueRule]:
+    """The required values, ranges and lengths of a table in a given layout."""
+    return [*required_values(layout), *_domains(layout)]
 
 
 # The ranges and lengths that source values must keep. time_text is free text and is not loaded.

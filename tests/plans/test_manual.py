@@ -105,6 +105,11 @@ def test_the_points_scale_can_be_corrected(new_store):
 
 def test_a_team_has_each_engine_once_per_season(new_store):
     supply = {"season_id": 1, "team_id": 1, "engine_man_id": 1}
+    with pytest.raises(IntegrityError, match="ForeignKey"):
+        manual.insert(new_store, "team_engine_by_season", supply)
+    manual.insert(new_store, "seasons", {"calendar_year": 2024})
+    manual.insert(new_store, "teams", {"team_name": "Red"})
+    manual.insert(new_store, "engine_manufacturers", *({"manufac_name": name} for name in "AB"))
     manual.insert(new_store, "team_engine_by_season", supply, supply | {"engine_man_id": 2})
     with pytest.raises(IntegrityError, match="Unique"):
         manual.insert(new_store, "team_engine_by_season", supply)

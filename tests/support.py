@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapledger.schemas import INPUT_TABLES
+from lapledger.session import session_settings
 
 # With these, even tiny inputs are spread over several tasks and joined by shuffling.
 LIKE_A_CLUSTER = {
@@ -65,3 +67,22 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action on ``rows``, as adaptive execution left it."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scan_metric(rows: DataFrame, metric: str, table: str = "") -> int:
+    """Run a query, and add up 'numFiles' or 'numOutputRows' over the file scans of a table."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = rows.select("*")
+        query.collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size())]
+    return sum(
+        scan.metrics().apply(metric).value()
+        for scan in scans
+        if scan.metrics().contains("numFiles")
+        and table in scan.relation().location().rootPaths().toString()
+    )
+
+
+def local_files(rows: DataFrame) -> set[Path]:
+    return {Path(unquote(urlsplit(uri).path)) for uri in rows.inputFiles()}
