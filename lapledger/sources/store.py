@@ -18,6 +18,7 @@ from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapledger.errors import ConcurrentLoadError
@@ -35,6 +36,9 @@ MANIFESTS = "_manifests"
 # A compaction leaves a table alone unless appends have given it more subfolders than this.
 MAX_PARTS = 16
 
+# A page is the least that a scan can read, so tables that are looked up by key have small ones.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 _VIEWS_SETTING = "lapledger.registeredViews"
 
 
@@ -54,6 +58,9 @@ class TableStore:
 
     The input may be databases instead, as in ``catalog:warehouse,imports``. Given such an address
     for its folder, a store reads them and stages in a new shared folder.
+
+    Rows that are written with a ``lookup_key`` are sorted by it within each file, so that a scan
+    for a few values of it can skip nearly all of them.
     """
 
     def __init__(
@@ -158,27 +165,34 @@ class TableStore:
         keep: Column,
         others: str,
         append_to: Collection[str] = (),
+        lookup_key: str | None = None,
     ) -> DataFrame:
         """In one pass, stage the rows that meet ``keep`` as ``name`` and the rest as ``others``.
 
         A table named in ``append_to`` keeps the rows that it has. Returns all rows as written.
         """
-        written = self._write_parts(name, rows.withColumn("kept", keep.eqNullSafe(True)), "kept")
+        marked = rows.withColumn("kept", keep.eqNullSafe(True))
+        subfolder = self._write(name, marked, lookup_key, split_by=["kept"])
+        entries = self.folder.data_files(subfolder)
+        written = {entry.removeprefix("kept="): f"{subfolder}/{entry}" for entry in entries}
         for kept, table, layout in (("true", name, schema), ("false", others, rows.schema)):
             self._set(table, layout, self.parts(table) if table in append_to else [])
             if kept in written:
                 self.replace_parts(table, [], [written[kept]])
         return self._read(rows.schema, written.values())
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, lookup_key: str | None = None) -> DataFrame:
         """Add rows to a table of this folder without rewriting it, and return them as written."""
         self.adopt(name)
-        subfolder = self._write(name, rows)
+        subfolder = self._write(name, rows, lookup_key)
         self.replace_parts(name, [], [subfolder])
         return self.read_parts(name, [subfolder])
 
     def compact(
-        self, name: str, thin: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        name: str,
+        thin: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        lookup_key: str | None = None,
     ) -> bool:
         """Stage the later parts of a table as one if it has too many; returns whether it did.
 
@@ -191,7 +205,10 @@ class TableStore:
         while kept < MAX_PARTS - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
         rows = thin(self.read_parts(name, parts[kept:]))
-        self.replace_parts(name, parts[kept:], [self._write(name, rows.hint("rebalance"))])
+        # The hash parts the rows of a hot key, which ranges of the key alone could not.
+        ranges = lookup_key, F.xxhash64(*rows.columns)
+        rows = rows.repartitionByRange(*ranges) if lookup_key else rows.hint("rebalance")
+        self.replace_parts(name, parts[kept:], [self._write(name, rows, lookup_key)])
         return True
 
     def draft(self) -> TableStore:
@@ -252,19 +269,19 @@ class TableStore:
             return literal_rows(self.spark, [], schema.toNullable())
         return self.spark.read.schema(schema).parquet(*map(self.folder.path, subfolders))
 
-    def _write(self, name: str, rows: DataFrame, part_column: str | None = None) -> str:
-        subfolder = f"{name}/{uuid4().hex}"
-        rows.write.parquet(self.folder.path(subfolder), partitionBy=part_column)
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        lookup_key: str | None = None,
+        split_by: Sequence[str] = (),
+    ) -> str:
+        subfolder, writer = f"{name}/{uuid4().hex}", rows.write
+        if lookup_key:
+            writer = rows.sortWithinPartitions(*split_by, lookup_key).write.options(**_SMALL_PAGES)
+        writer.partitionBy(*split_by).parquet(self.folder.path(subfolder))
         return subfolder
 
-    def _write_parts(self, name: str, rows: DataFrame, part_column: str) -> dict[str, str]:
-        subfolder, prefix = self._write(name, rows, part_column), f"{part_column}="
-        return {
-            entry.removeprefix(prefix): f"{subfolder}/{entry}"
-            for entry in self.folder.names(subfolder)
-            if entry.startswith(prefix)
-        }
-
     def _newest_version(self) -> int:
         names = (name.removesuffix(".json") for name in self.folder.names(MANIFESTS))
         return max((int(name) for name in names if name.isdigit()), default=0)

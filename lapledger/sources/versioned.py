@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lapledger.operators.duplicates import latest_versions
+from lapledger.operators.pruning import near_keys
 from lapledger.sources.store import TableStore
 
 
@@ -16,7 +17,7 @@ class VersionedTable:
     """Rows of which, for each ``key``, the one with the greatest ``version`` is in force.
 
     All that were put in lie in the table ``<name>_changes`` until a compaction drops those that
-    are out of date.
+    are out of date. Its files are sorted by the first column of the key.
     """
 
     name: str
@@ -26,20 +27,26 @@ class VersionedTable:
 
     def read(self, store: TableStore) -> DataFrame:
         """The rows in force. The table is created empty on first use."""
-        return self._in_force(self._changes(store))
+        return self.in_force(self._changes(store))
 
     def look_up(self, store: TableStore, keys: DataFrame) -> DataFrame:
-        """The rows in force for some keys. If those are stored and few, no others are shuffled."""
-        return self._in_force(self._changes(store).join(keys, self.key, "left_semi"))
+        """The rows in force for some stored keys. If those are few, little else is read."""
+        close = near_keys(self._changes(store), keys, self.key[0])
+        return self.in_force(close.join(keys, self.key, "left_semi"))
 
     def upsert(self, store: TableStore, rows: DataFrame) -> DataFrame:
         """Stage the latest of these rows for each key, and return them as written."""
         self._changes(store)
-        return store.append(self._table, self._in_force(rows.select(*self.schema.names)))
+        latest = self.in_force(rows.select(*self.schema.names))
+        return store.append(self._table, latest, lookup_key=self.key[0])
 
     def compact(self, store: TableStore) -> bool:
         """Stage the recent changes as one part if there are many; returns whether it did."""
-        return store.compact(self._table, self._in_force)
+        return store.compact(self._table, self.in_force, lookup_key=self.key[0])
+
+    def in_force(self, rows: DataFrame) -> DataFrame:
+        """Of any rows, the one with the greatest version for each key."""
+        return latest_versions(rows, self.key, self.version)
 
     @property
     def _table(self) -> str:
@@ -47,6 +54,3 @@ class VersionedTable:
 
     def _changes(self, store: TableStore) -> DataFrame:
         return store.read_or_create(self._table, self.schema)
-
-    def _in_force(self, rows: DataFrame) -> DataFrame:
-        return latest_versions(rows, self.key, self.version)

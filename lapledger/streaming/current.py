@@ -41,7 +41,7 @@ STANDINGS = VersionedTable(
     .add("wins", "long")
     .add("points", "long")
     .add("revision", "integer"),
-    key=["race_year", "constructor_id"],
+    key=["constructor_id", "race_year"],
     version="revision",
 )
 
@@ -88,16 +88,16 @@ def _update_standings(store: TableStore, batch: DataFrame) -> None:
     years = store["src_races"].select("src_race_id", "race_year").distinct()
     earlier = store.draft()
     delivered = COUNTED_RESULTS.upsert(store, attach(batch, years, ["src_race_id"]))
+    before = materialize(COUNTED_RESULTS.look_up(earlier, delivered))
+    after = COUNTED_RESULTS.in_force(before.unionByName(delivered))
     signed = (
-        COUNTED_RESULTS.look_up(tables, delivered)
-        .dropna(subset=STANDINGS.key)
-        .selectExpr(
+        results.dropna(subset=STANDINGS.key).selectExpr(
             *STANDINGS.key,
             f"{sign} AS result_count",
             f"if(finish_position = 1, {sign}, 0) AS wins",
             f"{sign} * {POINTS} AS points",
         )
-        for tables, sign in ((earlier, -1), (store, 1))
+        for results, sign in ((before, -1), (after, 1))
     )
     changes = materialize(_add_up(*signed))
     totals = _add_up(STANDINGS.look_up(store, changes), changes)

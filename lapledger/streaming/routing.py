@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from lapledger.operators.combine import attach, union_all
 from lapledger.operators.constraints import Tables, first_broken
 from lapledger.operators.duplicates import one_copy_each
+from lapledger.operators.pruning import near_keys
 from lapledger.plans.common import CROSSWALKS
 from lapledger.rules import LOADABLE_RESULT
 from lapledger.schemas import SOURCE
@@ -45,15 +46,18 @@ def start_routing(feed: Feed, store: TableStore) -> StreamingQuery:
 
     Its route is the first that applies of 'unmapped', 'ambiguous', 'unfit' and 'accepted'.
     """
-    compactions = [methodcaller("compact", table) for table in (TO_LOAD, QUARANTINE)]
+    compactions = [
+        methodcaller("compact", table, lookup_key="result_id") for table in (TO_LOAD, QUARANTINE)
+    ]
     return feed.start("routing", feed.read(store.spark), store, _route_new_versions, compactions)
 
 
 def _route_new_versions(store: TableStore, batch: DataFrame) -> None:
     # A stream's own dropDuplicates would send all copies of one delivery to the same task.
     delivered = materialize(one_copy_each(batch, VERSION))
-    # Only the keys of what was routed are read, and a small batch shuffles just its own repeats.
-    repeats = _routed(store).select(*VERSION).join(delivered, VERSION, "left_semi")
+    # A small batch reads only the routed keys near its own, and shuffles just its own repeats.
+    routed = near_keys(_routed(store).select(*VERSION), delivered, "result_id")
+    repeats = routed.join(delivered, VERSION, "left_semi")
     unseen = delivered.join(repeats, VERSION, "left_anti")
     store.stage_split(
         TO_LOAD,
@@ -62,6 +66,7 @@ def _route_new_versions(store: TableStore, batch: DataFrame) -> None:
         keep=F.expr("route = 'accepted'"),
         others=QUARANTINE,
         append_to=(TO_LOAD, QUARANTINE),
+        lookup_key="result_id",
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.operators.combine import attach
-from lapledger.operators.salting import attach_salted
+from lapledger.operators.salting import attach_salted, look_up
 from lapledger.session import session_settings
 from tests.support import LIKE_A_CLUSTER, bag, physical_plan
 
@@ -46,3 +46,13 @@ def test_even_keys_are_not_salted(spark, size):
 def test_joins_that_would_repeat_the_summary_are_refused(spark):
     with pytest.raises(ValueError):
         attach_salted(spark.range(1), spark.range(1), ["id"], "full", spread_by="id")
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, frame, how):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 1, nullif(id % 50, 7)) AS key")
+    lookup = frame("name string, key long", [("a", 1), ("b", 1), ("c", 2), ("none", None)])
+    with session_settings(spark, LIKE_A_CLUSTER):
+        joined = look_up(rows, lookup, "key", how, spread_by="id")
+        assert "_salt" in physical_plan(joined)
+        assert bag(joined) == bag(rows.join(lookup, "key", how))

@@ -11,8 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lapledger.operators.pruning import near_keys
 from lapledger.sources import store as stores
+from lapledger.sources import versioned
 from lapledger.sources.store import TableStore, open_output
+from lapledger.streaming import routing
 from lapledger.streaming.current import (
     CURRENT_RESULTS,
     read_standings,
@@ -22,7 +25,7 @@ from lapledger.streaming.current import (
 from lapledger.streaming.feed import Feed
 from lapledger.streaming.monitor import start_feed_monitor, stream_feed_monitor
 from lapledger.streaming.routing import start_routing
-from tests.support import bag, records, write_rows
+from tests.support import bag, records, scan_metric, write_rows
 
 FIRST, CORRECTED, OTHER = records(
     "result_id published_at src_race_id constructor_id finish_position laps",
@@ -161,3 +164,25 @@ def test_a_stream_that_lost_its_checkpoint_stops(spark, deliver, out_dir):
     TableStore(spark, out_dir).publish(monitor_batch=7)
     with pytest.raises(StreamingQueryException, match="behind the published tables"):
         deliver(start_feed_monitor, FIRST)
+
+
+@pytest.mark.parametrize(
+    ("start", "module"), [(start_team_standings, versioned), (start_routing, routing)]
+)
+def test_a_small_batch_reads_no_more_of_ten_times_the_history(deliver, monkeypatch, start, module):
+    def rows_read_for(ids):
+        lookups = []
+
+        def watched(*arguments):
+            lookups.append(near_keys(*arguments))
+            return lookups[-1]
+
+        with monkeypatch.context() as patch:
+            patch.setattr(module, "near_keys", watched)
+            deliver(start, *(CORRECTED | {"result_id": i} for i in ids))
+        return sum(scan_metric(rows, "numOutputRows") for rows in lookups)
+
+    deliver(start, *(FIRST | {"result_id": i} for i in range(5_000)))
+    short = rows_read_for([1, 2500, 4999])
+    deliver(start, *(FIRST | {"result_id": i} for i in range(5_000, 50_000)))
+    assert 0 < rows_read_for([2, 25_000, 49_999]) < 2 * short
