@@ -8,28 +8,30 @@ and thousands of stretches of text take their steps side by side.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 from math import log2
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.llm.tables import readable
+from lapledger.llm.tables import readable, store
 from lapledger.llm.tasks import chunks, prepare_workers
 from lapledger.llm.words import offsets_of
 
 UNDETERMINED = "und"
 
-# An automaton has under two states per byte, so this many bytes keep states within 16 bits.
-MAX_REFERENCE_BYTES = 32_000
-
-_EXCERPT_CHARS = 256
-_LANE_BYTES = 256
+# Texts up to this size are equally welcome as examples; longer ones make larger automata.
+_HANDY_BYTES = 4096
+# The state in which a lane begins is guessed from so many bytes before it.
+_LANE_BYTES, _RUN_UP_BYTES = 256, 64
 # Naming a phrase takes its place in the reference and about this much for its length.
 _LENGTH_BITS = 8
 _PADDING, _UNSEEN = 0, 1
@@ -48,42 +50,31 @@ class LanguageModel:
         cls,
         examples: DataFrame,
         *,
-        excerpts: int = 256,
-        total_bytes: int = 640_000,
-        max_languages: int = 500,
+        texts_per_language: int = 48,
         text_column: str = "text",
         language_column: str = "lang",
     ) -> LanguageModel:
-        """Draw each language's reference from at most ``excerpts`` of its texts.
+        """Make each language's reference of at most ``texts_per_language`` whole texts.
 
-        The draw depends on the texts alone, and copies count once. The references share
-        ``total_bytes``, which bounds the model; more than ``max_languages`` labels are refused.
-        Rows without a language or without letters teach nothing.
+        They are drawn by a hash of the text, so copies count once. Texts of over 4 KB come last in
+        the draw, the shorter first, because a worker needs some 300 bytes for each byte of the
+        references. None is ever cut. Rows without a language or without letters teach nothing.
         """
         rows = examples.select(
-            F.col(language_column).cast("string").alias("language"),
+            F.make_valid_utf8(F.col(language_column).cast("string")).alias("language"),
             readable(text_column).alias("text"),
-        ).dropna()
-        # Boilerplate sits at the ends of a text, so the middle is taken if it has letters.
-        middle = f"greatest((length(text) - {_EXCERPT_CHARS}) div 2, 1)"
-        lettered = rf"r'(?s)\p{{L}}.{{0,{_EXCERPT_CHARS}}}'"
-        excerpt = f"""coalesce(
-            regexp_substr(substr(text, {middle}, {_EXCERPT_CHARS}), {lettered}),
-            regexp_substr(text, {lettered})
-        ) AS excerpt"""
-        drawn = (
-            rows.selectExpr("language", excerpt)
-            .groupBy("language", F.pmod(F.xxhash64("excerpt"), F.lit(excerpts)))
-            .agg(F.expr("min((hash(excerpt), excerpt)) FILTER (WHERE excerpt IS NOT NULL) AS pick"))
-            .dropna(subset="pick")
-            .groupBy("language")
-            .agg(F.expr("array_join(sort_array(collect_list(pick)).excerpt, ' ')"))
-            .take(max_languages + 1)
         )
-        if len(drawn) > max_languages:
-            raise ValueError(f"There are more than {max_languages} languages")
-        share = min(total_bytes // max(len(drawn), 1), MAX_REFERENCE_BYTES)
-        references = {language: symbols(text)[:share] for language, text in sorted(drawn)}
+        rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
+        bulk = F.greatest(F.octet_length("text"), F.lit(_HANDY_BYTES)).alias("bulk")
+        place = F.row_number().over(Window.partitionBy("language").orderBy("bulk", "lot"))
+        lots = rows.select("language", "lot", bulk).dropna().distinct().withColumn("place", place)
+        drawn = store(lots.where(F.col("place") <= texts_per_language))
+        found = rows.join(drawn, ["language", "lot"])
+        chosen = found.select("language", "place", "text").distinct()
+        references = {
+            language: symbols(" ".join(row.text for row in texts))
+            for language, texts in groupby(sorted(chosen.collect()), attrgetter("language"))
+        }
         return cls(tuple(references), tuple(references.values()))
 
     def predict(self, text: Column | str) -> Column:
@@ -105,15 +96,9 @@ class LanguageModel:
     def entropies(self, texts: Sequence[str]) -> np.ndarray:
         """The bits per byte that each text (column) takes in each language (row)."""
         spelled = [symbols(text) for text in texts]
-        lengths = np.array([len(text) for text in spelled])
-        padded = b"".join(text + bytes(-len(text) % _LANE_BYTES) for text in spelled)
-        steps = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES).T.copy()
-        first_lanes = offsets_of(-(-lengths // _LANE_BYTES))[:-1]
-        bits = [
-            np.add.reduceat(automaton.count_phrases(steps), first_lanes) * automaton.phrase_bits
-            for automaton in _automata(self.references)
-        ]
-        return np.array(bits) / lengths
+        lanes = Lanes.of(spelled)
+        bits = [a.count_phrases(lanes) * a.phrase_bits for a in _automata(self.references)]
+        return np.array(bits) / [len(text) for text in spelled]
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
@@ -134,6 +119,24 @@ def symbols(text: str) -> bytes:
     return b" " + b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split()) + b" "
 
 
+@dataclass(frozen=True)
+class Lanes:
+    """Texts cut into the equally long columns of ``steps``, and the ``first`` column of each.
+
+    Zero bytes fill up a text's last lane.
+    """
+
+    steps: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes]) -> Lanes:
+        """Lay out texts that are not empty and hold no zero byte."""
+        padded = [text + bytes(-len(text) % _LANE_BYTES) for text in texts]
+        steps = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, _LANE_BYTES).T.copy()
+        return cls(steps, offsets_of([len(text) // _LANE_BYTES for text in padded])[:-1])
+
+
 class PhraseAutomaton:
     """A suffix automaton as a table, in which a byte that fits no longer starts a new phrase.
 
@@ -146,54 +149,82 @@ class PhraseAutomaton:
         alphabet = sorted(set(reference))
         self._columns = np.full(256, _UNSEEN, np.uint8)
         self._columns[[0, *alphabet]] = [_PADDING, *range(2, len(alphabet) + 2)]
-        self._width = len(alphabet) + 2
-
-        moves = suffix_automaton(self._columns[np.frombuffer(reference, np.uint8)].tobytes())
-        self._first_copy = len(moves)
-        restart = np.arange(len(moves), len(moves) + self._width, dtype=np.uint16)
+        self._width = width = len(alphabet) + 2
+
+        moves = suffix_automaton(self._columns[np.frombuffer(reference, np.uint8)].tobytes(), width)
+        self._first_copy = len(moves) // width
+        for target in moves[:width]:
+            moves.extend(moves[target * width : (target + 1) * width] if target else [0] * width)
+        table = np.frombuffer(moves, np.intc).reshape(-1, width)
+        table[0] = 0
+        restart = np.arange(self._first_copy, len(table), dtype=np.intc)
         restart[_PADDING] = 0
-        table = np.tile(restart, (len(moves) + self._width, 1))
-        for state, onward in enumerate(moves[1:], 1):
-            for column, target in onward.items():
-                table[state, column] = target
-        for column, target in moves[0].items():
-            table[len(moves) + column] = table[target]
+        np.copyto(table, restart, where=table == 0)
         self._table = table.ravel()
 
-    def count_phrases(self, steps: np.ndarray) -> np.ndarray:
-        """The phrases in each column of bytes; zero bytes pad a column's end."""
-        states = np.zeros(steps.shape[1], np.uint16)
-        phrases = np.zeros(steps.shape[1], np.int64)
+    def count_phrases(self, lanes: Lanes) -> np.ndarray:
+        """The number of phrases in the greedy parse of each whole text.
+
+        Parses that begin at different places soon fall into step, so all lanes run side by side
+        from a guessed state. The few that did not begin where the lane before them ended are
+        walked again, in order, which makes the count exact.
+        """
+        width = lanes.steps.shape[1]
+        continues = np.ones(width + 1, bool)
+        continues[[*lanes.first, width]] = False
+        guesses, _ = self._run(lanes.steps[-_RUN_UP_BYTES:], np.zeros(width, np.intc))
+        starts = np.roll(guesses, 1) * continues[:-1]
+        ends, phrases = self._run(lanes.steps, starts)
+        for lane in np.flatnonzero(continues[:-1] & (starts != np.roll(ends, 1))):
+            while continues[lane] and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], phrases[lane] = self._walk(lanes.steps[:, lane], int(starts[lane]))
+                lane += 1
+        return np.add.reduceat(phrases, lanes.first)
+
+    def _run(self, steps: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(states), np.int64)
         for step in steps:
             cells = states.astype(np.intp) * self._width + self._columns.take(step)
             states = self._table.take(cells)
             phrases += states >= self._first_copy
-        return phrases
+        return states, phrases
 
+    def _walk(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        table, phrases = memoryview(self._table), 0
+        for column in self._columns[lane].tolist():
+            state = table[state * self._width + column]
+            phrases += state >= self._first_copy
+        return state, phrases
 
-def suffix_automaton(text: bytes) -> list[dict[int, int]]:
-    """The moves of the smallest automaton whose paths from state 0 spell the substrings."""
-    moves: list[dict[int, int]] = [{}]
-    links, lengths, last = [-1], [0], 0
 
-    def add_state(onward: dict[int, int], link: int, length: int) -> int:
-        moves.append(onward)
+def suffix_automaton(text: bytes, width: int) -> array:
+    """The smallest automaton whose paths from state 0 spell the substrings of a text.
+
+    Returns its moves as a flat table with ``width`` symbols per state, and 0 where there is none.
+    """
+    no_moves = array("i", [0] * width)
+    moves, links, lengths, last = no_moves[:], array("i", [-1]), array("i", [0]), 0
+
+    def add_state(onward: array, link: int, length: int) -> int:
+        moves.extend(onward)
         links.append(link)
         lengths.append(length)
-        return len(moves) - 1
+        return len(links) - 1
 
     for symbol in text:
-        state, last = last, add_state({}, 0, lengths[last] + 1)
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol], state = last, links[state]
+        state, last = last, add_state(no_moves, 0, lengths[last] + 1)
+        while state >= 0 and not moves[state * width + symbol]:
+            moves[state * width + symbol], state = last, links[state]
         if state < 0:
             continue
-        target = links[last] = moves[state][symbol]
+        target = links[last] = moves[state * width + symbol]
         if lengths[target] > lengths[state] + 1:
-            clone = add_state(dict(moves[target]), links[target], lengths[state] + 1)
+            onward = moves[target * width : (target + 1) * width]
+            clone = add_state(onward, links[target], lengths[state] + 1)
             links[target] = links[last] = clone
-            while state >= 0 and moves[state][symbol] == target:
-                moves[state][symbol], state = clone, links[state]
+            while state >= 0 and moves[state * width + symbol] == target:
+                moves[state * width + symbol], state = clone, links[state]
     return moves
 
 

@@ -3,12 +3,12 @@ from __future__ import annotations
 from zlib import crc32
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lapledger.llm.language import LanguageModel, PhraseAutomaton
+from lapledger.llm.language import Lanes, LanguageModel, PhraseAutomaton
 from lapledger.llm.queries import identify_languages
+from tests.llm.corpora import prose
 from tests.support import read_rows
 
 SCHEMA = "lang string, text string"
@@ -28,17 +28,34 @@ def predictions(model, documents, texts):
     return [found for _, found in sorted(rows)]
 
 
-@settings(max_examples=300)
-@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40))
-def test_the_automaton_counts_the_phrases_of_a_greedy_parse(reference, text):
-    phrases, phrase = 0, None
-    for letter in text:
-        if phrase is not None and phrase + letter in reference:
+def greedy_phrases(reference, text):
+    phrases, phrase, known = 0, None, reference.encode()
+    for letter in (bytes([byte]) for byte in text.encode()):
+        if phrase is not None and phrase + letter in known:
             phrase += letter
         else:
             phrases, phrase = phrases + 1, letter
-    steps = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert PhraseAutomaton(reference.encode()).count_phrases(steps).tolist() == [phrases]
+    return phrases
+
+
+def assert_parses_greedily(reference, texts):
+    lanes = Lanes.of([text.encode() for text in texts])
+    found = PhraseAutomaton(reference.encode()).count_phrases(lanes)
+    assert found.tolist() == [greedy_phrases(reference, text) for text in texts]
+
+
+@settings(max_examples=300)
+@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=40))
+def test_the_automaton_counts_the_phrases_of_a_greedy_parse(reference, text):
+    assert_parses_greedily(reference, [text, text * 60, reference * 30])
+
+
+def test_phrases_run_on_through_texts_of_many_kilobytes():
+    reference = f"{prose(1, 3000, 40)} {'a' * 700}"
+    copied = reference[500:4500]
+    assert greedy_phrases(reference, copied) == 1
+    mixed = f"{prose(3, 99)} {copied} é {copied}"
+    assert_parses_greedily(reference, [copied, "a" * 9000, "w" * 256, prose(2, 2000, 40), mixed])
 
 
 def test_odd_and_long_texts(cluttered, documents):
@@ -68,11 +85,12 @@ def test_no_rows(cluttered, documents):
     assert predictions(model, documents, []) == []
 
 
-def test_the_model_has_a_bounded_size(cluttered):
-    examples = cluttered(SCHEMA, EXAMPLES)
-    assert sum(map(len, LanguageModel.fit(examples, total_bytes=100).references)) <= 100
-    with pytest.raises(ValueError, match="more than 3 languages"):
-        LanguageModel.fit(examples, max_languages=3)
+def test_the_model_is_bounded_in_rows_and_cuts_no_text(cluttered):
+    long = "lorem ipsum " * 5000
+    rows = [("long", long), ("many", long), *(("many", "x" * n) for n in range(1, 30))]
+    model = LanguageModel.fit(cluttered(SCHEMA, rows), texts_per_language=5)
+    assert model.references[0] == f" {long}".encode()
+    assert len(model.references[1].split()) == 5
 
 
 def test_held_out_accuracy(spark, sample_corpus):
