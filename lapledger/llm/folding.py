@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import islice, product
 
 # For each Latin letter, the Cyrillic, Greek and other letters that pass for it in either case.
 HOMOGLYPHS = {
@@ -34,7 +32,7 @@ HOMOGLYPHS = {
     "z": "Ζ",
 }
 
-# Digits and signs that stand in for letters. A 1 may be an i or an l; see ``spellings``.
+# Digits and signs that stand in for letters. A 1 may be an i or an l; see ``outline``.
 SUBSTITUTES = {
     "0": "o",
     "3": "e",
@@ -52,7 +50,6 @@ _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in gl
 _AS_LETTERS = str.maketrans(SUBSTITUTES)
 _AS_SPACES = str.maketrans("@$!", "   ")
 _STAND_INS = re.compile("[0-9@$!][0-9@$!]*")
-_MAX_SPELLINGS = 256
 
 
 class _PlainForms(dict):
@@ -80,10 +77,14 @@ def fold_words(text: str) -> list[str]:
     return _STAND_INS.sub(_read_as_letters, plain).split()
 
 
-def spellings(folded: str) -> Iterator[str]:
-    """A folded phrase, and its forms with a 1 for any of its last eight i's and l's."""
-    choices = (letter + "1" if letter in "il" else letter for letter in folded)
-    return map("".join, islice(product(*choices), _MAX_SPELLINGS))
+def outline(folded: str) -> str:
+    """A folded text with one letter for i, l and 1, so that one search finds all their mixes."""
+    return folded.replace("l", "i").replace("1", "i")
+
+
+def spells(written: str, phrase: str) -> bool:
+    """Whether a text with the outline of a phrase is that phrase, with or without 1s."""
+    return all(seen in (meant, "1") for seen, meant in zip(written, phrase, strict=True))
 
 
 def _read_as_letters(run: re.Match) -> str:

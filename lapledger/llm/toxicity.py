@@ -7,6 +7,7 @@ by the length of the text. A lexicon is written by hand, learned from labelled t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,7 +19,7 @@ from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.llm.folding import fold_words, spellings
+from lapledger.llm.folding import fold_words, outline, spells
 from lapledger.llm.tables import readable, store, texts
 from lapledger.llm.tasks import Columns, map_chunks, prepare_workers
 from lapledger.llm.words import Words, fingerprints, window_starts
@@ -28,6 +29,25 @@ from lapledger.session import shuffle_partitions
 # Texts that score this much or more are toxic.
 THRESHOLD = 0.7
 
+# Common English insults, for a start where labels are few. Words with harmless senses weigh less.
+COMMON_INSULTS = {
+    "asshole*": 1.0,
+    "bastard*": 0.8,
+    "bitch*": 0.9,
+    "cretin*": 1.0,
+    "dumb": 0.5,
+    "fuck*": 1.0,
+    "idiot*": 1.0,
+    "imbecil*": 1.0,
+    "jerk": 0.6,
+    "kill yourself": 2.0,
+    "loser": 0.6,
+    "moron*": 1.0,
+    "scum*": 0.9,
+    "shut up": 0.6,
+    "stupid*": 0.7,
+}
+
 # Everyday English phrases in which an insulting word is harmless.
 HARMLESS_PHRASES = (
     "circus clown",
@@ -89,12 +109,13 @@ class Lexicon:
         return 1 - F.pow(F.lit(1 - THRESHOLD), self.density(text) / self.toxic_density)
 
     def _automaton(self) -> Automaton:
-        """Maps each spelling, with the spaces around it, to its length and weight, or no weight."""
+        """Maps an outline to its phrases, with the spaces around them, and their weights if any."""
         automaton = Automaton()
         for phrase, weight in {**dict.fromkeys(self.exceptions), **self.weights}.items():
             if words := " ".join(fold_words(phrase)):
-                for spelling in spellings(f" {words}" if phrase.endswith("*") else f" {words} "):
-                    automaton.add_word(spelling, (len(spelling), weight))
+                spaced = f" {words}" if phrase.endswith("*") else f" {words} "
+                key = outline(spaced)
+                automaton.add_word(key, {**automaton.get(key, {}), spaced: weight})
         automaton.make_automaton()
         return automaton
 
@@ -103,14 +124,18 @@ def _density(automaton: Automaton, text: str) -> float:
     if not len(automaton):
         return 0.0
     words = fold_words(text)
+    line = f" {' '.join(words)} "
     hits: dict[int, float] = {}
     excused: set[int] = set()
-    for last, (length, weight) in automaton.iter(f" {' '.join(words)} "):
-        start = last - length + 1
-        if weight is None:
-            excused.update(range(start, last))
-        else:
-            hits[start] = max(weight, hits.get(start, 0.0))
+    for last, phrases in automaton.iter(outline(line)):
+        for phrase, weight in phrases.items():
+            start = last - len(phrase) + 1
+            if not spells(line[start : last + 1], phrase):
+                continue
+            if weight is None:
+                excused.update(range(start, last))
+            else:
+                hits[start] = max(weight, hits.get(start, 0.0))
     counted = sum(weight for start, weight in hits.items() if start not in excused)
     return counted / (len(words) + _PRIOR_WORDS)
 
@@ -121,7 +146,6 @@ def learn_lexicon(
     *,
     known: Lexicon = Lexicon({}),
     examples_per_class: int = 5000,
-    max_terms: int = 5000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -129,11 +153,12 @@ def learn_lexicon(
     """Extend a lexicon by the words and stems that mark toxic texts, and calibrate its density.
 
     ``labels`` marks some ids with 1 or 0. Ordinary words that begin with a learned stem become
-    exceptions. At most ``examples_per_class`` texts of each label are read, and at most
-    ``max_terms`` terms and as many exceptions are learned.
+    exceptions. At most ``examples_per_class`` texts of each label are read, and every term that
+    they bear out is kept. Of densities that separate the classes equally well, the lowest is taken.
 
     Null labels and ids are ignored, an id with both labels is toxic, and of rows that share an id
     the greatest text is read. Without words of both classes, ``known`` is returned as it is.
+    A warning is logged whenever no term is learned.
     """
     labels = labels.groupBy(F.col(id_column).cast("long").alias("doc_id")).agg(
         (F.max(F.col(label_column).cast("int")) == 1).alias("toxic")
@@ -141,10 +166,14 @@ def learn_lexicon(
     examples = _examples(texts(docs, id_column, text_column), labels, examples_per_class)
     uses = _word_uses(examples, known.exceptions)
     toxic, clean, words = uses.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
+    terms = _telling_terms(uses, toxic, clean, words).collect() if toxic and clean else []
+    if not terms:
+        message = "The labels teach no toxic term; only the %d known ones will be matched"
+        logging.getLogger(__name__).warning(message, len(known.weights))
     if not toxic or not clean:
         return known
-    learned = _without_overlaps(_telling_terms(uses, toxic, clean, words).take(max_terms))
-    innocent = [word for (word,) in _innocent_words(uses, learned, toxic / clean).take(max_terms)]
+    learned = _without_overlaps(terms)
+    innocent = [word for (word,) in _innocent_words(uses, learned, toxic / clean).collect()]
     lexicon = Lexicon({**learned, **known.weights}, [*known.exceptions, *innocent])
     measured = examples.select(lexicon.density("text"), "toxic").collect()
     return replace(lexicon, toxic_density=_best_cut(measured) or known.toxic_density)

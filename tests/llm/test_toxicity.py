@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import re
+from random import Random
+
 import pytest
 
 from lapledger.llm.folding import fold_words
 from lapledger.llm.queries import score_toxicity
-from lapledger.llm.toxicity import THRESHOLD, Lexicon, learn_lexicon
+from lapledger.llm.toxicity import THRESHOLD, Lexicon, _best_cut, learn_lexicon
 from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support import bag, read_rows
 
@@ -45,6 +48,37 @@ def test_hits_are_weighted_excused_and_divided_by_length(documents):
     assert evaluate(lexicon.density("text"), documents, cases) == pytest.approx([*cases.values()])
 
 
+def test_densities_equal_a_plain_search_with_ones_in_any_place(documents):
+    long = "silly little illiterate imbecilic villain"
+    weights = {long: 7, "little": 1, "vill*": 2, "villain": 3, "ail": 4, "all": 5}
+    exceptions, random = ["little village", "all in"], Random(0)
+    phrases = [*weights, *exceptions, "ali", "iittle", "villas", "word"]
+    texts = [long[:i] + "1" + long[i + 1 :] for i, letter in enumerate(long) if letter in "il"]
+    for _ in range(300):
+        text = " ".join(random.choices(phrases, k=8)).replace("*", "")
+        texts.append(re.sub("[il]", lambda letter: random.choice([letter[0]] * 3 + ["1"]), text))
+
+    def places(phrase, text):
+        pattern = re.sub("[il]", r"[\g<0>1]", phrase).replace("*", r"\w*")
+        return [match.span(1) for match in re.finditer(rf"\b(?=({pattern})\b)", text)]
+
+    def density(text):
+        excused = [range(*span) for phrase in exceptions for span in places(phrase, text)]
+        lightest_first = sorted(weights, key=weights.get)
+        hits = {start: weights[term] for term in lightest_first for start, _ in places(term, text)}
+        total = sum(w for start, w in hits.items() if not any(start in span for span in excused))
+        return total / (len(text.split()) + 100)
+
+    found = evaluate(Lexicon(weights, exceptions).density("text"), documents, texts)
+    assert found == pytest.approx([density(text) for text in texts])
+    assert found[0] == pytest.approx(11 / 105)
+
+
+def test_the_lowest_of_equally_good_cuts_is_taken():
+    assert _best_cut([(0.0, False), (1.0, True), (2.0, False), (3.0, True)]) == 0.5
+    assert _best_cut([(1.0, False), (1.0, True)]) is None
+
+
 def test_the_score_reaches_the_threshold_at_the_toxic_density(documents):
     score = Lexicon({"trash": 1}, toxic_density=1 / 101).score("text")
     texts = [None, "trash", "trash", "trash " * 1000]
@@ -67,9 +101,10 @@ def test_learning_finds_words_and_stems_but_not_the_words_of_copies(documents, c
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 1), (1, 0)]])
-def test_too_few_labels_teach_nothing(documents, cluttered, labels):
+def test_too_few_labels_teach_nothing(documents, cluttered, labels, caplog):
     lexicon = learn_lexicon(documents({0: "some words", 1: "others"}), cluttered(LABELS, labels))
     assert evaluate(lexicon.score("text"), documents, ["some words"]) == [0]
+    assert "no toxic term" in caplog.text
 
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_corpus, corpus_folder):
