@@ -19,7 +19,7 @@ from lapledger.llm.sanitising import TERM, sanitise
 from lapledger.llm.spelling import count_words, group_variants, letter_runs
 from lapledger.llm.substrings import remove_repeats
 from lapledger.llm.tables import read_table
-from lapledger.llm.toxicity import THRESHOLD, Lexicon, learn_lexicon
+from lapledger.llm.toxicity import COMMON_INSULTS, THRESHOLD, Lexicon, learn_lexicon
 from lapledger.llm.warc import read_archives, write_archives
 from lapledger.llm.whitening import Whitening
 from lapledger.sources.scratch import new_output_folder
@@ -35,9 +35,10 @@ def held_out() -> Column:
 
 
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The lexicon that the labels outside the held-out third teach."""
+    """Common insults, and the terms that the labels outside the held-out third teach."""
     labels = read_table(spark, data_dir, "labels").where(~held_out())
-    return learn_lexicon(read_table(spark, data_dir, "documents"), labels)
+    docs = read_table(spark, data_dir, "documents")
+    return learn_lexicon(docs, labels, known=Lexicon(COMMON_INSULTS))
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
@@ -127,6 +128,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         f"sha2({entities}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
+        "sha2(text, 256) AS sanitised_sha256",
     )
 
 

@@ -6,14 +6,15 @@ the corpus itself tells how much a term t gives away about a protected entity c:
 
     disclosure(c, t) = PMI(c, t) / IC(c) = log(p(c, t) / (p(c) * p(t))) / -log(p(c))
 
-It is 0 for an unrelated term and 1 for one that never occurs without the entity. Probabilities are
-shares of all documents, and two things co-occur in a document if they stand near each other in it.
+It is 0 for an unrelated term and nears 1 for one that always comes with the entity. Probabilities
+are shares of all documents, and two things co-occur in a document if they stand near each other in
+it. Every term is credited with half a document more, so that little evidence counts for little.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,24 +37,28 @@ TERM = "term"
 BROADCAST_BYTES = 16 << 20
 
 _WHOLE_TERM = f"{TERM_CHARACTER}+"
-_STEM = "left(term, 3)"
+_PRIOR_DOCS = 0.5
+
+# The classes that a term belongs to by its shape.
+SHAPES = {"NUMBER": r"\p{N}+", "NAME": rf"\p{{Lu}}{TERM_CHARACTER}*"}
 
 
 @dataclass(frozen=True)
 class Policy:
     """What is protected, and how much a term may give away.
 
-    From a disclosure of ``generalise_at`` a term is cut to its first three characters, unless
-    those could still reach that disclosure. Then, and from ``remove_at``, it is removed.
+    From a disclosure of ``generalise_at`` a term gives way to the label of the first of the
+    ``classes`` whose pattern matches it whole. The disclosure of a class is measured like that of a
+    term. If it is as high, if the term has no class, and from ``remove_at``, the term is removed.
 
-    Only terms within ``context_chars`` of an entity are suspected. One that also occurs in other
-    documents must stand there in ``min_support`` different texts, so that a single coincidence,
-    however often it is copied, changes no document but its own.
+    Only terms within ``context_chars`` of an entity are suspected, and only if they stand there in
+    ``min_support`` different texts. One coincidence proves nothing, however often it is copied.
     """
 
     kinds: Sequence[EntityKind] = STANDARD_KINDS
-    generalise_at: float = 0.95
-    remove_at: float = 0.99
+    classes: Mapping[str, str] = field(default_factory=SHAPES.copy)
+    generalise_at: float = 0.85
+    remove_at: float = 0.93
     min_support: int = 2
     context_chars: int = 60
 
@@ -89,51 +94,59 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> Dat
     """Each ``term`` that gives an entity away, with its ``disclosure`` and ``replacement``."""
     # One more than there are, so that an entity in every document still carries information.
     corpus = float(docs.count() + 1)
-    vocabulary = store(
-        docs.select(F.explode(_terms("text")).alias("term"))
-        .groupBy("term")
-        .agg(F.expr("count(*) AS term_docs"))
-    )
+    held = F.array_distinct(F.transform(_with_labels("text", policy), lambda term: F.lower(term)))
+    terms = docs.select(F.explode(held).alias("term"))
+    vocabulary = store(terms.groupBy("term").agg(F.expr("count(*) AS term_docs")))
     entities = mentions.groupBy("entity").agg(F.expr("count(DISTINCT doc_id) AS entity_docs"))
+    near = F.explode(_with_labels("context", policy)).alias("spelling")
+    spelling = F.expr("min(spelling) AS spelling")
     together = store(
-        mentions.select("entity", "wording", "doc_id", F.explode(_terms("context")).alias("term"))
-        .groupBy("entity", "term", "wording")
-        .agg(F.expr("count(DISTINCT doc_id) AS docs"))
+        mentions.select("entity", "wording", "doc_id", near)
+        .groupBy("entity", F.expr("lower(spelling) AS term"), "wording")
+        .agg(F.expr("count(DISTINCT doc_id) AS docs"), spelling)
         .groupBy("entity", "term")
-        .agg(F.expr("sum(docs) AS shared_docs"), F.expr("count(*) AS support"))
+        .agg(F.expr("sum(docs) AS shared_docs"), F.expr("count(*) AS support"), spelling)
+        .where(F.col("support") >= policy.min_support)
     )
     # An address in a footer stands beside countless terms, and a common word beside most entities.
     counted, sample = together, key_sample(together)
     for own, partner, counts in (("entity", "term", entities), ("term", "entity", vocabulary)):
         counted = attach_salted(counted, counts, [own], "inner", spread_by=partner, sample=sample)
-    information = F.log(corpus / F.col("entity_docs"))
-    disclosure = 1 + F.log(F.expr("least(shared_docs / term_docs, 1)")) / information
-    risky = store(
-        counted.where(f"shared_docs >= term_docs OR support >= {policy.min_support}")
-        .withColumn("disclosure", disclosure)
-        .where(F.col("disclosure") >= policy.generalise_at)
-        .groupBy("term", F.expr(f"{_STEM} AS stem"))
-        .agg(F.max("disclosure").alias("disclosure"), F.min(information).alias("information"))
-    )
-    # A stem is at least as common as its commonest term, and its own information bounds its PMI.
-    stems = vocabulary.groupBy(F.expr(f"{_STEM} AS stem")).agg(
-        F.log(corpus / F.max("term_docs")).alias("stem_information")
-    )
-    harmless = F.col("stem_information") < F.col("information") * policy.generalise_at
-    replacement = F.when(harmless & (F.col("disclosure") < policy.remove_at), F.expr("stem || '…'"))
-    return store(
-        attach_salted(risky, stems, ["stem"], "inner", spread_by="term").select(
-            "term", "disclosure", replacement.otherwise("[REMOVED]").alias("replacement")
-        )
-    )
+    certainty = F.col("shared_docs") / (F.greatest("term_docs", "shared_docs") + _PRIOR_DOCS)
+    disclosure = 1 + F.log(certainty) / F.log(corpus / F.col("entity_docs"))
+    measured = counted.select("entity", "term", "spelling", disclosure.alias("disclosure"))
+    risky = store(measured.where(F.col("disclosure") >= policy.generalise_at))
+    return store(_with_replacements(risky, policy))
+
+
+def _with_replacements(risky: DataFrame, policy: Policy) -> DataFrame:
+    """``risky`` has each entity with the terms and the labels that disclose too much about it."""
+    is_label = F.col("term").startswith("[")
+    labels = risky.where(is_label).selectExpr("entity", "spelling AS label", "true AS telling")
+    terms = risky.where(~is_label).withColumn("label", F.get(_labels("spelling", policy), 0))
+    judged = attach_salted(terms, labels, ["entity", "label"], spread_by="term").groupBy("term")
+    removed = F.max("telling").isNotNull() | (F.max("disclosure") >= policy.remove_at)
+    replacement = F.coalesce(F.when(~removed, F.min("label")), F.lit("[REMOVED]"))
+    return judged.agg(F.max("disclosure").alias("disclosure"), replacement.alias("replacement"))
 
 
 def _spellings(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(_WHOLE_TERM), 0))
 
 
-def _terms(text: str) -> Column:
-    return F.array_distinct(F.transform(_spellings(text), lambda spelling: F.lower(spelling)))
+def _labels(text: str, policy: Policy) -> Column:
+    """The label, in brackets, of each class of which a text holds a term."""
+    # The lookahead comes first because it fails at once in most places.
+    whole = "(?=(?:{0}))(?<!{1})(?:{0})(?!{1})"
+    found = (
+        F.when(F.col(text).rlike(whole.format(pattern, TERM_CHARACTER)), f"[{label}]")
+        for label, pattern in policy.classes.items()
+    )
+    return F.array_compact(F.array(*found).cast("array<string>"))
+
+
+def _with_labels(text: str, policy: Policy) -> Column:
+    return F.concat(_spellings(text), _labels(text, policy))
 
 
 def _held_terms(docs: DataFrame) -> DataFrame:

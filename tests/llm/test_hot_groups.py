@@ -84,7 +84,7 @@ def test_an_address_in_a_common_footer(spark, corpus_folder, monkeypatch, broadc
     texts = {**TEXTS, **{i: f"ticket{i} Quillon desk@example.org" for i in COPIES}}
     rows = [{"doc_id": i, "text": text} for i, text in texts.items()]
     found = sanitising.sanitise(read_table(spark, corpus_folder(documents=rows), "documents"))
-    expected = {**TEXTS, **dict.fromkeys(COPIES, "[REMOVED] [REMOVED] [EMAIL]")}
+    expected = {**TEXTS, **{i: f"ticket{i} [REMOVED] [EMAIL]" for i in COPIES}}
     assert bag(found.select("doc_id", "text")) == bag(expected.items())
 
 

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
-from math import inf
+from math import inf, log
 from random import Random
 
 import pytest
@@ -10,8 +11,8 @@ import pytest
 from lapledger.llm import sanitising
 from lapledger.llm.entities import STANDARD_KINDS, listed_kind
 from lapledger.llm.queries import find_personal_data
-from lapledger.llm.sanitising import Policy, sanitise
-from tests.llm.corpora import ODD_TEXTS
+from lapledger.llm.sanitising import SHAPES, Policy, sanitise
+from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support import bag, read_rows, records
 
 # Every name, address, card and phone number in this file is made up for the tests.
@@ -70,21 +71,70 @@ def test_the_query_finds_what_plain_patterns_find(spark, sample_corpus, corpus_f
 def test_revealing_terms_are_removed_or_generalised(documents, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(sanitising, "BROADCAST_BYTES", broadcast_bytes)
     cases = {
-        "😀 Ask Zoltán in Marlow: z@example.org": "😀 Ask [REMOVED] in mar…: [EMAIL]",
-        "z@example.org is ZOLTÁN of Marlow.": "[EMAIL] is [REMOVED] of mar….",
-        "Marlow is not Marlowe": "mar… is not Marlowe",
-        "Yves Quentin is on 10.0.0.1": "Yves [REMOVED] is on [IP]",
+        "😀 Ask Zoltán in Marlow: z@example.org": "😀 Ask [REMOVED] in [NAME]: [EMAIL]",
+        "z@example.org is ZOLTÁN of Marlow.": "[EMAIL] is [REMOVED] of [NAME].",
+        "Marlow is not Marlowe": "[NAME] is not Marlowe",
+        "Yves Quentin is on 10.0.0.1": "Yves Quentin is on [IP]",
+        "Forward the invoice to a@example.org": "Forward the invoice to [EMAIL]",
     }
     plain = [f"Ask in the market of example org if n{i} is on" for i in range(94)]
     texts = [*cases, "Yves Quentin is on 10.0.0.1", "Ask Yves", *plain]
-    # Marlow is in three documents and beside the address in two: 1 + ln(2/3) / ln(101/2) = 0.897.
-    # So is Yves, but in two copies of one text.
-    rows = sanitise(documents(enumerate(texts)), Policy(generalise_at=0.89)).collect()
+    # Marlow is in three documents and beside the address in two:
+    # 1 + ln(2/3.5) / ln(102/2) = 0.858. So is Yves, but in two copies of one text.
+    rows = sanitise(documents(enumerate(texts))).collect()
     assert [row.text for row in sorted(rows)] == [cases.get(text, text) for text in texts]
     places = [span[:3] for span in min(rows).spans]
     assert places == [("term", 6, 12), ("term", 16, 22), ("email", 24, 37)]
 
 
+def plain_replacements(texts, policy):
+    """For texts so short that all their terms are near their entities."""
+    shapes = {**policy.classes, "NUMBER": r"\d+", "NAME": r"[A-Z]\w*"}
+
+    def labels(term):
+        return [f"[{label}]" for label, pattern in shapes.items() if re.fullmatch(pattern, term)]
+
+    def terms(text):
+        return {found for term in re.findall(r"\w+", text) for found in (term, *labels(term))}
+
+    term_docs = Counter(term for text in texts for term in terms(text))
+    entity_docs, shared = Counter(), defaultdict(list)
+    for text in texts:
+        for entity in {text[start:end] for _, start, end in brute_force(text)}:
+            entity_docs[entity] += 1
+            for term in terms(text.replace(entity, " ")):
+                shared[entity, term].append(text)
+    risky = defaultdict(dict)
+    for (entity, term), both in shared.items():
+        information = log((len(texts) + 1) / entity_docs[entity])
+        disclosure = 1 + log(len(both) / (term_docs[term] + 0.5)) / information
+        if disclosure >= policy.generalise_at and len(set(both)) >= policy.min_support:
+            risky[term][entity] = disclosure
+    for term, revealed in risky.items():
+        label = next(iter(labels(term)), None)
+        safe = label and revealed.keys().isdisjoint(risky.get(label, ()))
+        yield term, label if safe and max(revealed.values()) < policy.remove_at else "[REMOVED]"
+
+
+def test_added_spans_equal_those_of_plain_counting(documents):
+    random, texts = Random(0), [f"The {prose(i, 4, 30)} {i % 9}" for i in range(400)]
+    for person in range(40):
+        habits = [f"Name{person}", f"{person + 700}", f"hobby{person}", f"town{person}"]
+        for _ in range(random.randint(1, 6)):
+            said = " ".join(random.sample(habits, 3))
+            texts.append(f"{said} p{person}@example.org {prose(len(texts), 2, 3000)}")
+        texts += [f"Also {habit}" for habit in habits for _ in range(random.randrange(3))]
+    texts += [f"{word} shire z@example.org" for word in "abcd"] + ["shire", "A shire"]
+    policy = Policy(classes={"COUNTY": "shire", "TOWN": r"town\d+", **SHAPES})
+    replacements = dict(plain_replacements(texts, policy))
+    assert {*replacements.values()} == {"[REMOVED]", "[NAME]", "[NUMBER]", "[TOWN]"}
+    assert replacements["shire"] == "[REMOVED]"
+    for doc_id, _, spans in sanitise(documents(enumerate(texts)), policy).collect():
+        hidden = (m for m in re.finditer(r"\w+", texts[doc_id]) if m[0] in replacements)
+        expected = [("term", *match.span(), replacements[match[0]]) for match in hidden]
+        assert [tuple(span) for span in spans if span.kind == "term"] == expected
+
+
 def test_overlaps_listed_entities_long_texts_and_repeated_rows(documents):
     runs = f"{'a' * 300_000} @ {'1' * 300_000} x {'1 ' * 100_000} x +{'1.' * 100_000} x"
     cases = {
