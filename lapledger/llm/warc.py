@@ -65,15 +65,16 @@ def write_archives(
     at least ``min_revisit_bytes``, the largest id is the response and the others revisit it. All
     records are dated ``captured``. A folder that has a manifest already is refused.
 
-    A null page is empty, and a null address becomes ``urn:page:<id>``. Rows without an id are
-    ignored, and of rows that share an id the greatest page counts. No rows give an empty manifest.
+    A null page is empty, a null address becomes ``urn:page:<id>``, and an address that is not UTF-8
+    is percent-encoded byte by byte. Rows without an id are ignored, and of rows that share an id
+    the greatest page counts. No rows give an empty manifest.
     """
     target = Folder(pages.sparkSession, folder)
     if target.has(MANIFEST):
         raise FileExistsError(target.path(MANIFEST))
     pages = pages.select(
         F.col(id_column).cast("long").alias("page_id"),
-        F.col(url_column).alias("url"),
+        F.col(url_column).cast("binary").alias("url"),
         F.coalesce(F.col(html_column).cast("binary"), F.lit(b"")).alias("payload"),
     )
     pages = one_per_id(pages, "page_id", "payload", "url")

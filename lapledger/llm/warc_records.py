@@ -24,7 +24,7 @@ class Page(NamedTuple):
     """Which page a record is about."""
 
     page_id: int
-    url: str | None
+    url: bytes | str | None
 
     @property
     def uri(self) -> str:

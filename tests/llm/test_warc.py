@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import gzip
 import re
-from hashlib import sha256
+from hashlib import sha1, sha256
 from io import BytesIO
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from lapledger.llm.queries import archive_pages
 from lapledger.llm.warc import read_archives, write_archives
@@ -87,3 +88,15 @@ def test_the_query_matches_its_sql(spark, corpus_folder, sample_corpus, pages):
     rows = records("page_id url html", *PAGES) if pages == "odd" else []
     folder = sample_corpus if pages == "sample" else corpus_folder(pages=rows)
     assert bag(archive_pages(spark, folder)) == bag(by_sql(archive_pages, folder))
+
+
+def test_digests_and_revisits_equal_plain_ones_whatever_the_address(spark, cluttered, out_dir):
+    latin = F.expr("string(binary('http://example.org/caf') || X'E9')")
+    write_archives(cluttered(SCHEMA, PAGES).withColumn("url", latin), out_dir)
+    payloads, expected = {page_id: (html or "").encode() for page_id, _, html in PAGES}, []
+    for page_id, payload in payloads.items():
+        last = max(other for other, same in payloads.items() if same == payload)
+        kind = ("revisit", last) if len(payload) >= 1000 and page_id != last else ("response", None)
+        digest = sha1(payload).hexdigest()
+        expected.append((page_id, "http://example.org/caf%E9", *kind, len(payload), digest))
+    assert bag(read_archives(spark, out_dir).drop("payload", "file")) == bag(expected)
