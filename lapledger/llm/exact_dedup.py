@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.llm.tables import store, texts
 from lapledger.operators.combine import never_broadcast
+from lapledger.operators.pruning import near_keys
 from lapledger.operators.salting import attach_salted, key_sample
 from lapledger.session import session_settings
 from lapledger.sources.folders import Folder
@@ -138,7 +139,9 @@ class CopyLedger:
         Spark turns adaptive execution off in a stateful stream, so only salt splits a hot digest.
         """
         batch = store(batch)
-        witnesses = batch.where("is_witness").selectExpr("digest", "locator AS witness")
+        witnesses = batch.where("is_witness").selectExpr(
+            "digest", "doc_id AS witness_id", "locator AS witness"
+        )
         arrivals = store(_with_witness(batch.where("NOT is_witness"), witnesses))
         entries = arrivals.where("locator = witness").selectExpr(
             "doc_id", "digest", "string(NULL) AS variant"
@@ -146,8 +149,8 @@ class CopyLedger:
         hits = arrivals.where("locator != witness")
         if not hits.isEmpty():
             contents = self._fetch(
-                hits.selectExpr("digest", "locator", "false AS is_witness").union(
-                    hits.selectExpr("digest", "witness", "true").distinct()
+                hits.selectExpr("digest", "doc_id", "locator", "false AS is_witness").union(
+                    hits.selectExpr("digest", "witness_id", "witness", "true").distinct()
                 )
             )
             compared = _with_witness(
@@ -160,12 +163,16 @@ class CopyLedger:
         entries.write.parquet(f"{self.folder}/ledger", mode="append")
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """Trade locators for ids and normalised texts, reading just the files that they name."""
+        """Trade locators for normalised texts, reading just the files that they name.
+
+        Where those are in the order of their ids, only the pages around the wanted ids are read.
+        """
         locators = store(locators)
         paths = [unquote(path) for (path,) in locators.select("locator.file").distinct().collect()]
         rows = self._located(locators.sparkSession.read.schema(self._schema).parquet(*paths))
+        rows = _masked(near_keys(rows, locators, "doc_id"), locators)
         # Paths compress so well that Spark would underrate them, and broadcast too many.
-        wanted = _masked(rows, locators).join(never_broadcast(locators), "locator")
+        wanted = rows.join(never_broadcast(locators.drop("doc_id")), "locator")
         return store(wanted.drop("locator").withColumn("text", self.normalise(F.col("text"))))
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lapledger.llm import exact_dedup
 from lapledger.llm.exact_dedup import CopyLedger, find_copies
 from lapledger.llm.queries import find_exact_copies
+from lapledger.operators.pruning import near_keys
 from tests.llm.corpora import ODD_TEXTS, by_sql, prose
-from tests.support import bag
+from tests.support import bag, scan_metric
 
 
 def brute_force(rows):
@@ -60,6 +61,26 @@ def test_state_on_disk_outlasts_runs_and_a_crash(spark, documents, tmp_path, mon
     assert bag(ledger.decisions()) == bag(brute_force(early + late))
 
 
+def test_a_small_batch_reads_only_the_pages_of_its_hits(spark, tmp_path, monkeypatch):
+    landing, fetched = str(tmp_path / "landing"), []
+
+    def land(ids, text):
+        writer = ids.selectExpr("id AS doc_id", f"{text} AS text").write.mode("append")
+        writer.option("parquet.page.row.count.limit", 100).parquet(landing)
+
+    def watched(*arguments):
+        fetched.append(near_keys(*arguments))
+        return fetched[-1]
+
+    monkeypatch.setattr(exact_dedup, "near_keys", watched)
+    ledger = CopyLedger(spark, landing, str(tmp_path / "copies"))
+    land(spark.range(0, 50_000, 1, 10), "'text ' || id")
+    ledger.catch_up()
+    land(spark.range(50_000, 50_010, 1, 1), "'TEXT ' || (id % 10 * 5000 + 7)")
+    assert ledger.catch_up().where("NOT kept").count() == 10
+    assert 20 <= sum(scan_metric(rows, "numOutputRows") for rows in fetched) <= 1010
+
+
 def test_no_rows(documents):
     assert find_copies(documents({})).collect() == []
 
