@@ -1,16 +1,17 @@
 """Near-duplicate vectors, from int8 tile products with rigorous error bounds.
 
-Distinct vectors are dealt into blocks, and every two blocks meet once. Their product is taken on
-int8 codes. Each vector knows how far its code is from it, which bounds the error of each product,
-so only the pairs that could reach the threshold are recomputed in double precision. No link is
-missed. The arithmetic grows with the square of the distinct vectors; memory and disk do not.
+Distinct vectors are quantised once and stored as tiles of int8 codes. The tiles are dealt into
+blocks, and every two blocks meet once. Each code knows how far it is from its vector, which bounds
+the error of each product. Only the vectors of pairs that could reach the threshold are then fetched
+and recomputed in double precision. No link is missed. The arithmetic and the codes that travel grow
+with the square of the distinct vectors; memory and disk do not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.components import components, unite
-from lapledger.llm.tables import one_per_id, store
-from lapledger.llm.tasks import prepare_workers
+from lapledger.llm.tables import one_per_id, reading_tiles, store
+from lapledger.llm.tasks import Batches, Columns, columns_of, map_batches
 from lapledger.operators.combine import union_all
 from lapledger.operators.salting import attach_salted
 
-# Each block meets this many others per pass, so a pass shuffles so many copies of the vectors.
-VISITORS_PER_PASS = 3
+# Each block meets this many others per pass. So many copies of the codes are shuffled in a pass,
+# which is three times the size of single-precision vectors.
+VISITORS_PER_PASS = 12
 
+_STORED_TILE = "first long, nodes binary, codes binary, steps binary, errors binary"
+_SUSPECT = "node long, host int, seat int"
+_LINKED = "node long, root long, links long"
 _TILE_ROWS = 1024
 _RECOMPUTED_VALUES = 1 << 18
 # Far more than the rounding of the few single-precision steps in a bound.
@@ -42,7 +47,7 @@ def link_similar_vectors(
     vectors: DataFrame,
     *,
     threshold: float = 0.95,
-    block_values: int = 1 << 19,
+    block_values: int = 1 << 21,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -67,15 +72,18 @@ def link_similar_vectors(
     )
     found = _compare_blocks(distinct, threshold, block_values)
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    described = distinct.join(degrees, "node", "left").join(
-        components(found.select("node", "root")), "node", "left"
-    )
+    described = distinct.drop("vector").join(degrees, "node", "left")
+    described = described.join(components(found.select("node", "root")), "node", "left")
+    # Only a vector with copies can stand for another id than its own.
+    copied = store(distinct.where("copies > 1").drop("copies"))
+    members = attach_salted(rows, copied, ["vector"], spread_by="vec_id")
+    members = store(members.selectExpr("vec_id", "nvl(node, vec_id) AS node"))
     return (
-        attach_salted(rows, described, ["vector"], spread_by="vec_id")
+        attach_salted(members, described, ["node"], spread_by="vec_id")
         .selectExpr(
             "vec_id",
             "nvl(copies - 1, 0) + nvl(links, 0) AS n_links",
-            "coalesce(component, node, vec_id) AS component_id",
+            "nvl(component, node) AS component_id",
         )
         .withColumn("kept", F.expr("vec_id = component_id"))
     )
@@ -83,63 +91,110 @@ def link_similar_vectors(
 
 def _compare_blocks(distinct: DataFrame, threshold: float, block_values: int) -> DataFrame:
     """Seat the blocks in a circle, and let each host those up to half way round."""
-    prepare_workers(distinct.sparkSession)
-    values = distinct.agg(F.sum(F.size("vector"))).first()[0] or 0
+    spark = distinct.sparkSession
+    count, values = distinct.selectExpr("count(*)", "nvl(sum(size(vector)), 0)").first()
+    busy = min(spark.sparkContext.defaultParallelism, count // _TILE_ROWS)
     # With an odd number of blocks, no two are opposite and would meet twice.
-    blocks = (values // block_values + 1) | 1
+    blocks = max(values // block_values + 1, busy) | 1
+    height = min(_TILE_ROWS, count // (4 * blocks) + 1)
+    tiles = store(map_batches(distinct, lambda rows: _quantise(rows, height), _STORED_TILE))
     passes = []
     for first in range(0, blocks // 2 + 1, VISITORS_PER_PASS):
         seats = range(first, min(first + VISITORS_PER_PASS, blocks // 2 + 1))
-        seated = distinct.withColumn("seat", F.explode(F.lit(sorted({0, *seats}))))
-        host = F.pmod(F.pmod(F.xxhash64("node"), blocks) - F.col("seat"), blocks).cast("int")
-        meetings = seated.withColumn("host", host).repartitionById(blocks, "host").groupBy("host")
-        schema = "node long, root long, links long"
-        passes.append(store(meetings.applyInArrow(_meeting(seats, threshold), schema)))
+        meeting = _Meeting(threshold, among_hosts=first == 0)
+        seated = tiles.withColumn("seat", F.explode(F.lit(sorted({0, *seats}))))
+        host = F.pmod(F.pmod(F.xxhash64("first"), blocks) - F.col("seat"), blocks).cast("int")
+        with reading_tiles(spark):
+            suspects = _per_host(seated.withColumn("host", host), blocks, meeting.screen, _SUSPECT)
+        passes.append(_per_host(suspects.join(distinct, "node"), blocks, meeting.link, _LINKED))
     return union_all(passes)
 
 
-def _meeting(seats: range, threshold: float):
-    """The work of one host. Pairs never leave it: only link counts and a spanning forest do."""
+def _per_host(
+    rows: DataFrame, hosts: int, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    meetings = rows.repartitionById(hosts, "host").groupBy("host")
+    # Spark would take a method's ``self`` for a request to be passed the group's key.
+    return store(meetings.applyInArrow(lambda table: work(table), schema))
+
+
+def _quantise(batches: Batches, height: int) -> Iterator[Columns]:
+    def stored(tile: Tile, nodes: np.ndarray) -> tuple:
+        return nodes[0], *(part.tobytes() for part in (nodes, tile.codes, tile.steps, tile.errors))
+
+    for batch in batches:
+        nodes, tiles = batch["node"].to_numpy(), _tiles(batch, np.arange(len(batch)), height)
+        yield columns_of(stored(tile, nodes[tile.places]) for tile in tiles)
 
-    def meet(rows: pa.Table) -> pa.Table:
+
+@dataclass(frozen=True)
+class _Meeting:
+    """The work of one host in one pass. In one of the passes its own tiles meet each other too."""
+
+    threshold: float
+    among_hosts: bool
+
+    def screen(self, stored: pa.Table) -> pa.Table:
+        """From stored tiles, the nodes that may have a link here, and their seats."""
+        tiles, nodes, count = [], [], 0
+        for row in stored.to_pylist():
+            nodes.append(np.frombuffer(row["nodes"], np.int64))
+            places = np.arange(count, count := count + len(nodes[-1]))
+            codes = np.frombuffer(row["codes"], np.int8).reshape(len(places), -1)
+            tiles.append(Tile(places, codes, *map(np.frombuffer, (row["steps"], row["errors"]))))
+        seats, suspected = stored["seat"].to_numpy(), np.zeros(count, bool)
+        hosts, visitors = ([t for t, s in zip(tiles, side) if s] for side in (seats == 0, seats))
+        for tile, other in self._pairs(hosts, visitors):
+            left, right = tile.candidates(other, self.threshold)
+            suspected[tile.places[left]] = suspected[other.places[right]] = True
+        of_tile = np.repeat(np.arange(len(tiles)), list(map(len, nodes)))[suspected]
+        seated = stored.select(["host", "seat"]).take(of_tile)
+        return seated.add_column(0, "node", [np.concatenate(nodes)[suspected]])
+
+    def link(self, rows: pa.Table) -> pa.Table:
+        """From the vectors of those nodes, link counts and a spanning forest; pairs never leave."""
         nodes, copies, seat = (rows[name].to_numpy() for name in ("node", "copies", "seat"))
-        lengths = pc.list_value_length(rows["vector"]).to_numpy()
         roots, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-        for length in np.unique(lengths):
-            hosts = _tiles(rows, (lengths == length) & (seat == 0))
-            visitors = _tiles(rows, (lengths == length) & (seat != 0))
-            meetings = list(product(hosts, visitors))
-            if 0 in seats:
-                meetings += [(tile, other) for i, tile in enumerate(hosts) for other in hosts[i:]]
-            for tile, other in meetings:
-                for left, right in tile.links(other, threshold):
-                    np.add.at(links, left, copies[right])
-                    np.add.at(links, right, copies[left])
-                    unite(roots, left, right)
+        hosts, visitors = (_tiles(rows, np.flatnonzero(side)) for side in (seat == 0, seat))
+        for tile, other in self._pairs(hosts, visitors):
+            for left, right in tile.links(other, self.threshold):
+                np.add.at(links, left, copies[right])
+                np.add.at(links, right, copies[left])
+                unite(roots, left, right)
         return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
-    return meet
+    def _pairs(self, hosts: list[Tile], visitors: list[Tile]) -> Iterator[tuple[Tile, Tile]]:
+        own = combinations_with_replacement(hosts if self.among_hosts else [], 2)
+        pairs = chain(own, product(hosts, visitors))
+        return ((a, b) for a, b in pairs if a.codes.shape[1] == b.codes.shape[1])
 
 
-def _tiles(rows: pa.Table, chosen: np.ndarray) -> list[Tile]:
-    places = np.flatnonzero(chosen)
-    if not len(places):
-        return []
-    matrix = pc.list_flatten(rows["vector"].take(places)).to_numpy().reshape(len(places), -1)
-    parts = (slice(i, i + _TILE_ROWS) for i in range(0, len(places), _TILE_ROWS))
-    return [Tile.of(matrix[part], places[part]) for part in parts]
+def _tiles(
+    rows: pa.Table | pa.RecordBatch, chosen: np.ndarray, height: int = _TILE_ROWS
+) -> list[Tile]:
+    """The chosen rows in tiles of at most ``height`` vectors of one length."""
+    lengths, tiles = pc.list_value_length(rows["vector"]).to_numpy()[chosen], []
+    for length in np.unique(lengths):
+        alike = chosen[lengths == length]
+        matrix = pc.list_flatten(rows["vector"].take(alike)).to_numpy().reshape(-1, length)
+        parts = (slice(top, top + height) for top in range(0, len(alike), height))
+        tiles += [Tile.of(matrix[part], alike[part]) for part in parts]
+    return tiles
 
 
 @dataclass(frozen=True)
 class Tile:
-    """Vectors of one length. ``steps * codes`` is within ``errors`` of each unit vector."""
+    """Vectors of one length. ``steps * codes`` is within ``errors`` of each unit vector.
+
+    A tile that was stored has lost its ``vectors`` and their ``squares``.
+    """
 
     places: np.ndarray
-    vectors: np.ndarray
-    squares: np.ndarray
     codes: np.ndarray
     steps: np.ndarray
     errors: np.ndarray
+    vectors: np.ndarray | None = None
+    squares: np.ndarray | None = None
 
     @classmethod
     def of(cls, matrix: np.ndarray, places: np.ndarray) -> Tile:
@@ -152,7 +207,7 @@ class Tile:
         steps = np.abs(units).max(axis=1) / 127
         codes = np.rint(units / steps[:, None]).astype(np.int8)
         errors = np.linalg.norm(units - steps[:, None] * codes, axis=1)
-        return cls(places, vectors, squares, codes, steps, errors)
+        return cls(places, codes, steps, errors, vectors, squares)
 
     def candidates(self, other: Tile, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the two tiles whose cosine may reach the threshold.

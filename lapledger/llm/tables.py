@@ -30,6 +30,11 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {_FREE_SHUFFLES: "true"})
 
 
+def reading_tiles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Parquet is read a few rows at a time, for rows that hold whole matrices."""
+    return session_settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": "8"})
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table, and free the shuffle files that led to them."""
     with freeing_shuffles(rows.sparkSession):

@@ -17,16 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm.lanczos import leading_directions
-from lapledger.llm.tables import store
+from lapledger.llm.tables import reading_tiles, store
 from lapledger.llm.tasks import CHUNK_BYTES, Batches, Columns, map_batches, prepare_workers
 from lapledger.llm.words import offsets_of
-from lapledger.session import session_settings
 from lapledger.sources.scratch import scratch_block
 
 # A scan has a task per core, and up to this many if each then still reads so many entries.
 _TASKS_PER_CORE, _TASK_ENTRIES = 4, 1 << 24
-# Parquet is read in batches of rows, and here a row is a whole tile.
-_READING_TILES = {"spark.sql.parquet.columnarReaderBatchSize": "8"}
 
 
 @dataclass(frozen=True)
@@ -66,7 +63,7 @@ class Whitening:
         mean = _total(vectors, lambda batch: _matrix(batch[0], width).sum(axis=0), tasks) / count
         with scratch_block(spark):
             tiles = store(map_batches(vectors, partial(_centred_tiles, mean=mean), "tile binary"))
-            with session_settings(spark, _READING_TILES):
+            with reading_tiles(spark):
                 centred = _TiledMatrix(tiles, width, tasks)
                 total = centred.sum_of_squares()
                 squares, axes = leading_directions(centred.products, width, total, components)

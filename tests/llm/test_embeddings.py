@@ -47,7 +47,7 @@ def test_candidates_include_every_link_and_little_else(length):
     assert cosines[chosen].min() > 0.7
 
 
-@pytest.mark.parametrize(("rows", "block_values"), [(300, 350), (1100, 1 << 19)])
+@pytest.mark.parametrize(("rows", "block_values"), [(300, 150), (1100, 1 << 19)])
 def test_matches_brute_force(cluttered, rows, block_values):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0], [1.0, 2.0], [2.0, 4.0], [3.0]]
     plain = around_the_threshold(rows, 16).tolist()
@@ -62,6 +62,12 @@ def test_huge_and_tiny_components_neither_overflow_nor_vanish(cluttered):
     assert bag(link_similar_vectors(table)) == bag(expected)
 
 
+def test_a_pair_exactly_at_the_threshold_is_linked(cluttered):
+    table = cluttered(SCHEMA, [(1, [1.0, 0.0]), (2, [4.0, 3.0]), (3, [4.0, -3.0 - 1e-12])])
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert bag(link_similar_vectors(table, threshold=0.8)) == bag(expected)
+
+
 def test_no_rows(cluttered):
     assert link_similar_vectors(cluttered(SCHEMA, [])).collect() == []
 
