@@ -10,6 +10,7 @@ by half a document at most.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -82,11 +83,24 @@ def mix_sources(
     )
 
 
-def repeat_rows(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Each row of ``docs``, whose ids must be unique, as often as :func:`mix_sources` decided."""
-    taken = mix.where("copies > 0").select("doc_id", "copies").alias("mix")
-    joined = docs.alias("docs").join(taken, F.col(f"docs.{id_column}") == F.col("mix.doc_id"))
-    return joined.select(F.inline(F.array_repeat(F.struct("docs.*"), F.col("mix.copies"))))
+def repeat_rows(
+    docs: DataFrame, mix: DataFrame, id_column: str = "doc_id", *, seed: int = 0
+) -> DataFrame:
+    """Each row of ``docs``, whose ids must be unique, as often as :func:`mix_sources` decided.
+
+    First copies, second copies and so on are epochs with partitions of their own, each in another
+    random order, so that a training batch does not get the same document twice. All epochs read
+    one shuffle of the documents.
+    """
+    taken = store(mix.where("copies > 0").select("doc_id", "copies"))
+
+    def epoch(number: int) -> DataFrame:
+        ids = taken.where(F.col("copies") > number).select(F.col("doc_id").alias(id_column))
+        rows = docs.join(ids, docs[id_column] == ids[id_column], "left_semi")
+        return rows.sortWithinPartitions(F.xxhash64(F.lit(seed), F.lit(number), id_column))
+
+    epochs = taken.agg(F.max("copies")).first()[0] or 1
+    return reduce(lambda earlier, later: earlier.union(later), map(epoch, range(epochs)))
 
 
 def _measure(docs: pa.RecordBatch) -> Columns:

@@ -67,6 +67,21 @@ def test_documents_are_drawn_with_their_stated_probabilities(cluttered, frame):
         assert min(row.copies for row in own) == (2 if probability == 1 else 1)
 
 
+def test_the_sample_is_the_head_of_a_plain_sort_by_odds(cluttered, frame):
+    sizes = {i: 1 + i % 7 for i in range(300)}
+    docs = cluttered(SCHEMA, [(i, "s", "w " * size) for i, size in sizes.items()])
+    mix = mix_sources(docs, frame(WEIGHTS, [("s", 1)]), budget=1.25, seed=3)
+
+    keyed = frame("id long, size long", sizes.items()).selectExpr("id", "xxhash64(3L, id, size)")
+    draws = {i: bits % 2**64 / 2**64 for i, bits in keyed.collect()}
+    wanted = sum(sizes.values()) / 4
+    chances = {i: wanted * size / sum(s * s for s in sizes.values()) for i, size in sizes.items()}
+    order = sorted(sizes, key=lambda i: draws[i] / (1 - draws[i]) * (1 - chances[i]) / chances[i])
+    heads = [order[:length] for length in range(len(order), -1, -1)]
+    nearest = min(heads, key=lambda head: abs(sum(map(sizes.get, head)) - wanted))
+    assert bag(mix.select("doc_id", "copies")) == bag((i, 1 + (i in nearest)) for i in sizes)
+
+
 def test_rows_are_repeated_with_all_their_columns(cluttered, frame):
     docs = cluttered(SCHEMA, [(1, "s", "a"), (2, "s", "b"), (3, None, None)])
     mixed = repeat_rows(docs, frame("doc_id long, copies int", [(1, 0), (2, 2), (3, 1)]))

@@ -1,12 +1,17 @@
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 import corpus_pipeline
 from lapledger.llm.queries import standard_mix
-from lapledger.llm.tables import store
+from lapledger.llm.tables import read_table, store
+from lapledger.session import session_settings
 from tests.llm.corpora import prose
-from tests.support import records
+from tests.support import LIKE_A_CLUSTER, bag, records
+
+DOCUMENTS = "doc_id long, text string, source string"
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, cluttered, corpus_folder):
@@ -21,7 +26,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, cluttered, corpus_fo
         documents=records("doc_id text source", *rows),
         labels=records("doc_id toxic", *((i, int(i in toxic)) for i in range(320))),
     )
-    docs = cluttered("doc_id long, text string, source string", [*rows, rows[0], (None, "x", "a")])
+    docs = cluttered(DOCUMENTS, [*rows, rows[0], (None, "x", "a")])
     columns, ids, tables = docs.columns, {}, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -41,3 +46,42 @@ def test_no_rows_and_a_second_run_that_repeats_no_stage(spark, corpus_folder, ou
     assert corpus_pipeline.run(spark, folder, out_dir).collect() == []
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
     assert "token_ids" in corpus_pipeline.run(spark, folder, out_dir).columns
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_on_its_own(spark, cluttered, corpus_folder, name):
+    stage, folder, long = dict(corpus_pipeline.STAGES)[name], corpus_folder(), prose(1, 50_000)
+    texts = [(None, "no id"), (1, "a"), (1, "b"), (2, None), (3, long), (3, long)]
+    docs = cluttered(DOCUMENTS, [(*row, None) for row in texts])
+    kept = stage(spark, docs, folder)
+    if name == "packing":
+        assert bag(kept.where("start = 0").select("doc_id")) == bag(row[:1] for row in texts)
+        return
+    keyed = {(1, "b"), (2, None), (3, long)}
+    expected = {"toxicity": set(texts), "mixing": keyed - {(2, None)}}.get(name, keyed)
+    assert kept.columns == docs.columns
+    assert set(bag(kept.select("doc_id", "text"))) == expected
+
+
+def test_without_labels_common_insults_still_go(spark, documents, corpus_folder, caplog):
+    # The rude text is made up for the test.
+    docs = documents({1: "You stup1d idiot", 2: "An idiot proof plan"})
+    kept = corpus_pipeline.drop_toxic(spark, docs, corpus_folder())
+    assert [row.doc_id for row in kept.collect()] == [2]
+    assert "no toxic term" in caplog.text
+
+
+@pytest.mark.parametrize("settings", [{}, LIKE_A_CLUSTER])
+def test_copies_of_a_document_seldom_share_a_batch(spark, sample_corpus, settings):
+    docs = read_table(spark, sample_corpus, "documents")
+    with session_settings(spark, settings):
+        mixed = store(corpus_pipeline.mix(spark, docs, sample_corpus))
+    pieces = corpus_pipeline.pack(spark, mixed, sample_corpus).drop("token_ids").collect()
+    batches, buckets = (Counter(row[name] for row in pieces) for name in ("batch_id", "bucket"))
+    copies = defaultdict(list)
+    for row in pieces:
+        copies[row.doc_id, row.start].append(row)
+    twins = [pair for pair in copies.values() if len(pair) == 2]
+    by_chance = sum((batches[a.batch_id] - 1) / (buckets[a.bucket] - 1) for a, _ in twins)
+    assert len(twins) > 1000
+    assert sum(a.batch_id == b.batch_id for a, b in twins) <= by_chance
