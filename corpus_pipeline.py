@@ -1,8 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes a session, what the stage before it kept, and the folder of tables. All but the
-last return the columns that they were given. Null texts count as empty. From the second stage on,
-rows without a ``doc_id`` are left out, and of rows that share one the greatest text stays.
+last return the columns that they were given; those that they do not use may have any name. In every
+stage a null text counts as empty, a text of any length is read whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -20,31 +20,50 @@ from lapledger.sources.store import open_output
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the lexicon learned from the folder's labels does not reject."""
+    """Keep the documents that the lexicon learned from the folder's labels does not reject.
+
+    Rows are judged one by one, whatever their id, and empty texts stay. If the labels teach no
+    term, a warning is logged and only common insults count.
+    """
     return docs.where(corpus_lexicon(spark, sf_dir).score("text") < THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A to Z, keep the one with the largest id.
+
+    Empty texts equal each other. Rows without an id go, and of rows that share one only the
+    greatest text is considered.
+    """
     docs = one_per_id(docs, "doc_id", "text")
     return _without(docs, find_copies(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by 80% similarity on five-word shingles."""
+    """Keep the lowest id of each group linked by 80% similarity on five-word shingles.
+
+    Texts without words link with nothing and stay. Rows without an id go, and of rows that share
+    one only the greatest text is considered.
+    """
     docs = one_per_id(docs, "doc_id", "text")
     groups = JaccardJoin.of(docs, shingle_words=5, threshold=0.8).groups()
     return _without(docs, groups.where("doc_id != component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its weight. Repeats keep their id."""
+    """Drop and repeat documents until each source has its weight. Repeats keep their id.
+
+    They lie in other partitions than their originals. Null is a source like any other. Texts
+    without words and rows without an id go, and of rows that share one the greatest text counts.
+    """
     docs = one_per_id(docs, "doc_id", "text")
     return repeat_rows(docs, standard_mix(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeats included, into sequences of token ids."""
+    """Cut every row, repeats included, into sequences of token ids.
+
+    An empty text is the end id alone. Rows without an id, or that share one, are packed too.
+    """
     return standard_sequences(docs)
 
 
