@@ -50,34 +50,34 @@ def trigram_similarity(a: str, b: str) -> Column:
 def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a``, ``b`` of non-empty names whose trigram ``similarity`` reaches the threshold.
 
-    No pair is missed. With trigrams ordered from rare to common, two similar names must have one in
-    common early on, so each name is looked up under the first few of its own: about the share
-    ``1 - threshold`` of them, whatever the size of the tables.
+    No pair is missed. With trigrams ordered from rare to common, two similar names must have two in
+    common early on, so each name is looked up under the pairs among the first few of its own. A
+    single trigram would not do: there are so few that each is shared by a fixed part of all names.
     """
     least = threshold - _LEEWAY
     names = union_all(
         rows.toDF("name").withColumn("side", F.lit(side)) for side, rows in zip("ab", (left, right))
     )
-    keyed = materialize(rare_trigrams(names, least))
+    keyed = materialize(rare_trigram_pairs(names, least))
     a, b = (
         keyed.where(F.col("side") == side).selectExpr(
-            "gram", f"name AS {side}", *(f"{c} AS {c}_{side}" for c in ("size", "rest", "bits"))
+            "pair", f"name AS {side}", *(f"{c} AS {c}_{side}" for c in ("size", "rest", "bits"))
         )
         for side in "ab"
     )
     # Each bit in which two names differ needs a trigram that only one of them has.
     most_shared = "least(rest_a, rest_b, (size_a + size_b - bit_count(bits_a ^ bits_b)) / 2)"
     possible = f"{most_shared} >= (size_a + size_b) * {least / (1 + least)}D"
-    candidates = tiled_join(a, b, ["gram"]).where(possible).select("a", "b").distinct()
+    candidates = tiled_join(a, b, ["pair"]).where(possible).select("a", "b").distinct()
     measured = candidates.withColumn("similarity", trigram_similarity("a", "b"))
     return measured.where(F.col("similarity") >= threshold)
 
 
-def rare_trigrams(names: DataFrame, threshold: float) -> DataFrame:
-    """Repeat each row for every ``gram`` of its ``name`` that can be the rarest one of a match.
+def rare_trigram_pairs(names: DataFrame, threshold: float) -> DataFrame:
+    """Repeat each row for every ``pair`` of trigrams of its ``name`` that can be a match's rarest.
 
-    Adds the name's ``size`` in trigrams, the ``rest`` from this one on, and 64 ``bits`` of which
-    each trigram flips one.
+    Adds the name's ``size`` in trigrams, the ``rest`` that such a match can share at most, and 64
+    ``bits`` of which each trigram flips one.
     """
     flipped = "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, hash(gram) & 63))"
     held = names.withColumn("grams", trigrams("name")).selectExpr(
@@ -85,9 +85,17 @@ def rare_trigrams(names: DataFrame, threshold: float) -> DataFrame:
     )
     held = materialize(held.withColumn("gram", F.explode("grams")).drop("grams"))
     commonest_first = Window.partitionBy(*names.columns).orderBy(F.desc("count"), "gram")
-    return (
+    # A name that can match on one trigram gets an empty one last, so that it has a pair to share.
+    filler = f"array_repeat(struct(0 AS rest, '' AS gram), int(size * {threshold}D <= 1))"
+    rarest = (
         attach(held, held.groupBy("gram").count(), ["gram"])
         .withColumn("rest", F.row_number().over(commonest_first))
-        .where(F.col("rest") >= F.col("size") * threshold)
-        .drop("count")
+        .where(F.col("rest") + 1 >= F.col("size") * threshold)
+        .groupBy(*names.columns, "size", "bits")
+        .agg(F.expr(f"concat(sort_array(collect_list((rest, gram)), false), {filler}) AS grams"))
+    )
+    pairs = rarest.selectExpr("*", "posexplode(grams) AS (place, second)").selectExpr(
+        "*", "explode(slice(grams, 1, place)) AS first"
     )
+    pair = "xxhash64(first.gram, second.gram) AS pair", "second.rest + 1 AS rest"
+    return pairs.selectExpr(*names.columns, "size", "bits", *pair)

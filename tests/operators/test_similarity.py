@@ -51,4 +51,5 @@ def test_similar_names_are_those_of_comparing_all_pairs(frame, threshold):
 @pytest.mark.parametrize("others", [0, 20_000])
 def test_rows_per_name_do_not_grow_with_the_table(frame, others):
     names = frame("name string", zip(["abcdefghijkl", *map(str, range(others))]))
-    assert similarity.rare_trigrams(names, 0.6).where("name = 'abcdefghijkl'").count() == 5
+    pairs = similarity.rare_trigram_pairs(names, 0.6).where("name = 'abcdefghijkl'")
+    assert pairs.count() == 6 * 5 // 2
