@@ -125,6 +125,8 @@ def split_off(
     both sides that no reference that held has been broken.
     """
     with all_or_nothing(store) as draft:
+        for earlier in filter(store.can_read, (prefix + name for name in graph.keys)):
+            draft.adopt(earlier)
         moved = _move_out(draft, graph, table, condition, prefix)
         apart = {name: draft[prefix + name] for name in moved}
         for name in reversed(graph.parents_first()):

@@ -40,11 +40,6 @@ class Crosswalk:
         """The local key and the source key of every row of the table."""
         return tables[self.table].selectExpr(self.local_key, f"{self.link} AS {self.source_key}")
 
-    def translate(self, results: DataFrame, tables: Tables, how: str) -> DataFrame:
-        """Add the local key to source results. Hot keys are told from the stored deliveries."""
-        pairs, sample = self.pairs(tables), key_sample(tables["src_results"])
-        return look_up(results, pairs, self.source_key, how, spread_by="result_id", sample=sample)
-
     def matches(self, tables: Tables, count: str) -> DataFrame:
         """Per source key: how many rows hold it, and the local key if that is exactly one."""
         linked = self.pairs(tables).dropna(subset=self.source_key)
@@ -70,13 +65,22 @@ def with_local_keys(source_results: DataFrame, tables: Tables) -> DataFrame:
 
     ``unmapped`` names the first crosswalk that has no match, and is null if all three have one.
     """
-    rows = source_results
-    for crosswalk in CROSSWALKS:
-        rows = crosswalk.translate(rows, tables, "left")
+    rows = _translated(source_results, tables, CROSSWALKS, "left")
     cases = " ".join(f"WHEN {c.local_key} IS NULL THEN '{c.name}'" for c in CROSSWALKS)
     return rows.selectExpr("*", f"CASE {cases} END AS unmapped")
 
 
+def _translated(
+    rows: DataFrame, tables: Tables, crosswalks: Sequence[Crosswalk], how: str
+) -> DataFrame:
+    """Hot keys are told from the stored deliveries, which are cheaper to sample than the rows."""
+    sample = key_sample(tables["src_results"])
+    for crosswalk in crosswalks:
+        pairs = crosswalk.pairs(tables)
+        rows = look_up(rows, pairs, crosswalk.source_key, how, spread_by="result_id", sample=sample)
+    return rows
+
+
 def is_migrated(store: TableStore) -> bool:
     """Whether tracks and races have given way to their copies under the source's keys."""
     return store.can_read("race_information") and not store.can_read("races")
@@ -160,9 +164,7 @@ def audit_sheet(
         races = races.where(F.col("race_id") == race_id)
     linked = races.withColumnRenamed("temp_race_id", "src_race_id")
     sheet = current_source_results(tables).join(linked, "src_race_id")
-    for crosswalk in (DRIVER_CROSSWALK, TEAM_CROSSWALK):
-        sheet = crosswalk.translate(sheet, tables, "inner")
-    return sheet.select(
+    return _translated(sheet, tables, (DRIVER_CROSSWALK, TEAM_CROSSWALK), "inner").select(
         "result_id",
         "src_race_id",
         "race_id",

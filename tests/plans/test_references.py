@@ -147,13 +147,14 @@ def test_a_cascading_delete_takes_all_dependents_but_no_noted_duplicate(store):
 
 
 def test_an_archive_is_self_contained_and_grows_with_later_runs(spark, warehouse, out_dir):
-    def places(year, table):
-        rows = repair.archive_old_seasons(spark, warehouse, out_dir, first_year=year)
+    def places(table, year, *folders):
+        rows = repair.archive_old_seasons(spark, *folders, first_year=year)
         return dict(rows.where(F.col("table_name") == table).drop("table_name").collect())
 
-    drivers = places(2019, "drivers")
+    drivers = places("drivers", 2019, warehouse, f"{out_dir}-first")
     assert [drivers[key] for key in "123456"] == "active archive both both active active".split()
-    assert places(2021, "teams") == {"1": "both", "2": "active", "3": "archive", "4": "active"}
+    teams = places("teams", 2021, f"{out_dir}-first", out_dir)
+    assert teams == {"1": "both", "2": "active", "3": "archive", "4": "active"}
 
     store = TableStore(spark, out_dir)
     assert bag(store["archive_seasons"]) == bag([(1, 2010), (3, 2020)])
