@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -35,15 +35,15 @@ def new_output_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/lapledger-output-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once into a scratch table and return a reader of it.
 
     This cuts lineage like ``checkpoint()``. As the table is Parquet, later steps also read only
-    the columns they need and choose their joins from its true size.
+    the columns they need and choose their joins from its true size. ``options`` go to its writer.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
