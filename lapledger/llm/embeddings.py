@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.components import components, unite
-from lapledger.llm.tables import one_per_id, reading_tiles, store
+from lapledger.llm.tables import one_per_id, store, store_tiles
 from lapledger.llm.tasks import Batches, Columns, columns_of, map_batches
 from lapledger.operators.combine import union_all
 from lapledger.operators.salting import attach_salted
@@ -91,21 +91,19 @@ def link_similar_vectors(
 
 def _compare_blocks(distinct: DataFrame, threshold: float, block_values: int) -> DataFrame:
     """Seat the blocks in a circle, and let each host those up to half way round."""
-    spark = distinct.sparkSession
     count, values = distinct.selectExpr("count(*)", "nvl(sum(size(vector)), 0)").first()
-    busy = min(spark.sparkContext.defaultParallelism, count // _TILE_ROWS)
+    busy = min(distinct.sparkSession.sparkContext.defaultParallelism, count // _TILE_ROWS)
     # With an odd number of blocks, no two are opposite and would meet twice.
     blocks = max(values // block_values + 1, busy) | 1
     height = min(_TILE_ROWS, count // (4 * blocks) + 1)
-    tiles = store(map_batches(distinct, lambda rows: _quantise(rows, height), _STORED_TILE))
+    tiles = store_tiles(map_batches(distinct, lambda rows: _quantise(rows, height), _STORED_TILE))
     passes = []
     for first in range(0, blocks // 2 + 1, VISITORS_PER_PASS):
         seats = range(first, min(first + VISITORS_PER_PASS, blocks // 2 + 1))
         meeting = _Meeting(threshold, among_hosts=first == 0)
         seated = tiles.withColumn("seat", F.explode(F.lit(sorted({0, *seats}))))
         host = F.pmod(F.pmod(F.xxhash64("first"), blocks) - F.col("seat"), blocks).cast("int")
-        with reading_tiles(spark):
-            suspects = _per_host(seated.withColumn("host", host), blocks, meeting.screen, _SUSPECT)
+        suspects = _per_host(seated.withColumn("host", host), blocks, meeting.screen, _SUSPECT)
         passes.append(_per_host(suspects.join(distinct, "node"), blocks, meeting.link, _LINKED))
     return union_all(passes)
 

@@ -11,6 +11,8 @@ from lapledger.session import session_settings
 from lapledger.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark reads thousands of rows at once, but never more than one row group.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
 # Up to this many repeated ids are named in a filter, which keeps all other rows out of a shuffle.
 LISTED_IDS = 1000
@@ -30,17 +32,18 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {_FREE_SHUFFLES: "true"})
 
 
-def reading_tiles(spark: SparkSession) -> AbstractContextManager:
-    """A block in which Parquet is read a few rows at a time, for rows that hold whole matrices."""
-    return session_settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": "8"})
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table, and free the shuffle files that led to them."""
     with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 
+def store_tiles(rows: DataFrame) -> DataFrame:
+    """Like :func:`store`, for rows that each hold a matrix and must be read a few at a time."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, _SMALL_ROW_GROUPS)
+
+
 def one_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     """Rows that have an id, and of those that share one, the greatest by ``content``.
 

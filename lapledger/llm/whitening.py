@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm.lanczos import leading_directions
-from lapledger.llm.tables import reading_tiles, store
+from lapledger.llm.tables import store_tiles
 from lapledger.llm.tasks import CHUNK_BYTES, Batches, Columns, map_batches, prepare_workers
 from lapledger.llm.words import offsets_of
 from lapledger.sources.scratch import scratch_block
@@ -62,11 +62,10 @@ class Whitening:
         tasks = _scan_tasks(spark, count * width)
         mean = _total(vectors, lambda batch: _matrix(batch[0], width).sum(axis=0), tasks) / count
         with scratch_block(spark):
-            tiles = store(map_batches(vectors, partial(_centred_tiles, mean=mean), "tile binary"))
-            with reading_tiles(spark):
-                centred = _TiledMatrix(tiles, width, tasks)
-                total = centred.sum_of_squares()
-                squares, axes = leading_directions(centred.products, width, total, components)
+            tiles = map_batches(vectors, partial(_centred_tiles, mean=mean), "tile binary")
+            centred = _TiledMatrix(store_tiles(tiles), width, tasks)
+            total = centred.sum_of_squares()
+            squares, axes = leading_directions(centred.products, width, total, components)
         signs = np.sign(np.take_along_axis(axes, abs(axes).argmax(axis=1)[:, None], axis=1))
         # Equal vectors still differ from their rounded mean, all by the same amount.
         real = squares / count > (64 * np.finfo(float).eps) ** 2 * (mean @ mean)
