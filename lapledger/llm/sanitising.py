@@ -29,6 +29,7 @@ from lapledger.llm.entities import (
     with_places,
 )
 from lapledger.llm.tables import keyed_texts, store
+from lapledger.operators.combine import never_broadcast
 from lapledger.operators.salting import attach_salted, key_sample
 
 TERM = "term"
@@ -87,7 +88,8 @@ def sanitise(
     )
     spans = hidden.unionByName(_term_spans(docs, revealing_terms(docs, mentions, policy)))
     listed = store(_list_spans(spans, [*(kind.name for kind in policy.kinds), TERM]))
-    return _rewrite(docs.join(listed, "doc_id", "left"))
+    # The spans grow with the corpus and compress very well, so their stored size misleads Spark.
+    return _rewrite(docs.join(never_broadcast(listed), "doc_id", "left"))
 
 
 def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
