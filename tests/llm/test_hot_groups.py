@@ -81,10 +81,11 @@ def test_revisits(spark, corpus_folder):
 def test_an_address_in_a_common_footer(spark, corpus_folder, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(sanitising, "BROADCAST_BYTES", broadcast_bytes)
     # The name and the address are made up for the test.
-    texts = {**TEXTS, **{i: f"ticket{i} Quillon desk@example.org" for i in COPIES}}
+    subjects = {i: f"ticket{i // 2} case{i // 2} note{i}" for i in COPIES}
+    texts = {**TEXTS, **{i: f"{said} Quillon desk@example.org" for i, said in subjects.items()}}
     rows = [{"doc_id": i, "text": text} for i, text in texts.items()]
     found = sanitising.sanitise(read_table(spark, corpus_folder(documents=rows), "documents"))
-    expected = {**TEXTS, **{i: f"ticket{i} [REMOVED] [EMAIL]" for i in COPIES}}
+    expected = {**TEXTS, **{i: f"{said} [REMOVED] [EMAIL]" for i, said in subjects.items()}}
     assert bag(found.select("doc_id", "text")) == bag(expected.items())
 
 
