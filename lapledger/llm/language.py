@@ -30,6 +30,7 @@ UNDETERMINED = "und"
 
 # Texts up to this size are equally welcome as examples; longer ones make larger automata.
 _HANDY_BYTES = 4096
+_HEATS_PER_TEXT = 4
 # The state in which a lane begins is guessed from so many bytes before it.
 _LANE_BYTES, _RUN_UP_BYTES = 256, 64
 # Naming a phrase takes its place in the reference and about this much for its length.
@@ -66,8 +67,11 @@ class LanguageModel:
         )
         rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
         bulk = F.greatest(F.octet_length("text"), F.lit(_HANDY_BYTES)).alias("bulk")
-        place = F.row_number().over(Window.partitionBy("language").orderBy("bulk", "lot"))
-        lots = rows.select("language", "lot", bulk).dropna().distinct().withColumn("place", place)
+        # Only the winner of each heat is ranked, so the size of a language does not matter.
+        heats = rows.groupBy("language", F.pmod("lot", F.lit(_HEATS_PER_TEXT * texts_per_language)))
+        winners = heats.agg(F.min(F.struct(bulk, "lot")).alias("best")).dropna(subset="language")
+        place = F.row_number().over(Window.partitionBy("language").orderBy("best"))
+        lots = winners.select("language", "best.lot", place.alias("place"))
         drawn = store(lots.where(F.col("place") <= texts_per_language))
         found = rows.join(drawn, ["language", "lot"])
         chosen = found.select("language", "place", "text").distinct()
