@@ -6,7 +6,7 @@ without a change here. If one raises IntegrityError, it has staged nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lapledger.errors import IntegrityError
 from lapledger.operators.combine import union_all
-from lapledger.operators.constraints import require_unique
+from lapledger.operators.constraints import Rule, Tables, Unique, require_unique
 from lapledger.operators.duplicates import collapse_duplicates, superseded_rows
+from lapledger.operators.evolution import add_columns, conform
 from lapledger.operators.mutations import remap_key
 from lapledger.operators.references import KeyGraph
 from lapledger.operators.salting import look_up
@@ -111,7 +112,7 @@ def delete_with_dependents(
     A reference within a table does not take a row along. If one would break, nothing is deleted.
     """
     with all_or_nothing(store) as draft:
-        gone = _move_out(draft, graph, table, condition, prefix)
+        gone = _move(draft, graph, table, condition, target=prefix)
         _refuse_uses(graph.uses(draft, name, keys) for name, keys in gone.items())
 
 
@@ -127,7 +128,7 @@ def split_off(
     with all_or_nothing(store) as draft:
         for earlier in filter(store.can_read, (prefix + name for name in graph.keys)):
             draft.adopt(earlier)
-        moved = _move_out(draft, graph, table, condition, prefix)
+        moved = _move(draft, graph, table, condition, target=prefix)
         apart = {name: draft[prefix + name] for name in moved}
         for name in reversed(graph.parents_first()):
             if name not in moved:
@@ -140,6 +141,54 @@ def split_off(
         )
 
 
+def bring_back(
+    store: TableStore,
+    graph: KeyGraph,
+    table: str,
+    condition: Column,
+    prefix: str,
+    *,
+    rules: Mapping[str, Sequence[Rule]],
+    names: Mapping[str, Column],
+) -> None:
+    """Undo :func:`split_off` for some rows: they return with their dependents and their parents.
+
+    A parent that stayed behind keeps its present values, and one stays apart as well while a row
+    there needs it. As the tables may have changed in between, it is refused that a returning row
+    repeats the key or a unique key of a present one, or that it points at a key under which the
+    two sides hold different ``names``. Repeats within one side are old and stop nothing.
+    """
+    present = {name: store[name] for name in graph.keys}
+    earlier = {name: store[prefix + name] for name in graph.keys}
+    with all_or_nothing(store) as draft:
+        moving = table, *graph.dependents(table)
+        run_together(store.spark, *(partial(draft.adopt, name) for name in moving))
+        moved = _move(draft, graph, table, condition, source=prefix)
+        back = {name: earlier[name].join(moved[name], graph.keys[name], "semi") for name in moved}
+        for name in reversed(graph.parents_first()):
+            if name not in moved:
+                back[name] = _share_back(draft, graph, name, back, prefix)
+
+        apart = {name: draft[prefix + name] for name in graph.keys}
+        stranded = (
+            graph.uses(apart, name, earlier[name].select(key).join(apart[name], key, "left_anti"))
+            for name, key in graph.keys.items()
+            if graph.into(name)
+        )
+        conflicts = [
+            _repeats(name, columns, back[name], present[name])
+            for name in moved
+            for columns in _unique_keys(graph, name, rules)
+        ]
+        conflicts += (
+            _other_names(name, graph.keys[name], shown, back[name], present[name])
+            for name, shown in names.items()
+        )
+        run_together(
+            store.spark, partial(_refuse_uses, stranded), partial(_refuse_conflicts, conflicts)
+        )
+
+
 def _repointed(rows: DataFrame, mappings: Mapping[str, DataFrame]) -> DataFrame:
     for column, mapping in mappings.items():
         rows = remap_key(rows, column, mapping, keep_unmapped=True)
@@ -159,13 +208,26 @@ def _without_duplicates(
     return rows
 
 
-def _move_out(
-    store: TableStore, graph: KeyGraph, table: str, condition: Column, prefix: str
+def _move(
+    store: TableStore,
+    graph: KeyGraph,
+    table: str,
+    condition: Column,
+    *,
+    source: str = "",
+    target: str = "",
 ) -> dict[str, DataFrame]:
-    """Part each table in one pass, parents first. Returns the keys that have left each."""
+    """Move rows from the tables of one prefix to the end of those of another, parents first.
+
+    Each table is parted in one pass. Returns the keys that have left each.
+    """
     gone: dict[str, DataFrame] = {}
     for name in (table, *graph.dependents(table)):
-        rows, layout, key = store[name], store.schema(name), graph.keys[name]
+        rows, layout, key = store[source + name], store.schema(name), graph.keys[name]
+        if source:
+            # Either side may have columns that the other lacks by now, and no value may be lost.
+            layout = add_columns(layout, store.schema(source + name))
+            rows = conform(rows, layout)
         leaves = condition if name == table else F.lit(False)
         for reference in (r for r in graph.out_of(name) if r.parent in gone):
             flag = f"_{reference.column}_left"
@@ -173,9 +235,9 @@ def _move_out(
             rows = look_up(rows, parents, reference.column, "left", spread_by=key)
             leaves |= F.col(flag)
         marked = rows.select(*layout.names, leaves.eqNullSafe(True).alias("_leaves"))
-        other = prefix + name
+        other = target + name
         written = store.stage_split(
-            name, marked, layout, keep=~F.col("_leaves"), others=other, append_to=[other]
+            source + name, marked, layout, keep=~F.col("_leaves"), others=other, append_to=[other]
         )
         store.declare(other, layout)
         gone[name] = written.where("_leaves").select(key)
@@ -196,6 +258,47 @@ def _share_out(
     return taken
 
 
+def _share_back(
+    store: TableStore, graph: KeyGraph, table: str, back: Tables, prefix: str
+) -> DataFrame:
+    """Give returning rows the parents that they lack. Returns all that they had while apart."""
+    key, rows, earlier = graph.keys[table], store[table], store[prefix + table]
+    wanted = graph.needed(back, table, earlier, earlier.select(key).limit(0))
+    lacking = conform(wanted.join(rows, key, "left_anti"), store.schema(table))
+    restored = store.stage(table, rows.unionByName(lacking), store.schema(table))
+    untouched = earlier.join(restored, key, "left_anti").select(key)
+    apart = {name: store[prefix + name] for name in graph.keys}
+    staying = graph.needed(apart, table, earlier, untouched)
+    store.stage(prefix + table, staying, store.schema(prefix + table))
+    return wanted
+
+
+def _unique_keys(
+    graph: KeyGraph, table: str, rules: Mapping[str, Sequence[Rule]]
+) -> list[tuple[str, ...]]:
+    declared = (rule.columns for rule in rules.get(table, ()) if isinstance(rule, Unique))
+    return [(graph.keys[table],), *declared]
+
+
+def _repeats(table: str, columns: Sequence[str], back: DataFrame, present: DataFrame) -> DataFrame:
+    shared = back.select(*columns).distinct().intersect(present.select(*columns).distinct())
+    problem = f"values of {table} ({', '.join(columns)}) are in use again"
+    return shared.select(F.lit(problem).alias("problem"))
+
+
+def _other_names(
+    table: str, key: str, name: Column, back: DataFrame, present: DataFrame
+) -> DataFrame:
+    both = back.select(key, name.alias("_then")).join(present.select(key, name.alias("_now")), key)
+    problem = f"keys of {table} now stand for another name"
+    return both.where("NOT (_then <=> _now)").select(F.lit(problem).alias("problem"))
+
+
+def _refuse_conflicts(conflicts: Iterable[DataFrame]) -> None:
+    if found := sorted(union_all(conflicts).groupBy("problem").count().collect()):
+        raise IntegrityError("; ".join(f"{rows} {problem}" for problem, rows in found))
+
+
 def _refuse_uses(uses: Iterable[DataFrame]) -> None:
     stranded = union_all(uses).groupBy("reference").agg(F.sum("row_count")).collect()
     if stranded:

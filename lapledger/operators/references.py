@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from lapledger.operators.combine import union_all
 from lapledger.operators.constraints import ForeignKey, Rule, Tables
 from lapledger.operators.graph import reached_from
+from lapledger.operators.salting import look_up
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,44 @@ class KeyGraph:
         counted = grouped.agg(F.expr("count(*) AS row_count"))
         return counted if keys is None else counted.join(keys.toDF("key"), "key", "left_semi")
 
+    def dependent_rows(self, tables: Tables, table: str) -> DataFrame:
+        """Per ``key`` of a table and ``dependent`` table, the ``row_count`` that leads to it.
+
+        These are the rows that a cascading delete of that key would take along. A row that leads
+        to the key by several routes counts once. Keys that the table lacks are left out.
+        """
+        key = self.keys[table]
+        # For each table on the way, the key of each row beside the keys that it leads to.
+        leads: dict[str, DataFrame] = {}
+
+        def followed(rows: DataFrame, reference: Reference) -> DataFrame:
+            if reference.parent == table:
+                return rows.withColumnRenamed("_parent", "key")
+            parents = leads[reference.parent].toDF("_parent", "key")
+            if "_row" in rows.columns:
+                return look_up(rows, parents, "_parent", spread_by="_row")
+            return rows.join(parents, "_parent")
+
+        keys = tables[table].selectExpr(f"{key} AS key")
+        counts = [keys.selectExpr("key", "'' AS dependent", "0L AS row_count").limit(0)]
+        for name in self.dependents(table):
+            routes = [r for r in self.out_of(name) if r.parent == table or r.parent in leads]
+            if len(routes) == 1 and not self.into(name):
+                # Nothing depends on these rows, so they are counted before they are shuffled.
+                pointers = tables[name].groupBy(F.col(routes[0].column).alias("_parent"))
+                found = followed(pointers.count(), routes[0])
+            else:
+                own = f"{self.keys[name]} AS _row"
+                reached = (
+                    followed(tables[name].selectExpr(own, f"{r.column} AS _parent"), r)
+                    for r in routes
+                )
+                leads[name] = union_all(reached).select("_row", "key").distinct()
+                found = leads[name].withColumn("count", F.lit(1))
+            summed = found.groupBy("key").agg(F.sum("count").alias("row_count"))
+            counts.append(summed.withColumn("dependent", F.lit(name)))
+        return union_all(counts).join(keys, "key", "left_semi")
+
     def needed(self, tables: Tables, table: str, rows: DataFrame, given: DataFrame) -> DataFrame:
         """Those ``rows`` of a table that must stand beside the other ``tables``.
 

@@ -29,7 +29,12 @@ from lapledger.plans.repair.links import (
 from lapledger.plans.repair.makers import consolidate_engine_makers
 from lapledger.plans.repair.migration import audit_migrated_warehouse, migrate_to_rekeyed_tables
 from lapledger.plans.repair.orphans import quarantine_orphans
-from lapledger.plans.repair.retention import archive_old_seasons, delete_unused_rows
+from lapledger.plans.repair.retention import (
+    archive_old_seasons,
+    delete_unused_rows,
+    preview_cascading_deletes,
+    restore_archived_seasons,
+)
 from lapledger.plans.repair.values import (
     correct_mistyped_results,
     delete_non_starters,
@@ -58,6 +63,7 @@ __all__ = [
     "link_tracks_by_name",
     "migrate_to_rekeyed_tables",
     "note_duplicate_drivers",
+    "preview_cascading_deletes",
     "preview_merged_results",
     "quarantine_orphans",
     "rebuild_race_information",
@@ -69,5 +75,6 @@ __all__ = [
     "repair_duplicate_tracks",
     "replace_in_driver_names",
     "resolve_duplicate_chains",
+    "restore_archived_seasons",
     "standardize_driver_names",
 ]

@@ -1,4 +1,4 @@
-"""Taking rows out of the warehouse without breaking a reference: old seasons, and unused rows."""
+"""Taking rows out of the warehouse, and bringing them back, without breaking a reference."""
 
 from __future__ import annotations
 
@@ -7,15 +7,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.cascades import split_off
+from lapledger.errors import IntegrityError
+from lapledger.functions.text import name_key
+from lapledger.operators.cascades import bring_back, split_off
 from lapledger.operators.combine import union_all
 from lapledger.plans.common import ARCHIVE, key_graph
 from lapledger.plans.loading.engines import MAKERS, SUPPLIES, ensure_engines
+from lapledger.rules import KEY_RULES
 from lapledger.schemas import WAREHOUSE, key_of
 from lapledger.session import run_together
-from lapledger.sources.store import TableStore, publishing
+from lapledger.sources.store import TableStore, open_output, publishing
 
-_LOOKUPS = ("drivers", "teams", "tracks", MAKERS)
+# The tables that several seasons share, each with the column that says who a row is.
+_LOOKUPS = {
+    "drivers": "driver_full_name",
+    "teams": "team_name",
+    "tracks": "track_name",
+    MAKERS: "manufac_name",
+}
 
 
 def archive_old_seasons(
@@ -30,7 +39,39 @@ def archive_old_seasons(
     with publishing(spark, data_dir, out_dir) as store:
         ensure_engines(store)
         split_off(store, key_graph(store), "seasons", F.col("calendar_year") < first_year, ARCHIVE)
-    published = TableStore(spark, store.folder.uri)
+    return _locations(TableStore(spark, store.folder.uri))
+
+
+def restore_archived_seasons(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_year: int = 2010,
+    last_year: int | None = None,
+    trust_keys: bool = False,
+) -> DataFrame:
+    """Bring archived seasons back with all that they need; returns where each row then is.
+
+    Drivers, teams, tracks and makers that stayed active keep their present values. Nothing is
+    published if a year or a key that returns has been used again, or if a key that returning rows
+    point at now bears another name, as after a re-keying. Pass ``trust_keys`` if names were only
+    corrected. A row that was folded away or loaded anew in between returns under its old key, for
+    the duplicate repairs to fold. Without an archive, an IntegrityError is raised.
+    """
+    chosen = F.col("calendar_year") >= first_year
+    if last_year is not None:
+        chosen &= F.col("calendar_year") <= last_year
+    names = {} if trust_keys else {table: name_key(name) for table, name in _LOOKUPS.items()}
+    with publishing(spark, data_dir, out_dir) as store:
+        graph = key_graph(store)
+        if lacking := [table for table in graph.keys if not store.can_read(ARCHIVE + table)]:
+            raise IntegrityError(f"There is no archive of {', '.join(lacking)}")
+        bring_back(store, graph, "seasons", chosen, ARCHIVE, rules=KEY_RULES, names=names)
+    return _locations(TableStore(spark, store.folder.uri))
+
+
+def _locations(published: TableStore) -> DataFrame:
     found = union_all(
         _row_keys(published, prefix).withColumn("side", F.lit(side))
         for side, prefix in (("active", ""), ("archive", ARCHIVE))
@@ -54,6 +95,25 @@ def _row_keys(store: TableStore, prefix: str) -> DataFrame:
     )
 
 
+def preview_cascading_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that deleting each season, race, driver, team or track would take along.
+
+    There is one row per ``table_name``, ``row_id`` and ``dependent`` table with any such rows, be
+    it through a race in between. A row that is not listed takes nothing along. Engine supplies
+    that are not loaded yet count as if they were. Nothing is published.
+    """
+    store = open_output(spark, data_dir, None)
+    ensure_engines(store)
+    graph = key_graph(store)
+    return union_all(
+        graph.dependent_rows(store, table).selectExpr(
+            f"'{table}' AS table_name", "key AS row_id", "dependent", "row_count"
+        )
+        for table in WAREHOUSE
+        if graph.dependents(table)
+    )
+
+
 def delete_unused_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete the drivers, teams, tracks and makers that nothing points at; returns all with uses.
 

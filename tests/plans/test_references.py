@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from lapledger.errors import IntegrityError
 from lapledger.operators import cascades
 from lapledger.operators.graph import reached_from
+from lapledger.operators.references import KeyGraph, Reference
 from lapledger.plans import loading, repair
 from lapledger.plans.common import key_graph
 from lapledger.plans.loading.engines import MAKERS, SUPPLIES
 from lapledger.plans.repair import manual
 from lapledger.plans.repair.duplicates import consolidate
-from lapledger.sources.store import TableStore, open_output
+from lapledger.sources.store import TableStore, open_output, publishing
 from tests.support import bag, records, write_tables
 
 MAY, JUNE = date(2024, 5, 5), date(2024, 6, 2)
@@ -170,6 +171,62 @@ def test_an_archive_that_lacks_a_parent_is_not_published(spark, warehouse, out_d
     assert TableStore(spark, out_dir).version == 0
 
 
+@pytest.fixture(scope="module")
+def archived(spark, warehouse, tmp_path_factory) -> str:
+    """The warehouse with the seasons 2010 and 2020 in its archive."""
+    folder = str(tmp_path_factory.mktemp("archived"))
+    repair.archive_old_seasons(spark, warehouse, folder, first_year=2021)
+    return folder
+
+
+def test_restoring_every_season_undoes_the_archive(spark, warehouse, archived, out_dir):
+    repair.restore_archived_seasons(spark, archived, out_dir)
+    before, after = TableStore(spark, warehouse), TableStore(spark, out_dir)
+    for table in key_graph(before).keys:
+        assert bag(after[table]) == bag(before[table])
+        assert after.schema(table) == before.schema(table)
+        assert after[f"archive_{table}"].isEmpty()
+
+
+def test_restoring_refuses_a_reused_year_and_a_key_with_another_name(spark, archived, out_dir):
+    with publishing(spark, archived, out_dir) as store:
+        for table, old, new in (("seasons", 2024, 2020), ("teams", "Red", "Rose")):
+            store.stage(table, store[table].replace(old, new), store.schema(table))
+    problems = r"1 keys of teams now stand .*; 1 values of seasons \(calendar_year\) are in use"
+    with pytest.raises(IntegrityError, match=problems):
+        repair.restore_archived_seasons(spark, out_dir, out_dir)
+    assert TableStore(spark, out_dir).version == 1
+
+    repair.restore_archived_seasons(spark, out_dir, out_dir, last_year=2010, trust_keys=True)
+    store = TableStore(spark, out_dir)
+    assert bag(store["teams"].select("team_name")) == bag(zip(["Rose", "Ruby", "Grey"]))
+    assert bag(store["archive_teams"].select("team_name")) == bag([("Blue",)])
+    assert bag(store["archive_seasons"]) == bag([(3, 2020)])
+
+
+def test_restoring_needs_an_archive(spark, warehouse, out_dir):
+    with pytest.raises(IntegrityError, match="no archive"):
+        repair.restore_archived_seasons(spark, warehouse, out_dir)
+
+
+def test_a_dependent_row_counts_once_whatever_its_routes(frame):
+    graph = KeyGraph(
+        {"teams": "id", "cars": "id", "runs": "id"},
+        [
+            Reference("cars", "team", "teams"),
+            Reference("runs", "team", "teams"),
+            Reference("runs", "car", "cars"),
+        ],
+    )
+    tables = {
+        "teams": frame("id long", [(1,), (2,), (3,)]),
+        "cars": frame("id long, team long", [(7, 1), (8, 99), (9, None)]),
+        "runs": frame("id long, team long, car long", [(1, 1, 7), (2, 2, 7), (3, None, 8)]),
+    }
+    expected = [(1, "cars", 1), (1, "runs", 2), (2, "runs", 1)]
+    assert bag(graph.dependent_rows(tables, "teams")) == bag(expected)
+
+
 def test_long_chains_are_followed_into_their_loop(frame):
     links = frame("id long, next long", [*((i, i + 1) for i in range(40)), (40, 20), (50, 0)])
     reached = reached_from(frame("id long", [(3,), (99,)]), links)
