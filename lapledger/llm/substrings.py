@@ -10,7 +10,8 @@ one just those in which a long factor of it begins:
 3. Each block is parsed against the blocks that the index names, and against its own beginning.
 
 Hashes only choose the references. The parse compares the words themselves, so nothing that is
-not a repeat is ever removed.
+not a repeat is ever removed. A collision in the index could hide a repeat, so its fingerprints
+have 96 bits: among ten trillion windows, the odds of any collision are below one in a thousand.
 """
 
 from __future__ import annotations
@@ -144,21 +145,23 @@ def _reference_index(blocks: DataFrame, window: int) -> DataFrame:
     def list_windows(chunk: pa.RecordBatch) -> Columns:
         words = Words.of(chunk["text"])
         block, start = window_starts(words.offsets, window)
-        return fingerprints(words.hashes(), window)[start], chunk["block_id"].take(block)
+        high, low = (fingerprints(words.hashes(seed), window)[start] for seed in (0, 1))
+        return high, (low >> 32).astype(np.int32), chunk["block_id"].take(block)
 
+    fingerprint, schema = ["high", "low"], "high long, low int, block_id long"
     windows, sample = (
-        map_chunks(part.select("block_id", "text"), list_windows, "fingerprint long, block_id long")
+        map_chunks(part.select("block_id", "text"), list_windows, schema)
         for part in (blocks, key_sample(blocks))
     )
     index = (
-        windows.groupBy("fingerprint")
+        windows.groupBy(*fingerprint)
         .agg(F.min("block_id").alias("reference_id"), F.max("block_id").alias("last_id"))
         .where("reference_id < last_id")
     )
     found = attach_salted(
         windows,
         index,
-        ["fingerprint"],
+        fingerprint,
         "inner",
         spread_by="block_id",
         sample=sample,

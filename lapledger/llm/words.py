@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,12 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.offsets)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of each word. Those of different seeds are independent."""
         coded = self.values.cast(pa.large_binary()).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        table = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return table[coded.indices.to_numpy()]
+        hashed = map(xxh3_64_intdigest, distinct, repeat(seed))
+        return np.fromiter(hashed, np.uint64, len(distinct))[coded.indices.to_numpy()]
 
     def join(self, starts: np.ndarray, counts: np.ndarray) -> pa.Array:
         """Runs of words as texts with single spaces."""

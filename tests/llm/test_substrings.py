@@ -7,8 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lapledger.llm import substrings
 from lapledger.llm.queries import remove_repeated_passages
 from lapledger.llm.substrings import long_factors, remove_repeats
+from lapledger.llm.words import Words
 from lapledger.session import session_settings
 from tests.llm.corpora import ODD_TEXTS, by_sql, prose, words_of
 from tests.support import LIKE_A_CLUSTER, bag
@@ -71,6 +73,16 @@ def test_long_texts_hot_passages_and_repeated_rows(documents):
     assert_matches_brute_force(remove_repeats(documents(rows)), texts, 20)
 
 
+def test_windows_that_collide_in_64_bits_hide_no_repeat(documents, monkeypatch):
+    class CollidingWords(Words):
+        def hashes(self, seed=0):
+            return Words.hashes(self, seed) * bool(seed)
+
+    monkeypatch.setattr(substrings, "Words", CollidingWords)
+    texts = {i: prose(i % 3, 40) for i in range(6)}
+    assert_matches_brute_force(remove_repeats(documents(texts)), texts, 20)
+
+
 def test_no_rows(documents):
     assert remove_repeats(documents({})).collect() == []
 
