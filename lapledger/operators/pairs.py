@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.combine import union_all
+from lapledger.operators.salting import look_up
 from lapledger.session import shuffle_partitions
 from lapledger.sources.scratch import materialize
 
-# Rows per side of a tile, so that one tile yields about a million pairs.
+# The most rows per side of a tile, so that one tile yields about a million pairs at most.
 TILE_ROWS = 1000
+# In smaller tiles, copying the rows would cost more than pairing them.
+_LEAST_TILE_ROWS = 32
+# Tiles fall on tasks at random, so it takes several each to load the tasks evenly.
+_TILES_PER_TASK = 4
 
 
 def tiled_join(
@@ -22,37 +28,54 @@ def tiled_join(
 
     Adaptive execution looks at the bytes that enter a join, and so misses a key whose few rows
     make many pairs. Here each side of such a key is dealt into bands, and every pair of bands,
-    a tile, is joined on its own. Both inputs are read twice, so they should be stored tables.
+    a tile, is joined on its own. A tile yields a fraction of one task's share of all pairs, and
+    has no more than about ``tile_rows`` rows a side. Both inputs are read several times, so they
+    should be stored tables.
     """
-    sides = union_all(
-        [left.selectExpr(*on, "true AS on_left"), right.selectExpr(*on, "false AS on_left")]
-    )
-    crowded = (
-        sides.groupBy(*on)
-        .agg(
-            F.expr(f"ceil(count_if(on_left) / {tile_rows}) AS _left_bands"),
-            F.expr(f"ceil(count_if(NOT on_left) / {tile_rows}) AS _right_bands"),
-        )
-        .where("_left_bands * _right_bands > 1")
-    )
-    if crowded.isEmpty():
+    tasks = shuffle_partitions(left.sparkSession)
+    crowded = _bands_of_crowded_keys(left, right, on, tasks, tile_rows)
+    if crowded is None:
         return left.join(right, list(on))
-
-    crowded = materialize(crowded)
     tile = [*on, "_left_band", "_right_band"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        banded = rows.join(crowded, list(on), "left").selectExpr(
+        hashed = rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
+        banded = look_up(hashed, crowded, on, "left", spread_by="_row_hash").selectExpr(
             *rows.columns,
-            f"pmod(xxhash64({', '.join(rows.columns)}), nvl(_{own}_bands, 1)) AS _{own}_band",
+            f"pmod(_row_hash, nvl(_{own}_bands, 1)) AS _{own}_band",
             f"explode(sequence(0L, nvl(_{other}_bands, 1) - 1)) AS _{other}_band",
         )
-        return banded.repartition(shuffle_partitions(rows.sparkSession), *tile)
+        return banded.repartition(tasks, *tile)
 
     joined = dealt(left, "left", "right").join(dealt(right, "right", "left"), tile)
     return joined.drop("_left_band", "_right_band")
 
 
+def _bands_of_crowded_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int, tile_rows: int
+) -> DataFrame | None:
+    """The keys that outgrow one tile, with the number of bands on each side; None if none does."""
+    sides = union_all(
+        [left.selectExpr(*on, "true AS on_left"), right.selectExpr(*on, "false AS on_left")]
+    )
+    sizes = (
+        sides.dropna(subset=list(on))
+        .groupBy(*on)
+        .agg(F.expr("count_if(on_left) AS _left"), F.expr("count_if(NOT on_left) AS _right"))
+        .selectExpr("*", "double(_left) * _right AS _pairs", "greatest(_left, _right) AS _longer")
+        .where("_pairs > 0")
+    )
+    pairs, most, longest = sizes.selectExpr("sum(_pairs)", "max(_pairs)", "max(_longer)").first()
+    if not pairs:
+        return None
+    side = min(max(ceil(sqrt(pairs / tasks / _TILES_PER_TASK)), _LEAST_TILE_ROWS), tile_rows)
+    if most <= side**2 and longest <= tile_rows:
+        return None
+    crowded = sizes.where(f"_pairs > {side**2} OR _longer > {tile_rows}")
+    bands = (f"ceil(_{name} / {side}) AS _{name}_bands" for name in ("left", "right"))
+    return materialize(crowded.selectExpr(*on, *bands))
+
+
 def join_through(left: DataFrame, links: DataFrame, right: DataFrame) -> DataFrame:
     """Pair all rows whose keys are linked. The first two columns of ``links`` name those keys."""
     left_key, right_key, *_ = links.columns

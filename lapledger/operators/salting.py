@@ -67,21 +67,22 @@ def attach_salted(
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     *,
     spread_by: str,
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """A 'left' or 'inner' join on one key, which is salted unless Spark will broadcast the lookup.
+    """A 'left' or 'inner' join on a key, which is salted unless Spark will broadcast the lookup.
 
     Nulls match nothing, and the key comes first among the columns, as in a plain join.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if _within_broadcast_limit(lookup):
-        return rows.join(lookup, key, how)
-    keyed = lookup.dropna(subset=key)
-    joined = attach_salted(rows, keyed, [key], how, spread_by=spread_by, sample=sample)
-    return joined.select(key, *joined.drop(key).columns)
+        return rows.join(lookup, keys, how)
+    keyed = lookup.dropna(subset=keys)
+    joined = attach_salted(rows, keyed, keys, how, spread_by=spread_by, sample=sample)
+    return joined.select(*keys, *joined.drop(*keys).columns)
 
 
 def _within_broadcast_limit(rows: DataFrame) -> bool:
