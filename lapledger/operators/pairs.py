@@ -40,7 +40,9 @@ def tiled_join(
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         hashed = rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
-        banded = look_up(hashed, crowded, on, "left", spread_by="_row_hash").selectExpr(
+        sized = look_up(hashed, crowded, on, "left", spread_by="_row_hash")
+        # A key that the other side lacks has no tile, so its rows are spared the shuffle.
+        banded = sized.where(f"nvl(_{other}_bands, 1) > 0").selectExpr(
             *rows.columns,
             f"pmod(_row_hash, nvl(_{own}_bands, 1)) AS _{own}_band",
             f"explode(sequence(0L, nvl(_{other}_bands, 1) - 1)) AS _{other}_band",
@@ -54,7 +56,7 @@ def tiled_join(
 def _bands_of_crowded_keys(
     left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int, tile_rows: int
 ) -> DataFrame | None:
-    """The keys that outgrow one tile, with the number of bands on each side; None if none does."""
+    """The bands of each key that outgrows a tile; None if no key would burden its task."""
     sides = union_all(
         [left.selectExpr(*on, "true AS on_left"), right.selectExpr(*on, "false AS on_left")]
     )
@@ -63,15 +65,17 @@ def _bands_of_crowded_keys(
         .groupBy(*on)
         .agg(F.expr("count_if(on_left) AS _left"), F.expr("count_if(NOT on_left) AS _right"))
         .selectExpr("*", "double(_left) * _right AS _pairs", "greatest(_left, _right) AS _longer")
-        .where("_pairs > 0")
     )
-    pairs, most, longest = sizes.selectExpr("sum(_pairs)", "max(_pairs)", "max(_longer)").first()
-    if not pairs:
+    pairs, most_pairs, rows, most_rows = sizes.selectExpr(
+        "sum(_pairs)", "max(_pairs)", "sum(_left + _right)", "max(_longer)"
+    ).first()
+    if not rows:
         return None
-    side = min(max(ceil(sqrt(pairs / tasks / _TILES_PER_TASK)), _LEAST_TILE_ROWS), tile_rows)
-    if most <= side**2 and longest <= tile_rows:
+    tiles = tasks * _TILES_PER_TASK
+    side = min(max(ceil(sqrt(pairs / tiles)), _LEAST_TILE_ROWS), tile_rows)
+    if most_pairs <= side**2 and most_rows <= min(max(rows / tiles, side), tile_rows):
         return None
-    crowded = sizes.where(f"_pairs > {side**2} OR _longer > {tile_rows}")
+    crowded = sizes.where(f"_longer > {side}")
     bands = (f"ceil(_{name} / {side}) AS _{name}_bands" for name in ("left", "right"))
     return materialize(crowded.selectExpr(*on, *bands))
 

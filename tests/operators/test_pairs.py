@@ -25,6 +25,15 @@ def test_tiles_give_the_rows_of_a_plain_join(spark):
         assert bag(joined) == bag(left.join(right, ["key", "lane"]))
 
 
+def test_keys_with_few_partners_or_none_give_the_rows_of_a_plain_join(spark):
+    many = spark.range(1500).selectExpr("id % 2 AS key", "id AS a")
+    one = spark.range(1).selectExpr("id AS key", "id AS b")
+    with session_settings(spark, LIKE_A_CLUSTER):
+        found = tiled_join(many, one, ["key"]).select("*", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in found) == bag((0, a, 0) for a in range(0, 1500, 2))
+    assert len({row[-1] for row in found}) > 4
+
+
 def test_even_keys_and_null_keys_are_not_tiled(spark):
     left = spark.range(6000).selectExpr("if(id < 2000, NULL, id div 40) AS key", "id AS a")
     assert "_left_band" not in physical_plan(tiled_join(left, left.toDF("key", "b"), ["key"]))
