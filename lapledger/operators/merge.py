@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,20 +15,35 @@ from lapledger.operators.mutations import insert_rows
 from lapledger.operators.ordering import hot_groups
 from lapledger.sources.scratch import materialize
 
+# Writes rows in one pass, and returns those that meet a condition and the others, as written.
+PartedWrite = Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
+
 
 @dataclass(frozen=True)
 class Merged:
     """The outcome of a merge.
 
-    ``rows`` is the table's next state, with an ``action`` of 'updated', 'inserted' or 'kept'.
+    ``existing`` are the target's rows, with an ``action`` of 'updated' or 'kept'.
+    ``inserted`` are the new rows under their keys, with the same columns.
     ``refused`` holds the source rows that were not applied, with their ``reason``.
     ``sharing`` is the part of ``rows`` that is equal to another row in the matched columns.
     """
 
-    rows: DataFrame
+    existing: DataFrame
+    inserted: DataFrame
     refused: DataFrame
     sharing: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """The table's next state."""
+        return insert_rows(self.existing, self.inserted)
+
+
+def _write_to_scratch(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    written = materialize(rows)
+    return written.where(condition), written.where(~condition)
+
 
 def merge(
     target: DataFrame,
@@ -40,6 +55,7 @@ def merge(
     key_order: Sequence[Column | str],
     used_keys: DataFrame | None = None,
     insert_repeats: bool = False,
+    write: PartedWrite | None = None,
 ) -> Merged:
     """Update the target rows that a source row matches, and insert the other source rows.
 
@@ -57,6 +73,8 @@ def merge(
             that other tables point at, or a new row may become the parent of their orphans.
         insert_repeats: Source rows that are equal in ``on`` are refused as 'ambiguous'. With
             this flag they are all inserted instead, provided that they match no target row.
+        write: Stores the existing rows apart from the offered ones, by default in a scratch table.
+            Existing rows are final by then, so a large table saves a copy by keeping their files.
     """
     match = {f"_on_{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(on)}
     if "reason" not in source.columns:
@@ -76,27 +94,30 @@ def merge(
         f"if(action = 'updated', _offer.{c}, {c}) AS {c}" if c in update else c
         for c in both.drop("_new").columns
     )
-    classified = materialize(
+    classified = (
         _with_key_summary(both.withColumns(match), list(match), update)
         .withColumn("action", F.expr(action))
         .dropna(subset="action")
         .selectExpr(*values, "action", "nvl(nullif(_holders, 0), _offers) > 1 AS _sharing")
     )
+    stored, offers = (write or _write_to_scratch)(
+        classified, F.col("action").isin("updated", "kept")
+    )
 
-    kept_columns = [*target.columns, "action", "_sharing"]
     new_rows = assign_keys(
-        classified.where("action = 'inserted'"),
+        offers.where("action = 'inserted'"),
         key,
         key_order,
         after=target if used_keys is None else used_keys,
     )
-    existing = classified.where("action IN ('updated', 'kept')").select(kept_columns)
-    rows = insert_rows(existing, new_rows)
-    ambiguous = conform(classified.where("action = 'ambiguous'"), source.schema)
+    existing = stored.select(*target.columns, "action", "_sharing")
+    inserted = conform(new_rows, existing.schema)
+    ambiguous = conform(offers.where("action = 'ambiguous'"), source.schema)
     return Merged(
-        rows=rows.drop("_sharing"),
+        existing=existing.drop("_sharing"),
+        inserted=inserted.drop("_sharing"),
         refused=source.dropna(subset="reason").union(ambiguous.fillna("ambiguous", "reason")),
-        sharing=rows.where("_sharing").drop("_sharing"),
+        sharing=existing.union(inserted).where("_sharing").drop("_sharing"),
     )
 
 

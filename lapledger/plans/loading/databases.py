@@ -54,6 +54,9 @@ def merge_between(source: Database, warehouse: Database) -> DataFrame:
     """
     store = TableStore(warehouse.spark, warehouse.new_folder(), input_dir=warehouse.address)
     merged = upsert_results(store, source=source)
+    if len(store.parts("race_results")) != 1:
+        # A table of a catalog lies in exactly one folder.
+        store.stage("race_results", merged, store.schema("race_results"))
     for table in ("race_results_quarantine", "repeated_result_keys", "race_results"):
         (part,) = store.parts(table)
         warehouse.publish(table, store.schema(table), store.folder.path(part), versioned=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 from lapledger.operators.combine import attach, union_all
 from lapledger.operators.constraints import Tables, first_broken
 from lapledger.operators.duplicates import repeated_keys
-from lapledger.operators.merge import Merged, merge
+from lapledger.operators.merge import Merged, PartedWrite, merge
 from lapledger.plans.common import archived_keys, current_source_results, with_local_keys
-from lapledger.plans.merging.staging import stage_merged, widened
+from lapledger.plans.merging.staging import stage_existing, stage_inserted, widened
 from lapledger.plans.quality.checks import repeated_result_keys
 from lapledger.rules import LOADABLE_RESULT
 from lapledger.schemas import RESULT_COLUMN_NAMES
 from lapledger.sources.scratch import materialize
-from lapledger.sources.store import TableStore, publishing
+from lapledger.sources.store import TableStore, all_or_nothing, publishing
 
 # What a matched result takes from the source. Its team, grid place and car number stay as typed.
 OUTCOME_COLUMNS = (
@@ -67,26 +68,33 @@ def upsert_results(
 ) -> DataFrame:
     """Stage the merged results, ``race_results_quarantine`` and ``repeated_result_keys``.
 
-    ``src_results`` is read from ``source`` if that is given.
+    ``src_results`` is read from ``source`` if that is given. Stored results are written once.
     """
     stored = widened(store, "race_results")
     layout = store.schema("race_results")
     tables = ChainMap({"src_results": (source or store)["src_results"]}, store)
-    merged = merge_offers(
-        stored,
-        offered_results(tables, current_source_results(tables)),
-        # Inside a struct, a missing car number equals another missing one.
-        on=[F.struct(name) if layout[name].nullable else name for name in match_on],
-        used_keys=union_all([stored, *archived_keys(store, "race_results")]),
-    )
-    # Both unique keys hold driver, race and car, so a row that is alone with these breaks neither.
-    suspects = merged.sharing if set(match_on) <= set(DRIVER_RACE_AND_CAR) else merged.rows
-    repeats = {"repeated_result_keys": repeated_result_keys(suspects)}
-    return stage_merged(store, "race_results", merged, reports=repeats)
+    with all_or_nothing(store) as draft:
+        merged = merge_offers(
+            stored,
+            offered_results(tables, current_source_results(tables)),
+            # Inside a struct, a missing car number equals another missing one.
+            on=[F.struct(name) if layout[name].nullable else name for name in match_on],
+            used_keys=union_all([stored, *archived_keys(store, "race_results")]),
+            write=partial(stage_existing, draft, "race_results"),
+        )
+        # Both unique keys hold driver, race and car, so a row alone with these breaks neither.
+        suspects = merged.sharing if set(match_on) <= set(DRIVER_RACE_AND_CAR) else merged.rows
+        repeats = {"repeated_result_keys": repeated_result_keys(suspects)}
+        return stage_inserted(draft, "race_results", merged, repeats)
 
 
 def merge_offers(
-    stored: DataFrame, offered: DataFrame, *, on: Sequence[Column | str], used_keys: DataFrame
+    stored: DataFrame,
+    offered: DataFrame,
+    *,
+    on: Sequence[Column | str],
+    used_keys: DataFrame,
+    write: PartedWrite | None = None,
 ) -> Merged:
     """Upsert :func:`offered_results` into stored ones.
 
@@ -102,6 +110,7 @@ def merge_offers(
         key_order=["result_id", "driver_id", "team_id", "race_id"],
         used_keys=used_keys,
         insert_repeats=True,
+        write=write,
     )
 
 

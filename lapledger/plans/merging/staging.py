@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lapledger.operators.constraints import require_unique
 from lapledger.operators.evolution import add_columns, allow_nulls
@@ -44,3 +45,28 @@ def stage_merged(
     checks = (partial(require_unique, rows, key, is_new="action = 'inserted'") for key in unique)
     run_together(store.spark, *checks)
     return rows
+
+
+def stage_existing(
+    store: TableStore, table: str, rows: DataFrame, existing: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The ``write`` of a merge whose existing rows go straight into the table's next state.
+
+    That state is complete once :func:`stage_inserted` has run.
+    """
+    both = store.draft()
+    both.stage_split(table, rows, rows.schema, keep=existing, others="offers")
+    store.replace_parts(table, store.parts(table), both.parts(table))
+    return both[table], both["offers"]
+
+
+def stage_inserted(
+    store: TableStore, table: str, merged: Merged, reports: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add new rows, quarantine and reports to :func:`stage_existing`; returns all merged rows."""
+    inserted, _ = run_together(
+        store.spark,
+        partial(store.append, table, merged.inserted),
+        partial(store.stage_all, {f"{table}_quarantine": merged.refused, **reports}),
+    )
+    return merged.existing.unionByName(inserted.withColumn("action", F.lit("inserted")))

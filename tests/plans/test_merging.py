@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from lapledger.plans import merging
+from lapledger.plans.repair import manual
 from lapledger.schemas import WAREHOUSE
+from lapledger.sources.scratch import scratch_block, scratch_folder
 from lapledger.sources.store import TableStore
 from tests.support import bag, records
 
@@ -129,3 +134,52 @@ def test_two_cars_load_once_and_match_again_only_by_car(spark, folder_of, out_di
     assert TableStore(spark, out_dir)["repeated_result_keys"].isEmpty()
     assert merge() == (["kept"] * 2, unfit | {1: "ambiguous", 2: "ambiguous"})
     assert merge(merging.merge_results_by_car) == (["updated"] * 2, unfit)
+
+
+STORED_RESULTS = 500
+
+
+@pytest.fixture
+def two_offers(folder_of):
+    """Many stored results, and a source that updates the first and brings one more."""
+    return folder_of(
+        drivers=records("driver_id driver_full_name temp_driver_id", (1, "Ana", 7), (0, "Bo", 8)),
+        teams=records("team_id team_name constructor_id", (1, "Red", 7)),
+        races=records("race_id season_id track_id temp_race_id", (1, 1, 1, 7)),
+        race_results=records(
+            "race_results_id driver_id",
+            *((n, n) for n in range(1, STORED_RESULTS + 1)),
+            team_id=1,
+            race_id=1,
+            start_position=1,
+        ),
+        src_results=records(
+            "result_id src_driver_id laps",
+            *[(1, 7, 50), (2, 8, 49)],
+            constructor_id=7,
+            src_race_id=7,
+            grid=1,
+            published_at=datetime(2020, 1, 1),
+        ),
+    )
+
+
+def test_a_merge_writes_each_stored_result_once(spark, two_offers, out_dir):
+    with scratch_block(spark):
+        merged = merging.merge_results(spark, two_offers, out_dir)
+        folders = Path(out_dir), Path(urlsplit(scratch_folder(spark)).path)
+        files = [file for folder in folders for file in folder.rglob("part-*.parquet")]
+        assert sum(pq.read_metadata(file).num_rows for file in files) < STORED_RESULTS + 10
+    actions = dict(merged.groupBy("action").count().collect())
+    assert actions == {"kept": STORED_RESULTS - 1, "updated": 1, "inserted": 1}
+    stored = TableStore(spark, out_dir)["race_results"]
+    assert stored.columns == WAREHOUSE["race_results"].names
+    assert bag(stored) == bag(merged.drop("action"))
+
+
+def test_existing_and_inserted_results_can_be_deleted_after_a_merge(spark, two_offers, out_dir):
+    merging.merge_results(spark, two_offers, out_dir)
+    store = TableStore(spark, out_dir)
+    manual.delete(store, "race_results", "completed_laps > 0")
+    left = bag(store["race_results"].select("race_results_id"))
+    assert left == bag([n] for n in range(2, STORED_RESULTS + 1))
