@@ -20,7 +20,7 @@ from lapledger.operators.duplicates import collapse_duplicates, superseded_rows
 from lapledger.operators.evolution import add_columns, conform
 from lapledger.operators.mutations import remap_key
 from lapledger.operators.references import KeyGraph
-from lapledger.operators.salting import look_up
+from lapledger.operators.salting import key_sample, look_up
 from lapledger.session import run_together
 from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, all_or_nothing
@@ -94,9 +94,10 @@ def carry_new_keys(
     written = {}
     for reference in graph.into(table):
         child, column = reference.child, reference.column
+        rows = store[child].selectExpr("*", f"{column} AS old_{column}")
         written[child] = store.stage_split(
             child,
-            remap_key(store[child].selectExpr("*", f"{column} AS old_{column}"), column, mapping),
+            remap_key(rows, column, mapping, spread_by=graph.keys[child]),
             store.schema(child),
             keep=F.isnotnull(column) | F.isnull(f"old_{column}"),
             others=f"{child}_without_{column}",
@@ -190,8 +191,9 @@ def bring_back(
 
 
 def _repointed(rows: DataFrame, mappings: Mapping[str, DataFrame]) -> DataFrame:
+    key, sample = rows.columns[0], key_sample(rows)
     for column, mapping in mappings.items():
-        rows = remap_key(rows, column, mapping, keep_unmapped=True)
+        rows = remap_key(rows, column, mapping, keep_unmapped=True, spread_by=key, sample=sample)
     return rows
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.combine import union_all
-from lapledger.operators.salting import attach_salted, key_sample
+from lapledger.operators.salting import attach_salted, key_sample, look_up
 from lapledger.sources.scratch import materialize
 
 # How many joins a search makes before it stores what it found.
@@ -78,7 +78,8 @@ def reached_from(start: DataFrame, links: DataFrame) -> DataFrame:
         if new.isEmpty():
             return reached
         reached = reached.union(new)
-        doubled = jumps.toDF(node, "_via").join(jumps.toDF("_via", "_target"), "_via")
+        onward = jumps.toDF("_via", "_target")
+        doubled = look_up(jumps.toDF(node, "_via"), onward, "_via", spread_by=node)
         jumps = materialize(doubled.select(node, "_target"))
 
 

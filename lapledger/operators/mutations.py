@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.combine import attach
 from lapledger.operators.evolution import conform
+from lapledger.operators.salting import look_up
 
 
 def insert_rows(target: DataFrame, rows: DataFrame, *, by_position: bool = False) -> DataFrame:
@@ -55,6 +56,8 @@ def remap_key(
     *,
     keep_unmapped: bool = False,
     found: str | None = None,
+    spread_by: str | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Translate a key column through a mapping of two columns: old key and new key.
 
@@ -62,8 +65,12 @@ def remap_key(
     becomes null, because it might name another row in the new numbering, unless
     ``keep_unmapped`` says that the numbering stays the same. ``found`` names a column that
     tells whether the mapping had the key. The query fails if it has a used key twice.
+
+    For a foreign key, name the rows' own key as ``spread_by``: the rows of a parent that has very
+    many are then shared among tasks. ``sample`` is as in :func:`look_up`.
     """
-    matched = _with_only_match(rows, mapping.toDF(column, "key"), [column], ["key"])
+    pairs = mapping.toDF(column, "key")
+    matched = _with_only_match(rows, pairs, [column], ["key"], spread_by, sample)
     new_key = F.when(F.col("_found"), F.col("_new_key"))
     remapped = matched.withColumn(
         column, new_key.otherwise(F.col(column)) if keep_unmapped else new_key
@@ -72,11 +79,19 @@ def remap_key(
 
 
 def _with_only_match(
-    rows: DataFrame, source: DataFrame, on: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    columns: Sequence[str],
+    spread_by: str | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_found``, and the columns of the one matching source row as ``_new_<column>``."""
     values = (F.expr(f"any_value({name}) AS _new_{name}") for name in columns)
     per_key = source.dropna(subset=list(on)).groupBy(*on).agg(F.expr("count(*) AS _found"), *values)
     refusal = f"raise_error('Several source rows match on {', '.join(on)}')"
     found = F.expr(f"if(_found > 1, {refusal}, _found IS NOT NULL)")
-    return attach(rows, per_key, on).withColumn("_found", found)
+    if spread_by is None:
+        return attach(rows, per_key, on).withColumn("_found", found)
+    matched = look_up(rows, per_key, on, "left", spread_by=spread_by, sample=sample)
+    return matched.select(*rows.columns, *per_key.drop(*on).columns).withColumn("_found", found)

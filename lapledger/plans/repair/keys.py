@@ -17,6 +17,7 @@ from lapledger.operators.constraints import Tables, require_unique
 from lapledger.operators.keys import assign_keys, highest_key
 from lapledger.operators.mutations import remap_key, update_from
 from lapledger.operators.ordering import number_rows
+from lapledger.operators.salting import key_sample
 from lapledger.plans.common import (
     CROSSWALKS,
     current_source_results,
@@ -84,7 +85,7 @@ def _tracks_by_circuit(tables: Tables) -> DataFrame:
 
 def _races_by_source_key(tables: Tables) -> DataFrame:
     circuits = tables["tracks"].select("track_id", "temp_circuit_id")
-    return remap_key(tables["races"], "track_id", circuits).selectExpr(
+    return remap_key(tables["races"], "track_id", circuits, spread_by="race_id").selectExpr(
         "race_id AS old_race_id",
         "temp_race_id AS race_id",
         "season_id",
@@ -245,7 +246,14 @@ def remap_result_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
         rows = with_old_keys = results.selectExpr("*", *(f"{key} AS old_{key}" for key in keys))
         for crosswalk in CROSSWALKS:
             key = crosswalk.local_key
-            rows = remap_key(rows, key, crosswalk.pairs(store), found=f"has_{key}")
+            rows = remap_key(
+                rows,
+                key,
+                crosswalk.pairs(store),
+                found=f"has_{key}",
+                spread_by="race_results_id",
+                sample=key_sample(results),
+            )
         orphan = " OR ".join(f"NOT has_{key}" for key in keys)
         unlinked = " OR ".join(f"{key} IS NULL" for key in keys)
         status = (

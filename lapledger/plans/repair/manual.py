@@ -67,7 +67,13 @@ def change_keys(store: TableStore, table: str, mapping: DataFrame) -> None:
     changes = {table: remap_key(rows, key, mapping, keep_unmapped=True)}
     for reference in graph.into(table):
         child = ChainMap(changes, store)[reference.child]
-        changes[reference.child] = remap_key(child, reference.column, mapping, keep_unmapped=True)
+        changes[reference.child] = remap_key(
+            child,
+            reference.column,
+            mapping,
+            keep_unmapped=True,
+            spread_by=graph.keys[reference.child],
+        )
     _refuse_if_worse(store, changes)
     for name, changed in changes.items():
         store.stage(name, changed, store.schema(name))

@@ -90,7 +90,7 @@ def _migrate(old: TableStore, out_dir: str | None) -> TableStore:
     status = "if(race_id IS NULL, 'unknown_race', 'loaded') AS status"
     new.stage_split(
         "race_results",
-        remap_key(results, "race_id", mapping).selectExpr("*", status),
+        remap_key(results, "race_id", mapping, spread_by="race_results_id").selectExpr("*", status),
         old.schema("race_results"),
         keep=F.expr("status = 'loaded'"),
         others="race_results_quarantine",

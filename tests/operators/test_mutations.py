@@ -74,3 +74,30 @@ def test_layout_changes(frame):
     assert bag(evolution.conform(frame(first, [(1, 200, 5)]), layout)) == bag([(1, "200", None)])
     with pytest.raises(ValueError, match="old"):
         evolution.drop_columns(layout, ["old"])
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_the_children_of_a_large_parent_are_remapped_by_many_tasks(spark, hot_key):
+    size = 24_000
+    rows = spark.range(size).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id) AS k", "1 AS v")
+    mapping = spark.range(0, size, 7).selectExpr("id", "id + 1 AS new")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        remapped = mutations.remap_key(rows, "k", mapping, keep_unmapped=True, spread_by="id")
+        placed = remapped.withColumn("task", F.spark_partition_id()).collect()
+    assert remapped.columns == rows.columns
+    assert max(bag([row.task] for row in placed).values()) < size / 3
+    assert bag(row[:3] for row in placed) == bag(
+        (i, k + 1 if k is not None and k % 7 == 0 else k, v) for i, k, v in rows.collect()
+    )
+
+
+def test_a_spread_remap_fails_only_for_a_repeated_key_that_is_used(frame):
+    mapping = frame("old int, new int", [(1, 5), (1, 6), (2, 7), (None, 8)])
+
+    def remapped(*keys):
+        rows = frame("id int, k int", list(enumerate(keys)))
+        return bag(mutations.remap_key(rows, "k", mapping, spread_by="id"))
+
+    assert remapped(2, 3, None) == bag([(0, 7), (1, None), (2, None)])
+    with pytest.raises(Exception, match="Several source rows"):
+        remapped(1)
