@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.combine import attach
+from lapledger.operators.combine import attach, never_broadcast
 from lapledger.operators.pairs import tiled_join
 from lapledger.sources.scratch import materialize
 
@@ -28,7 +28,8 @@ def rate_members(
 
     ``entries`` has one row per group and member. The duels of a large group are listed in tiles
     and added up per rivalry once. Each iteration is then two joins and a partial aggregate, all
-    of which can share out a member with very many rivals.
+    of which can share out a member with very many rivals. The ratings are never broadcast, as
+    all of them would then pass through Spark's driver twice in every iteration.
     """
     entries = materialize(entries.select(*group, member, place))
     rivalries = materialize(
@@ -44,7 +45,7 @@ def rate_members(
 
     ratings = totals(rivalries, "1D")
     for _ in range(iterations):
-        current = ratings.select(member, "rating")
+        current = never_broadcast(ratings.select(member, "rating"))
         opposed = attach(rivalries, current.toDF("opponent", "opposing"), ["opponent"])
         ratings = totals(
             attach(opposed, current, [member]),

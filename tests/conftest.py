@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import settings
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lapledger.session import build_session
 from lapledger.sources.literals import literal_rows
@@ -67,3 +68,16 @@ def folder_of(tmp_path):
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def parquet_writes(monkeypatch) -> list[DataFrame]:
+    """The queries that are written as Parquet during a test, scratch tables included."""
+    queries, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        queries.append(writer._df)
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return queries

@@ -89,3 +89,11 @@ def test_ratings_in_groups_of_two_and_of_two_hundred(frame):
     rows = frame("g long, member long, place int", entries)
     found = sorted(map(tuple, rate_members(rows, ["g"], "member", "place", 20).collect()))
     assert found == [pytest.approx(row, rel=1e-13) for row in expected]
+
+
+def test_no_iteration_broadcasts_the_ratings(frame, parquet_writes):
+    rows = frame("g int, member int, place int", [(1, 1, 1), (1, 2, 2), (2, 2, 1), (2, 3, 2)])
+    with session_settings(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert rate_members(rows, ["g"], "member", "place", 2).count() == 3
+        plans = [physical_plan(query) for query in parquet_writes if "rating" in query.columns]
+    assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans)
