@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lapledger.errors import IntegrityError
 from lapledger.operators.combine import union_all
 from lapledger.operators.constraints import Rule, Tables, Unique, require_unique
-from lapledger.operators.duplicates import collapse_duplicates, superseded_rows
+from lapledger.operators.duplicates import collapse_duplicates, sift_repeats, superseded_rows
 from lapledger.operators.evolution import add_columns, conform
 from lapledger.operators.mutations import remap_key
 from lapledger.operators.references import KeyGraph
@@ -72,7 +72,8 @@ def fold_rows(
                 rows = collapse_duplicates(rows, same, graph.keys[child])
             written[child] = draft.stage(child, rows, store.schema(child))
             if identity:
-                checks.append(partial(require_unique, written[child], same))
+                suspects, _ = sift_repeats(written[child], same)
+                checks.append(partial(require_unique, suspects, same))
 
         def delete_duplicates() -> None:
             remaining = _without_duplicates(store[table], graph, table, survivors)

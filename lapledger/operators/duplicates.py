@@ -15,6 +15,7 @@ from lapledger.operators.ordering import (
     row_before,
     sum_before,
 )
+from lapledger.operators.pruning import sift
 from lapledger.sources.scratch import materialize
 
 
@@ -74,6 +75,18 @@ def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return attach(rows, materialize(repeated_keys(rows, keys)), keys, "left_semi")
 
 
+def sift_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their ``keys`` with another, and those that are surely alone.
+
+    Rows with equal keys land in the same part. Only the key is shuffled to tell, or 40 bits of
+    its hash if it has several columns; a collision merely adds rows to the first part.
+    """
+    short = F.shiftrightunsigned(F.xxhash64(*keys), 24) if len(keys) > 1 else F.col(keys[0])
+    keyed = rows.withColumn("_short_key", short)
+    suspects, alone = sift(keyed, repeated_keys(keyed, ["_short_key"]), ["_short_key"])
+    return suspects.drop("_short_key"), alone.drop("_short_key")
+
+
 def superseded_rows(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """The id of each row that equals a later one in ``keys``, and the last as ``survivor_id``."""
     groups = rows.groupBy(*keys).agg(F.max(row_id).alias("survivor_id"), F.count("*").alias("_n"))
@@ -85,16 +98,18 @@ def collapse_duplicates(rows: DataFrame, keys: Sequence[str], row_id: str) -> Da
     """Merge the rows that are equal in ``keys`` into the one with the highest id.
 
     The survivor keeps its values and fills each of its nulls with the greatest value in the
-    group. ``rows_merged`` is the size of the group.
+    group. ``rows_merged`` is the size of the group. Rows that are surely alone are not shuffled.
     """
     values = [name for name in rows.columns if name not in (*keys, row_id)]
-    collapsed = rows.groupBy(*keys).agg(
+    suspects, alone = sift_repeats(rows, keys)
+    collapsed = suspects.groupBy(*keys).agg(
         F.max(F.struct(row_id, *values)).alias("_survivor"),
         F.expr("count(*) AS rows_merged"),
         *(F.max(name).alias(name) for name in (row_id, *values)),
     )
     filled = (f"nvl(_survivor.{c}, {c}) AS {c}" if c in values else c for c in rows.columns)
-    return collapsed.selectExpr(*filled, "rows_merged")
+    survivors = collapsed.selectExpr(*filled, "rows_merged")
+    return alone.selectExpr("*", "1L AS rows_merged").union(survivors)
 
 
 def conflicting_values(

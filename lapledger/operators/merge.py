@@ -13,7 +13,8 @@ from lapledger.operators.evolution import conform
 from lapledger.operators.keys import assign_keys
 from lapledger.operators.mutations import insert_rows
 from lapledger.operators.ordering import hot_groups
-from lapledger.sources.scratch import materialize
+from lapledger.operators.pruning import sift
+from lapledger.sources.scratch import DENSE_FILES, materialize
 
 # Writes rows in one pass, and returns those that meet a condition and the others, as written.
 PartedWrite = Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
@@ -41,7 +42,7 @@ class Merged:
 
 
 def _write_to_scratch(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
-    written = materialize(rows)
+    written = materialize(rows, DENSE_FILES)
     return written.where(condition), written.where(~condition)
 
 
@@ -56,6 +57,7 @@ def merge(
     used_keys: DataFrame | None = None,
     insert_repeats: bool = False,
     write: PartedWrite | None = None,
+    cluster_by: str | None = None,
 ) -> Merged:
     """Update the target rows that a source row matches, and insert the other source rows.
 
@@ -75,14 +77,18 @@ def merge(
             this flag they are all inserted instead, provided that they match no target row.
         write: Stores the existing rows apart from the offered ones, by default in a scratch table.
             Existing rows are final by then, so a large table saves a copy by keeping their files.
+        cluster_by: If this column is among ``on``, rows that are equal in it are shuffled and
+            written side by side, where they compress far better. A hot value switches this off.
     """
-    match = {f"_on_{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(on)}
+    derived = {f"_on_{i}": c for i, c in enumerate(on) if not isinstance(c, str)}
+    match = [*(c for c in on if isinstance(c, str)), *derived]
     if "reason" not in source.columns:
         source = source.selectExpr("*", "string(NULL) AS reason")
-    source = materialize(source)
+    source = materialize(source, DENSE_FILES)
     as_stored = {c: F.col(c).cast(kind) for c, kind in target.dtypes if c in source.columns}
-    offered = source.where("reason IS NULL").withColumns(as_stored)
-    sides = target.withColumn("_new", F.lit(False)), offered.withColumn("_new", F.lit(True))
+    offered = source.where("reason IS NULL").withColumns(as_stored).drop("reason")
+    carried = _narrowed(offered, [*target.columns, *key_order])
+    sides = target.withColumn("_new", F.lit(False)), carried.withColumn("_new", F.lit(True))
     both = union_all(sides)
     action = f"""
         CASE WHEN {" OR ".join(f"{name} IS NULL" for name in match)}
@@ -95,7 +101,7 @@ def merge(
         for c in both.drop("_new").columns
     )
     classified = (
-        _with_key_summary(both.withColumns(match), list(match), update)
+        _with_key_summary(both.withColumns(derived), match, update, cluster_by)
         .withColumn("action", F.expr(action))
         .dropna(subset="action")
         .selectExpr(*values, "action", "nvl(nullif(_holders, 0), _offers) > 1 AS _sharing")
@@ -112,7 +118,11 @@ def merge(
     )
     existing = stored.select(*target.columns, "action", "_sharing")
     inserted = conform(new_rows, existing.schema)
-    ambiguous = conform(offers.where("action = 'ambiguous'"), source.schema)
+
+    # Columns that only the source has were spared the shuffle, so refused rows are read anew.
+    disputed = offers.where("action = 'ambiguous'").withColumns(derived).select(*match)
+    near, _ = sift(offered.withColumns(derived), disputed, match)
+    ambiguous = conform(attach(near, disputed.distinct(), match, "left_semi"), source.schema)
     return Merged(
         existing=existing.drop("_sharing"),
         inserted=inserted.drop("_sharing"),
@@ -121,7 +131,16 @@ def merge(
     )
 
 
-def _with_key_summary(rows: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
+def _narrowed(rows: DataFrame, needed: Sequence[Column | str]) -> DataFrame:
+    """Only the needed columns; or all if an expression is needed, as it might use any."""
+    if all(isinstance(column, str) for column in needed):
+        return rows.select(*(name for name in rows.columns if name in needed))
+    return rows
+
+
+def _with_key_summary(
+    rows: DataFrame, keys: Sequence[str], update: Sequence[str], cluster_by: str | None
+) -> DataFrame:
     """Tell each row how many stored rows hold its key, how many are offered, and one of those.
 
     Both sides are shuffled once, and rows never meet in pairs. A hot key is not shuffled at all:
@@ -132,7 +151,10 @@ def _with_key_summary(rows: DataFrame, keys: Sequence[str], update: Sequence[str
         "_offers": F.expr("count_if(_new)"),
         "_offer": F.first(F.when(F.col("_new"), F.struct(*update)), ignorenulls=True),
     }
-    windowed = {name: value.over(Window.partitionBy(*keys)) for name, value in summary.items()}
+    same_key = Window.partitionBy(*sorted(keys, key=lambda name: name != cluster_by))
+    windowed = {name: value.over(same_key) for name, value in summary.items()}
+    if cluster_by in keys and hot_groups(rows, cluster_by) is None:
+        return rows.repartition(cluster_by).withColumns(windowed)
     hot = hot_groups(rows, *keys)
     if hot is None:
         return rows.withColumns(windowed)

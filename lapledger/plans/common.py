@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.combine import union_all
 from lapledger.operators.constraints import PrimaryKey, Rule, Tables
-from lapledger.operators.duplicates import latest_versions
+from lapledger.operators.duplicates import latest_versions, sift_repeats
 from lapledger.operators.references import KeyGraph
 from lapledger.operators.salting import key_sample, look_up
 from lapledger.rules import KEY_RULES, MIGRATED_KEY_RULES, value_rules
@@ -56,8 +56,9 @@ CROSSWALKS = (DRIVER_CROSSWALK, TEAM_CROSSWALK, RACE_CROSSWALK)
 
 
 def current_source_results(tables: Tables) -> DataFrame:
-    """The latest version of every source result, once."""
-    return latest_versions(tables["src_results"], "result_id", "published_at")
+    """The latest version of every source result, once. Few but the reissued ones are shuffled."""
+    suspects, alone = sift_repeats(tables["src_results"], ["result_id"])
+    return alone.union(latest_versions(suspects, "result_id", "published_at"))
 
 
 def with_local_keys(source_results: DataFrame, tables: Tables) -> DataFrame:

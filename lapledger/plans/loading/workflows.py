@@ -145,10 +145,11 @@ def _results_by_name(tables: Tables) -> DataFrame:
         .join(tables["seasons"], "season_id", "left")
         .join(track_names(tables), "track_id", "left")
     )
+    # Races are the first to outgrow a broadcast, so results meet them before names widen the rows.
     named = (
-        results.join(driver_names(tables), "driver_id", "left")
+        results.join(races, "race_id", "left")
+        .join(driver_names(tables), "driver_id", "left")
         .join(team_names(tables), "team_id", "left")
-        .join(races, "race_id", "left")
     )
     values = [name for name in results.columns if not name.endswith("_id")]
     return named.select(

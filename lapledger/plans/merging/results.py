@@ -111,6 +111,7 @@ def merge_offers(
         used_keys=used_keys,
         insert_repeats=True,
         write=write,
+        cluster_by="race_id",
     )
 
 

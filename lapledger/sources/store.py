@@ -27,7 +27,7 @@ from lapledger.session import run_together
 from lapledger.sources.catalog import SearchPath, is_address
 from lapledger.sources.folders import Folder
 from lapledger.sources.literals import literal_rows
-from lapledger.sources.scratch import new_output_folder
+from lapledger.sources.scratch import DENSE_FILES, new_output_folder
 
 log = logging.getLogger(__name__)
 
@@ -279,7 +279,7 @@ class TableStore:
         subfolder, writer = f"{name}/{uuid4().hex}", rows.write
         if lookup_key:
             writer = rows.sortWithinPartitions(*split_by, lookup_key).write.options(**_SMALL_PAGES)
-        writer.partitionBy(*split_by).parquet(self.folder.path(subfolder))
+        writer.options(**DENSE_FILES).partitionBy(*split_by).parquet(self.folder.path(subfolder))
         return subfolder
 
     def _newest_version(self) -> int:

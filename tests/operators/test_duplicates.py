@@ -4,8 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from lapledger.operators.duplicates import latest_versions, one_copy_each, rows_with_repeated_key
-from tests.support import bag, physical_plan
+from lapledger.operators import pruning
+from lapledger.operators.duplicates import (
+    collapse_duplicates,
+    latest_versions,
+    one_copy_each,
+    rows_with_repeated_key,
+)
+from lapledger.plans.common import current_source_results
+from tests.support import bag, physical_plan, shuffled_rows
 
 
 @pytest.mark.parametrize(
@@ -24,3 +31,21 @@ def test_null_keys_repeat_each_other(frame):
     repeated = [(1, 7, None), (2, 7, None), (3, None, None), (4, None, None)]
     rows = frame("id int, a int, b int", [*repeated, (5, None, 7), (6, 7, 7)])
     assert bag(rows_with_repeated_key(rows, ["a", "b"])) == bag(repeated)
+
+
+def test_only_duplicates_are_shuffled_until_the_filter_is_full(spark, monkeypatch):
+    rows = spark.range(1200).selectExpr("id", "nullif(id % 1000, 0) AS k", "id % 7 AS v")
+    expected = bag((i, i % 1000 or None, i % 7, 1 + i // 1000) for i in range(200, 1200))
+    collapsed = collapse_duplicates(rows, ["k"], "id")
+    assert bag(collapsed) == expected and 200 <= shuffled_rows(collapsed, "k") <= 410
+
+    monkeypatch.setattr(pruning, "FILTER_WORDS", 1)
+    collapsed = collapse_duplicates(rows, ["k"], "id")
+    assert bag(collapsed) == expected and shuffled_rows(collapsed, "k") >= 1000
+
+
+def test_results_that_were_delivered_once_are_not_shuffled(spark):
+    rows = spark.range(1010).selectExpr("nullif(id % 1000, 0) AS result_id", "id AS published_at")
+    current = current_source_results({"src_results": rows})
+    assert bag(current) == bag((i % 1000 or None, i) for i in range(10, 1010))
+    assert 10 <= shuffled_rows(current, "published_at") <= 30

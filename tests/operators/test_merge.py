@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.text import name_key
 from lapledger.operators.merge import merge
-from tests.support import bag
+from lapledger.session import session_settings
+from tests.support import LIKE_A_CLUSTER, bag
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +73,22 @@ def test_a_hot_key_stays_spread_over_its_tasks(spark):
     assert merged.sharing.select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize(("race", "together"), [("id % 50", True), ("0L", False)])
+def test_a_cluster_is_written_in_one_file_unless_it_is_hot(spark, race, together):
+    target = spark.range(40_000).selectExpr("id", "id AS car", f"{race} AS race", "0 AS v")
+    source = target.where("id < 100").selectExpr("car", "race", "1 AS v")
+    on = ["car", "race"]
+    with session_settings(spark, LIKE_A_CLUSTER):
+        merged = merge(
+            target, source, on=on, update=["v"], key="id", key_order=on, cluster_by="race"
+        )
+    assert bag(merged.rows.groupBy("action", "v").count()) == bag(
+        [("updated", 1, 100), ("kept", 0, 39_900)]
+    )
+    files = merged.existing.where("race = 0").select(F.input_file_name()).distinct()
+    assert (files.count() == 1) == together
+
+
 NAMED_VALUES = st.lists(st.tuples(st.sampled_from("aAbcde"), st.none() | st.integers(0, 3)))
 
 

@@ -84,5 +84,19 @@ def scan_metric(rows: DataFrame, metric: str, table: str = "") -> int:
     )
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Run a query, and add up the rows of those of its shuffles that carry a column."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = rows.select("*")
+        query.collect()
+    total, nodes = 0, [query._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 def local_files(rows: DataFrame) -> set[Path]:
     return {Path(unquote(urlsplit(uri).path)) for uri in rows.inputFiles()}
