@@ -58,6 +58,7 @@ def merge(
     insert_repeats: bool = False,
     write: PartedWrite | None = None,
     cluster_by: str | None = None,
+    source_is_stored: bool = False,
 ) -> Merged:
     """Update the target rows that a source row matches, and insert the other source rows.
 
@@ -79,12 +80,14 @@ def merge(
             Existing rows are final by then, so a large table saves a copy by keeping their files.
         cluster_by: If this column is among ``on``, rows that are equal in it are shuffled and
             written side by side, where they compress far better. A hot value switches this off.
+        source_is_stored: The source merely reads a stored table, so it needs no copy.
     """
     derived = {f"_on_{i}": c for i, c in enumerate(on) if not isinstance(c, str)}
     match = [*(c for c in on if isinstance(c, str)), *derived]
     if "reason" not in source.columns:
         source = source.selectExpr("*", "string(NULL) AS reason")
-    source = materialize(source, DENSE_FILES)
+    if not source_is_stored:
+        source = materialize(source, DENSE_FILES)
     as_stored = {c: F.col(c).cast(kind) for c, kind in target.dtypes if c in source.columns}
     offered = source.where("reason IS NULL").withColumns(as_stored).drop("reason")
     carried = _narrowed(offered, [*target.columns, *key_order])

@@ -18,7 +18,7 @@ from lapledger.plans.merging.staging import widened
 from lapledger.plans.reports.totals import average_starts
 from lapledger.plans.seasons import RESULTS, Filed
 from lapledger.sources.literals import literal_rows
-from lapledger.sources.scratch import materialize
+from lapledger.sources.scratch import DENSE_FILES, materialize
 from lapledger.sources.store import TableStore, publishing
 
 QUARANTINE = "race_results_quarantine"
@@ -46,7 +46,7 @@ def load_results_by_season(
     """
     with publishing(spark, data_dir, out_dir) as store:
         widened(store, RESULTS.name)
-        offered = materialize(offered_results(store, current_source_results(store)))
+        offered = materialize(offered_results(store, current_source_results(store)), DENSE_FILES)
         is_newest = F.col("race_id").eqNullSafe(_newest_race(store, offered))
         is_newest &= F.isnotnull("race_id")
 
@@ -114,6 +114,7 @@ def merge_into_seasons(store: TableStore, offered: DataFrame) -> tuple[Filed, Da
         offered,
         on=DRIVER_AND_RACE,
         used_keys=union_all([used_keys, *archived_keys(store, RESULTS.name)]),
+        offers_are_stored=True,
     )
     return seasons.replace_seasons(store, parts, merged.rows), merged.refused
 

@@ -95,6 +95,7 @@ def merge_offers(
     on: Sequence[Column | str],
     used_keys: DataFrame,
     write: PartedWrite | None = None,
+    offers_are_stored: bool = False,
 ) -> Merged:
     """Upsert :func:`offered_results` into stored ones.
 
@@ -112,6 +113,7 @@ def merge_offers(
         insert_repeats=True,
         write=write,
         cluster_by="race_id",
+        source_is_stored=offers_are_stored,
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapledger.sources.literals import literal_rows
+from lapledger.sources.scratch import DENSE_FILES
 from lapledger.sources.store import TableStore
 
 # The most values that a table may be filed under. It bounds what is listed and broadcast.
@@ -53,7 +54,8 @@ class PartitionedTable:
     def replace(self, store: TableStore, parts: Collection[str], rows: DataFrame) -> DataFrame:
         """Stage rows that have the column in place of some parts, and return them as written."""
         subfolder = f"{self.name}/write={uuid4().hex}"
-        rows.write.parquet(store.folder.path(subfolder), partitionBy=self.column)
+        writer = rows.write.options(**DENSE_FILES)
+        writer.parquet(store.folder.path(subfolder), partitionBy=self.column)
         written = [f"{subfolder}/{entry}" for entry in store.folder.data_files(subfolder)]
         store.replace_parts(self.name, parts, written)
         return self._read(store, written, rows.schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -13,7 +13,15 @@ from lapledger.plans.repair import manual
 from lapledger.rules import value_rules
 from lapledger.session import session_settings
 from lapledger.sources.store import TableStore, publishing
-from tests.support import LIKE_A_CLUSTER, bag, local_files, physical_plan, read_rows, scan_metric
+from tests.support import (
+    LIKE_A_CLUSTER,
+    bag,
+    local_files,
+    physical_plan,
+    read_rows,
+    records,
+    scan_metric,
+)
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +112,26 @@ def test_changes_by_other_jobs_are_reported_and_filed_again(spark, data, filed,
         assert touched == {str(key) for key in (old["season_id"], new["season_id"], season)}
         assert seasons.file_by_season(store) is None
     assert bag(reports.results_detail_since(spark, out_dir)) == expected
+
+
+def test_both_loads_share_one_copy_of_the_source(spark, folder_of, parquet_writes):
+    data = folder_of(
+        drivers=records("driver_id driver_full_name temp_driver_id", (1, "Ana", 7)),
+        teams=records("team_id team_name constructor_id", (1, "Red", 7)),
+        races=records("race_id season_id temp_race_id", (1, 1, 7), (2, 2, 8), track_id=1),
+        race_results=records(
+            "race_results_id driver_id team_id race_id start_position", (1, 1, 1, 1, 1)
+        ),
+        src_results=records(
+            "result_id src_race_id laps",
+            *[(1, 7, 50), (2, 8, 49)],
+            src_driver_id=7,
+            constructor_id=7,
+            grid=1,
+            published_at=datetime(2020, 1, 1),
+        ),
+    )
+    assert bag(loading.load_results_by_season(spark, data)) == bag(
+        [(1, 1, 1, 0, 1, 0, 50), (2, 1, 0, 0, 1, 0, 50), (2, 2, 0, 1, 1, 0, 49)]
+    )
+    assert sum(query.count() for query in parquet_writes if "published_at" in query.columns) == 2
