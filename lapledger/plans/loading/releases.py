@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 
 from lapledger.errors import IntegrityError
 from lapledger.operators.duplicates import latest_versions, version_history
+from lapledger.operators.pruning import sift
 from lapledger.schemas import SOURCE
 from lapledger.sources.literals import literal_rows
+from lapledger.sources.scratch import materialize
 from lapledger.sources.store import TableStore, open_output, publishing
 from lapledger.sources.versioned import VersionedTable
 
@@ -75,13 +77,15 @@ def apply_release(store: TableStore, number: int, release: DataFrame) -> bool:
     latest = latest_versions(release, "result_id", "published_at")
     written = RELEASED_RESULTS.upsert(store, latest.withColumn("release_number", F.lit(number)))
     values = F.struct(*release.drop("result_id", "published_at").columns)
-    old = RELEASED_RESULTS.look_up(before, written).select("result_id", values.alias("old"))
-    inserted, updated, unchanged = (
-        written.select("result_id", values.alias("new"))
-        .join(old, "result_id", "left")
-        .selectExpr("count_if(old IS NULL)", "count_if(old != new)", "count_if(old = new)")
+    old = materialize(RELEASED_RESULTS.look_up(before, written))
+    reissued, _ = sift(written, old, ["result_id"])
+    updated, unchanged = (
+        reissued.select("result_id", values.alias("new"))
+        .join(old.select("result_id", values.alias("old")), "result_id")
+        .selectExpr("count_if(old != new)", "count_if(old = new)")
         .first()
     )
+    inserted = written.count() - updated - unchanged
     entry = [number, release.count(), inserted, updated, unchanged, stored_rows + inserted]
     RELEASED_RESULTS.compact(store)
     store.publish(journal=[*journal, entry])

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lapledger.operators.duplicates import latest_versions
-from lapledger.operators.pruning import near_keys
+from lapledger.operators.pruning import near_keys, sift
+from lapledger.operators.salting import within_broadcast_limit
 from lapledger.sources.store import TableStore
 
 
@@ -30,8 +31,16 @@ class VersionedTable:
         return self.in_force(self._changes(store))
 
     def look_up(self, store: TableStore, keys: DataFrame) -> DataFrame:
-        """The rows in force for some stored keys. If those are few, little else is read."""
+        """The rows in force for some stored keys. If those are few, little else is read.
+
+        If they are too many to broadcast, keys are matched on their own first, so that the
+        values of the other stored rows are not shuffled.
+        """
+        keys = keys.select(*self.key)
         close = near_keys(self._changes(store), keys, self.key[0])
+        if not within_broadcast_limit(keys):
+            found = close.select(*self.key).join(keys, self.key, "left_semi")
+            close, _ = sift(close, found, self.key)
         return self.in_force(close.join(keys, self.key, "left_semi"))
 
     def upsert(self, store: TableStore, rows: DataFrame) -> DataFrame:
