@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from lapledger.errors import ConcurrentLoadError
 from lapledger.schemas import INPUT_TABLES
-from lapledger.session import run_together
+from lapledger.session import run_together, unsorted_split_writes
 from lapledger.sources.catalog import SearchPath, is_address
 from lapledger.sources.folders import Folder
 from lapledger.sources.literals import literal_rows
@@ -172,7 +172,8 @@ class TableStore:
         A table named in ``append_to`` keeps the rows that it has. Returns all rows as written.
         """
         marked = rows.withColumn("kept", keep.eqNullSafe(True))
-        subfolder = self._write(name, marked, lookup_key, split_by=["kept"])
+        with unsorted_split_writes(rows.sparkSession):
+            subfolder = self._write(name, marked, lookup_key, split_by=["kept"])
         entries = self.folder.data_files(subfolder)
         written = {entry.removeprefix("kept="): f"{subfolder}/{entry}" for entry in entries}
         for kept, table, layout in (("true", name, schema), ("false", others, rows.schema)):

@@ -4,15 +4,19 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapledger.errors import ConcurrentLoadError
+from lapledger.session import session_settings, unsorted_split_writes
 from lapledger.sources import scratch
 from lapledger.sources.store import TableStore, publishing
 from tests.support import bag, records
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def test_readers_see_all_of_a_load_or_none(spark, out_dir):
     store = TableStore(spark, out_dir)
@@ -70,6 +74,31 @@ def test_a_split_loses_no_row(spark, frame, out_dir):
     assert (bag(store["a"]), bag(store["b"])) == (bag([(1,)]), bag([(2, 0), (3, None)]))
 
 
+def test_a_split_writes_rows_as_they_come_in_any_session(spark, out_dir):
+    def with_files_begun(_):
+        for _ in range(200):
+            begun = len(list(Path(out_dir).rglob("part-*")))
+            yield pa.record_batch({"id": range(10_000), "files": [begun] * 10_000})
+
+    rows = spark.range(0, 1, 1, 1).mapInArrow(with_files_begun, "id long, files long")
+    store = TableStore(spark, out_dir)
+    with session_settings(spark, {OPEN_FILES: "0"}):
+        written = store.stage_split("a", rows, rows.schema, keep=F.expr("id > 0"), others="b")
+        assert spark.conf.get(OPEN_FILES) == "0"
+    assert written.selectExpr("max(files)").first()[0] == 2
+    assert (store["a"].count(), store["b"].count()) == (1_999_800, 200)
+
+
+def test_a_split_that_ends_leaves_the_setting_to_one_that_still_runs(spark):
+    first, second = unsorted_split_writes(spark), unsorted_split_writes(spark)
+    with session_settings(spark, {OPEN_FILES: "0"}):
+        first.__enter__()
+        with second:
+            first.__exit__(None, None, None)
+            assert spark.conf.get(OPEN_FILES) == "3"
+        assert spark.conf.get(OPEN_FILES) == "0"
+
+
 def test_progress_is_offered_only_to_its_job_and_only_until_a_publish(spark, out_dir):
     store = TableStore(spark, out_dir)
     store.stage("a", spark.range(1))
