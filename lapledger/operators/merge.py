@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.operators.combine import attach, union_all
+from lapledger.operators.duplicates import rows_with_repeated_key
 from lapledger.operators.evolution import conform
 from lapledger.operators.keys import assign_keys
 from lapledger.operators.mutations import insert_rows
@@ -76,6 +77,7 @@ def merge(
             that other tables point at, or a new row may become the parent of their orphans.
         insert_repeats: Source rows that are equal in ``on`` are refused as 'ambiguous'. With
             this flag they are all inserted instead, provided that they match no target row.
+            An empty target then needs no matching at all, and no ``write``.
         write: Stores the existing rows apart from the offered ones, by default in a scratch table.
             Existing rows are final by then, so a large table saves a copy by keeping their files.
         cluster_by: If this column is among ``on``, rows that are equal in it are shuffled and
@@ -91,6 +93,15 @@ def merge(
     as_stored = {c: F.col(c).cast(kind) for c, kind in target.dtypes if c in source.columns}
     offered = source.where("reason IS NULL").withColumns(as_stored).drop("reason")
     carried = _narrowed(offered, [*target.columns, *key_order])
+    used_keys = target if used_keys is None else used_keys
+    unfit = source.dropna(subset="reason")
+    if insert_repeats and target.isEmpty():
+        existing = target.withColumn("action", F.lit("kept"))
+        new_rows = assign_keys(carried, key, key_order, after=used_keys)
+        inserted = conform(new_rows.withColumn("action", F.lit("inserted")), existing.schema)
+        sharing = rows_with_repeated_key(inserted.withColumns(derived), match).drop(*derived)
+        return Merged(existing=existing, inserted=inserted, refused=unfit, sharing=sharing)
+
     sides = target.withColumn("_new", F.lit(False)), carried.withColumn("_new", F.lit(True))
     both = union_all(sides)
     action = f"""
@@ -113,12 +124,7 @@ def merge(
         classified, F.col("action").isin("updated", "kept")
     )
 
-    new_rows = assign_keys(
-        offers.where("action = 'inserted'"),
-        key,
-        key_order,
-        after=target if used_keys is None else used_keys,
-    )
+    new_rows = assign_keys(offers.where("action = 'inserted'"), key, key_order, after=used_keys)
     existing = stored.select(*target.columns, "action", "_sharing")
     inserted = conform(new_rows, existing.schema)
 
@@ -129,7 +135,7 @@ def merge(
     return Merged(
         existing=existing.drop("_sharing"),
         inserted=inserted.drop("_sharing"),
-        refused=source.dropna(subset="reason").union(ambiguous.fillna("ambiguous", "reason")),
+        refused=unfit.union(ambiguous.fillna("ambiguous", "reason")),
         sharing=existing.union(inserted).where("_sharing").drop("_sharing"),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.text import name_key
 from lapledger.operators.merge import merge
 from lapledger.session import session_settings
-from tests.support import LIKE_A_CLUSTER, bag
+from tests.support import LIKE_A_CLUSTER, bag, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +89,25 @@ def test_a_cluster_is_written_in_one_file_unless_it_is_hot(spark, race, together
     assert (files.count() == 1) == together
 
 
+def test_a_first_load_shuffles_its_rows_only_to_number_them(frame, parquet_writes):
+    source = [("Bo", 3, None), ("bo ", 4, None), ("Ana", 1, "range:value"), ("Ana", 2, None)]
+    merged = merge(
+        frame("id long, name string, value int", []),
+        frame("name string, value int, reason string", source),
+        on=[name_key("name")],
+        update=["value"],
+        key="id",
+        key_order=["value"],
+        used_keys=frame("id long", [(7,)]),
+        insert_repeats=True,
+    )
+    namesakes = [(9, "Bo", 3, "inserted"), (10, "bo ", 4, "inserted")]
+    assert bag(merged.rows) == bag([(8, "Ana", 2, "inserted"), *namesakes])
+    assert bag(merged.sharing) == bag(namesakes)
+    assert bag(merged.refused) == bag([("Ana", 1, "range:value")])
+    assert sum(shuffled_rows(query, "value") for query in parquet_writes) == 3
+
+
 NAMED_VALUES = st.lists(st.tuples(st.sampled_from("aAbcde"), st.none() | st.integers(0, 3)))
 
 
